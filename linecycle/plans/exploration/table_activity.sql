@@ -1,0 +1,26 @@
+-- Did every load arrive? Rows per warehouse table in all, in the month :period and on the day :day.
+WITH dated AS (
+    SELECT 'recharge' AS table_name, CAST(ts AS DATE) AS event_day FROM recharge
+    UNION ALL SELECT 'package_sale', CAST(ts AS DATE) FROM package_sale
+    UNION ALL SELECT 'bill', CAST(bill_ts AS DATE) FROM bill
+    UNION ALL SELECT 'port_event', CAST(created AS DATE) FROM port_event
+    UNION ALL SELECT 'line_event', CAST(ts AS DATE) FROM line_event
+), keyed AS (
+    SELECT 'voice_day' AS table_name, ymd FROM voice_day
+    UNION ALL SELECT 'data_day', ymd FROM data_day
+    UNION ALL SELECT 'model_score', pred_ymd FROM model_score
+), placed AS (
+    SELECT table_name, year(event_day) * 100 + month(event_day) = :period AS in_month, event_day = :day AS on_day
+    FROM dated
+    UNION ALL SELECT table_name, floor(ymd / 100) = :period, ymd = :ymd FROM keyed
+    UNION ALL SELECT 'subscriber_month', period = :period, false FROM subscriber_month
+    UNION ALL SELECT 'balance_expiry', period = :period, false FROM balance_expiry
+    UNION ALL SELECT 'dealer', false, false FROM dealer
+    UNION ALL SELECT 'offer_catalog', false, false FROM offer_catalog
+)
+SELECT table_name,
+       count(*) AS total,
+       count(*) FILTER (WHERE in_month) AS in_month,
+       count(*) FILTER (WHERE on_day) AS on_day
+FROM placed
+GROUP BY table_name
