@@ -82,8 +82,8 @@ def histogram(rows: DataFrame, by: Names, value: ColumnOrName, bins: int = 10) -
     ranges = counts.groupBy(*by).agg(
         (F.min(x) - margin).alias("_start"), (F.max(x) - F.min(x) + 2 * margin).alias("_width")
     )
-    # Multiplying before dividing keeps whole values that lie on an edge exactly on it.
-    position = F.least(F.floor((x - start) * bins / width) + 1, F.lit(bins)).cast("int")
+    # A decimal such as 0.3 is stored a hair off; rounding puts one that lies on an edge back on it.
+    position = F.least(F.floor(F.round((x - start) * bins / width, 10)) + 1, F.lit(bins)).cast("int")
     filled = with_group_values(counts, ranges, by).select(*ranges.columns, position.alias("bin"), "_rows")
     empty = ranges.select("*", F.explode(F.sequence(F.lit(1), F.lit(bins))), F.lit(0))
     return (

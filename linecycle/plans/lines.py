@@ -91,12 +91,8 @@ def with_previous_segment(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 
 
 def tenure_histogram(stays: DataFrame, by: str, until: ColumnOrName, bins: int) -> DataFrame:
-    """A histogram of the months, to one decimal, from ``start_date`` to ``until``.
-
-    It is binned in whole tenths of a month, so that a tenure on an edge is recognised exactly.
-    """
-    tenths = F.round(10 * rounded_days_between("start_date", until) / DAYS_PER_MONTH)
-    return histogram(stays, by, tenths, bins).withColumns({edge: F.col(edge) / 10 for edge in ("low", "high")})
+    """A histogram of the months, to one decimal, from ``start_date`` to ``until``."""
+    return histogram(stays, by, F.round(rounded_days_between("start_date", until) / DAYS_PER_MONTH, 1), bins)
 
 
 def second_lines(warehouse: Warehouse) -> DataFrame:
