@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linecycle.functions.columns import ColumnOrName, as_column
 
+HOURS_PER_DAY = 24
 SECONDS_PER_DAY = 86_400
 DAYS_PER_MONTH = 30
 SECONDS_PER_MONTH = DAYS_PER_MONTH * SECONDS_PER_DAY
@@ -53,6 +54,11 @@ def day_index(ts: ColumnOrName) -> Column:
     return F.unix_date(day_of(ts))
 
 
+def hour_index(ts: ColumnOrName) -> Column:
+    """Consecutive numbers for consecutive hours on the wall clock."""
+    return day_index(ts) * HOURS_PER_DAY + F.hour(ts)
+
+
 def month_index(period: ColumnOrName) -> Column:
     """Consecutive numbers for consecutive yyyymm months."""
     period = as_column(period)

@@ -1,6 +1,6 @@
 """SMOTE (Chawla et al., 2002): balancing classes with made-up rows between near neighbours of the rare one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linecycle.functions.numbers import uniform
@@ -33,9 +33,10 @@ def synthetic_rows(rows: DataFrame, key: list[str], features: list[str], seed: i
     )
     chosen = F.get("neighbours", (F.col("choice") * F.size("neighbours")).cast("int"))
     paired = lookup(draws, parents.select("member", "neighbours", whole_row.alias("parent")), "member")
-    paired = lookup(paired.withColumn("member", chosen), members.select("member", whole_row.alias("neighbour")), "member")
+    others = members.select("member", whole_row.alias("neighbour"))
+    paired = lookup(paired.withColumn("member", chosen), others, "member")
 
-    def between(name: str):
+    def between(name: str) -> Column:
         start, end = (F.col(f"{row}.{name}").cast("double") for row in ("parent", "neighbour"))
         return (start + F.col("weight") * (end - start)).alias(name)
 

@@ -11,12 +11,12 @@ class ExpectationError(ValueError):
     """The data is not what the job needs."""
 
 
-def require_schema(rows: DataFrame, expected: StructType, what: str) -> None:
+def require_schema(rows: DataFrame, expected: str, what: str) -> None:
     """Every expected column must be there with its type; further columns are fine."""
     found = dict(rows.dtypes)
     problems = [
         f"{field.name} is {found.get(field.name, 'missing')}, expected {field.dataType.simpleString()}"
-        for field in expected
+        for field in StructType.fromDDL(expected)
         if found.get(field.name) != field.dataType.simpleString()
     ]
     if problems:

@@ -13,17 +13,13 @@ from linecycle.functions.columns import ColumnOrName, Names, as_names
 from linecycle.functions.numbers import uniform
 
 
-def latest_per_key(
-    rows: DataFrame, key: Names, order: Sequence[ColumnOrName], *columns: ColumnOrName
-) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: Names, order: Sequence[ColumnOrName], *columns: ColumnOrName) -> DataFrame:
     """The key and ``columns`` of each key's last row in ``order``, where null sorts first."""
     key = as_names(key)
     return rows.groupBy(*key).agg(last_by(F.struct(*columns), *order).alias("_row")).select(*key, "_row.*")
 
 
-def earliest_per_key(
-    rows: DataFrame, key: Names, order: Sequence[ColumnOrName], *columns: ColumnOrName
-) -> DataFrame:
+def earliest_per_key(rows: DataFrame, key: Names, order: Sequence[ColumnOrName], *columns: ColumnOrName) -> DataFrame:
     """The key and ``columns`` of each key's first row in ``order``, where null sorts first."""
     key = as_names(key)
     return rows.groupBy(*key).agg(first_by(F.struct(*columns), *order).alias("_row")).select(*key, "_row.*")

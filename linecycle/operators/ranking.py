@@ -15,9 +15,7 @@ from linecycle.functions.numbers import or_zero
 from linecycle.sources.folders import materialize
 
 
-def running_total(
-    rows: DataFrame, by: Names, order: Sequence[ColumnOrName], weight: ColumnOrName
-) -> DataFrame:
+def running_total(rows: DataFrame, by: Names, order: Sequence[ColumnOrName], weight: ColumnOrName) -> DataFrame:
     """Add ``running``, the group's summed weight up to and including the row, and ``group_total``.
 
     ``order`` must tell the rows of a group apart. Null is a group like any other; without ``by``, all rows

@@ -1,20 +1,23 @@
 """What happened to a key around a point in time that differs from row to row: the row's anchor.
 
 Joining anchors to events by key would pair every anchor of a busy key with every one of its events. Instead,
-both are merged into a timeline with one row per key and slot (a day or a month), which the calendar bounds
-however many rows the key has. Windows then slide over that timeline.
+both are merged into a timeline with one row per key and slot (an hour, a day or a month), which the calendar
+bounds however many rows the key has. Windows then slide over that timeline.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from linecycle.functions.aggregates import total
 from linecycle.functions.columns import ColumnOrName, as_column
-from linecycle.functions.dates import day_index
+from linecycle.functions.dates import HOURS_PER_DAY, hour_index
 from linecycle.functions.numbers import or_zero
 from linecycle.operators.joins import lookup, stack
+from linecycle.sources.folders import materialize
 
 SLOT = "slot"
 
@@ -27,8 +30,8 @@ class Sum:
     first: int
     last: int
 
-    def in_slot(self, name: str) -> Column:
-        return F.sum(name)
+    def in_slot(self) -> Column:
+        return F.sum(self.value)
 
     def at_anchor(self, name: str, timeline: WindowSpec) -> Column:
         return F.sum(name).over(timeline.orderBy(SLOT).rangeBetween(self.first, self.last))
@@ -38,10 +41,10 @@ class Sum:
 class Next:
     """The first event in the anchor's slot or any later one. ``value`` is a struct that sorts by time."""
 
-    value: Column
+    value: ColumnOrName
 
-    def in_slot(self, name: str) -> Column:
-        return F.min(name)
+    def in_slot(self) -> Column:
+        return F.min(self.value)
 
     def at_anchor(self, name: str, timeline: WindowSpec) -> Column:
         return F.last(name, ignorenulls=True).over(timeline.orderBy(F.desc(SLOT)))
@@ -51,10 +54,10 @@ class Next:
 class Latest:
     """The last event in the anchor's slot or any earlier one. ``value`` is a struct that sorts by time."""
 
-    value: Column
+    value: ColumnOrName
 
-    def in_slot(self, name: str) -> Column:
-        return F.max(name)
+    def in_slot(self) -> Column:
+        return F.max(self.value)
 
     def at_anchor(self, name: str, timeline: WindowSpec) -> Column:
         return F.last(name, ignorenulls=True).over(timeline.orderBy(SLOT))
@@ -70,16 +73,9 @@ def measure_at(anchors: DataFrame, events: DataFrame, key: str, **measures: Meas
     """
     marks = stack(
         anchors.select(key, SLOT, F.lit(True).alias("_anchor")),
-        events.select(key, SLOT, *[as_column(m.value).alias(name) for name, m in measures.items()]),
-    )
-    slots = (
-        marks.where(F.col(key).isNotNull() & F.col(SLOT).isNotNull())
-        .groupBy(key, SLOT)
-        .agg(F.max("_anchor").alias("_anchor"), *[m.in_slot(name).alias(name) for name, m in measures.items()])
+        events.select(key, SLOT, *[as_column(measure.value).alias(name) for name, measure in measures.items()]),
     )
-    timeline = Window.partitionBy(key)
-    measured = slots.withColumns({name: m.at_anchor(name, timeline) for name, m in measures.items()})
-    return measured.where("_anchor").drop("_anchor")
+    return _measure(marks, key, {name: replace(measure, value=name) for name, measure in measures.items()})
 
 
 def with_measures(rows: DataFrame, events: DataFrame, key: str, **measures: Measure) -> DataFrame:
@@ -92,54 +88,58 @@ def with_trailing_totals(
 ) -> DataFrame:
     """Add sums over the key's events with ``ts`` from ``days`` before the row's moment ``until`` up to it.
 
-    Both ends are included, to the microsecond. A sum is 0 without events or without a moment. The whole days
-    inside the stretch come from the daily timeline, and only the two days at its ends are looked at closely.
+    Both ends are included, to the microsecond. A sum is 0 without events or without a moment. The whole hours
+    inside the stretch come from the hourly timeline, and only the two hours at its ends are looked at closely.
     """
     if days < 1:
         raise ValueError("the stretch must be at least one day long")
     length, names = F.lit(timedelta(days=days)), list(values)
-    anchors = rows.select(key, F.col(until).alias("ts")).where(F.col("ts").isNotNull())
+    anchors = rows.select(key, F.col(until).alias("ts"), F.lit(True).alias("_anchor")).dropna()
     reach = anchors.groupBy(key).agg((F.min("ts") - length).alias("_from"), F.max("ts").alias("_to"))
-    events = events.select(key, "ts", *[as_column(value).alias(name) for name, value in values.items()])
-    events = lookup(events, reach, key, "inner").where(F.col("ts").between(F.col("_from"), F.col("_to")))
-
-    whole_days = measure_at(
-        anchors.withColumn(SLOT, day_index("ts")),
-        events.withColumn(SLOT, day_index("ts")),
-        key,
-        **{f"_inside_{name}": Sum(name, 1 - days, -1) for name in names if days > 1},
+    within_reach = (
+        lookup(events, reach, key, "inner")
+        .where(F.col("ts").between(F.col("_from"), F.col("_to")))
+        .select(key, "ts", *[as_column(value).alias(name) for name, value in values.items()])
+    )
+    marks = materialize(stack(within_reach, anchors))
+
+    inside = {f"_inside_{name}": Sum(name, 1 - days * HOURS_PER_DAY, -1) for name in names}
+    hourly = marks.withColumn(SLOT, hour_index("ts"))
+    totals = lookup(_end_hour_totals(marks, key, length, names), _measure(hourly, key, inside), [key, SLOT]).select(
+        key, F.col("ts").alias(until), *[(F.col(name) + or_zero(f"_inside_{name}")).alias(name) for name in names]
     )
-    totals = _end_day_totals(anchors, events, key, length, names).join(whole_days, [key, SLOT])
-    if days > 1:
-        totals = totals.withColumns({name: F.col(name) + or_zero(f"_inside_{name}") for name in names})
-    return lookup(rows, totals.select(key, F.col("ts").alias(until), *names), [key, until]).fillna(0, names)
+    return lookup(rows, totals, [key, until]).fillna(0, names)
 
 
-def _end_day_totals(
-    anchors: DataFrame, events: DataFrame, key: str, length: Column, names: list[str]
-) -> DataFrame:
-    """Per distinct anchor, the sums over the parts of its first and last day that its stretch covers.
+def _measure(marks: DataFrame, key: str, measures: Mapping[str, Measure]) -> DataFrame:
+    """The measures at every slot that has an anchor. ``marks`` holds both the events and the anchors."""
+    in_slots = [measure.in_slot().alias(name) for name, measure in measures.items()]
+    slots = marks.dropna(subset=[key, SLOT]).groupBy(key, SLOT).agg(F.max("_anchor").alias("_anchor"), *in_slots)
+    timeline = Window.partitionBy(key)
+    measured = slots.withColumns({name: measure.at_anchor(name, timeline) for name, measure in measures.items()})
+    return measured.where("_anchor").drop("_anchor")
+
+
+def _end_hour_totals(marks: DataFrame, key: str, length: Column, names: list[str]) -> DataFrame:
+    """Per distinct anchor, the sums over the parts of its first and last hour that its stretch covers.
 
     An event enters the stretch at its own moment and leaves it ``length`` later. An anchor counts what has
-    entered on its day so far and what has yet to leave on that day.
+    entered in its hour so far and what has yet to leave in that hour.
     """
-    passages = events.select(key, F.posexplode(F.array("ts", F.col("ts") + length)).alias("_leaves", "ts"), *names)
+    passages = F.when(F.col("_anchor"), F.array("ts")).otherwise(F.array("ts", F.col("ts") + length))
     moments = (
-        stack(passages, anchors.withColumn("_anchor", F.lit(True)))
+        marks.select(key, "_anchor", F.posexplode(passages).alias("_leaves", "ts"), *names)
         .groupBy(key, "ts")
         .agg(
             F.max("_anchor").alias("_anchor"),
-            *[F.sum(F.when(F.col("_leaves") == 0, F.col(name))).alias(f"_enters_{name}") for name in names],
-            *[F.sum(F.when(F.col("_leaves") == 1, F.col(name))).alias(f"_leaves_{name}") for name in names],
+            *[total(name, F.col("_leaves") == 0).alias(f"_enters_{name}") for name in names],
+            *[total(name, F.col("_leaves") == 1).alias(f"_leaves_{name}") for name in names],
         )
-        .withColumn(SLOT, day_index("ts"))
+        .withColumn(SLOT, hour_index("ts"))
     )
-    day = Window.partitionBy(key, SLOT)
+    hour = Window.partitionBy(key, SLOT)
+    so_far, from_now = hour.orderBy("ts"), hour.orderBy(F.desc("ts"))
     sums = [
-        (
-            or_zero(F.sum(f"_enters_{name}").over(day.orderBy("ts")))
-            + or_zero(F.sum(f"_leaves_{name}").over(day.orderBy(F.desc("ts"))))
-        ).alias(name)
-        for name in names
+        (F.sum(f"_enters_{name}").over(so_far) + F.sum(f"_leaves_{name}").over(from_now)).alias(name) for name in names
     ]
     return moments.select(key, SLOT, "ts", "_anchor", *sums).where("_anchor").drop("_anchor")

@@ -42,6 +42,7 @@ def prepaid_customer_360(
 def _customer_rows(warehouse: Warehouse, at: datetime) -> DataFrame:
     today = F.lit(at.date())
     begun = Days(last=(at - timedelta.resolution).date())
+    not_sold_yet = F.col("movement_type").isin(*NOT_GROSS)
     lines = last_loaded(
         warehouse.movements(PREPAID, period_of(at)),
         NUMBER,
@@ -49,7 +50,7 @@ def _customer_rows(warehouse: Warehouse, at: datetime) -> DataFrame:
         F.coalesce("port_origin", F.lit("LINEA_NUEVA")).alias("origin"),
         "dealer_key",
         F.datediff(today, day_of("start_date")).alias("tenure_days"),
-        F.when(F.col("movement_type").isin(*NOT_GROSS), "0.Activacion").otherwise(F.col("rfm_segment")).alias("segment"),
+        F.when(not_sold_yet, "0.Activacion").otherwise(F.col("rfm_segment")).alias("segment"),
     )
     voice, data = (warehouse.table(name).select(LINE, "ymd") for name in ("voice_day", "data_day"))
     idle = (

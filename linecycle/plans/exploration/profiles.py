@@ -1,5 +1,6 @@
 """Quick profiles of the largest tables, to check them before other jobs rely on them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,9 +36,7 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 2_000
 
 
-def column_fill_rates(
-    spark: SparkSession, source: Source, columns: tuple[str, ...] = OPTIONAL_COLUMNS
-) -> DataFrame:
+def column_fill_rates(spark: SparkSession, source: Source, columns: Sequence[str] = OPTIONAL_COLUMNS) -> DataFrame:
     """Count by month and service how well the optional columns of ``subscriber_month`` are filled."""
     month = ["period", "service"]
     return (

@@ -15,6 +15,7 @@ from linecycle.vocabulary import (
     CLIENT,
     COMES,
     LINE,
+    LINE_MONTH,
     OWN,
     PREPAID,
     RFM_CLASSES,
@@ -61,7 +62,7 @@ def last_loaded(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 def last_loaded_per_month(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """One row per line and month: the one loaded last."""
-    return latest_per_key(rows, [LINE, "period"], ["row_id"], *columns)
+    return latest_per_key(rows, LINE_MONTH, ["row_id"], *columns)
 
 
 def prepaid_activations(warehouse: Warehouse) -> DataFrame:
@@ -82,12 +83,10 @@ def with_quality(warehouse: Warehouse, rows: DataFrame, *, unscored: int | None)
     return scored if unscored is None else scored.fillna({"quality": unscored})
 
 
-def with_previous_segment(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Replace ``rfm_segment`` with the one that the line had in prepaid in the month before the row's."""
-    key = [LINE, "period"]
+def previous_segments(warehouse: Warehouse, cohort: DataFrame) -> DataFrame:
+    """Per line and month of the cohort, the ``rfm_segment`` that the line had in prepaid in the month before."""
     month_before = warehouse.movements(PREPAID).withColumn("period", add_periods("period", 1))
-    segments = last_loaded_per_month(having(month_before, rows, key), "rfm_segment")
-    return lookup(rows.drop("rfm_segment"), segments, key)
+    return last_loaded_per_month(having(month_before, cohort, LINE_MONTH), "rfm_segment")
 
 
 def tenure_histogram(stays: DataFrame, by: str, until: ColumnOrName, bins: int) -> DataFrame:

@@ -10,13 +10,13 @@ from linecycle.functions.numbers import or_zero
 from linecycle.operators.joins import having, lookup
 from linecycle.operators.shares import count_by, percent_within
 from linecycle.operators.timeline import SLOT, Sum, with_measures
-from linecycle.plans.lines import with_previous_segment
-from linecycle.plans.migration.moves import LINE_MONTH, arrivals, departures
+from linecycle.plans.lines import previous_segments
+from linecycle.plans.migration.moves import arrivals, departures
 from linecycle.sources.delimited import export_csv
-from linecycle.sources.folders import output_folder
+from linecycle.sources.folders import materialize, output_folder
 from linecycle.sources.tables import replace_table
 from linecycle.sources.warehouse import Source, Warehouse
-from linecycle.vocabulary import LINE, NUMBER, PREPAID
+from linecycle.vocabulary import LINE, LINE_MONTH, NUMBER, PREPAID
 
 SPEND_MONTHS = 3
 
@@ -33,13 +33,15 @@ def assisted_migration(spark: SparkSession, source: Source, out: str | None = No
     The counts by assistance and channel are exported beside the table.
     """
     warehouse, folder = Warehouse(spark, source), output_folder(spark, out)
-    leaving = departures(warehouse).withColumn(SLOT, month_index("period"))
+    month = month_index("period").alias(SLOT)
+    leaving = materialize(departures(warehouse).select("row_id", *LINE_MONTH, NUMBER, month))
     topups = having(warehouse.of_service("recharge", PREPAID), leaving, LINE)
     topups = topups.withColumn(SLOT, month_index(month_key("ts")))
     channels = warehouse.with_dealer(arrivals(warehouse, "dealer_key"), "channel").drop("dealer_key")
 
     migrations = with_measures(leaving, topups, LINE, spend=Sum("amount", 1 - SPEND_MONTHS, 0))
-    migrations = lookup(with_previous_segment(warehouse, migrations), channels, LINE_MONTH)
+    migrations = lookup(migrations, previous_segments(warehouse, leaving), LINE_MONTH)
+    migrations = lookup(migrations, channels, LINE_MONTH)
     migrations = lookup(migrations, _sales_efforts(warehouse), [NUMBER, "period"])
     mean_amount = F.round(F.col("spend") / SPEND_MONTHS)
     table = migrations.select(

@@ -21,9 +21,7 @@ from linecycle.vocabulary import LINE, MIGRATION_IN, NUMBER, POSTPAID, STAYS
 SWITCHER_MIGRATIONS = 3
 
 
-def migration_survivors(
-    spark: SparkSession, source: Source, months: int = 4, out: str | None = None
-) -> DataFrame:
+def migration_survivors(spark: SparkSession, source: Source, months: int = 4, out: str | None = None) -> DataFrame:
     """Export, for every migrant, whether it was in postpaid one, two and up to ``months`` months later."""
     stayed = (F.col("service") == POSTPAID) & (F.col("movement_type") == STAYS)
     # Both sets hold months, so the calendar bounds them however many rows a line has.

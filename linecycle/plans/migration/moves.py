@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from linecycle.functions.dates import rounded_days_between
 from linecycle.plans.lines import last_loaded_per_month
 from linecycle.sources.warehouse import Warehouse
-from linecycle.vocabulary import LINE, MIGRATION_IN, MIGRATION_OUT, POSTPAID, PREPAID
-
-LINE_MONTH = [LINE, "period"]
+from linecycle.vocabulary import MIGRATION_IN, MIGRATION_OUT, POSTPAID, PREPAID
 
 
 def is_departure() -> Column:

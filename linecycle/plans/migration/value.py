@@ -13,13 +13,14 @@ from linecycle.operators.distribution import describe
 from linecycle.operators.joins import having, lookup, stack, widen
 from linecycle.operators.picks import earliest_per_key, latest_per_key
 from linecycle.operators.timeline import SLOT, Sum, with_measures
-from linecycle.plans.lines import last_loaded_per_month, with_previous_segment, with_quality
-from linecycle.plans.migration.moves import LINE_MONTH, arrivals, departures, is_arrival, is_departure
+from linecycle.plans.lines import last_loaded_per_month, previous_segments, with_quality
+from linecycle.plans.migration.moves import arrivals, departures, is_arrival, is_departure
 from linecycle.plans.prepaid.activity import with_last_month_spend
+from linecycle.session import side_by_side
 from linecycle.sources.delimited import export_csv
-from linecycle.sources.folders import output_folder
+from linecycle.sources.folders import materialize, output_folder
 from linecycle.sources.warehouse import Source, Warehouse
-from linecycle.vocabulary import LINE, PREPAID
+from linecycle.vocabulary import LINE, LINE_MONTH, PREPAID
 
 # Monthly prepaid spending, labelled for the migration table and for the value report.
 SPEND_EDGES = [5_000, 10_000, 15_000, 20_000]
@@ -36,7 +37,8 @@ def migration_table(spark: SparkSession, source: Source, out: str | None = None)
     should be about equal.
     """
     warehouse, folder = Warehouse(spark, source), output_folder(spark, out)
-    leaving = departures(warehouse).withColumn(SLOT, day_index("end_date"))
+    details = ["row_id", *LINE_MONTH, "rfm_segment", "tenure_days"]
+    leaving = materialize(departures(warehouse).select(*details, day_index("end_date").alias(SLOT)))
     topups = having(warehouse.table("recharge"), leaving, LINE).withColumn(SLOT, day_index("ts"))
     months_back = {f"amount_{days}": Sum("amount", 1 - days, 30 - days) for days in (30, 60, 90)}
     before = with_measures(leaving, topups, LINE, **months_back).fillna(0, list(months_back))
@@ -45,10 +47,7 @@ def migration_table(spark: SparkSession, source: Source, out: str | None = None)
     )
     after = _postpaid_side(warehouse)
     table = lookup(before, after, LINE_MONTH).select(
-        "row_id",
-        *LINE_MONTH,
-        "rfm_segment",
-        "tenure_days",
+        *details,
         "quality",
         *months_back,
         "mean_amount",
@@ -61,8 +60,9 @@ def migration_table(spark: SparkSession, source: Source, out: str | None = None)
         .groupBy("period")
         .agg(F.count_if(is_departure()).alias("prepaid_rows"), F.count_if(is_arrival()).alias("postpaid_rows"))
     )
-    export_csv(sides, folder, "migration_counts", sep="|")
-    return export_csv(table, folder, "migrations", sep="|")
+    exports = {"migrations": table, "migration_counts": sides}
+    stored, _ = side_by_side(spark, lambda name: export_csv(exports[name], folder, name, sep="|"), exports)
+    return stored
 
 
 def migration_value_bands(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,7 +71,7 @@ def migration_value_bands(spark: SparkSession, source: Source) -> DataFrame:
     A line migrates at most once a month here, which bounds how often one top-up or bill is looked at.
     """
     warehouse = Warehouse(spark, source)
-    migrants = having(arrivals(warehouse, "start_date", "revenue"), departures(warehouse), LINE_MONTH)
+    migrants = materialize(having(arrivals(warehouse, "start_date", "revenue"), departures(warehouse), LINE_MONTH))
     start = F.col("start_date")
     spending = (
         lookup(warehouse.of_service("recharge", PREPAID), migrants, LINE, "inner")
@@ -100,15 +100,13 @@ def migration_value_bands(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def migration_payback(
-    spark: SparkSession, source: Source, months_before: int = 2, months_after: int = 4
-) -> DataFrame:
+def migration_payback(spark: SparkSession, source: Source, months_before: int = 2, months_after: int = 4) -> DataFrame:
     """Weigh migrants' top-ups before the move against their settled bills after it, by cohort and segment.
 
     Both sides include the month of the move itself.
     """
     warehouse = Warehouse(spark, source)
-    migrants = last_loaded_per_month(departures(warehouse), "tenure_days")
+    migrants = materialize(last_loaded_per_month(departures(warehouse), "tenure_days"))
     topups = warehouse.of_service("recharge", PREPAID).select(LINE, "ts", "amount")
     settled = warehouse.table("bill").where(F.col("balance") == 0)
     payments = stack(topups, settled.select(LINE, F.col("pay_ts").alias("ts"), "paid", F.lit(1).alias("settled")))
@@ -121,7 +119,7 @@ def migration_payback(
         paid=Sum("paid", 0, months_after),
     )
     return (
-        with_previous_segment(warehouse, weighed)
+        widen(weighed, LINE_MONTH, previous_segments(warehouse, migrants))
         .groupBy(F.col("period").alias("cohort"), "rfm_segment")
         .agg(
             F.count("*").alias("lines"),
@@ -138,7 +136,8 @@ def migrant_spend_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Describe each month's migrants: their prepaid tenure, and the top-ups and packages of their last month."""
     warehouse = Warehouse(spark, source)
     measures = ["tenure_days", "recharges", "amount", "packages", "package_amount"]
-    values = with_last_month_spend(warehouse, departures(warehouse)).unpivot("period", measures, "measure", "value")
+    migrants = materialize(departures(warehouse).select(*LINE_MONTH, "end_date", "tenure_days"))
+    values = with_last_month_spend(warehouse, migrants).unpivot("period", measures, "measure", "value")
     return describe(values, ["period", "measure"], "value")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from linecycle.functions.dates import date_from_key, day_index
 from linecycle.functions.labels import outcome_cell
 from linecycle.functions.numbers import or_zero, ratio
+from linecycle.functions.spans import Days
 from linecycle.operators.joins import stack
 from linecycle.operators.ranking import number_rows
 from linecycle.operators.timeline import SLOT, Next, Sum, with_measures
@@ -28,9 +29,8 @@ def topup_outcome_table(spark: SparkSession, source: Source, out: str | None = N
     """
     warehouse = Warehouse(spark, source)
     scores = predictions(warehouse)
-    purchases = stack(
-        events_since(scores, warehouse.table("recharge")), events_in_windows(scores, warehouse.table("package_sale"))
-    )
+    days = window_days(scores)
+    purchases = stack(events_on(warehouse, "recharge", Days(days.first)), events_on(warehouse, "package_sale", days))
     numbered = number_rows(scores.select(LINE, SLOT, "prediction", *SCORE_ORDER), LINE, SCORE_ORDER, "nth")
     sums = {
         **_topup_sums(),
@@ -65,28 +65,28 @@ def predictions(warehouse: Warehouse, version: str | None = None) -> DataFrame:
 
 def with_outcome(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
     """Add ``recharges`` and ``amount`` of each prediction's window, and its ``cell`` of the confusion matrix."""
-    topups, sums = events_in_windows(scores, warehouse.table("recharge")), _topup_sums()
+    topups, sums = events_on(warehouse, "recharge", window_days(scores)), _topup_sums()
     return with_measures(scores, topups, LINE, **sums).fillna(0, list(sums)).withColumn("cell", _cell())
 
 
 def with_next_topup(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
     """Add ``next_ts``, ``next_amount`` and ``days_to_next`` of the first top-up from the prediction day on."""
-    topups = events_since(scores, warehouse.table("recharge"))
+    topups = events_on(warehouse, "recharge", Days(window_days(scores).first))
     return with_measures(scores, topups, LINE, next=_next_topup()).select(*scores.columns, *_next_topup_columns())
 
 
-def events_since(scores: DataFrame, events: DataFrame) -> DataFrame:
-    """The events from the first prediction day on, placed on the daily timeline.
+def window_days(scores: DataFrame) -> Days:
+    """The days from the first prediction to the end of the last one's window.
 
-    Predictions cover weeks and events years, so most events need not be shuffled at all.
+    Predictions cover weeks and events years. Looking the two days up first lets the scans skip most events.
     """
-    first_day = scores.agg(F.min(SLOT)).scalar()
-    return events.withColumn(SLOT, day_index("ts")).where(F.col(SLOT) >= first_day)
+    first, last = scores.agg(date_from_key(F.min("pred_ymd")), date_from_key(F.max("pred_ymd")) + WINDOW_DAYS).first()
+    return Days(first, last)
 
 
-def events_in_windows(scores: DataFrame, events: DataFrame) -> DataFrame:
-    """Like ``events_since``, up to the end of the last prediction's window."""
-    return events_since(scores, events).where(F.col(SLOT) <= scores.agg(F.max(SLOT)).scalar() + WINDOW_DAYS)
+def events_on(warehouse: Warehouse, table: str, days: Days) -> DataFrame:
+    """The top-ups or package sales of some days, placed on the daily timeline."""
+    return warehouse.table(table).where(days.contain("ts")).withColumn(SLOT, day_index("ts"))
 
 
 def _topup_sums() -> dict[str, Sum]:

@@ -14,8 +14,9 @@ from linecycle.plans import defaults
 from linecycle.plans.lines import SCORE_ORDER
 from linecycle.plans.monitoring.outcomes import (
     WINDOW_DAYS,
-    events_in_windows,
+    events_on,
     predictions,
+    window_days,
     with_next_topup,
     with_outcome,
 )
@@ -73,13 +74,13 @@ def topup_package_mix(spark: SparkSession, source: Source) -> DataFrame:
     scores = predictions(warehouse)
     score_days = materialize(count_by(with_outcome(warehouse, scores), LINE, SLOT, "cell", name="alike"))
     sale_days = (
-        events_in_windows(scores, warehouse.table("package_sale"))
-        .groupBy(LINE, F.col(SLOT).alias("sale_day"), "package")
+        events_on(warehouse, "package_sale", window_days(scores))
+        .groupBy(LINE, SLOT, "package")
         .agg(F.count("*").alias("sales"), total("price").alias("price"))
     )
     bought = (
-        score_days.withColumn("sale_day", F.explode(F.sequence(SLOT, F.col(SLOT) + WINDOW_DAYS)))
-        .join(sale_days, [LINE, "sale_day"])
+        sale_days.withColumn(SLOT, F.explode(F.sequence(F.col(SLOT) - WINDOW_DAYS, SLOT)))
+        .join(score_days, [LINE, SLOT])
         .groupBy(*score_days.columns, "package")
         .agg(F.sum("sales").alias("sales"), F.sum("price").alias("price"))
         .groupBy("cell", "package")

@@ -74,9 +74,7 @@ def dealer_history(spark: SparkSession, source: Source, period: int = defaults.C
     )
 
 
-def dealer_participation(
-    spark: SparkSession, source: Source, period: int = defaults.CURRENT_PERIOD
-) -> DataFrame:
+def dealer_participation(spark: SparkSession, source: Source, period: int = defaults.CURRENT_PERIOD) -> DataFrame:
     """Give each dealer's share of the month's base, stayers, gross adds and churn, and its churn record."""
     kind = F.col("movement_type")
     segments = {

@@ -19,9 +19,7 @@ from linecycle.sources.warehouse import Source, Warehouse
 from linecycle.vocabulary import CLIENT, COMES, LEAVES, LINE, NUMBER, POSTPAID
 
 
-def rider_client_profile(
-    spark: SparkSession, source: Source, min_ports: int = CONFIRMED_RIDER_PORTS
-) -> DataFrame:
+def rider_client_profile(spark: SparkSession, source: Source, min_ports: int = CONFIRMED_RIDER_PORTS) -> DataFrame:
     """Profile the activations and disconnections of clients flagged as switchers, by service and region.
 
     A client is ``confirmed`` if the port register shows one of its numbers to be a rider.

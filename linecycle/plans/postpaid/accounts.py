@@ -32,9 +32,7 @@ CREDIT_CLASSES = {
 HIGH_CREDIT_RISK = {"Riesgo Alto": "ALTO"}
 
 
-def billing_summary(
-    spark: SparkSession, source: Source, day: date = defaults.POSTPAID_SNAPSHOT_DAY
-) -> DataFrame:
+def billing_summary(spark: SparkSession, source: Source, day: date = defaults.POSTPAID_SNAPSHOT_DAY) -> DataFrame:
     """Summarise what each line was billed through a day, and how it paid those bills."""
     bills = Warehouse(spark, source).table("bill").where(Days(last=day).contain("bill_ts"))
     return bills.groupBy(LINE).agg(

@@ -42,9 +42,7 @@ def postpaid_base(spark: SparkSession, source: Source, day: date = defaults.POST
     return described.select(LINE, "row_id", NUMBER, *base_features(day), "activation", *churn_labels(day))
 
 
-def line_number_in_client(
-    spark: SparkSession, source: Source, period: int = defaults.CLOSED_PERIOD
-) -> DataFrame:
+def line_number_in_client(spark: SparkSession, source: Source, period: int = defaults.CLOSED_PERIOD) -> DataFrame:
     """Number each known client's postpaid lines from oldest to newest, however many the client has."""
     rows = Warehouse(spark, source).movements(POSTPAID, period)
     lines = latest_per_key(rows, LINE, ["movement", "row_id"], CLIENT, "start_date", "movement")

@@ -57,17 +57,13 @@ OTHER = "OTROS"
 NOT_PORTED = "LINEA NUEVA"
 
 
-def postpaid_plan_families(
-    spark: SparkSession, source: Source, period: int = defaults.CLOSED_PERIOD
-) -> DataFrame:
+def postpaid_plan_families(spark: SparkSession, source: Source, period: int = defaults.CLOSED_PERIOD) -> DataFrame:
     """Sort the plan name, plan type and billing cycle of every postpaid row into the standard families."""
     warehouse = Warehouse(spark, source)
     return warehouse.with_plan(warehouse.movements(POSTPAID, period)).select("row_id", LINE, *plan_categories())
 
 
-def postpaid_channel_region(
-    spark: SparkSession, source: Source, period: int = defaults.CLOSED_PERIOD
-) -> DataFrame:
+def postpaid_channel_region(spark: SparkSession, source: Source, period: int = defaults.CLOSED_PERIOD) -> DataFrame:
     """Standardise the sales channel, region, origin operator and gender of every postpaid row."""
     warehouse = Warehouse(spark, source)
     rows = warehouse.with_dealer(warehouse.movements(POSTPAID, period), "channel", "region")

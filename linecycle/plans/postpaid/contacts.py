@@ -28,18 +28,14 @@ PORTING_TICKET = "PORTABILIDAD"
 TRANSFERRED_CALL = "LLAMADA TRANSFERIDA A OTRA ÁREA"
 
 
-def competitor_exposure(
-    spark: SparkSession, source: Source, day: date = defaults.POSTPAID_SNAPSHOT_DAY
-) -> DataFrame:
+def competitor_exposure(spark: SparkSession, source: Source, day: date = defaults.POSTPAID_SNAPSHOT_DAY) -> DataFrame:
     """Measure how competitors courted each alive postpaid line in the last 30 days, and if it called them."""
     warehouse = Warehouse(spark, source)
     lines = widen(alive_lines(warehouse, day, NUMBER), LINE, rival_calls(warehouse, day))
     return lookup(lines, rival_messages(warehouse, day), NUMBER).drop(NUMBER).fillna(0)
 
 
-def complaint_recurrence(
-    spark: SparkSession, source: Source, day: date = defaults.POSTPAID_SNAPSHOT_DAY
-) -> DataFrame:
+def complaint_recurrence(spark: SparkSession, source: Source, day: date = defaults.POSTPAID_SNAPSHOT_DAY) -> DataFrame:
     """Count each line's tickets of the last 30 days, and class it by those of the last 90.
 
     A line is 'REINCIDENTE' if it raised one topic repeatedly, 'RECURRENTE' if it raised several, and
@@ -66,9 +62,7 @@ def complaint_recurrence(
     )
 
 
-def port_code_activity(
-    spark: SparkSession, source: Source, day: date = defaults.POSTPAID_SNAPSHOT_DAY
-) -> DataFrame:
+def port_code_activity(spark: SparkSession, source: Source, day: date = defaults.POSTPAID_SNAPSHOT_DAY) -> DataFrame:
     """Find numbers that got a porting code in the last 60 days, and whether a port was ordered by then."""
     warehouse = Warehouse(spark, source)
     codes = warehouse.events("port_code").where(

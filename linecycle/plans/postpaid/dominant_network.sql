@@ -14,9 +14,9 @@ WITH monthly AS (
 )
 SELECT subscriber_id,
        months,
-       bytes_total / 100 / months AS mean_gb,
-       list_sum([0, own_3g, alfa_3g, beta_3g, gama_3g, other_3g]) / 100 / months AS mean_gb_3g,
-       list_sum([0, own_3g, own_4g]) / 100 / months AS mean_gb_own,
+       bytes_total / (100 * months) AS mean_gb,
+       list_sum([0, own_3g, alfa_3g, beta_3g, gama_3g, other_3g]) / (100 * months) AS mean_gb_3g,
+       list_sum([0, own_3g, own_4g]) / (100 * months) AS mean_gb_own,
        CASE WHEN list_count(volumes) < 6 THEN 'SIN TRAFICO'
             WHEN 5 * list_max(volumes) < bytes_total THEN 'OWN_4G'
             ELSE ['OWN_3G', 'BETA_4G', 'BETA_3G', 'ALFA_3G', 'GAMA_3G', 'OTHER_3G']

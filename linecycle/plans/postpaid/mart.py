@@ -21,12 +21,7 @@ from linecycle.plans.postpaid.base import (
     with_entry_and_exit,
 )
 from linecycle.plans.postpaid.categories import NOT_PORTED, OTHER, plan_categories, sale_categories
-from linecycle.plans.postpaid.contacts import (
-    complaint_recurrence,
-    port_code_activity,
-    rival_calls,
-    rival_messages,
-)
+from linecycle.plans.postpaid.contacts import complaint_recurrence, port_code_activity, rival_calls, rival_messages
 from linecycle.plans.postpaid.usage import NO_TRAFFIC, dominant_network, postpaid_usage_30d, voice_history_13m
 from linecycle.sources.delimited import export_csv
 from linecycle.sources.folders import output_folder
@@ -73,24 +68,25 @@ def postpaid_churn_mart(
     warehouse, period = Warehouse(spark, source), period_of(day)
     lines = with_entry_and_exit(warehouse, alive_lines(warehouse, day, *_ROW_COLUMNS), day)
     base = warehouse.with_dealer(warehouse.with_plan(lines), "channel", "region").select(
-        LINE, NUMBER, *churn_labels(day), "activation", *sale_categories(), *plan_categories(), *base_features(day)
+        LINE, NUMBER, *base_features(day), *churn_labels(day), "activation", *sale_categories(), *plan_categories()
     )
     wide = widen(
         base,
         LINE,
-        postpaid_usage_30d(spark, source, day),
-        dominant_network(spark, source, day).drop("months"),
-        voice_history_13m(spark, source, day),
+        postpaid_usage_30d(spark, warehouse.tables, day),
+        dominant_network(spark, warehouse.tables, day).drop("months"),
+        voice_history_13m(spark, warehouse.tables, day),
+        complaint_recurrence(spark, warehouse.tables, day),
+        line_number_in_client(spark, warehouse.tables, period).select(LINE, "line_number"),
+        billing_summary(spark, warehouse.tables, day),
+        postpaid_risk_flags(spark, warehouse.tables, period),
         rival_calls(warehouse, day),
-        complaint_recurrence(spark, source, day),
-        line_number_in_client(spark, source, period).select(LINE, "line_number"),
-        billing_summary(spark, source, day),
-        postpaid_risk_flags(spark, source, period),
     )
-    wide = lookup(wide, rival_messages(warehouse, day), NUMBER)
-    wide = lookup(wide, port_code_activity(spark, source, day).drop("code_day", "order_day"), NUMBER)
-    features = [column for column in wide.columns if column not in (LINE, NUMBER)]
-    filled = wide.select(LINE, NUMBER, *features).fillna(0, features).fillna(WHEN_ABSENT)
+    codes = port_code_activity(spark, warehouse.tables, day).drop("code_day", "order_day")
+    wide = lookup(wide, rival_messages(warehouse, day).join(codes, NUMBER, "full"), NUMBER)
+    described = [LINE, NUMBER, "churn_type", *CATEGORIES]
+    figures = [column for column in wide.columns if column not in described]
+    filled = wide.select(*described, *figures).fillna(0, figures).fillna(WHEN_ABSENT)
     mart = filled.withColumns({"origin": _origin_by_activation(), **_derived_features()})
     return replace_table(mart, _day_folder(spark, out, day), "mart")
 

@@ -6,11 +6,11 @@ WITH joined AS (
     LEFT JOIN {postpaid_usage_30d} USING (subscriber_id)
     LEFT JOIN {dominant_network} USING (subscriber_id)
     LEFT JOIN {voice_history_13m} USING (subscriber_id)
-    LEFT JOIN {competitor_exposure} USING (subscriber_id)
     LEFT JOIN {complaint_recurrence} USING (subscriber_id)
     LEFT JOIN {line_number_in_client} USING (subscriber_id)
     LEFT JOIN {billing_summary} USING (subscriber_id)
     LEFT JOIN {postpaid_risk_flags} USING (subscriber_id)
+    LEFT JOIN {competitor_exposure} USING (subscriber_id)
     LEFT JOIN {port_code_activity} USING (msisdn)
 ), filled AS (
     SELECT subscriber_id, msisdn, churn_type, activation,
@@ -29,7 +29,7 @@ WITH joined AS (
 SELECT *,
        round(tenure_days / 3) / 10 AS months_active,
        if(mean_gb = 0, 0, (gb_30d - mean_gb) / mean_gb) AS gb_change,
-       if(gb_change < -1e-12, 1, 0) AS gb_dropped,
+       if(gb_change < 0, 1, 0) AS gb_dropped,
        if(sms_total >= 1 AND called_rival = 1, 1, 0) AS attracted,
        if(plan_price = 0, 0, 30 * gb_30d / plan_price) AS gb_per_fee_30d,
        if(plan_price = 0, 0, 30 * mean_gb / plan_price) AS gb_per_fee_usual,

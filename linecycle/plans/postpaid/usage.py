@@ -31,9 +31,7 @@ NO_TRAFFIC = "SIN TRAFICO"
 DIRECTIONS = {"out": OUTGOING, "in": INCOMING}
 
 
-def postpaid_usage_30d(
-    spark: SparkSession, source: Source, day: date = defaults.POSTPAID_SNAPSHOT_DAY
-) -> DataFrame:
+def postpaid_usage_30d(spark: SparkSession, source: Source, day: date = defaults.POSTPAID_SNAPSHOT_DAY) -> DataFrame:
     """Sum each postpaid line's gigabytes by kind of network, and its minutes, over the 30 days before a day."""
     warehouse = Warehouse(spark, source)
     recent = Days.before(day, RECENT_DAYS).contain_key("ymd") & F.col(LINE).isNotNull()
@@ -58,9 +56,7 @@ def postpaid_usage_30d(
     return data.join(voice, LINE, "full").fillna(0)
 
 
-def dominant_network(
-    spark: SparkSession, source: Source, day: date = defaults.POSTPAID_SNAPSHOT_DAY
-) -> DataFrame:
+def dominant_network(spark: SparkSession, source: Source, day: date = defaults.POSTPAID_SNAPSHOT_DAY) -> DataFrame:
     """Give each active postpaid line its mean data per month with traffic, and the network it depends on."""
     warehouse = Warehouse(spark, source)
     columns = ["bytes_total", *OWN_NETWORKS, *ROAMING_NETWORKS]
@@ -87,9 +83,7 @@ def dominant_network(
     )
 
 
-def voice_history_13m(
-    spark: SparkSession, source: Source, day: date = defaults.POSTPAID_SNAPSHOT_DAY
-) -> DataFrame:
+def voice_history_13m(spark: SparkSession, source: Source, day: date = defaults.POSTPAID_SNAPSHOT_DAY) -> DataFrame:
     """Give each active postpaid line its mean minutes per month and per call, outgoing and incoming."""
     warehouse = Warehouse(spark, source)
     means = []

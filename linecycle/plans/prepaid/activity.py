@@ -62,9 +62,7 @@ def fake_user_types(spark: SparkSession, source: Source, period: int = defaults.
     return lines.select(LINE, "mb", "minutes_out", user_type.alias("user_type"))
 
 
-def spend_before_leaving(
-    spark: SparkSession, source: Source, period: int = defaults.CLOSED_PERIOD
-) -> DataFrame:
+def spend_before_leaving(spark: SparkSession, source: Source, period: int = defaults.CLOSED_PERIOD) -> DataFrame:
     """Give every prepaid row of a month its churn flag, its tenure and the spending of its last 30 days."""
     warehouse = Warehouse(spark, source)
     left = F.col("movement") == LEAVES
@@ -82,9 +80,7 @@ def spend_before_leaving(
     )
 
 
-def segment_recharge_boxplot(
-    spark: SparkSession, source: Source, period: int = defaults.CURRENT_PERIOD
-) -> DataFrame:
+def segment_recharge_boxplot(spark: SparkSession, source: Source, period: int = defaults.CURRENT_PERIOD) -> DataFrame:
     """Compare RFM classes by their lines' mean monthly top-up: quartiles and whiskers for a box plot."""
     warehouse = Warehouse(spark, source)
     months = month_index(F.lit(period)) - month_index(month_key("start_date"))

@@ -1,5 +1,6 @@
 """The feature groups of the prepaid port-out mart. Each has one row per line, as of the end of a month."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,9 +42,7 @@ HISTORY_SPANS = {"all": None, "3m": 3, "1m": 1}
 LONGEST_MONTH = 31
 
 
-def prepaid_churn_base(
-    spark: SparkSession, source: Source, period: int = defaults.PREPAID_MART_PERIOD
-) -> DataFrame:
+def prepaid_churn_base(spark: SparkSession, source: Source, period: int = defaults.PREPAID_MART_PERIOD) -> DataFrame:
     """Label a month's lines as ported out or staying, with tenure, quality and their dealer's churn record."""
     warehouse = Warehouse(spark, source)
     lines = last_loaded(
@@ -72,9 +71,7 @@ def prepaid_churn_base(
     )
 
 
-def prepaid_usage_signals(
-    spark: SparkSession, source: Source, period: int = defaults.PREPAID_MART_PERIOD
-) -> DataFrame:
+def prepaid_usage_signals(spark: SparkSession, source: Source, period: int = defaults.PREPAID_MART_PERIOD) -> DataFrame:
     """Collect each line's complaints, contacts with competitors, data use and calls.
 
     Complaints cover all history and competitors' offers the month before; the rest is of ``period`` itself.
@@ -125,9 +122,7 @@ def prepaid_usage_signals(
     return signals.select(*contacts.columns, "rival_offers", *data.columns[1:], *voice.columns[1:]).fillna(0)
 
 
-def recharge_time_profile(
-    spark: SparkSession, source: Source, period: int = defaults.PREPAID_MART_PERIOD
-) -> DataFrame:
+def recharge_time_profile(spark: SparkSession, source: Source, period: int = defaults.PREPAID_MART_PERIOD) -> DataFrame:
     """Count each line's prepaid top-ups so far by weekday, weekend or midweek, and office hours or not."""
     topups = Warehouse(spark, source).of_service("recharge", PREPAID)
     in_office_hours = F.hour("ts").between(*OFFICE_HOURS)
@@ -154,7 +149,7 @@ def recharge_package_history(
     spark: SparkSession,
     source: Source,
     period: int = defaults.PREPAID_MART_PERIOD,
-    spans: tuple[str, ...] = tuple(HISTORY_SPANS),
+    spans: Sequence[str] = tuple(HISTORY_SPANS),
 ) -> DataFrame:
     """Summarise each line's top-ups and packages over its whole history, three months and one month.
 
@@ -164,7 +159,7 @@ def recharge_package_history(
     end = last_day(period)
     within = {span: _history(period, end, HISTORY_SPANS[span]).contain("ts") for span in spans}
 
-    def per_line(table: str, aggregates) -> DataFrame:
+    def per_line(table: str, aggregates: Callable[[Column], dict[str, Column]]) -> DataFrame:
         rows = warehouse.of_service(table, PREPAID).where(Days(last=end).contain("ts"))
         named = [value.alias(f"{name}_{span}") for span in spans for name, value in aggregates(within[span]).items()]
         return rows.groupBy(LINE).agg(*named)

@@ -16,7 +16,7 @@ from linecycle.plans.prepaid.features import (
 from linecycle.session import side_by_side
 from linecycle.sources.folders import output_folder
 from linecycle.sources.tables import replace_table
-from linecycle.sources.warehouse import Source
+from linecycle.sources.warehouse import Source, Warehouse
 from linecycle.vocabulary import LINE
 
 SIGNALS = ["complaints", "rival_calls", "rival_seconds", "rival_mean_seconds", "rival_offers", "mb", "data_days"]
@@ -30,13 +30,14 @@ def prepaid_churn_mart(
     The feature groups are stored as tables of their own beside the mart.
     """
     folder = f"{output_folder(spark, out)}/prepaid_churn/{period}"
+    tables = Warehouse(spark, source).tables
     groups = {
-        "base": prepaid_churn_base(spark, source, period),
-        "signals": prepaid_usage_signals(spark, source, period).select(LINE, *SIGNALS),
-        "timing": recharge_time_profile(spark, source, period).drop(*WEEKDAYS),
-        "spending": recharge_package_history(spark, source, period, spans=("all",)).drop("span"),
+        "base": lambda: prepaid_churn_base(spark, tables, period),
+        "signals": lambda: prepaid_usage_signals(spark, tables, period).select(LINE, *SIGNALS),
+        "timing": lambda: recharge_time_profile(spark, tables, period).drop(*WEEKDAYS),
+        "spending": lambda: recharge_package_history(spark, tables, period, spans=["all"]).drop("span"),
     }
-    base, *features = side_by_side(spark, lambda name: replace_table(groups[name], folder, name), groups)
+    base, *features = side_by_side(spark, lambda name: replace_table(groups[name](), folder, name), groups)
     mart = replace_table(widen(base, LINE, *features).fillna(0), folder, "mart")
     require_same_keys(mart, base, LINE, "prepaid churn mart")
     return mart

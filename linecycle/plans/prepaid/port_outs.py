@@ -15,11 +15,11 @@ from linecycle.operators.joins import lookup, repeat_for
 from linecycle.operators.shares import count_by, percent_within
 from linecycle.operators.timeline import with_trailing_totals
 from linecycle.plans import defaults
-from linecycle.plans.lines import last_loaded_per_month, rfm_class, with_previous_segment, with_quality
+from linecycle.plans.lines import last_loaded_per_month, previous_segments, rfm_class, with_quality
 from linecycle.sources.delimited import export_csv
-from linecycle.sources.folders import output_folder
+from linecycle.sources.folders import materialize, output_folder
 from linecycle.sources.warehouse import Source, Warehouse
-from linecycle.vocabulary import LINE, NUMBER, PORT_OUT, PREPAID
+from linecycle.vocabulary import LINE, LINE_MONTH, NUMBER, PORT_OUT, PREPAID
 
 LAST_MONTH_DAYS = 30
 WHEREABOUTS_DAYS = 28
@@ -28,20 +28,17 @@ WHEREABOUTS_DAYS = 28
 def port_out_profile(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Export every port-out with its tenure, operators, dealer, quality, segment and top-ups, month by month."""
     warehouse = Warehouse(spark, source)
+    details = ["row_id", LINE, NUMBER, "period", "port_origin", "port_destination"]
+    cohort = materialize(_port_outs(warehouse).select(*details, "dealer_key", "end_date", "tenure_days"))
     topups = warehouse.of_service("recharge", PREPAID)
     lifetime = topups.groupBy(LINE).agg(F.count("*").alias("recharges"), total("amount").alias("amount"))
     leavers = with_trailing_totals(
-        _port_outs(warehouse), topups, LINE, "end_date", LAST_MONTH_DAYS, recharges_30=F.lit(1), amount_30="amount"
+        cohort, topups, LINE, "end_date", LAST_MONTH_DAYS, recharges_30=F.lit(1), amount_30="amount"
     )
     leavers = lookup(leavers, lifetime, LINE).fillna(0, ["recharges", "amount"])
-    leavers = with_quality(warehouse, with_previous_segment(warehouse, leavers), unscored=0)
+    leavers = with_quality(warehouse, lookup(leavers, previous_segments(warehouse, cohort), LINE_MONTH), unscored=0)
     profile = warehouse.with_dealer(leavers, "dealer_name", "region", "city").select(
-        "row_id",
-        LINE,
-        NUMBER,
-        "period",
-        "port_origin",
-        "port_destination",
+        *details,
         "dealer_name",
         "region",
         "city",
@@ -133,11 +130,11 @@ def geo_port_out(
     """Locate port-outs by where they used data in the four weeks before their month of leaving."""
     warehouse = Warehouse(spark, source)
     rows = _port_outs(warehouse).where(F.col("period").isin(*periods))
-    leavers = last_loaded_per_month(rows, "port_destination")
+    leavers = materialize(last_loaded_per_month(rows, "port_destination"))
     weeks_before = {p: Days.before(first_day(p), WHEREABOUTS_DAYS).contain_key("ymd") for p in periods}
     traffic = repeat_for(warehouse.table("data_day"), "period", weeks_before)
     return (
-        lookup(traffic, leavers, [LINE, "period"], "inner")
+        lookup(traffic, leavers, LINE_MONTH, "inner")
         .groupBy("period", "department", "municipality", "port_destination")
         .agg(F.count_distinct(LINE).alias("lines"), total_megabytes("bytes_total").alias("mb"))
     )
@@ -151,7 +148,7 @@ def _port_outs(warehouse: Warehouse) -> DataFrame:
 def _measures(warehouse: Warehouse) -> DataFrame:
     """Three rows per port-out: its tenure, and the count and sum of its last month's top-ups."""
     leavers = with_trailing_totals(
-        _port_outs(warehouse),
+        materialize(_port_outs(warehouse).select(LINE, "end_date", "port_destination", "tenure_days")),
         warehouse.of_service("recharge", PREPAID),
         LINE,
         "end_date",

@@ -20,9 +20,7 @@ from linecycle.vocabulary import COMES, LINE, PREPAID
 EARLY_CHURN_MONTHS = 3
 
 
-def quality_model_followup(
-    spark: SparkSession, source: Source, period: int = defaults.CURRENT_PERIOD
-) -> DataFrame:
+def quality_model_followup(spark: SparkSession, source: Source, period: int = defaults.CURRENT_PERIOD) -> DataFrame:
     """Judge the quality model: did the activations it marked as bad leave within three months?
 
     Hits and misses are broken down by how the line stands now. Only cohorts whose three months are over by

@@ -99,9 +99,7 @@ def topup_training_set(
     return labelled.select(*LINE_DAY, *FEATURES, "label").fillna(0)
 
 
-def recharge_cycle_position(
-    spark: SparkSession, source: Source, at: datetime = defaults.CYCLE_CHECK_TIME
-) -> DataFrame:
+def recharge_cycle_position(spark: SparkSession, source: Source, at: datetime = defaults.CYCLE_CHECK_TIME) -> DataFrame:
     """Place every eligible line in its top-up cycle, however long ago its last top-up was."""
     warehouse = Warehouse(spark, source)
     last_topups = latest_per_key(

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from linecycle.operators.expectations import require_schema
 from linecycle.session import side_by_side
@@ -15,36 +14,45 @@ Source = str | os.PathLike | Mapping[str, DataFrame]
 """A folder with one ``<table>.parquet`` file or directory per table, or DataFrames by table name."""
 
 
+class ParquetFolder(dict[str, DataFrame]):
+    """The tables of a folder. Each is opened with its declared schema when first needed, and listed only once."""
+
+    def __init__(self, spark: SparkSession, folder: str | os.PathLike) -> None:
+        super().__init__()
+        self._spark = spark
+        self._folder = os.fspath(folder)
+
+    def __missing__(self, name: str) -> DataFrame:
+        return self.setdefault(name, self._spark.read.schema(TABLES[name]).parquet(self._path(name)))
+
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with the schema that its files have."""
+        return self._spark.read.parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
+
+
 class Warehouse:
-    """The tables of one source. Each is opened when first needed, with its declared schema."""
+    """The tables of one source. A job hands ``tables`` on as the source of the jobs that it builds on."""
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
-        self._source = source
-        self._opened: dict[str, DataFrame] = {}
+        self.tables = source if isinstance(source, Mapping) else ParquetFolder(spark, source)
 
     def table(self, name: str) -> DataFrame:
         """A whole table."""
         if name not in TABLES:
             raise KeyError(f"unknown table {name!r}; the warehouse has {', '.join(TABLES)}")
-        if isinstance(self._source, Mapping):
-            return self._source[name]
-        if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(TABLES[name]).parquet(self._path(name))
-        return self._opened[name]
+        return self.tables[name]
 
     def check_schemas(self, *names: str) -> None:
         """Fail unless the tables, as stored, have every declared column with its declared type.
 
         Reading with a declared schema would turn a dropped or renamed column into nulls without a word.
         """
-
-        def check(name: str) -> None:
-            given = isinstance(self._source, Mapping)
-            stored = self.table(name) if given else self.spark.read.parquet(self._path(name))
-            require_schema(stored, StructType.fromDDL(TABLES[name]), name)
-
-        side_by_side(self.spark, check, names)
+        stored = self.tables.as_stored if isinstance(self.tables, ParquetFolder) else self.table
+        side_by_side(self.spark, lambda name: require_schema(stored(name), TABLES[name], name), names)
 
     def movements(
         self, service: str | None = None, period: int | None = None, *, of_type: str | None = None
@@ -82,6 +90,3 @@ class Warehouse:
             F.col("code").alias("plan_code"),
         )
         return rows.join(plans, "plan_key", "left")
-
-    def _path(self, name: str) -> str:
-        return f"{os.fspath(self._source)}/{name}.parquet"

@@ -4,6 +4,7 @@
 LINE = "subscriber_id"
 NUMBER = "msisdn"
 CLIENT = "client_key"
+LINE_MONTH = (LINE, "period")
 
 # Keys that stand in for a client whom the warehouse could not identify.
 MISSING_CLIENT = -2
