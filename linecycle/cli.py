@@ -67,9 +67,10 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     kind = parameter.annotation
     kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
     required = parameter.default is parameter.empty or parameter.name == "out"
-    option = {"required": required, "help": _HELP.get(parameter.name, None if required else "default: %(default)s")}
-    if not required:
-        option["default"] = parameter.default
+    option = {"required": required, "help": _HELP.get(parameter.name)}
+    if not required and parameter.default is not None:
+        values = parameter.default if isinstance(parameter.default, tuple) else [parameter.default]
+        option.update(default=parameter.default, help=f"default: {' '.join(map(str, values))}")
     if kind is DataFrame:
         return {**option, "help": f"the folder in which Parquet files of {parameter.name} arrive"}
     if kind is bool:

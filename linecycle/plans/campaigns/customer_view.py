@@ -12,7 +12,7 @@ from linecycle.functions.spans import Days, period_of
 from linecycle.operators.expectations import require_unique
 from linecycle.operators.joins import widen
 from linecycle.plans import defaults
-from linecycle.plans.lines import last_loaded, latest_quality
+from linecycle.plans.lines import last_loaded, latest_quality, origin
 from linecycle.sources.folders import materialize, output_folder
 from linecycle.sources.tables import replace_table
 from linecycle.sources.warehouse import Source, Warehouse
@@ -47,7 +47,7 @@ def _customer_rows(warehouse: Warehouse, at: datetime) -> DataFrame:
         warehouse.movements(PREPAID, period_of(at)),
         NUMBER,
         "state",
-        F.coalesce("port_origin", F.lit("LINEA_NUEVA")).alias("origin"),
+        origin().alias("origin"),
         "dealer_key",
         F.datediff(today, day_of("start_date")).alias("tenure_days"),
         F.when(not_sold_yet, "0.Activacion").otherwise(F.col("rfm_segment")).alias("segment"),

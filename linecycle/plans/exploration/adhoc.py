@@ -1,7 +1,6 @@
 """Analysts' own SQL over the warehouse tables, and whole tables to look at or hand over."""
 
 from datetime import date
-from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +10,38 @@ from linecycle.plans import defaults
 from linecycle.sources.delimited import export_csv
 from linecycle.sources.folders import output_folder
 from linecycle.sources.schemas import TABLES
+from linecycle.sources.tables import literal_table
 from linecycle.sources.warehouse import Source, Warehouse
 
+# Did every load arrive? Rows per warehouse table in all, in the month and on the day.
+TABLE_ACTIVITY_SQL = """
+WITH dated AS (
+    SELECT 'recharge' AS table_name, CAST(ts AS DATE) AS event_day FROM recharge
+    UNION ALL SELECT 'package_sale', CAST(ts AS DATE) FROM package_sale
+    UNION ALL SELECT 'bill', CAST(bill_ts AS DATE) FROM bill
+    UNION ALL SELECT 'port_event', CAST(created AS DATE) FROM port_event
+    UNION ALL SELECT 'line_event', CAST(ts AS DATE) FROM line_event
+), keyed AS (
+    SELECT 'voice_day' AS table_name, ymd FROM voice_day
+    UNION ALL SELECT 'data_day', ymd FROM data_day
+    UNION ALL SELECT 'model_score', pred_ymd FROM model_score
+), placed AS (
+    SELECT table_name, year(event_day) * 100 + month(event_day) = :period AS in_month, event_day = :day AS on_day
+    FROM dated
+    UNION ALL SELECT table_name, floor(ymd / 100) = :period, ymd = :ymd FROM keyed
+    UNION ALL SELECT 'subscriber_month', period = :period, false FROM subscriber_month
+    UNION ALL SELECT 'balance_expiry', period = :period, false FROM balance_expiry
+    UNION ALL SELECT 'dealer', false, false FROM dealer
+    UNION ALL SELECT 'offer_catalog', false, false FROM offer_catalog
+)
+SELECT table_name,
+       count(*) AS total,
+       count(*) FILTER (WHERE in_month) AS in_month,
+       count(*) FILTER (WHERE on_day) AS on_day
+FROM placed
+GROUP BY table_name
+"""
+
 
 def adhoc_sql_extract(
     spark: SparkSession,
@@ -27,7 +56,7 @@ def adhoc_sql_extract(
     ``:ymd`` and ``:period``, which is the day's month unless given. Spark binds them, so they need no quoting.
     """
     warehouse = Warehouse(spark, source)
-    sql = sql or files(__package__).joinpath("table_activity.sql").read_text(encoding="utf-8")
+    sql = sql or TABLE_ACTIVITY_SQL
     for name in TABLES:
         if name in sql.lower():
             warehouse.table(name).createOrReplaceTempView(name)
@@ -41,7 +70,7 @@ def preview_table(spark: SparkSession, source: Source, table: str, rows: int = 1
 
 def table_columns(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """List the columns of a table with their types."""
-    return spark.createDataFrame(Warehouse(spark, source).table(table).dtypes, "name string, type string")
+    return literal_table(spark, Warehouse(spark, source).table(table).dtypes, "name string, type string")
 
 
 def table_csv_export(

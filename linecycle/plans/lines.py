@@ -50,6 +50,11 @@ def is_sales_pitch() -> Column:
     return (F.col("kind") == "rival_call") & (F.col("topic") != OWN) & (F.col("seconds") >= SALES_PITCH_SECONDS)
 
 
+def origin() -> Column:
+    """The operator that the row's number came from, or the mark of a new number."""
+    return F.coalesce("port_origin", F.lit("LINEA_NUEVA"))
+
+
 def rfm_class() -> Column:
     """The class of the row's ``rfm_segment``, null if it has none."""
     return recode(F.substring("rfm_segment", 1, 1), RFM_CLASSES)

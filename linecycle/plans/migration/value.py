@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecycle.functions.aggregates import total
@@ -132,6 +132,25 @@ def migration_payback(spark: SparkSession, source: Source, months_before: int =
     )
 
 
+def migrant_payments(spark: SparkSession, source: Source) -> DataFrame:
+    """Follow what each month's migrants pay in settled bills, month by month from the move on and to date."""
+    warehouse = Warehouse(spark, source)
+    migrants = departures(warehouse).select(LINE, F.col("period").alias("cohort")).distinct()
+    monthly = (
+        warehouse.table("bill")
+        .where(F.col("balance") == 0)
+        .groupBy(LINE, month_key("pay_ts").alias("period"))
+        .agg(F.count("*").alias("settled_bills"), (0 - total("paid")).alias("paid"))
+    )
+    return (
+        monthly.join(migrants, LINE)
+        .where(F.col("period") >= F.col("cohort"))
+        .groupBy("cohort", (month_index("period") - month_index("cohort")).alias("month_offset"))
+        .agg(F.count("*").alias("payers"), F.sum("settled_bills").alias("settled_bills"), F.sum("paid").alias("paid"))
+        .withColumn("paid_to_date", F.sum("paid").over(Window.partitionBy("cohort").orderBy("month_offset")))
+    )
+
+
 def migrant_spend_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Describe each month's migrants: their prepaid tenure, and the top-ups and packages of their last month."""
     warehouse = Warehouse(spark, source)

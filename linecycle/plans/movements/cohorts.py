@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecycle.functions.aggregates import only
-from linecycle.functions.dates import add_periods
+from linecycle.functions.dates import add_periods, day_of
 from linecycle.operators.joins import lookup
 from linecycle.operators.picks import top_per_key
 from linecycle.operators.shares import count_by, percent_within
-from linecycle.plans.lines import ROW_ORDER, prepaid_activations
+from linecycle.plans.lines import ROW_ORDER, last_loaded_per_month, origin, prepaid_activations
 from linecycle.sources.warehouse import Source, Warehouse
 from linecycle.vocabulary import LINE, MIGRATION_IN, NEW_LINE, PORT_IN, PREPAID
 
+# The quality model scores an activation on its first week of use.
+DAYS_UNTIL_SCORED = 8
+
 
 def movement_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Give each month's rows and lines by movement type, with their share of the month and of the movement."""
@@ -40,30 +43,51 @@ def gross_cohort_followup(spark: SparkSession, source: Source, months: int = 4)
     return count_by(followed, "cohort", "entry_type", "month_offset", "movement_type", "state", name="total")
 
 
+def activation_states(spark: SparkSession, source: Source) -> DataFrame:
+    """List every prepaid activation with its point of sale, its day of scoring and its line's last two states."""
+    warehouse = Warehouse(spark, source)
+    members = last_loaded_per_month(
+        prepaid_activations(warehouse),
+        "start_date",
+        F.date_add(day_of("start_date"), DAYS_UNTIL_SCORED).alias("score_day"),
+        origin().alias("origin"),
+        "dealer_key",
+    )
+    sold = warehouse.with_dealer(members, "channel", "subchannel", "store", "dealer_name").drop("dealer_key")
+    return _with_last_two_states(warehouse, sold.withColumnRenamed("period", "cohort"))
+
+
 def activation_state_transition(spark: SparkSession, source: Source) -> DataFrame:
-    """Count how each month's prepaid activations moved between their last two recorded states.
+    """Count how each month's prepaid activations moved between their last two recorded states."""
+    warehouse = Warehouse(spark, source)
+    members = prepaid_activations(warehouse).select(LINE, F.col("period").alias("cohort")).distinct()
+    followed = _with_last_two_states(warehouse, members).where(F.col("last_period").isNotNull())
+    return count_by(followed, "cohort", "previous_state", "last_state", "last_movement", name="lines")
 
-    Only rows after the month of activation count. The last two of those are among the line's last two rows of
-    all, so these are found once per line and not once per cohort.
+
+def _with_last_two_states(warehouse: Warehouse, members: DataFrame) -> DataFrame:
+    """Add what the last two prepaid rows after each member's ``cohort`` say, or null without them.
+
+    Those rows are among the line's last two of all, so they are found once per line and not once per cohort.
     """
-    warehouse = Warehouse(spark, source)
-    rows = warehouse.movements(PREPAID).select(LINE, *ROW_ORDER, "state", "movement_type")
-    is_last, is_previous = F.col("place") == 1, F.col("place") == 2
+    last = F.struct(
+        F.col("period").alias("last_period"),
+        F.col("state").alias("last_state"),
+        F.col("movement_type").alias("last_movement"),
+        "end_date",
+    )
+    rows = warehouse.movements(PREPAID).select(LINE, *ROW_ORDER, "state", "movement_type", "end_date")
     endings = (
         top_per_key(rows, LINE, [F.desc(column) for column in ROW_ORDER], 2)
         .groupBy(LINE)
         .agg(
-            F.max(only("period", is_previous)).alias("previous_period"),
-            F.max(only("state", is_previous)).alias("previous_state"),
-            F.max("period").alias("last_period"),
-            F.max(only("state", is_last)).alias("last_state"),
-            F.max(only("movement_type", is_last)).alias("last_movement"),
+            F.max(only(F.struct("period", "state"), F.col("place") == 2)).alias("previous"),
+            F.max(only(last, F.col("place") == 1)).alias("last"),
         )
     )
-    members = prepaid_activations(warehouse).select(LINE, F.col("period").alias("cohort")).distinct()
-    followed = (
-        members.join(endings, LINE)
-        .where(F.col("last_period") > F.col("cohort"))
-        .withColumn("previous_state", only("previous_state", F.col("previous_period") > F.col("cohort")))
-    )
-    return count_by(followed, "cohort", "previous_state", "last_state", "last_movement", name="lines")
+    since_cohort = {
+        "previous_state": only("previous.state", F.col("previous.period") > F.col("cohort")),
+        "last": only("last", F.col("last.last_period") > F.col("cohort")),
+    }
+    followed = members.join(endings, LINE, "left").withColumns(since_cohort)
+    return followed.select(*members.columns, "previous_state", "last.*")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from linecycle.functions.aggregates import last_by
 from linecycle.functions.dates import moment
 from linecycle.functions.labels import recode
+from linecycle.plans.lines import has_known_client
 from linecycle.sources.warehouse import Warehouse
-from linecycle.vocabulary import NUMBER, OWN, PORT_IN, PORT_OUT
+from linecycle.vocabulary import CLIENT, NUMBER, OWN, PORT_IN, PORT_OUT
 
 # A number is watched as a rider from its third port on; the profiles describe those with four or more.
 RIDER_PORTS = 3
@@ -63,6 +64,11 @@ def riders(warehouse: Warehouse, min_ports: int) -> DataFrame:
     return port_counts(warehouse).where(F.col("ports") >= min_ports).select(NUMBER)
 
 
+def flagged_clients(warehouse: Warehouse) -> DataFrame:
+    """The known clients whom some row lists as a serial switcher."""
+    return warehouse.movements().where(has_known_client() & (F.col("client_flagged") == 1)).select(CLIENT).distinct()
+
+
 def port_careers(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Per number, the count, first and last of the ports created up to a moment, and the last one's sides."""
     ports = distinct_ports(warehouse, "created", "holder", "donor").where(F.col("created") <= moment(cutoff))

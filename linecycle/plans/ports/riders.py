@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from linecycle.functions.aggregates import any_flag, total
 from linecycle.functions.dates import days_between, moment
 from linecycle.functions.labels import first_that_holds
+from linecycle.functions.numbers import percent
 from linecycle.functions.spans import Days, period_of
 from linecycle.operators.components import connected_components
 from linecycle.operators.joins import having, lookup, widen
+from linecycle.operators.shares import count_by, percent_within
 from linecycle.plans import defaults
 from linecycle.plans.lines import has_known_client, is_present, is_sales_pitch, tenure_histogram
-from linecycle.plans.ports.register import CONFIRMED_RIDER_PORTS, riders
+from linecycle.plans.ports.register import CONFIRMED_RIDER_PORTS, flagged_clients, riders
 from linecycle.sources.folders import materialize
 from linecycle.sources.warehouse import Source, Warehouse
 from linecycle.vocabulary import CLIENT, COMES, LEAVES, LINE, NUMBER, POSTPAID
@@ -44,6 +46,28 @@ def rider_client_profile(spark: SparkSession, source: Source, min_ports: int = C
     )
 
 
+def flagged_client_dealers(spark: SparkSession, source: Source) -> DataFrame:
+    """Show which dealers sell to clients flagged as switchers, and how much of their own sales that is."""
+    warehouse = Warehouse(spark, source)
+    activations = warehouse.movements().where(F.col("movement") == COMES)
+    sales = lookup(activations, flagged_clients(warehouse).withColumn("flagged", F.lit(True)), CLIENT)
+    return (
+        warehouse.with_dealer(count_by(sales, "dealer_key", "flagged", name="sold"), "region", "dealer_name")
+        .groupBy("region", "dealer_name")
+        .agg(total("sold").alias("activations"), total("sold", F.col("flagged")).alias("to_flagged"))
+        .withColumn("flagged_pct", percent("to_flagged", "activations"))
+        .withColumn("pct_of_region", percent_within("to_flagged", "region"))
+    )
+
+
+def flagged_client_routes(spark: SparkSession, source: Source) -> DataFrame:
+    """Count flagged clients' disconnections by the operator they had come from and the one they left for."""
+    warehouse = Warehouse(spark, source)
+    endings = having(warehouse.movements().where(F.col("movement") == LEAVES), flagged_clients(warehouse), CLIENT)
+    counted = count_by(endings, "service", "port_origin", "port_destination", name="total")
+    return counted.withColumn("pct", percent_within("total", "service", "port_origin"))
+
+
 def rider_tenure_histogram(
     spark: SparkSession,
     source: Source,

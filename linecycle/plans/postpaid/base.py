@@ -11,6 +11,7 @@ from linecycle.functions.spans import Days, period_of, shift_period
 from linecycle.operators.joins import lookup, widen
 from linecycle.operators.picks import latest_per_key
 from linecycle.operators.ranking import number_rows
+from linecycle.operators.shares import count_by, percent_within
 from linecycle.plans import defaults
 from linecycle.plans.lines import has_known_client, last_loaded
 from linecycle.sources.warehouse import Source, Warehouse
@@ -42,6 +43,17 @@ def postpaid_base(spark: SparkSession, source: Source, day: date = defaults.POST
     return described.select(LINE, "row_id", NUMBER, *base_features(day), "activation", *churn_labels(day))
 
 
+def postpaid_churn_calendar(
+    spark: SparkSession, source: Source, day: date = defaults.POSTPAID_SNAPSHOT_DAY
+) -> DataFrame:
+    """Count a day's alive postpaid lines by how and when they leave, to check the labels before modelling."""
+    warehouse = Warehouse(spark, source)
+    lines = with_entry_and_exit(warehouse, alive_lines(warehouse, day, NUMBER, "start_date"), day)
+    labelled = lines.select(*churn_labels(day), day_of("exit_date").alias("exit_day"))
+    counted = count_by(labelled, "churn_type", "exit_day", name="lines")
+    return counted.withColumn("pct_of_type", percent_within("lines", "churn_type"))
+
+
 def line_number_in_client(spark: SparkSession, source: Source, period: int = defaults.CLOSED_PERIOD) -> DataFrame:
     """Number each known client's postpaid lines from oldest to newest, however many the client has."""
     rows = Warehouse(spark, source).movements(POSTPAID, period)
