@@ -45,6 +45,8 @@ def topup_model_training(
     made-up rows of the rare class. The test rows' confusion matrix is logged and exported beside the model.
     """
     folder = _model_folder(output_folder(spark, out), version)
+    if exists(spark, f"{folder}/pipeline"):
+        raise FileExistsError(f"top-up model {version} exists and scores may refer to it; choose a new version")
     split = F.when(uniform(seed, *LINE_DAY) < TRAIN_SHARE, "train").otherwise("test")
     rows = materialize(topup_training_set(spark, source, days).withColumn("split", split))
     training, key = rows.where(F.col("split") == "train"), LINE_DAY

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linecycle.operators.expectations import require_schema
 from linecycle.session import side_by_side
@@ -23,7 +24,9 @@ class ParquetFolder(dict[str, DataFrame]):
         self._folder = os.fspath(folder)
 
     def __missing__(self, name: str) -> DataFrame:
-        return self.setdefault(name, self._spark.read.schema(TABLES[name]).parquet(self._path(name)))
+        schema = StructType.fromDDL(TABLES[name])
+        # Spark moves the columns by which a table is partitioned to the end.
+        return self.setdefault(name, self._spark.read.schema(schema).parquet(self._path(name)).to(schema))
 
     def as_stored(self, name: str) -> DataFrame:
         """A table with the schema that its files have."""

@@ -38,7 +38,8 @@ def run_sql(sql: str, warehouse: str) -> tuple[list[tuple[str, str]], list[tuple
         for table in TABLES:
             database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{warehouse}/{table}.parquet')")
         answer = database.sql(sql)
-        return [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(answer.columns, answer.types)], answer.fetchall()
+        types = [_SPARK_TYPES.get(kind, kind) for kind in map(str, answer.types)]
+        return list(zip(answer.columns, types)), answer.fetchall()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, warehouse: str) -> None:

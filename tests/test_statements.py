@@ -1,6 +1,10 @@
 """Every job that has a plain SQL statement returns what the statement does."""
 
+from contextlib import redirect_stdout
+from io import StringIO
+
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from linecycle.catalog import batch_jobs
 from linecycle.statements import plain_sql, statement_files
@@ -8,9 +12,38 @@ from tests.support.results import assert_matches_sql, run_sql
 
 JOBS = {name: job for name, job in batch_jobs().items() if name in statement_files()}
 
+# Steps that pair every row with every other, or that leave the JVM for each row.
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan has no step that must fail on large tables, and leaves broadcasting to Spark's size check."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(extended=True)
+    assert [step for step in (*UNSCALABLE_STEPS, "strategy=broadcast") if step in printed.getvalue()] == []
+
+
+@pytest.fixture
+def checked_writes(monkeypatch):
+    """Examines the plan of everything that a job writes on its way to the result."""
+    open_writer = DataFrameWriter.__init__
+
+    def examine_and_open(writer, rows):
+        assert_scalable(rows)
+        open_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", examine_and_open)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_needs_no_rows_and_no_unscalable_step(spark, empty, checked_writes, name):
+    result = JOBS[name](spark, empty)
+    assert_scalable(result)
+    assert_matches_sql(result, plain_sql(name), empty)
+
 
 @pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("warehouse", ["sample", "rough", "empty"])
+@pytest.mark.parametrize("warehouse", ["sample", "rough"])
 def test_job_matches_its_statement(spark, request, warehouse, name):
     folder = request.getfixturevalue(warehouse)
     assert_matches_sql(JOBS[name](spark, folder), plain_sql(name), folder)
