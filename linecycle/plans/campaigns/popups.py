@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linecycle.operators.joins import having, lacking
 from linecycle.operators.ranking import in_batches
 from linecycle.plans import defaults
-from linecycle.plans.lines import has_known_client, second_lines
+from linecycle.plans.lines import has_known_client, lines_named
 from linecycle.sources.delimited import export_csv
 from linecycle.sources.folders import output_folder
 from linecycle.sources.warehouse import Source, Warehouse
@@ -50,12 +50,16 @@ def popup_protected_audience(
 ) -> DataFrame:
     """Export the audience for price protection: small clients' lines on listed plans that have no benefit yet."""
     warehouse = Warehouse(spark, source)
-    mobile = _mobile_rows(warehouse, period)
-    clients = mobile.groupBy(CLIENT).agg(F.count_distinct(LINE).alias("lines"))
-    with_benefit = warehouse.events("protected").select(LINE).union(second_lines(warehouse))
-    listed = mobile.where(F.col("plan_code").between(*PROTECTED_PLAN_CODES) & F.col(NUMBER).isNotNull())
+    holdings = (
+        _mobile_rows(warehouse, period)
+        .groupBy(CLIENT, LINE, NUMBER)
+        .agg(F.bool_or(F.col("plan_code").between(*PROTECTED_PLAN_CODES)).alias("listed"))
+    )
+    clients = holdings.groupBy(CLIENT).agg(F.count_distinct(LINE).alias("lines"))
+    with_benefit = warehouse.events("protected", "second_line").select(lines_named().alias(LINE))
+    listed = holdings.where(F.col("listed") & F.col(NUMBER).isNotNull())
     of_small_clients = having(listed, clients.where(F.col("lines") <= SMALL_CLIENT_LINES), CLIENT)
-    audience = _audience(lacking(of_small_clients, with_benefit, LINE), PROTECTION_CAMPAIGN, batch_size)
+    audience = _audience(_recipients(lacking(of_small_clients, with_benefit, LINE)), PROTECTION_CAMPAIGN, batch_size)
     return export_csv(audience, output_folder(spark, out), f"popup_protected_{period}")
 
 
@@ -79,11 +83,14 @@ def _mobile_rows(warehouse: Warehouse, period: int) -> DataFrame:
     )
 
 
+def _recipients(rows: DataFrame) -> DataFrame:
+    return rows.select(NUMBER, CLIENT).distinct()
+
+
 def _on_lead_list(warehouse: Warehouse, rows: DataFrame, topic: str) -> DataFrame:
-    return having(rows, warehouse.events("lead").where(F.col("topic") == topic), NUMBER)
+    return having(_recipients(rows), warehouse.events("lead").where(F.col("topic") == topic), NUMBER)
 
 
-def _audience(rows: DataFrame, campaign: int, batch_size: int) -> DataFrame:
-    """Each number and client once, batched in their own order so that a rerun gives the same batches."""
-    recipients = rows.select(NUMBER, CLIENT).distinct()
+def _audience(recipients: DataFrame, campaign: int, batch_size: int) -> DataFrame:
+    """Recipients are batched in their own order, so that a rerun gives the same batches."""
     return in_batches(recipients, [NUMBER, CLIENT], batch_size).select(F.lit(campaign).alias("campaign"), "*")

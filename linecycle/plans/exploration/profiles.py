@@ -31,7 +31,7 @@ OPTIONAL_COLUMNS = (
     "rfm_segment",
 )
 
-# 2^14 registers give a standard error of 0.8%; quantiles are off by at most 1/2000 of the ranks.
+# A sketch of 2^14 hashes has a standard error of 0.8%; quantiles are off by at most 1/2000 of the ranks.
 SKETCH_BITS = 14
 QUANTILE_ACCURACY = 2_000
 
@@ -71,7 +71,8 @@ def line_sample(
 def active_lines_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many lines used voice, data or 'any' of them in each month and service.
 
-    Only HyperLogLog sketches are shuffled, and those for 'any' are merged from the other two.
+    Only sketches are shuffled, and those for 'any' are merged from the other two. They are theta sketches because
+    their estimate depends on the set of lines alone; that of ``hll_sketch_agg`` shifts with the order of rows.
     """
     warehouse = Warehouse(spark, source)
     traffic = stack(
@@ -83,12 +84,12 @@ def active_lines_approx(spark: SparkSession, source: Source) -> DataFrame:
     return (
         traffic.where(F.col(LINE).isNotNull())
         .groupBy(month_from_key("ymd").alias("period"), "service", "usage")
-        .agg(F.count("*").alias("traffic_rows"), F.hll_sketch_agg(LINE, SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("traffic_rows"), F.theta_sketch_agg(LINE, SKETCH_BITS).alias("sketch"))
         .withColumn("usage", F.explode(F.array("usage", F.lit("any"))))
         .groupBy("period", "service", "usage")
         .agg(
             F.sum("traffic_rows").alias("traffic_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("lines"),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS)).alias("lines"),
         )
     )
 

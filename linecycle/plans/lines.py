@@ -50,6 +50,11 @@ def is_sales_pitch() -> Column:
     return (F.col("kind") == "rival_call") & (F.col("topic") != OWN) & (F.col("seconds") >= SALES_PITCH_SECONDS)
 
 
+def lines_named() -> Column:
+    """One row for the line of a log entry, and for a two-line offer another for its second line."""
+    return F.explode(F.when(F.col("kind") == "second_line", F.array(LINE, "other_id")).otherwise(F.array(LINE)))
+
+
 def origin() -> Column:
     """The operator that the row's number came from, or the mark of a new number."""
     return F.coalesce("port_origin", F.lit("LINEA_NUEVA"))
@@ -97,9 +102,3 @@ def previous_segments(warehouse: Warehouse, cohort: DataFrame) -> DataFrame:
 def tenure_histogram(stays: DataFrame, by: str, until: ColumnOrName, bins: int) -> DataFrame:
     """A histogram of the months, to one decimal, from ``start_date`` to ``until``."""
     return histogram(stays, by, F.round(rounded_days_between("start_date", until) / DAYS_PER_MONTH, 1), bins)
-
-
-def second_lines(warehouse: Warehouse) -> DataFrame:
-    """Both lines of every two-line offer, as one column; a line may repeat."""
-    offers = warehouse.events("second_line")
-    return offers.select(F.explode(F.array(LINE, "other_id")).alias(LINE)).where(F.col(LINE).isNotNull())

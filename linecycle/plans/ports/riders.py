@@ -27,14 +27,13 @@ def rider_client_profile(spark: SparkSession, source: Source, min_ports: int = C
     A client is ``confirmed`` if the port register shows one of its numbers to be a rider.
     """
     warehouse = Warehouse(spark, source)
-    rows = warehouse.movements().where(has_known_client())
-    flagged = (
-        lookup(rows, riders(warehouse, min_ports).withColumn("rider", F.lit(True)), NUMBER)
+    clients = (
+        _with_rider(warehouse, _holdings(warehouse), min_ports)
         .groupBy(CLIENT)
-        .agg(any_flag(F.col("client_flagged") == 1).alias("flagged"), any_flag(F.col("rider")).alias("confirmed"))
-        .where(F.col("flagged") == 1)
+        .agg(F.max("flagged").alias("flagged"), any_flag(F.col("rider")).alias("confirmed"))
     )
-    moves = lookup(rows.where(F.col("movement").isin(COMES, LEAVES)), flagged, CLIENT, "inner")
+    rows = warehouse.movements().where(has_known_client() & F.col("movement").isin(COMES, LEAVES))
+    moves = lookup(rows, clients.where(F.col("flagged") == 1), CLIENT, "inner")
     return (
         warehouse.with_dealer(moves, "region")
         .groupBy("confirmed", "service", "movement", "region")
@@ -49,10 +48,10 @@ def rider_client_profile(spark: SparkSession, source: Source, min_ports: int = C
 def flagged_client_dealers(spark: SparkSession, source: Source) -> DataFrame:
     """Show which dealers sell to clients flagged as switchers, and how much of their own sales that is."""
     warehouse = Warehouse(spark, source)
-    activations = warehouse.movements().where(F.col("movement") == COMES)
-    sales = lookup(activations, flagged_clients(warehouse).withColumn("flagged", F.lit(True)), CLIENT)
+    sold = count_by(warehouse.movements().where(F.col("movement") == COMES), CLIENT, "dealer_key", name="sold")
+    sales = lookup(sold, flagged_clients(warehouse).withColumn("flagged", F.lit(True)), CLIENT)
     return (
-        warehouse.with_dealer(count_by(sales, "dealer_key", "flagged", name="sold"), "region", "dealer_name")
+        warehouse.with_dealer(sales, "region", "dealer_name")
         .groupBy("region", "dealer_name")
         .agg(total("sold").alias("activations"), total("sold", F.col("flagged")).alias("to_flagged"))
         .withColumn("flagged_pct", percent("to_flagged", "activations"))
@@ -101,10 +100,11 @@ def rider_competitor_calls(
     Calls count from ``since`` until ``day`` begins.
     """
     warehouse = Warehouse(spark, source)
+    current = F.bool_or((F.col("period") == period) & is_present()).alias("current")
     lines = (
-        lookup(warehouse.movements(POSTPAID), riders(warehouse, min_ports).withColumn("rider", F.lit(True)), NUMBER)
+        _with_rider(warehouse, warehouse.movements(POSTPAID).groupBy(LINE, NUMBER).agg(current), min_ports)
         .groupBy(LINE)
-        .agg((F.bool_or("rider") & F.bool_or((F.col("period") == period) & is_present())).alias("wanted"))
+        .agg((F.bool_or("rider") & F.bool_or("current")).alias("wanted"))
         .where("wanted")
         .select(LINE)
     )
@@ -124,8 +124,7 @@ def linked_client_groups(spark: SparkSession, source: Source) -> DataFrame:
     Each client of a number is linked to that number's smallest client only. This connects the same clients as
     linking all pairs would.
     """
-    rows = Warehouse(spark, source).movements().where(has_known_client())
-    holdings = materialize(rows.groupBy(CLIENT, NUMBER).agg(any_flag(F.col("client_flagged") == 1).alias("flagged")))
+    holdings = materialize(_holdings(Warehouse(spark, source)))
     shared_numbers = (
         holdings.groupBy(NUMBER).agg(F.min(CLIENT).alias("hub"), F.count("*").alias("clients")).where("clients > 1")
     )
@@ -137,3 +136,14 @@ def linked_client_groups(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("group_clients"), F.sum("flagged").alias("group_flagged")
     )
     return lookup(clients, groups, "group_key").select(CLIENT, *groups.columns)
+
+
+def _holdings(warehouse: Warehouse) -> DataFrame:
+    """Each known client once with every number that it has held, and whether a row of theirs is ``flagged``."""
+    rows = warehouse.movements().where(has_known_client())
+    return rows.groupBy(CLIENT, NUMBER).agg(any_flag(F.col("client_flagged") == 1).alias("flagged"))
+
+
+def _with_rider(warehouse: Warehouse, rows: DataFrame, min_ports: int) -> DataFrame:
+    """Add ``rider``, which is true if the row's number is one and null if not."""
+    return lookup(rows, riders(warehouse, min_ports).withColumn("rider", F.lit(True)), NUMBER)

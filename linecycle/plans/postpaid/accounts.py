@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecycle.functions.aggregates import last_by
+from linecycle.functions.aggregates import any_flag, last_by
 from linecycle.functions.labels import first_contained, recode
 from linecycle.functions.numbers import flag
 from linecycle.functions.spans import Days
 from linecycle.operators.joins import widen
 from linecycle.operators.picks import latest_per_key
 from linecycle.plans import defaults
-from linecycle.plans.lines import last_loaded, second_lines
+from linecycle.plans.lines import last_loaded, lines_named
 from linecycle.sources.warehouse import Source, Warehouse
 from linecycle.vocabulary import LINE, POSTPAID
 
@@ -53,21 +53,34 @@ def postpaid_risk_flags(spark: SparkSession, source: Source, period: int = defau
     A line is discounted if its monthly fee exceeds what it was last billed in the month, long distance aside.
     """
     warehouse = Warehouse(spark, source)
-    marked = {
-        "high_risk": warehouse.scores("gross_churn").where(
-            (F.col("period") == period) & (F.col("probability") > HIGH_RISK_PERCENT)
-        ),
-        "bought_device": warehouse.events("device").where(Days.of_months(period, DEVICE_MONTHS).contain("ts")),
-        "second_line": second_lines(warehouse),
-    }
+    risky = warehouse.scores("gross_churn").where(
+        (F.col("period") == period) & (F.col("probability") > HIGH_RISK_PERCENT)
+    )
     bills = warehouse.table("bill").where(Days.of_months(period).contain("bill_ts"))
-    credit_risk = recode("topic", CREDIT_CLASSES, first_contained("topic", HIGH_CREDIT_RISK, "NA"))
     lines = widen(
         last_loaded(warehouse.movements(POSTPAID, period), "revenue"),
         LINE,
-        *[rows.select(LINE).distinct().withColumn(name, F.lit(1)) for name, rows in marked.items()],
+        risky.select(LINE).distinct().withColumn("high_risk", F.lit(1)),
         latest_per_key(bills, LINE, BILL_ORDER, (F.col("debt") - F.col("long_distance")).alias("charged")),
-        latest_per_key(warehouse.events("bureau"), LINE, ["ts", "entry_id"], credit_risk.alias("credit_risk")),
+        _logged_facts(warehouse, period),
     )
     discounted = flag(F.col("revenue") > F.col("charged")).alias("discounted")
-    return lines.select(LINE, *marked, discounted, "credit_risk").fillna(0)
+    return lines.select(LINE, "high_risk", "bought_device", "second_line", discounted, "credit_risk").fillna(0)
+
+
+def _logged_facts(warehouse: Warehouse, period: int) -> DataFrame:
+    """Per line, from one pass over the log: ``bought_device``, ``second_line`` and ``credit_risk``."""
+    device = (F.col("kind") == "device") & Days.of_months(period, DEVICE_MONTHS).contain("ts")
+    offer, credit_check = F.col("kind") == "second_line", F.col("kind") == "bureau"
+    credit_risk = recode("topic", CREDIT_CLASSES, first_contained("topic", HIGH_CREDIT_RISK, "NA"))
+    return (
+        warehouse.table("line_event")
+        .where(device | offer | credit_check)
+        .withColumn(LINE, lines_named())
+        .groupBy(LINE)
+        .agg(
+            any_flag(device).alias("bought_device"),
+            any_flag(offer).alias("second_line"),
+            last_by(credit_risk, "ts", "entry_id", where=credit_check).alias("credit_risk"),
+        )
+    )

@@ -38,9 +38,9 @@ def prepaid_churn_mart(
         "spending": lambda: recharge_package_history(spark, tables, period, spans=["all"]).drop("span"),
     }
     base, *features = side_by_side(spark, lambda name: replace_table(groups[name](), folder, name), groups)
-    mart = replace_table(widen(base, LINE, *features).fillna(0), folder, "mart")
+    mart = widen(base, LINE, *features).fillna(0)
     require_same_keys(mart, base, LINE, "prepaid churn mart")
-    return mart
+    return replace_table(mart, folder, "mart")
 
 
 def prepaid_churn_model_comparison(

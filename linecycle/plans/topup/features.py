@@ -77,9 +77,9 @@ def topup_feature_table(
         return stored
 
     base, *usage = side_by_side(spark, store, extracts)
-    table = export_csv(widen(base, LINE, *usage).select(LINE, *FEATURES).fillna(0), folder, "features")
+    table = widen(base, LINE, *usage).select(LINE, *FEATURES).fillna(0)
     log.info("%s: %d rows in the feature table", day, require_unique(table, LINE, "feature table"))
-    return table
+    return export_csv(table, folder, "features")
 
 
 def topup_training_set(

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from linecycle.operators.distribution import QUARTILES
+from linecycle.operators.joins import stack
 from linecycle.plans.exploration.adhoc import adhoc_sql_extract, preview_table, table_columns
 from linecycle.plans.exploration.profiles import active_lines_approx, data_usage_quantiles_approx, line_sample
 from linecycle.sources.warehouse import Warehouse
+from linecycle.vocabulary import LINE
 from tests.support.results import assert_rows, rows_of, run_sql
 
 
@@ -50,6 +52,15 @@ def test_estimated_lines_are_close_to_the_exact_count(spark, request, warehouse)
     assert estimates == pytest.approx({row[:-1]: row[-1] for row in exact}, rel=0.03)
 
 
+def test_repeated_rows_do_not_move_the_estimate_of_many_lines(spark):
+    calls = spark.range(150_000).selectExpr(f"id AS {LINE}", "20240101 AS ymd", "'Prepaid' AS service")
+    estimates = [
+        active_lines_approx(spark, {"voice_day": rows, "data_day": rows}).select("lines")
+        for rows in (calls, calls.union(calls).repartition(5))
+    ]
+    assert rows_of(stack(*estimates).distinct()) == [(pytest.approx(150_000, rel=0.03),)]
+
+
 @pytest.mark.parametrize("warehouse", ["rough", "large_sample"])
 def test_estimated_quartiles_are_close_to_their_rank(spark, request, warehouse):
     folder = request.getfixturevalue(warehouse)

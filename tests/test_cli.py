@@ -1,6 +1,7 @@
 """Running jobs from the command line."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -17,6 +18,11 @@ def test_every_job_says_what_it_is_for():
     assert [name for name, job in jobs.items() if not purpose(job).endswith((".", "?"))] == []
 
 
+def test_the_readme_lists_every_job():
+    readme = Path(__file__).parent.parent.joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in {**batch_jobs(), **streaming_jobs()} if f"| `{name}`" not in readme] == []
+
+
 def test_options_are_read_by_the_types_of_the_parameters():
     def parse(text):
         return build_parser().parse_args([*text.split(), "--source", "in", "--out", "out"])
