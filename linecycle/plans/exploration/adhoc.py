@@ -1,5 +1,6 @@
 """Analysts' own SQL over the warehouse tables, and whole tables to look at or hand over."""
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,17 +51,20 @@ def adhoc_sql_extract(
     day: date = defaults.RUN_DAY,
     period: int | None = None,
 ) -> DataFrame:
-    """Run Spark SQL over the warehouse; without ``sql``, count what each table holds for the day and month.
+    """Run a Spark SQL query over the warehouse; without ``sql``, count what each table holds for the day and month.
 
-    The tables that the text names become temporary views. It may use the parameters ``:day`` (a date),
-    ``:ymd`` and ``:period``, which is the day's month unless given. Spark binds them, so they need no quoting.
+    The tables are known by their names within the query only, so the session's views stay as they are. The query may
+    use the parameters ``:day`` (a date), ``:ymd`` and ``:period``, which is the day's month unless given. Spark binds
+    them, so they need no quoting.
     """
     warehouse = Warehouse(spark, source)
-    sql = sql or TABLE_ACTIVITY_SQL
-    for name in TABLES:
-        if name in sql.lower():
-            warehouse.table(name).createOrReplaceTempView(name)
-    return spark.sql(sql, args={"day": day, "ymd": ymd_of(day), "period": period or period_of(day)})
+    query = (sql or TABLE_ACTIVITY_SQL).strip().removesuffix(";")
+    tables = {name: warehouse.table(name) for name in TABLES if re.search(rf"\b{name}\b", query, re.IGNORECASE)}
+    if tables:
+        definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+        with_literal_braces = query.replace("{", "{{").replace("}", "}}")
+        query = f"WITH {definitions} (\n{with_literal_braces}\n)"
+    return spark.sql(query, args={"day": day, "ymd": ymd_of(day), "period": period or period_of(day)}, **tables)
 
 
 def preview_table(spark: SparkSession, source: Source, table: str, rows: int = 10) -> DataFrame:

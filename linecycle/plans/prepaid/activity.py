@@ -14,6 +14,7 @@ from linecycle.operators.shares import count_by
 from linecycle.operators.timeline import with_trailing_totals
 from linecycle.plans import defaults
 from linecycle.plans.lines import is_present, last_loaded, last_loaded_per_month, rfm_class, with_quality
+from linecycle.sources.folders import materialize
 from linecycle.sources.warehouse import Source, Warehouse
 from linecycle.vocabulary import INACTIVITY, LEAVES, LINE, OUTGOING, PREPAID
 
@@ -67,17 +68,19 @@ def spend_before_leaving(spark: SparkSession, source: Source, period: int = defa
     warehouse = Warehouse(spark, source)
     left = F.col("movement") == LEAVES
     tenure = rounded_days_between("start_date", F.coalesce("end_date", moment(last_day(period))))
-    return with_last_month_spend(warehouse, warehouse.movements(PREPAID, period)).select(
+    rows = warehouse.movements(PREPAID, period).select(
         "row_id",
         LINE,
         flag(left).alias("churn"),
         F.when(left, F.col("movement_type")).otherwise(NO_CHURN_TYPE).alias("churn_type"),
         tenure.alias("tenure_days"),
-        "recharges",
-        "amount",
-        "packages",
-        "package_amount",
+        "end_date",
     )
+    # Most rows have no end, and need not take part in any join.
+    has_end = F.col("end_date").isNotNull()
+    ended = with_last_month_spend(warehouse, materialize(rows.where(has_end)))
+    spending = ended.drop(*rows.columns).columns
+    return stack(rows.where(~has_end), ended).drop("end_date").fillna(0, spending)
 
 
 def segment_recharge_boxplot(spark: SparkSession, source: Source, period: int = defaults.CURRENT_PERIOD) -> DataFrame:

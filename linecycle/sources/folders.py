@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from functools import cache
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -59,17 +60,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the folders under ``parent`` that a Spark job has written to the end."""
-    file_system, pattern = _resolve(spark, f"{parent}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that fit a pattern with ``*``."""
+    file_system, resolved = _resolve(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(resolved) or []]
 
 
 def _run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/linecycle-{_RUN_ID}"
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects, for which PySpark has no interface of its own."""
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved
 

@@ -1,16 +1,9 @@
-"""What all streaming jobs share: the source of arriving files, starting a query, and a table to upsert into."""
-
-from dataclasses import dataclass
+"""What all streaming jobs share: the source of arriving files, and starting a query."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from linecycle.operators.picks import latest_per_key
-from linecycle.sources.folders import finished_folders
 from linecycle.sources.schemas import TABLES
-from linecycle.sources.tables import literal_table
 
 
 def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -23,45 +16,3 @@ def start(writer: DataStreamWriter, out: str, name: str, every: str | None) -> S
     """Start a query whose progress is kept beside its table."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", f"{out}/checkpoints/{name}").trigger(**trigger).start()
-
-
-@dataclass(frozen=True)
-class LiveTable:
-    """A keyed Parquet table ``<out>/<name>`` that takes upserts from a stream.
-
-    A micro-batch writes only its changed rows, to a folder named by its id, and the newest row of a key counts.
-    A batch that is replayed after a stop thus replaces itself. Every ``whole_every``-th batch writes out the
-    whole table instead, so a reader never needs the folders before it.
-    """
-
-    name: str
-    schema: str
-    key: tuple[str, ...]
-    whole_every: int = 20
-
-    def upsert(self, rows: DataFrame, out: str, batch_id: int) -> None:
-        """Insert or replace rows, of which there is one per key."""
-        rows = rows.to(StructType.fromDDL(self.schema))
-        if batch_id > 0 and batch_id % self.whole_every == 0:
-            earlier = self._versions(rows.sparkSession, out, batch_id)
-            rows = self._newest(earlier.unionByName(rows.withColumn("batch", F.lit(batch_id))))
-        rows.write.mode("overwrite").parquet(f"{out}/{self.name}/batch={batch_id}")
-
-    def read(self, spark: SparkSession, out: str, before_batch: int | None = None) -> DataFrame:
-        """The table as it is, or as it was when the batch with that id began."""
-        return self._newest(self._versions(spark, out, before_batch))
-
-    def _versions(self, spark: SparkSession, out: str, before_batch: int | None) -> DataFrame:
-        path, schema = f"{out}/{self.name}", f"{self.schema}, batch bigint"
-        ids = [int(name.removeprefix("batch=")) for name in finished_folders(spark, path)]
-        ids = [batch for batch in ids if before_batch is None or batch < before_batch]
-        if not ids:
-            return literal_table(spark, [], schema)
-        last_whole = max((batch for batch in ids if batch % self.whole_every == 0), default=0)
-        folders = [f"{path}/batch={batch}" for batch in ids if batch >= last_whole]
-        return spark.read.schema(schema).option("basePath", path).parquet(*folders)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        columns = versions.drop("batch").columns
-        values = [name for name in columns if name not in self.key]
-        return latest_per_key(versions, self.key, ["batch"], *values).select(*columns)

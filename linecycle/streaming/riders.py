@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from linecycle.operators.joins import stack
 from linecycle.operators.picks import top_per_key
 from linecycle.plans.ports.register import RIDER_PORTS
-from linecycle.streaming.plumbing import LiveTable, start
+from linecycle.streaming.live_table import LiveTable
+from linecycle.streaming.plumbing import start
 from linecycle.vocabulary import NUMBER
 
 RIDER_ALERTS = LiveTable(
@@ -32,8 +33,8 @@ def keep_rider_alerts(port_event: DataFrame, out: str, every: str | None = None)
     """
 
     def absorb(ports: DataFrame, batch_id: int) -> None:
-        known = PORTED_NUMBERS.read(ports.sparkSession, out, before_batch=batch_id)
-        numbers = _merged(known, ports.persist()).persist()
+        known = PORTED_NUMBERS.rows_before(batch_id, out, keys=ports.persist())
+        numbers = _merged(known, ports).persist()
         try:
             PORTED_NUMBERS.upsert(numbers, out, batch_id)
             RIDER_ALERTS.upsert(_alerts(numbers), out, batch_id)
@@ -53,7 +54,7 @@ def _merged(known: DataFrame, ports: DataFrame) -> DataFrame:
         F.array("created").alias("earliest"),
         F.struct("created", "port_id", "holder").alias("last"),
     )
-    parts = stack(known.join(ports.select(NUMBER).distinct(), NUMBER, "left_semi"), new)
+    parts = stack(known, new)
     earliest = (
         top_per_key(parts.select(NUMBER, F.explode("earliest").alias("created")), NUMBER, ["created"], RIDER_PORTS)
         .groupBy(NUMBER)

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linecycle.functions.aggregates import total
 from linecycle.functions.dates import day_key, day_of
-from linecycle.streaming.plumbing import LiveTable, start
+from linecycle.streaming.live_table import LiveTable
+from linecycle.streaming.plumbing import start
 from linecycle.vocabulary import LINE
 
 DAILY_TOTALS = LiveTable(

@@ -17,6 +17,8 @@ from tests.support.rough import write_rough_warehouse
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
+        # Tests compile thousands of small plans and run each once, which the optimising compiler only slows down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Clocks in this zone change on 2024-03-10, in the middle of the data. No result may depend on that.

@@ -20,6 +20,14 @@ def test_sql_is_given_the_day_and_the_month(spark, rough):
     assert_rows(adhoc_sql_extract(spark, rough, sql, date(2023, 12, 31)), [(date(2023, 12, 31), 20231231, in_december)])
 
 
+def test_sql_keeps_its_own_shape_and_leaves_the_session_alone(spark, rough):
+    sql = """WITH keyed AS (SELECT dealer_key, '{x}' AS braces FROM dealer WHERE dealer_key RLIKE '^[0-9]{1}$')
+        SELECT * FROM keyed ORDER BY dealer_key DESC -- largest first"""
+    assert list(map(tuple, adhoc_sql_extract(spark, rough, sql).collect())) == [(n, "{x}") for n in range(9, 1, -1)]
+    assert not spark.catalog.tableExists("dealer")
+    assert_rows(adhoc_sql_extract(spark, rough, "SELECT '{', :period;", period=202401), [("{", 202401)])
+
+
 def test_tables_can_be_previewed_and_described(spark, rough):
     assert preview_table(spark, rough, "bill").count() == 10
     assert ("created", "timestamp_ntz") in rows_of(table_columns(spark, rough, "port_event"))

@@ -1,7 +1,7 @@
 """Reading the warehouse, and writing text files, tables and intermediate results."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +10,8 @@ import pytest
 from linecycle.operators.expectations import ExpectationError
 from linecycle.plans.exploration.profiles import line_sample
 from linecycle.plans.postpaid.accounts import billing_summary
+from linecycle.plans.prepaid.activity import last_traffic_day
+from linecycle.plans.topup.features import topup_training_set
 from linecycle.sources.delimited import export_csv, read_csv
 from linecycle.sources.folders import (
     SHARED_FOLDER_SETTING,
@@ -22,6 +24,7 @@ from linecycle.sources.folders import (
 from linecycle.sources.schemas import TABLES
 from linecycle.sources.tables import PartitionedTable, replace_table
 from linecycle.sources.warehouse import Warehouse
+from linecycle.vocabulary import LINE
 from tests.support.results import assert_rows, rows_of
 
 HISTORY = PartitionedTable("history", "name string, period int", stored_by=("period",))
@@ -101,6 +104,26 @@ def test_tables_can_be_given_as_dataframes(spark, rough):
     assert_rows(billing_summary(spark, tables), rows_of(billing_summary(spark, Path(rough))))
 
 
+def test_tables_bucketed_by_line_are_joined_without_a_shuffle(spark, rough, tmp_path, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    bucketed = {}
+    for name in ("subscriber_month", "voice_day", "data_day"):
+        writer = Warehouse(spark, rough).table(name).write.bucketBy(4, LINE)
+        writer.saveAsTable(f"bucketed_{name}", path=str(tmp_path / name))
+        bucketed[name] = spark.table(f"bucketed_{name}")
+    last_traffic_day(spark, bucketed).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_rows(last_traffic_day(spark, bucketed), rows_of(last_traffic_day(spark, rough)))
+
+
+def test_days_and_columns_reach_the_scans(spark, rough, capsys):
+    topup_training_set(spark, rough, [date(2024, 3, 2)]).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(ymd,20240226), LessThanOrEqual(ymd,20240301)" in plan
+    assert "GreaterThanOrEqual(ts,2024-01-27T00:00), LessThan(ts,2024-03-03T00:00)" in plan
+    assert "ReadSchema: struct<subscriber_id:bigint,ymd:int,service:string,bytes_total:bigint>" in plan
+
+
 def test_a_table_that_lost_a_column_is_noticed(spark, rough, tmp_path):
     Warehouse(spark, rough).check_schemas(*TABLES)
     Warehouse(spark, rough).table("recharge").drop("amount").write.parquet(str(tmp_path / "recharge.parquet"))

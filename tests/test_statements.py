@@ -1,10 +1,9 @@
-"""Every job that has a plain SQL statement returns what the statement does."""
+"""Every job that has a plain SQL statement returns what the statement does, through plans that can scale."""
 
-from contextlib import redirect_stdout
-from io import StringIO
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from linecycle.catalog import batch_jobs
 from linecycle.statements import plain_sql, statement_files
@@ -12,41 +11,50 @@ from tests.support.results import assert_matches_sql, run_sql
 
 JOBS = {name: job for name, job in batch_jobs().items() if name in statement_files()}
 
-# Steps that pair every row with every other, or that leave the JVM for each row.
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# Steps that pair every row with every other, leave the JVM for each row, or broadcast without a check of size.
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "strategy=broadcast")
 
 
-def assert_scalable(rows: DataFrame) -> None:
-    """The plan has no step that must fail on large tables, and leaves broadcasting to Spark's size check."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain(extended=True)
-    assert [step for step in (*UNSCALABLE_STEPS, "strategy=broadcast") if step in printed.getvalue()] == []
+def _assert_scalable(rows: DataFrame) -> None:
+    execution = rows._jdf.queryExecution()
+    plans = execution.optimizedPlan().toString() + execution.sparkPlan().toString()
+    assert [step for step in UNSCALABLE_STEPS if step in plans] == []
 
 
-@pytest.fixture
-def checked_writes(monkeypatch):
-    """Examines the plan of everything that a job writes on its way to the result."""
+def _compare(spark: SparkSession, name: str, folder: str) -> None:
+    result = JOBS[name](spark, folder)
+    _assert_scalable(result)
+    assert_matches_sql(result, plain_sql(name), folder)
+
+
+@pytest.fixture(scope="module")
+def examined_writes():
+    """Looks at the plan of everything that a job writes on its way to the result."""
     open_writer = DataFrameWriter.__init__
 
     def examine_and_open(writer, rows):
-        assert_scalable(rows)
+        _assert_scalable(rows)
         open_writer(writer, rows)
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", examine_and_open)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", examine_and_open)
+        yield
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_needs_no_rows_and_no_unscalable_step(spark, empty, checked_writes, name):
-    result = JOBS[name](spark, empty)
-    assert_scalable(result)
-    assert_matches_sql(result, plain_sql(name), empty)
+@pytest.fixture(scope="module")
+def comparisons(spark, request, examined_writes):
+    """Starts all selected comparisons, several at a time, since a job on a small warehouse leaves most cores idle."""
+    tests = [item for item in request.session.items if item.originalname == test_job_matches_its_statement.__name__]
+    cases = [(test.callspec.params["name"], test.callspec.params["warehouse"]) for test in tests]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(_compare, spark, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("warehouse", ["sample", "rough", "empty"])
 @pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("warehouse", ["sample", "rough"])
-def test_job_matches_its_statement(spark, request, warehouse, name):
-    folder = request.getfixturevalue(warehouse)
-    assert_matches_sql(JOBS[name](spark, folder), plain_sql(name), folder)
+def test_job_matches_its_statement(comparisons, name, warehouse):
+    comparisons[name, warehouse].result()
 
 
 def test_no_comparison_passes_for_lack_of_rows(sample, rough):

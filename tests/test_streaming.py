@@ -1,6 +1,7 @@
 """Streams that are fed in batches of any order, stopped and started again."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,8 @@ from linecycle.functions.spans import ymd_of
 from linecycle.plans.monitoring.outcomes import WINDOW_DAYS
 from linecycle.sources.schemas import TABLES
 from linecycle.sources.warehouse import Warehouse
-from linecycle.streaming.plumbing import LiveTable, arriving
+from linecycle.streaming.live_table import LiveTable
+from linecycle.streaming.plumbing import arriving
 from linecycle.streaming.predictions import keep_prediction_hits, prediction_hits
 from linecycle.streaming.riders import RIDER_ALERTS, keep_rider_alerts
 from linecycle.streaming.topups import DAILY_TOTALS, LAST_RECHARGES, keep_daily_totals, keep_last_recharges
@@ -122,10 +124,12 @@ def test_a_promised_delay_lets_old_rows_be_forgotten(spark, frame, out, tmp_path
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == one_month
 
 
-def test_readers_of_a_live_table_start_at_its_last_whole_version(spark, frame, out):
-    table = LiveTable("live", "key int, value int", key=("key",), whole_every=3)
-    for batch in range(5):
-        table.upsert(frame(table.schema, (None, batch), (batch, batch)), out, batch)
-    assert_rows(table.read(spark, out), [(None, 4), *[(batch, batch) for batch in range(5)]])
-    assert {path.split("/")[-2] for path in table.read(spark, out).inputFiles()} == {"batch=3", "batch=4"}
-    assert_rows(table.read(spark, out, before_batch=2), [(None, 1), (0, 0), (1, 1)])
+def test_a_live_table_is_read_from_its_last_whole_version_and_stops_growing(spark, frame, out):
+    table = LiveTable("live", "key int, value int", key=("key",), whole_every=2)
+    for batch in range(7):
+        table.upsert(frame(table.schema, (None, batch), (0, batch), (batch + 1, batch)), out, batch)
+    table.upsert(frame(table.schema), out, 7)
+    assert_rows(table.read(spark, out), [(None, 6), (0, 6), *[(batch + 1, batch) for batch in range(7)]])
+    assert {Path(path).parent.name for path in table.read(spark, out).inputFiles()} == {"batch=6"}
+    assert len(list(Path(out, "live").iterdir())) == 4
+    assert_rows(table.rows_before(6, out, keys=frame("key int", (0,), (1,), (7,))), [(0, 5), (1, 0)])
