@@ -23,6 +23,7 @@ _HELP = {
     "source": "the folder that holds the warehouse, one <table>.parquet per table",
     "out": "the folder under which jobs keep their tables, exports, models and checkpoints",
     "every": "keep running at this interval, such as '1 minute', and don't stop once all files are read",
+    "state_partitions": "into how many parts the stream's state is divided; fixed at the first start",
 }
 
 

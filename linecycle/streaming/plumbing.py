@@ -5,6 +5,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linecycle.sources.schemas import TABLES
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of a warehouse table that land in a folder, as a stream with the declared schema."""
@@ -12,7 +14,15 @@ def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def start(writer: DataStreamWriter, out: str, name: str, every: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, out: str, name: str, every: str | None, state_partitions: int | None
+) -> StreamingQuery:
     """Start a query whose progress is kept beside its table."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{out}/checkpoints/{name}").trigger(**trigger).start()
+    # A query copies the session's settings as it starts, so the session can have its own back right after.
+    session_partitions = spark.conf.get(_PARTITIONS_SETTING)
+    spark.conf.set(_PARTITIONS_SETTING, state_partitions or session_partitions)
+    try:
+        return writer.option("checkpointLocation", f"{out}/checkpoints/{name}").trigger(**trigger).start()
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, session_partitions)

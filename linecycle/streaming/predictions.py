@@ -22,6 +22,7 @@ def keep_prediction_hits(
     version: str = defaults.TOPUP_MODEL_VERSION,
     max_delay_days: int | None = None,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append a row for every prediction and top-up in its window, whichever of the two arrives first.
 
@@ -42,7 +43,8 @@ def keep_prediction_hits(
     hits = windows.join(topups, [LINE, "day"]).select(
         "score_id", "event_id", LINE, "pred_ymd", "prediction", "ts", "amount"
     )
-    return start(hits.writeStream.format("parquet").option("path", f"{out}/{HITS}"), out, HITS, every)
+    writer = hits.writeStream.format("parquet").option("path", f"{out}/{HITS}")
+    return start(recharge.sparkSession, writer, out, HITS, every, state_partitions)
 
 
 def prediction_hits(spark: SparkSession, out: str) -> DataFrame:

@@ -26,7 +26,9 @@ PORTED_NUMBERS = LiveTable(
 )
 
 
-def keep_rider_alerts(port_event: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
+def keep_rider_alerts(
+    port_event: DataFrame, out: str, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep ``RIDER_ALERTS``, the numbers with three dated ports or more, and since when they have had three.
 
     A port counts once even if a copy comes batches later, and a late port may move ``rider_since`` back.
@@ -43,7 +45,8 @@ def keep_rider_alerts(port_event: DataFrame, out: str, every: str | None = None)
             ports.unpersist()
 
     unseen = port_event.where(F.col("created").isNotNull()).dropDuplicates(["port_id"])
-    return start(unseen.writeStream.foreachBatch(absorb), out, RIDER_ALERTS.name, every)
+    writer = unseen.writeStream.foreachBatch(absorb)
+    return start(port_event.sparkSession, writer, out, RIDER_ALERTS.name, every, state_partitions)
 
 
 def _merged(known: DataFrame, ports: DataFrame) -> DataFrame:

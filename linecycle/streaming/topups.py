@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linecycle.functions.aggregates import total
 from linecycle.functions.dates import day_key, day_of
@@ -22,24 +22,30 @@ LAST_RECHARGES = LiveTable(
 )
 
 
-def keep_daily_totals(recharge: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
+def keep_daily_totals(
+    recharge: DataFrame, out: str, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep ``DAILY_TOTALS`` by service current; a late top-up corrects the day on which it happened."""
     totals = recharge.groupBy(day_of("ts").alias("recharge_day"), "service").agg(
         F.count("*").alias("recharges"),
         total("amount").alias("amount"),
         F.count_if(F.col("load_ymd") > day_key("ts")).alias("late_rows"),
     )
-    return _keep(totals, DAILY_TOTALS, out, every)
+    writer = _upserting(totals, DAILY_TOTALS, out)
+    return start(recharge.sparkSession, writer, out, DAILY_TOTALS.name, every, state_partitions)
 
 
-def keep_last_recharges(recharge: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
+def keep_last_recharges(
+    recharge: DataFrame, out: str, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep each line's latest top-up and its number of top-ups in ``LAST_RECHARGES``."""
     topup = F.struct(F.col("ts").alias("last_ts"), "event_id", F.col("amount").alias("last_amount"))
     lines = recharge.groupBy(LINE).agg(F.max(topup).alias("last"), F.count("*").alias("recharges"))
-    return _keep(lines.select(LINE, "last.*", "recharges"), LAST_RECHARGES, out, every)
+    writer = _upserting(lines.select(LINE, "last.*", "recharges"), LAST_RECHARGES, out)
+    return start(recharge.sparkSession, writer, out, LAST_RECHARGES.name, every, state_partitions)
 
 
-def _keep(aggregates: DataFrame, table: LiveTable, out: str, every: str | None) -> StreamingQuery:
+def _upserting(aggregates: DataFrame, table: LiveTable, out: str) -> DataStreamWriter:
     """Update mode hands over the new values of the changed keys, which can be written twice without harm."""
     writer = aggregates.writeStream.outputMode("update")
-    return start(writer.foreachBatch(lambda rows, batch_id: table.upsert(rows, out, batch_id)), out, table.name, every)
+    return writer.foreachBatch(lambda rows, batch_id: table.upsert(rows, out, batch_id))

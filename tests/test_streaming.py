@@ -22,11 +22,6 @@ from tests.support.results import assert_rows
 DELIVERIES = 3
 
 
-@pytest.fixture(autouse=True)
-def few_state_stores(configure):
-    configure({"spark.sql.shuffle.partitions": "2"})
-
-
 @pytest.fixture
 def deliver(spark, rough, tmp_path):
     """``deliver(table, part)`` adds a part of the table's rows to its inbox, and returns the inbox as a stream."""
@@ -50,7 +45,9 @@ def run_with_a_crash(deliver, monkeypatch):
             upsert(*arguments)
             raise RuntimeError("stopped by the test")
 
-        job(deliver(table, 0), out).awaitTermination()
+        first = job(deliver(table, 0), out, state_partitions=2)
+        first.awaitTermination()
+        assert first.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(LiveTable, "upsert", upsert_and_stop)
             job(deliver(table, 1), out).awaitTermination()
@@ -98,7 +95,9 @@ def test_riders_are_found_despite_copies_and_late_ports(spark, rough, out, run_w
 
 def test_a_prediction_meets_its_topups_whichever_arrives_first(spark, rough, out, deliver):
     for part in range(DELIVERIES):
-        keep_prediction_hits(deliver("model_score", part), deliver("recharge", part), out).awaitTermination()
+        streams = deliver("model_score", part), deliver("recharge", part)
+        keep_prediction_hits(*streams, out, state_partitions=2).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     warehouse = Warehouse(spark, rough)
     topups = dict(_grouped(warehouse.table("recharge").collect(), lambda row: row[LINE]))
     expected = [
@@ -117,13 +116,26 @@ def test_a_promised_delay_lets_old_rows_be_forgotten(spark, frame, out, tmp_path
         topup = (month, 1, datetime(2024, month, 6, 23))
         frame(TABLES["recharge"], topup).write.mode("append").parquet(str(tmp_path / "recharge"))
         streams = [arriving(spark, str(tmp_path / table), table) for table in ("model_score", "recharge")]
-        query = keep_prediction_hits(*streams, out, max_delay_days=2)
+        query = keep_prediction_hits(*streams, out, max_delay_days=2, state_partitions=2)
         query.awaitTermination()
     assert_rows(prediction_hits(spark, out).select("score_id", "event_id"), [(1, 1), (2, 2), (3, 3)])
     one_month = 1 + (1 + WINDOW_DAYS)
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == one_month
 
 
+def test_with_an_interval_a_job_keeps_reading(spark, rough, out, deliver):
+    query = keep_last_recharges(deliver("recharge", 0), out, every="1 second", state_partitions=2)
+    try:
+        for part in range(1, DELIVERIES):
+            deliver("recharge", part)
+            query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    counted = LAST_RECHARGES.read(spark, out).groupBy().sum("recharges").first()[0]
+    assert counted == Warehouse(spark, rough).table("recharge").count()
+
+
 def test_a_live_table_is_read_from_its_last_whole_version_and_stops_growing(spark, frame, out):
     table = LiveTable("live", "key int, value int", key=("key",), whole_every=2)
     for batch in range(7):
