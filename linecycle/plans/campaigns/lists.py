@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linecycle.functions.identifiers import national_number
 from linecycle.functions.spans import Days, first_day, shift_period
-from linecycle.operators.joins import having, lookup, widen, with_group_values
+from linecycle.operators.joins import having, lacking, lookup, stack, widen, with_group_values
 from linecycle.operators.picks import earliest_per_key, latest_per_key
 from linecycle.operators.shares import count_by
 from linecycle.plans import defaults
@@ -59,9 +59,9 @@ def online_device_sales(spark: SparkSession, source: Source, out: str | None = N
     warehouse = Warehouse(spark, source)
     activations = warehouse.with_dealer(warehouse.movements().where(F.col("movement") == COMES), "channel")
     devices = warehouse.events("device").select(LINE, "entry_id", F.col("topic").alias("product"))
-    sales = (
-        activations.where(F.col("channel").isin(*ONLINE_CHANNELS))
-        .join(devices, LINE, "left")
-        .select("row_id", "entry_id", LINE, NUMBER, "period", "service", "product")
-    )
-    return export_csv(sales, output_folder(spark, out), "online_device_sales", split_by="period")
+    online = activations.where(F.col("channel").isin(*ONLINE_CHANNELS))
+    online = materialize(online.select("row_id", LINE, NUMBER, "period", "service"))
+    # In a left join, all devices of a busy line would go to one task; an inner join can be split on both sides.
+    sales = stack(online.join(devices, LINE), lacking(online, devices, LINE))
+    listed = sales.select("row_id", "entry_id", LINE, NUMBER, "period", "service", "product")
+    return export_csv(listed, output_folder(spark, out), "online_device_sales", split_by="period")

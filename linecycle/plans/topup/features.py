@@ -63,20 +63,20 @@ def topup_feature_table(
 ) -> DataFrame:
     """Extract and consolidate one day's model input: a row with nine features per line that ends a cycle.
 
-    The four extracts and the consolidated table stay in the day's folder as CSV, so that any score can be
-    traced back to its input.
+    The base extract, the voice, data and package extracts of its lines, and the consolidated table stay in the
+    day's folder as CSV, so that any score can be traced back to its input.
     """
     warehouse = Warehouse(spark, source)
     warehouse.check_schemas(*INPUT_TABLES)
     folder = day_folder(output_folder(spark, out), day)
-    extracts = {"base": cycle_base(warehouse, [day], max_cycles), **_usage_extracts(warehouse, [day])}
 
-    def store(name: str) -> DataFrame:
-        stored = export_csv(extracts[name].drop("pred_ymd"), folder, name)
+    def store(name: str, extract: DataFrame) -> DataFrame:
+        stored = export_csv(extract.drop("pred_ymd"), folder, name)
         log.info("%s: %d rows in the %s extract", day, stored.count(), name)
         return stored
 
-    base, *usage = side_by_side(spark, store, extracts)
+    base, extracts = store("base", cycle_base(warehouse, [day], max_cycles)), _usage_extracts(warehouse, [day])
+    usage = side_by_side(spark, lambda name: store(name, extracts[name].join(base, LINE, "left_semi")), extracts)
     table = widen(base, LINE, *usage).select(LINE, *FEATURES).fillna(0)
     log.info("%s: %d rows in the feature table", day, require_unique(table, LINE, "feature table"))
     return export_csv(table, folder, "features")
@@ -175,18 +175,16 @@ def data_extract(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
 
 def package_extract(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
     """Days since the last catalogued package bought before the cycle ran out; negative while it is valid."""
-    catalogue = warehouse.table("offer_catalog").select(
-        F.col("offer_key").alias("package_key"),
-        F.make_dt_interval(F.coalesce("duration", F.lit(DEFAULT_PACKAGE_DAYS))).alias("validity"),
-    )
+    catalogue = warehouse.table("offer_catalog").select(F.col("offer_key").alias("package_key"), "duration")
     sales = _per_run_day(
         warehouse.of_service("package_sale", PREPAID).join(catalogue, "package_key"),
         days,
         lambda day: Days.around(day, None, -CYCLE_DAYS).contain("ts"),
     )
-    last = latest_per_key(sales, LINE_DAY, ["ts", "sale_id"], (F.col("ts") + F.col("validity")).alias("expiry"))
+    last = latest_per_key(sales, LINE_DAY, ["ts", "sale_id"], "ts", "duration")
+    expiry = F.col("ts") + F.make_dt_interval(F.coalesce("duration", F.lit(DEFAULT_PACKAGE_DAYS)))
     midnight = date_from_key("pred_ymd").cast("timestamp_ntz")
-    return last.select(*LINE_DAY, rounded_days_between("expiry", midnight).alias("days_expired"))
+    return last.select(*LINE_DAY, rounded_days_between(expiry, midnight).alias("days_expired"))
 
 
 def day_folder(out: str, day: date) -> str:

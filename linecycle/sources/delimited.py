@@ -54,7 +54,9 @@ def export_csv(rows: DataFrame, folder: str, name: str, sep: str = ",", split_by
 
     ``split_by`` gives every value of those columns a folder of its own, such as ``period=202401``.
     """
-    path = f"{folder}/{name}.csv"
-    writer = rows.write.mode("overwrite").partitionBy(*as_names(split_by))
+    path, split_by = f"{folder}/{name}.csv", as_names(split_by)
+    # Without rebalancing, every task would write a small file into every folder.
+    arranged = rows.hint("rebalance", *split_by) if split_by else rows
+    writer = arranged.write.mode("overwrite").partitionBy(*split_by)
     writer.options(**_DIALECT, sep=sep, lineSep="\n", partitionOverwriteMode="static").csv(path)
     return read_csv(rows.sparkSession, path, rows.schema, sep, line_end="\n")

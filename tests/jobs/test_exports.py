@@ -83,6 +83,6 @@ def test_the_retention_list_has_upper_case_headers(spark, rough, out):
 
 
 @pytest.mark.parametrize("job", [port_out_profile, online_device_sales])
-def test_monthly_exports_have_a_folder_per_month(spark, rough, out, job):
-    months = {f"period={period}" for (period,) in job(spark, rough, out).select("period").distinct().collect()}
-    assert {path.name for path in Path(out, f"{job.__name__}.csv").glob("period=*")} == months
+def test_a_small_monthly_export_has_one_file_per_month(spark, rough, out, job):
+    months = [f"period={period}" for (period,) in rows_of(job(spark, rough, out).select("period").distinct())]
+    assert sorted(path.parent.name for path in Path(out, f"{job.__name__}.csv").glob("*/part-*")) == months
