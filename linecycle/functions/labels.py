@@ -20,7 +20,7 @@ def first_that_holds(cases: Iterable[tuple[Column, Label]], default: Label = Non
     return chain.otherwise(default)
 
 
-def recode(value: ColumnOrName, mapping: Mapping[str | None, Label], default: Label = None) -> Column:
+def recode(value: ColumnOrName, mapping: Mapping[str | int | None, Label], default: Label = None) -> Column:
     """Map exact values to labels; a key of ``None`` matches null."""
     value = as_column(value)
     return first_that_holds(((value.eqNullSafe(old), new) for old, new in mapping.items()), default)

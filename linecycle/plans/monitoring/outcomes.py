@@ -6,11 +6,12 @@ A prediction's window is its day and the five days after. An event counts in eve
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linecycle.functions.aggregates import total
 from linecycle.functions.dates import date_from_key, day_index
 from linecycle.functions.labels import outcome_cell
 from linecycle.functions.numbers import or_zero, ratio
 from linecycle.functions.spans import Days
-from linecycle.operators.joins import stack
+from linecycle.operators.joins import having, lookup, stack
 from linecycle.operators.ranking import number_rows
 from linecycle.operators.timeline import SLOT, Next, Sum, with_measures
 from linecycle.plans.lines import SCORE_ORDER
@@ -54,6 +55,14 @@ def topup_outcome_table(spark: SparkSession, source: Source, out: str | None = N
     return replace_table(outcomes, output_folder(spark, out), "topup_outcomes")
 
 
+def topup_package_outcomes(spark: SparkSession, source: Source) -> DataFrame:
+    """List, for every prediction, each package that the line bought in its window, how often and for how much."""
+    warehouse = Warehouse(spark, source)
+    scores = predictions(warehouse)
+    bought = lookup(scores, packages_in_windows(warehouse, scores, window_days(scores)), [LINE, SLOT], "inner")
+    return bought.select("score_id", LINE, "pred_ymd", "prediction", "package", "purchases", "package_amount")
+
+
 def predictions(warehouse: Warehouse, version: str | None = None) -> DataFrame:
     """The published top-up scores, of one version or all, placed on the daily timeline."""
     scores = warehouse.scores("topup")
@@ -75,6 +84,24 @@ def with_next_topup(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
     return with_measures(scores, topups, LINE, next=_next_topup()).select(*scores.columns, *_next_topup_columns())
 
 
+def packages_in_windows(warehouse: Warehouse, scores: DataFrame, days: Days) -> DataFrame:
+    """``purchases`` and ``package_amount`` per package, for each line and day on which a window of ``scores`` opens.
+
+    Sales are counted per line and day before they meet the windows, so a busy line's rows are never paired.
+    """
+    sales = (
+        events_on(warehouse, "package_sale", days)
+        .groupBy(LINE, SLOT, "package")
+        .agg(F.count("*").alias("purchases"), total("price").alias("package_amount"))
+    )
+    per_window = sales.withColumn(SLOT, F.explode(F.sequence(F.col(SLOT) - WINDOW_DAYS, SLOT)))
+    return (
+        having(per_window, scores, [LINE, SLOT])
+        .groupBy(LINE, SLOT, "package")
+        .agg(F.sum("purchases").alias("purchases"), F.sum("package_amount").alias("package_amount"))
+    )
+
+
 def window_days(scores: DataFrame) -> Days:
     """The days from the first prediction to the end of the last one's window.
 

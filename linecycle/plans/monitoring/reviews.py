@@ -13,8 +13,7 @@ from linecycle.operators.timeline import SLOT
 from linecycle.plans import defaults
 from linecycle.plans.lines import SCORE_ORDER
 from linecycle.plans.monitoring.outcomes import (
-    WINDOW_DAYS,
-    events_on,
+    packages_in_windows,
     predictions,
     window_days,
     with_next_topup,
@@ -67,27 +66,18 @@ def topup_classification_report(spark: SparkSession, source: Source) -> DataFram
 def topup_package_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Show which packages lines bought in the window of a prediction, for each kind of hit and miss.
 
-    Predictions and sales are both counted per line and day before they meet, and the counts are multiplied
-    where the rows would have been paired.
+    Predictions of one line, day and kind are alike, so their number multiplies the sales of their window.
     """
     warehouse = Warehouse(spark, source)
     scores = predictions(warehouse)
     score_days = materialize(count_by(with_outcome(warehouse, scores), LINE, SLOT, "cell", name="alike"))
-    sale_days = (
-        events_on(warehouse, "package_sale", window_days(scores))
-        .groupBy(LINE, SLOT, "package")
-        .agg(F.count("*").alias("sales"), total("price").alias("price"))
-    )
     bought = (
-        sale_days.withColumn(SLOT, F.explode(F.sequence(F.col(SLOT) - WINDOW_DAYS, SLOT)))
-        .join(score_days, [LINE, SLOT])
-        .groupBy(*score_days.columns, "package")
-        .agg(F.sum("sales").alias("sales"), F.sum("price").alias("price"))
+        score_days.join(packages_in_windows(warehouse, score_days, window_days(scores)), [LINE, SLOT])
         .groupBy("cell", "package")
         .agg(
             F.sum("alike").alias("scores"),
-            F.sum(F.col("alike") * F.col("sales")).alias("purchases"),
-            F.sum(F.col("alike") * F.col("price")).alias("amount"),
+            F.sum(F.col("alike") * F.col("purchases")).alias("purchases"),
+            F.sum(F.col("alike") * F.col("package_amount")).alias("amount"),
         )
     )
     cells = score_days.groupBy("cell").agg(F.sum("alike").alias("in_cell"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linecycle.functions.aggregates import total
 from linecycle.functions.numbers import percent
+from linecycle.operators.picks import top_per_key
 from linecycle.operators.shares import count_by, percent_within
 from linecycle.plans import defaults
 from linecycle.sources.warehouse import Source, Warehouse
@@ -56,6 +57,16 @@ def dealer_movement_matrix(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def top_dealers(spark: SparkSession, source: Source, top: int = 5) -> DataFrame:
+    """Rank each month's largest dealers by base, stayers, gross adds and each main kind of churn."""
+    measures = ["total", "stay", "gross", "churn", "churn_port", "churn_inactivity"]
+    matrix = dealer_movement_matrix(spark, source)
+    counts = matrix.unpivot(["period", "dealer_name", "churn_pct"], measures, "measure", "row_count")
+    largest_first = [F.desc("row_count"), "dealer_name"]
+    ranked = top_per_key(counts.where(F.col("row_count") > 0), ["period", "measure"], largest_first, top)
+    return ranked.select("period", "measure", "place", "dealer_name", "row_count", "churn_pct")
+
+
 def dealer_history(spark: SparkSession, source: Source, period: int = defaults.CURRENT_PERIOD) -> DataFrame:
     """Set each dealer's all-time churn against its all-time activations, next to the counts of ``period``."""
     now = F.col("period") == period

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linecycle.functions.aggregates import last_by, only
 from linecycle.functions.dates import month_from_index, month_index, month_key
-from linecycle.functions.labels import outcome_cell
+from linecycle.functions.labels import outcome_cell, recode
 from linecycle.functions.numbers import flag
 from linecycle.functions.spans import shift_period
 from linecycle.ml.metrics import class_report, confusion_counts
@@ -27,8 +27,7 @@ def quality_model_followup(spark: SparkSession, source: Source, period: int = de
     ``period`` take part.
     """
     members = _judged_activations(Warehouse(spark, source), period)
-    cell = outcome_cell(F.col("prediction") == 1, F.col("label") == 1).alias("cell")
-    counted = count_by(members, "cohort", cell, "last_movement", "last_state", "churn_period", name="lines")
+    counted = count_by(members, "cohort", "cell", "last_movement", "last_state", "churn_period", name="lines")
     return counted.withColumns(
         {
             "pct_of_cohort": percent_within("lines", "cohort"),
@@ -44,6 +43,19 @@ def quality_classification_report(
     return class_report(confusion_counts(_judged_activations(Warehouse(spark, source), period), "cohort"))
 
 
+def quality_exit_crosstab(spark: SparkSession, source: Source, period: int = defaults.CURRENT_PERIOD) -> DataFrame:
+    """Cross the quality model's hits and misses, over all cohorts, with how and how soon the lines ended."""
+    early = {months: f"month_{months}" for months in range(1, EARLY_CHURN_MONTHS + 1)}
+    return (
+        _judged_activations(Warehouse(spark, source), period)
+        .withColumn("ended", recode("months_stayed", {**early, None: "not_ended"}, "other_month"))
+        .groupBy("cell", "last_movement")
+        .pivot("ended", [*early.values(), "other_month", "not_ended"])
+        .count()
+        .fillna(0)
+    )
+
+
 def scored_last_movement(spark: SparkSession, source: Source, months: int = 4) -> DataFrame:
     """Show where the lines scored in each month stood ``months`` later, by last movement and segment."""
     warehouse = Warehouse(spark, source)
@@ -58,7 +70,7 @@ def scored_last_movement(spark: SparkSession, source: Source, months: int = 4) -
 
 
 def _judged_activations(warehouse: Warehouse, period: int) -> DataFrame:
-    """One row per line and month of a scored activation, with its ``prediction`` and true ``label``."""
+    """One row per line and month of a scored activation, with its ``prediction``, true ``label`` and ``cell``."""
     standing = F.struct(
         "period",
         F.col("movement_type").alias("last_movement"),
@@ -75,11 +87,12 @@ def _judged_activations(warehouse: Warehouse, period: int) -> DataFrame:
     )
     scores = warehouse.scores("quality").where(F.col("period") <= shift_period(period, -EARLY_CHURN_MONTHS))
     verdicts = latest_per_key(scores.withColumnRenamed("period", "cohort"), [LINE, "cohort"], SCORE_ORDER, "prediction")
-    months_stayed = month_index("churn_period") - month_index("cohort")
     return (
         verdicts.join(lines, LINE)
         .where(F.array_contains("activation_months", F.col("cohort")))
         .withColumn("last", only("last", F.col("last.period") > F.col("cohort")))
         .select("cohort", "prediction", "last.last_movement", "last.last_state", "last.churn_period")
-        .withColumn("label", flag(months_stayed.between(1, EARLY_CHURN_MONTHS)))
+        .withColumn("months_stayed", month_index("churn_period") - month_index("cohort"))
+        .withColumn("label", flag(F.col("months_stayed").between(1, EARLY_CHURN_MONTHS)))
+        .withColumn("cell", outcome_cell(F.col("prediction") == 1, F.col("label") == 1))
     )

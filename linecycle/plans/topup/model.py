@@ -80,6 +80,21 @@ def topup_model_validation(
     return class_report(widen(every_day, "pred_ymd", counts).fillna(0)).drop("accuracy")
 
 
+def topup_validation_by_cycle(
+    spark: SparkSession,
+    source: Source,
+    days: Sequence[date] = defaults.VALIDATION_DAYS,
+    version: str = defaults.TOPUP_MODEL_VERSION,
+    out: str | None = None,
+) -> DataFrame:
+    """Give the saved model's confusion matrix on unseen days for each number of cycles without a top-up.
+
+    Lines beyond the daily job's cap take part, to show whether the cap lies where the model stops finding top-ups.
+    """
+    scored = saved_model(spark, source, version, out).score(topup_training_set(spark, source, days, max_cycles=None))
+    return confusion_matrix(confusion_counts(scored, "cycles"))
+
+
 def topup_feature_importance(
     spark: SparkSession, source: Source, version: str = defaults.TOPUP_MODEL_VERSION, out: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from linecycle.ml.metrics import CELLS
 from linecycle.plans import defaults
 from linecycle.plans.topup.daily import DAILY_SCORES, topup_daily_scoring
 from linecycle.plans.topup.features import FEATURES, INPUT_TABLES, MAX_CYCLES, topup_training_set
@@ -18,6 +19,7 @@ from linecycle.plans.topup.model import (
     topup_model_training,
     topup_model_validation,
     topup_smote_rows,
+    topup_validation_by_cycle,
 )
 from linecycle.plans.topup.publishing import publish_result_files
 from linecycle.sources.warehouse import Warehouse
@@ -98,6 +100,18 @@ def test_validation_reports_both_classes_of_every_day(spark, large_sample, home,
     assert not report.isna().any(axis=None)
 
 
+def test_validation_by_cycle_counts_every_scored_line(spark, rough, home, trained):
+    unseen = topup_training_set(spark, rough, defaults.VALIDATION_DAYS, max_cycles=None)
+    scored = saved_model(spark, rough, "V2.1", home).score(unseen).toPandas()
+    expected = []
+    for cycles, lines in scored.groupby("cycles"):
+        for cell, (label, prediction) in CELLS.items():
+            inside = (lines["label"] == label) & (lines["prediction"] == prediction)
+            expected.append((cycles, cell, inside.sum(), 100 * inside.mean()))
+    assert len(expected) > len(CELLS)
+    assert_rows(topup_validation_by_cycle(spark, rough, out=home), expected)
+
+
 def test_importances_are_ranked_shares(spark, home, trained):
     ranked = topup_feature_importance(spark, {}, out=home).toPandas().sort_values("place")
     assert sorted(ranked["feature"]) == sorted(FEATURES) and ranked["place"].tolist() == list(range(1, 10))
