@@ -28,14 +28,14 @@ _HELP = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if the data failed one of the job's checks."""
+    """Run one job. The exit status is 1 if one of the job's own checks stopped it."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session()
     try:
         options.run(spark, options)
-    except ExpectationError as problem:
+    except (ExpectationError, FileExistsError, FileNotFoundError) as problem:
         log.error("%s stopped: %s", options.job.__name__, problem)
         return 1
     finally:

@@ -10,6 +10,7 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linecycle.functions.aggregates import any_flag, distinct_days, total, total_megabytes
 from linecycle.functions.dates import date_from_key, day_of, days_between, moment, rounded_days_between
@@ -53,6 +54,16 @@ INPUT_TABLES = [
     "offer_catalog",
 ]
 
+# The files that the stages of a daily run hand to each other.
+STAGE_SCHEMAS = {
+    "base": "subscriber_id bigint, last_amount double, is_new int, cycles int",
+    "voice": "subscriber_id bigint, calls bigint, call_duration double, call_days int",
+    "data": "subscriber_id bigint, mb bigint, data_days int",
+    "packages": "subscriber_id bigint, days_expired int",
+    "features": """subscriber_id bigint, last_amount double, is_new int, cycles int, calls bigint,
+        call_duration double, call_days int, mb bigint, data_days int, days_expired int""",
+}
+
 
 def topup_feature_table(
     spark: SparkSession,
@@ -70,16 +81,16 @@ def topup_feature_table(
     warehouse.check_schemas(*INPUT_TABLES)
     folder = day_folder(output_folder(spark, out), day)
 
-    def store(name: str, extract: DataFrame) -> DataFrame:
-        stored = export_csv(extract.drop("pred_ymd"), folder, name)
-        log.info("%s: %d rows in the %s extract", day, stored.count(), name)
+    def store(stage: str, rows: DataFrame) -> DataFrame:
+        stored = export_csv(rows.to(StructType.fromDDL(STAGE_SCHEMAS[stage])), folder, stage)
+        log.info("%s: %d rows in %s.csv", day, stored.count(), stage)
         return stored
 
     base, extracts = store("base", cycle_base(warehouse, [day], max_cycles)), _usage_extracts(warehouse, [day])
-    usage = side_by_side(spark, lambda name: store(name, extracts[name].join(base, LINE, "left_semi")), extracts)
-    table = widen(base, LINE, *usage).select(LINE, *FEATURES).fillna(0)
-    log.info("%s: %d rows in the feature table", day, require_unique(table, LINE, "feature table"))
-    return export_csv(table, folder, "features")
+    usage = side_by_side(spark, lambda stage: store(stage, extracts[stage].join(base, LINE, "left_semi")), extracts)
+    table = widen(base, LINE, *usage).fillna(0)
+    require_unique(table, LINE, "feature table")
+    return store("features", table)
 
 
 def topup_training_set(

@@ -43,6 +43,7 @@ def topup_model_training(
 
     Both classes weigh the same among the train rows: through row weights, or with ``oversample`` through
     made-up rows of the rare class. The test rows' confusion matrix is logged and exported beside the model.
+    The scores come from the model as it is loaded back, so they are the ones that later jobs will get.
     """
     folder = _model_folder(output_folder(spark, out), version)
     if exists(spark, f"{folder}/pipeline"):
@@ -58,7 +59,8 @@ def topup_model_training(
     model = fit_balanced(in_fixed_layout(training, key, sum(sizes.values())), FEATURES, random_forest(seed), sizes)
     model.save(f"{folder}/pipeline")
 
-    scored = model.score(rows).select(*LINE_DAY, "label", "split", "probability", "prediction")
+    reloaded = Classifier.load(f"{folder}/pipeline")
+    scored = reloaded.score(rows).select(*LINE_DAY, "label", "split", "probability", "prediction")
     matrix = confusion_matrix(confusion_counts(scored.where(F.col("split") == "test")))
     cells = export_csv(matrix, folder, "test_confusion").collect()
     log.info("model %s on the test rows: %s", version, ", ".join(f"{c.cell} {c.pct:.1f}%" for c in cells))

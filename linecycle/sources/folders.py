@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUN_ID = uuid.uuid4().hex[:12]
+_run_folders: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{_run_folder(spark)}/{uuid.uuid4().hex[:12]}"
+    run_folder = f"{shared_folder(spark)}/linecycle-{_RUN_ID}"
+    _run_folders.add(run_folder)
+    return f"{run_folder}/{uuid.uuid4().hex[:12]}"
 
 
 def output_folder(spark: SparkSession, out: str | None) -> str:
@@ -50,8 +53,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made. Results that still read them become unusable."""
-    file_system, path = _resolve(spark, _run_folder(spark))
-    file_system.delete(path, True)
+    while _run_folders:
+        file_system, path = _resolve(spark, _run_folders.pop())
+        file_system.delete(path, True)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -66,10 +70,6 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().toString() for found in file_system.globStatus(resolved) or []]
 
 
-def _run_folder(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/linecycle-{_RUN_ID}"
-
-
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects, for which PySpark has no interface of its own."""
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -21,7 +21,7 @@ from linecycle.plans.topup.model import (
     topup_smote_rows,
     topup_validation_by_cycle,
 )
-from linecycle.plans.topup.publishing import publish_result_files
+from linecycle.plans.topup.publishing import PUBLISHED_SCORES, publish_result_files
 from linecycle.sources.warehouse import Warehouse
 from linecycle.statements import plain_sql
 from linecycle.vocabulary import LINE
@@ -182,3 +182,20 @@ def test_deliveries_can_be_loaded_in_any_order_and_again(spark, tmp_path, out, r
         (8, 20240101, "v2", 202401, 6, 0, 40.0, 500.0),
     ]
     assert_rows(table, expected)
+
+
+def test_a_load_touches_only_its_days_and_only_if_it_succeeds(spark, tmp_path, out):
+    delivery = tmp_path / "delivery"
+    delivery.write_text(RESULT_HEADER + "1,7,20231231,V2,0,10,500\n2,7,20240101,V2,0,20,500\n")
+    december, january = sorted(publish_result_files(spark, [str(delivery)], out).inputFiles())
+
+    # A delivery that is deliberately cut short, made up for the test.
+    delivery.write_text(RESULT_HEADER + "3,8,20240101,V2,1,90,500\n4,9,20240101,V2")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        publish_result_files(spark, [str(delivery)], out)
+    assert sorted(PUBLISHED_SCORES.read(spark, out).inputFiles()) == [december, january]
+
+    delivery.write_text(RESULT_HEADER + "3,8,20240101,V2,1,90,500\n4,9,20240101,V2,0,5,500\n")
+    table = publish_result_files(spark, [str(delivery)], out)
+    assert december in table.inputFiles()
+    assert_rows(table.select("score_id"), [(1,), (2,), (3,), (4,)])
