@@ -11,6 +11,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from linecycle.catalog import batch_jobs, purpose, streaming_jobs
+from linecycle.functions.spans import first_day, period_of
 from linecycle.operators.expectations import ExpectationError
 from linecycle.session import build_session
 from linecycle.sources.folders import release_scratch
@@ -59,6 +60,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def yyyymm(text: str) -> int:
+    """Read a month. A number that is none would select no rows, and the job would publish an empty table."""
+    return period_of(first_day(int(text)))
+
+
 def _parameters(job: Callable) -> list[inspect.Parameter]:
     return [parameter for name, parameter in inspect.signature(job).parameters.items() if name != "spark"]
 
@@ -77,8 +83,8 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     if kind is bool:
         return {**option, "action": argparse.BooleanOptionalAction}
     if get_origin(kind) is Sequence:
-        return {**option, "type": _READERS.get(get_args(kind)[0], str), "nargs": "+"}
-    return {**option, "type": _READERS.get(kind, str)}
+        kind, option["nargs"] = get_args(kind)[0], "+"
+    return {**option, "type": yyyymm if parameter.name.startswith("period") else _READERS.get(kind, str)}
 
 
 def _values(options: argparse.Namespace) -> dict[str, Any]:

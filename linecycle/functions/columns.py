@@ -10,8 +10,10 @@ Names = str | Sequence[str]
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """A string names a column; it is never a literal."""
     return F.col(value) if isinstance(value, str) else value
 
 
 def as_names(names: Names) -> list[str]:
+    """One name or several, as a list."""
     return [names] if isinstance(names, str) else list(names)

@@ -27,6 +27,7 @@ class Classifier:
 
     @classmethod
     def load(cls, path: str) -> Classifier:
+        """The model that ``save`` stored at the path."""
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
@@ -49,7 +50,7 @@ class Classifier:
 
 
 def random_forest(seed: int, trees: int = 100, depth: int = 7) -> RandomForestClassifier:
-    """A forest whose leaves are large enough for their shares to serve as probabilities."""
+    """A forest whose leaves hold at least ten rows, so that no single row decides a probability."""
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=10, seed=seed)
 
 

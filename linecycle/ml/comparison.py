@@ -1,6 +1,6 @@
 """Choosing among kinds of classifier by cross-validation."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping
 from itertools import product
 from statistics import fmean
@@ -23,6 +23,8 @@ LEARNERS: dict[str, Callable[[int], Estimator]] = {
     "gradient_boosting": lambda seed: GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.2, seed=seed),
 }
 MEASURES = ("auc", "accuracy", "precision", "recall", "f1")
+RESULT_SCHEMA = """model string, rows bigint, positives bigint, auc double, accuracy double, precision double,
+    recall double, f1 double, place int"""
 
 
 def compare_classifiers(
@@ -40,39 +42,43 @@ def compare_classifiers(
     skipped; if all are, the measures are null.
     """
     folded = rows.withColumn("fold", F.floor(uniform(seed, *key) * folds))
-    held_out = {fold: Counter() for fold in range(folds)}
+    held_out = defaultdict(Counter)
     for fold, label, size in folded.groupBy("fold", "label").count().collect():
         held_out[fold][label] = size
     sizes = sum(held_out.values(), Counter())
-    usable = [fold for fold, own in held_out.items() if len(own) == len(sizes - own) == 2]
-    folded = in_fixed_layout(folded, key, sizes.total()).persist()
-
-    def trial(name_and_fold: tuple[str, int]) -> dict[str, float]:
-        name, fold = name_and_fold
-        training = folded.where(F.col("fold") != fold)
-        model = fit_balanced(training, features, learners[name](seed), sizes - held_out[fold])
-        return _measure(model.score(folded.where(F.col("fold") == fold)))
-
-    trials = list(product(learners, usable))
-    try:
-        results = dict(zip(trials, side_by_side(rows.sparkSession, trial, trials)))
-    finally:
-        folded.unpersist()
+    usable = {fold: sizes - own for fold, own in held_out.items() if len(own) == len(sizes - own) == 2}
+    trials = _run_trials(in_fixed_layout(folded, key, sizes.total()), features, usable, learners, seed)
 
     def mean(name: str, measure: str) -> float | None:
-        return fmean(results[name, fold][measure] for fold in usable) if usable else None
+        return fmean(trials[name, fold][measure] for fold in usable) if usable else None
 
     ranking = sorted(learners, key=lambda name: (-(mean(name, "auc") or 0), name))
-    return literal_table(
-        rows.sparkSession,
-        [
-            (name, sizes.total(), sizes[1], *[mean(name, measure) for measure in MEASURES], place)
-            for place, name in enumerate(ranking, 1)
-        ],
-        f"model string, rows bigint, positives bigint, {', '.join(f'{m} double' for m in MEASURES)}, place int",
-    )
+    results = [
+        (name, sizes.total(), sizes[1], *[mean(name, measure) for measure in MEASURES], place)
+        for place, name in enumerate(ranking, 1)
+    ]
+    return literal_table(rows.sparkSession, results, RESULT_SCHEMA)
+
 
+def _run_trials(
+    folded: DataFrame,
+    features: list[str],
+    training_sizes: Mapping[int, Counter],
+    learners: Mapping[str, Callable[[int], Estimator]],
+    seed: int,
+) -> dict[tuple[str, int], dict[str, float]]:
+    """The measures of every learner on every fold in ``training_sizes``, when it is fitted on the other folds."""
+
+    def run(trial: tuple[str, int]) -> dict[str, float]:
+        name, fold = trial
+        model = fit_balanced(folded.where(F.col("fold") != fold), features, learners[name](seed), training_sizes[fold])
+        scored = model.score(folded.where(F.col("fold") == fold))
+        auc = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
+        return {"auc": auc, **class_report(confusion_counts(scored)).where(F.col("label") == 1).first().asDict()}
 
-def _measure(scored: DataFrame) -> dict[str, float]:
-    auc = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
-    return {"auc": auc, **class_report(confusion_counts(scored)).where(F.col("label") == 1).first().asDict()}
+    trials = list(product(learners, training_sizes))
+    folded.persist()
+    try:
+        return dict(zip(trials, side_by_side(folded.sparkSession, run, trials)))
+    finally:
+        folded.unpersist()

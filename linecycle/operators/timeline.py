@@ -63,6 +63,7 @@ class Latest:
         return F.last(name, ignorenulls=True).over(timeline.orderBy(SLOT))
 
 
+# ``in_slot`` reduces the events of one slot to a value, and ``at_anchor`` combines those values around an anchor.
 Measure = Sum | Next | Latest
 
 

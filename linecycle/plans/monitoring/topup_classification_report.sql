@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH labelled AS (
     SELECT prediction, (recharges > 0)::INT AS truth, nth
     FROM model_score
     JOIN {topup_outcome_table} USING (score_id)
@@ -13,5 +13,5 @@ SELECT scope,
        if(predicted + support = 0, 0, 2 * hits / (predicted + support)) AS f1,
        coalesce(avg((truth = prediction)::INT), 0) AS accuracy
 FROM (VALUES ('all', 0), ('all', 1), ('first', 0), ('first', 1)) wanted (scope, label)
-LEFT JOIN judged ON scope = 'all' OR nth = 1
+LEFT JOIN labelled ON scope = 'all' OR nth = 1
 GROUP BY scope, label

@@ -76,44 +76,8 @@ def prepaid_usage_signals(spark: SparkSession, source: Source, period: int = def
 
     Complaints cover all history and competitors' offers the month before; the rest is of ``period`` itself.
     """
-    warehouse = Warehouse(spark, source)
-    month = Days.of_months(period)
-    complaint = (F.col("kind") == "ticket") & (F.col("topic") == "QUEJA") & Days(last=month.last).contain("ts")
-    rival_call = (F.col("kind") == "rival_call") & month.contain("ts")
-    contacts = (
-        warehouse.table("line_event")
-        .where(complaint | rival_call)
-        .groupBy(LINE)
-        .agg(
-            F.count_if(complaint).alias("complaints"),
-            F.count_if(rival_call).alias("rival_calls"),
-            total("seconds", rival_call).alias("rival_seconds"),
-        )
-        .withColumn("rival_mean_seconds", F.round(ratio("rival_seconds", "rival_calls")).cast("long"))
-    )
-    data = (
-        warehouse.of_service("data_day", PREPAID)
-        .where(month.contain_key("ymd"))
-        .groupBy(LINE)
-        .agg(
-            F.round(total_megabytes("bytes_total")).cast("long").alias("mb"),
-            distinct_days("ymd", LONGEST_MONTH).alias("data_days"),
-        )
-    )
-    incoming, outgoing = F.col("direction") == INCOMING, F.col("direction") == OUTGOING
-    voice = (
-        warehouse.of_service("voice_day", PREPAID)
-        .where(month.contain_key("ymd"))
-        .groupBy(LINE)
-        .agg(
-            total("normal_calls", incoming).alias("calls_in"),
-            distinct_days("ymd", LONGEST_MONTH, incoming).alias("days_in"),
-            total("normal_calls", outgoing).alias("calls_out"),
-            distinct_days("ymd", LONGEST_MONTH, outgoing).alias("days_out"),
-            total("error_calls", outgoing).alias("errors_out"),
-            total("duration", outgoing).alias("minutes_out"),
-        )
-    )
+    warehouse, month = Warehouse(spark, source), Days.of_months(period)
+    contacts, data, voice = _contacts(warehouse, month), _data_use(warehouse, month), _voice_use(warehouse, month)
     offers = warehouse.events("rival_sms").where(
         (F.col("topic") == "OFERTA") & Days.of_months(shift_period(period, -1)).contain("ts")
     )
@@ -182,6 +146,43 @@ def _dealer_churn_ratios(warehouse: Warehouse, period: int) -> DataFrame:
     return warehouse.table("dealer").join(companies, "dealer_name").select("dealer_key", per_hundred)
 
 
+def _contacts(warehouse: Warehouse, month: Days) -> DataFrame:
+    complaint = (F.col("kind") == "ticket") & (F.col("topic") == "QUEJA") & Days(last=month.last).contain("ts")
+    rival_call = (F.col("kind") == "rival_call") & month.contain("ts")
+    return (
+        warehouse.table("line_event")
+        .where(complaint | rival_call)
+        .groupBy(LINE)
+        .agg(
+            F.count_if(complaint).alias("complaints"),
+            F.count_if(rival_call).alias("rival_calls"),
+            total("seconds", rival_call).alias("rival_seconds"),
+        )
+        .withColumn("rival_mean_seconds", F.round(ratio("rival_seconds", "rival_calls")).cast("long"))
+    )
+
+
+def _data_use(warehouse: Warehouse, month: Days) -> DataFrame:
+    traffic = warehouse.of_service("data_day", PREPAID).where(month.contain_key("ymd"))
+    return traffic.groupBy(LINE).agg(
+        F.round(total_megabytes("bytes_total")).cast("long").alias("mb"),
+        distinct_days("ymd", LONGEST_MONTH).alias("data_days"),
+    )
+
+
+def _voice_use(warehouse: Warehouse, month: Days) -> DataFrame:
+    incoming, outgoing = F.col("direction") == INCOMING, F.col("direction") == OUTGOING
+    traffic = warehouse.of_service("voice_day", PREPAID).where(month.contain_key("ymd"))
+    return traffic.groupBy(LINE).agg(
+        total("normal_calls", incoming).alias("calls_in"),
+        distinct_days("ymd", LONGEST_MONTH, incoming).alias("days_in"),
+        total("normal_calls", outgoing).alias("calls_out"),
+        distinct_days("ymd", LONGEST_MONTH, outgoing).alias("days_out"),
+        total("error_calls", outgoing).alias("errors_out"),
+        total("duration", outgoing).alias("minutes_out"),
+    )
+
+
 def _history(period: int, end: date, months: int | None) -> Days:
     return Days(last=end) if months is None else Days.of_months(period, months)
 

@@ -21,12 +21,12 @@ EARLY_CHURN_MONTHS = 3
 
 
 def quality_model_followup(spark: SparkSession, source: Source, period: int = defaults.CURRENT_PERIOD) -> DataFrame:
-    """Judge the quality model: did the activations it marked as bad leave within three months?
+    """Assess the quality model: did the activations it marked as bad leave within three months?
 
     Hits and misses are broken down by how the line stands now. Only cohorts whose three months are over by
     ``period`` take part.
     """
-    members = _judged_activations(Warehouse(spark, source), period)
+    members = _followed_activations(Warehouse(spark, source), period)
     counted = count_by(members, "cohort", "cell", "last_movement", "last_state", "churn_period", name="lines")
     return counted.withColumns(
         {
@@ -40,14 +40,14 @@ def quality_classification_report(
     spark: SparkSession, source: Source, period: int = defaults.CURRENT_PERIOD
 ) -> DataFrame:
     """Report the quality model's precision, recall and F1 per cohort; label 1 is leaving early."""
-    return class_report(confusion_counts(_judged_activations(Warehouse(spark, source), period), "cohort"))
+    return class_report(confusion_counts(_followed_activations(Warehouse(spark, source), period), "cohort"))
 
 
 def quality_exit_crosstab(spark: SparkSession, source: Source, period: int = defaults.CURRENT_PERIOD) -> DataFrame:
     """Cross the quality model's hits and misses, over all cohorts, with how and how soon the lines ended."""
     early = {months: f"month_{months}" for months in range(1, EARLY_CHURN_MONTHS + 1)}
     return (
-        _judged_activations(Warehouse(spark, source), period)
+        _followed_activations(Warehouse(spark, source), period)
         .withColumn("ended", recode("months_stayed", {**early, None: "not_ended"}, "other_month"))
         .groupBy("cell", "last_movement")
         .pivot("ended", [*early.values(), "other_month", "not_ended"])
@@ -69,7 +69,7 @@ def scored_last_movement(spark: SparkSession, source: Source, months: int = 4) -
     return count_by(members, "cohort", "movement_type", "rfm_segment", name="lines")
 
 
-def _judged_activations(warehouse: Warehouse, period: int) -> DataFrame:
+def _followed_activations(warehouse: Warehouse, period: int) -> DataFrame:
     """One row per line and month of a scored activation, with its ``prediction``, true ``label`` and ``cell``."""
     standing = F.struct(
         "period",

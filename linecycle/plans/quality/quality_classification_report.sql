@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH labelled AS (
     SELECT cohort, lines, unnest([0, 1]) AS label,
            (cell IN ('TP', 'FN'))::INT AS truth,
            (cell IN ('TP', 'FP'))::INT AS prediction
@@ -14,5 +14,5 @@ SELECT cohort,
        if(predicted + support = 0, 0, 2 * hits / (predicted + support)) AS f1,
        100 * hits / sum(lines) AS hits_pct,
        sum(if(truth = prediction, lines, 0)) / sum(lines) AS accuracy
-FROM judged
+FROM labelled
 GROUP BY cohort, label

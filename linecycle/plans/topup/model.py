@@ -45,24 +45,16 @@ def topup_model_training(
     made-up rows of the rare class. The test rows' confusion matrix is logged and exported beside the model.
     The scores come from the model as it is loaded back, so they are the ones that later jobs will get.
     """
-    folder = _model_folder(output_folder(spark, out), version)
-    if exists(spark, f"{folder}/pipeline"):
+    folder = output_folder(spark, out)
+    if exists(spark, _model_path(folder, version)):
         raise FileExistsError(f"top-up model {version} exists and scores may refer to it; choose a new version")
-    split = F.when(uniform(seed, *LINE_DAY) < TRAIN_SHARE, "train").otherwise("test")
-    rows = materialize(topup_training_set(spark, source, days).withColumn("split", split))
-    training, key = rows.where(F.col("split") == "train"), LINE_DAY
-    if oversample:
-        made_up = synthetic_rows(training, LINE_DAY, FEATURES, seed).select("synthetic_no", "label", *FEATURES)
-        training, key = materialize(stack(training, made_up)), [*LINE_DAY, "synthetic_no"]
+    rows = _split_rows(spark, source, days, seed)
+    _fit(rows, seed, oversample).save(_model_path(folder, version))
 
-    sizes = class_sizes(training)
-    model = fit_balanced(in_fixed_layout(training, key, sum(sizes.values())), FEATURES, random_forest(seed), sizes)
-    model.save(f"{folder}/pipeline")
-
-    reloaded = Classifier.load(f"{folder}/pipeline")
+    reloaded = saved_model(spark, source, version, folder)
     scored = reloaded.score(rows).select(*LINE_DAY, "label", "split", "probability", "prediction")
     matrix = confusion_matrix(confusion_counts(scored.where(F.col("split") == "test")))
-    cells = export_csv(matrix, folder, "test_confusion").collect()
+    cells = export_csv(matrix, _model_folder(folder, version), "test_confusion").collect()
     log.info("model %s on the test rows: %s", version, ", ".join(f"{c.cell} {c.pct:.1f}%" for c in cells))
     return scored
 
@@ -126,14 +118,33 @@ def topup_smote_rows(
 
 def saved_model(spark: SparkSession, source: Source, version: str, out: str | None) -> Classifier:
     """Load a version of the model from ``out``; without one, train and save it in a scratch folder first."""
-    folder = output_folder(spark, out)
+    path = _model_path(output_folder(spark, out), version)
     if not out:
-        topup_model_training(spark, source, version=version, out=folder)
-    path = f"{_model_folder(folder, version)}/pipeline"
+        _fit(_split_rows(spark, source, defaults.TRAINING_DAYS, defaults.SEED), defaults.SEED).save(path)
     if not exists(spark, path):
-        raise FileNotFoundError(f"no top-up model {version} under {folder}; run topup_model_training first")
+        raise FileNotFoundError(f"no top-up model {version} under {out}; run topup_model_training first")
     return Classifier.load(path)
 
 
+def _split_rows(spark: SparkSession, source: Source, days: Sequence[date], seed: int) -> DataFrame:
+    """The labelled rows, each drawn for 'train' or 'test' by its line and day."""
+    split = F.when(uniform(seed, *LINE_DAY) < TRAIN_SHARE, "train").otherwise("test")
+    return materialize(topup_training_set(spark, source, days).withColumn("split", split))
+
+
+def _fit(rows: DataFrame, seed: int, oversample: bool = False) -> Classifier:
+    """Rebalancing comes after the split, so nothing of a test row reaches the model."""
+    training, key = rows.where(F.col("split") == "train"), LINE_DAY
+    if oversample:
+        made_up = synthetic_rows(training, LINE_DAY, FEATURES, seed).select("synthetic_no", "label", *FEATURES)
+        training, key = materialize(stack(training, made_up)), [*LINE_DAY, "synthetic_no"]
+    sizes = class_sizes(training)
+    return fit_balanced(in_fixed_layout(training, key, sum(sizes.values())), FEATURES, random_forest(seed), sizes)
+
+
 def _model_folder(out: str, version: str) -> str:
     return f"{out}/models/topup/{version}"
+
+
+def _model_path(out: str, version: str) -> str:
+    return f"{_model_folder(out, version)}/model"

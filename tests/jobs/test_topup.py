@@ -118,6 +118,10 @@ def test_importances_are_ranked_shares(spark, home, trained):
     assert ranked["importance"].is_monotonic_decreasing and ranked["importance"].sum() == pytest.approx(1)
 
 
+def test_a_trial_without_a_folder_gets_the_same_model(spark, large_sample, home, trained):
+    assert_rows(topup_feature_importance(spark, large_sample), rows_of(topup_feature_importance(spark, {}, out=home)))
+
+
 def test_daily_runs_add_their_day_and_can_be_repeated(spark, sample, home, trained, caplog):
     caplog.set_level(logging.INFO, "linecycle")
     earlier = rows_of(topup_daily_scoring(spark, sample, date(2024, 3, 19), out=home))

@@ -40,6 +40,14 @@ def test_a_job_that_writes_needs_a_folder(capsys):
     assert "--out" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("month", ["202413", "20240131", "2024-01"])
+def test_a_mistyped_month_is_refused(capsys, month):
+    assert build_parser().parse_args(["geo_port_out", "--source", "in", "--periods", "202312"]).periods == [202312]
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["dealer_history", "--source", "in", "--period", month])
+    assert "invalid yyyymm value" in capsys.readouterr().err
+
+
 def test_a_result_is_shown_or_saved(spark, rough, out, capsys):
     assert main(["table_columns", "--source", rough, "--table", "dealer"]) == 0
     assert "subchannel" in capsys.readouterr().out
