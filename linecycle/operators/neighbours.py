@@ -5,6 +5,8 @@ own cell bound how far its true neighbours can be. It then visits just the cells
 best finds of all visits are kept.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
@@ -27,6 +29,9 @@ LARGEST_SAMPLE = 500_000
 # Widens a reach by more than rounding can have taken from it.
 _SLACK = 1 + 1e-9
 
+# The reach of a point that stays in its own cell.
+_AT_HOME = -1.0
+
 
 def nearest_neighbours(
     rows: DataFrame, key: str, features: list[str], count: int, cell_size: int = POINTS_PER_CELL
@@ -38,45 +43,46 @@ def nearest_neighbours(
     rows = rows.withColumn("_point", F.array(*[F.col(name).cast("double") for name in features]))
     wanted = count + 1
     # Of any number of rows at one point, only the first few can be among anybody's nearest.
-    candidates = top_per_key(rows.select(F.col(key).alias("id"), "_point"), "_point", ["id"], wanted)
-    finds = _search(materialize(candidates), wanted, cell_size)
+    candidates = materialize(top_per_key(rows.select(F.col(key).alias("id"), "_point"), "_point", ["id"], wanted))
     nearest = (
-        top_per_key(finds, "_point", ["distance", "id"], wanted)
-        .groupBy("_point")
+        top_per_key(_search(candidates, wanted, cell_size), "asker", ["distance", "id"], wanted)
+        .groupBy("asker")
         .agg(F.array_sort(F.collect_list(F.struct("place", "id")))["id"].alias("_nearest"))
+        .join(candidates.select(F.col("id").alias("asker"), "_point"), "asker")
     )
     others = F.slice(F.array_remove("_nearest", F.col(key)), 1, count)
-    return lookup(rows, nearest, "_point").withColumn("neighbours", others).drop("_point", "_nearest")
+    return lookup(rows, nearest, "_point").withColumn("neighbours", others).drop(*nearest.columns)
 
 
 def _search(candidates: DataFrame, wanted: int, cell_size: int) -> DataFrame:
-    """For every distinct point, rows of ``id`` and ``distance`` that include its ``wanted`` nearest."""
+    """Rows of ``id`` and ``distance`` that include the ``wanted`` nearest to each ``asker``, a point's first row."""
     cuts = _cuts_from_sample(candidates, wanted, cell_size)
 
-    def sent_to_cells(rows: pd.DataFrame, reach: np.ndarray) -> pd.DataFrame:
-        names, chosen = zip(*space.cells_within(cuts, np.stack(rows["_point"]), reach))
+    def sent_to_cells(rows: pd.DataFrame) -> pd.DataFrame:
+        names, chosen = zip(*space.cells_within(cuts, np.stack(rows["_point"]), rows["reach"].to_numpy()))
         return rows.iloc[np.concatenate(chosen)].assign(cell=np.repeat(names, [len(part) for part in chosen]))
 
-    def settle(batches):
-        return (sent_to_cells(batch, np.full(len(batch), -1.0)) for batch in batches if len(batch))
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (sent_to_cells(batch.assign(reach=_AT_HOME)) for batch in batches if len(batch))
 
     def plan_visits(residents: pd.DataFrame) -> pd.DataFrame:
-        askers = residents.loc[residents["place"] == 1, ["_point"]]
+        askers = residents[residents["place"] == 1]
         _, distances = space.closest(np.stack(askers["_point"]), np.stack(residents["_point"]), wanted)
-        enough = len(residents) >= wanted
-        return sent_to_cells(askers, distances.max(axis=1) * _SLACK if enough else np.full(len(askers), np.inf))
+        reach = distances.max(axis=1) * _SLACK if len(residents) >= wanted else np.inf
+        return sent_to_cells(askers.assign(reach=reach))
 
     def visit(present: pd.DataFrame) -> pd.DataFrame:
-        askers = present.loc[present["place"] == 0, "_point"].to_numpy()
-        residents = present[present["place"] > 0].sort_values("id")
-        found, distances = space.closest(np.stack(askers), np.stack(residents["_point"]), wanted)
-        ids = residents["id"].to_numpy()[found.ravel()]
-        return pd.DataFrame({"_point": askers.repeat(found.shape[1]), "id": ids, "distance": distances.ravel()})
-
-    residents = candidates.mapInPandas(settle, "id bigint, _point array<double>, place int, cell string")
-    visitors = residents.groupBy("cell").applyInPandas(plan_visits, "_point array<double>, cell string")
-    present = residents.unionByName(visitors.withColumns({"id": F.lit(0), "place": F.lit(0)}))
-    return present.groupBy("cell").applyInPandas(visit, "_point array<double>, id bigint, distance double")
+        at_home = present["reach"] == _AT_HOME
+        askers, residents = present[~at_home], present[at_home].sort_values("id")
+        found, distances = space.closest(np.stack(askers["_point"]), np.stack(residents["_point"]), wanted)
+        near = distances <= askers[["reach"]].to_numpy()
+        asker, ids = askers["id"].to_numpy().repeat(near.sum(axis=1)), residents["id"].to_numpy()[found[near]]
+        return pd.DataFrame({"asker": asker, "id": ids, "distance": distances[near]})
+
+    in_cell = "id bigint, _point array<double>, place int, reach double, cell string"
+    residents = candidates.mapInPandas(settle, in_cell)
+    visitors = residents.groupBy("cell").applyInPandas(plan_visits, in_cell)
+    return residents.union(visitors).groupBy("cell").applyInPandas(visit, "asker bigint, id bigint, distance double")
 
 
 def _cuts_from_sample(candidates: DataFrame, wanted: int, cell_size: int) -> space.Cut | None:
