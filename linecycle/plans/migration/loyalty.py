@@ -9,7 +9,8 @@ from linecycle.functions.aggregates import last_by, only
 from linecycle.functions.dates import add_periods, moment, rounded_months_between
 from linecycle.functions.numbers import flag
 from linecycle.functions.spans import period_of
-from linecycle.operators.joins import having, lookup
+from linecycle.operators.joins import having
+from linecycle.operators.shares import count_by
 from linecycle.plans import defaults
 from linecycle.plans.lines import ROW_ORDER, is_present, tenure_histogram
 from linecycle.plans.migration.moves import is_departure
@@ -47,14 +48,19 @@ def migration_recurrence(
     spark: SparkSession, source: Source, day: date = defaults.REPORT_DAY, min_migrations: int = SWITCHER_MIGRATIONS
 ) -> DataFrame:
     """Find lines that switched service again and again, in either direction, with their rhythm and standing."""
-    warehouse = Warehouse(spark, source)
-    switchers = _switchers(warehouse, min_migrations)
-    standing = (
-        lookup(warehouse.movements(), switchers, LINE, "inner")
-        .groupBy(*switchers.columns)
-        .agg(last_by(F.struct(NUMBER, flag(is_present()).alias("active")), *ROW_ORDER).alias("last"))
+    migrated = F.col("movement_type") == MIGRATION_IN
+    lines = (
+        Warehouse(spark, source)
+        .movements()
+        .groupBy(LINE)
+        .agg(
+            F.count_if(migrated).alias("migrations"),
+            F.min(only("start_date", migrated)).alias("first_migration"),
+            F.max(only("start_date", migrated)).alias("last_migration"),
+            last_by(F.struct(NUMBER, flag(is_present()).alias("active")), *ROW_ORDER).alias("last"),
+        )
     )
-    return standing.select(
+    return lines.where(F.col("migrations") >= min_migrations).select(
         LINE,
         f"last.{NUMBER}",
         "migrations",
@@ -76,18 +82,6 @@ def switcher_tenure_histogram(
     """Show how many months the lines that keep switching have been in their current service as a day begins."""
     warehouse = Warehouse(spark, source)
     present = warehouse.movements(period=period_of(day - timedelta(days=1))).where(is_present())
-    stays = having(present, _switchers(warehouse, min_migrations), LINE)
+    migrations = count_by(warehouse.movements(of_type=MIGRATION_IN), LINE, name="migrations")
+    stays = having(present, migrations.where(F.col("migrations") >= min_migrations), LINE)
     return tenure_histogram(stays, "service", moment(day), bins)
-
-
-def _switchers(warehouse: Warehouse, min_migrations: int) -> DataFrame:
-    return (
-        warehouse.movements(of_type=MIGRATION_IN)
-        .groupBy(LINE)
-        .agg(
-            F.count("*").alias("migrations"),
-            F.min("start_date").alias("first_migration"),
-            F.max("start_date").alias("last_migration"),
-        )
-        .where(F.col("migrations") >= min_migrations)
-    )
