@@ -24,7 +24,8 @@ def spark() -> Iterator[SparkSession]:
         # Clocks in this zone change on 2024-03-10, in the middle of the data. No result may depend on that.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # All cores, and a second attempt for every task.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     release_scratch(session)
