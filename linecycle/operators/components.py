@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linecycle.operators.joins import lookup
-from linecycle.sources.folders import materialize
+from linecycle.sources.folders import discard, materialize
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     )
     links = materialize(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        earlier, links = links, materialize(_small_star(_large_star(links)))
+        discard(earlier)
     return links.toDF("node", "component")
 
 

@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import uuid
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUN_ID = uuid.uuid4().hex[:12]
 _run_folders: set[str] = set()
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +50,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _scratch_tables[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the files of tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        file_system, path = _resolve(table.sparkSession, _scratch_tables.pop(table))
+        file_system.delete(path, True)
 
 
 def release_scratch(spark: SparkSession) -> None:
