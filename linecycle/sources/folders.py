@@ -75,6 +75,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder where there is nothing yet, and return its path in full, with its file system."""
+    file_system, resolved = _resolve(spark, path)
+    if file_system.exists(resolved):
+        raise FileExistsError(f"{path} exists already")
+    file_system.mkdirs(resolved)
+    return file_system.makeQualified(resolved).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that fit a pattern with ``*``."""
     file_system, resolved = _resolve(spark, pattern)
