@@ -1,30 +1,25 @@
 """Exact nearest neighbours among the rows of a table, without comparing all pairs.
 
-Space is cut into cells of about equal load, from a sample as in range partitioning. A point's neighbours in its
-own cell bound how far its true neighbours can be. It then visits just the cells within that distance, and the
-best finds of all visits are kept.
+Space is cut into cells of bounded load by repeated splits at grouped medians. A point's neighbours in its own cell
+bound how far its true neighbours can be. It then visits just the cells within that distance, and the best finds of
+all visits are kept. The tree of cells is a list of tables, one per level, and never leaves the cluster.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linecycle.functions.numbers import uniform
 from linecycle.operators import space
-from linecycle.operators.joins import lookup
+from linecycle.operators.joins import lookup, stack
 from linecycle.operators.picks import top_per_key
-from linecycle.sources.folders import materialize
+from linecycle.sources.folders import discard, materialize
 
 # Tasks receive this small module with their function, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(space)
 
 POINTS_PER_CELL = 1_000
-SAMPLE_PER_CELL = 50
-LARGEST_SAMPLE = 500_000
 
 # Widens a reach by more than rounding can have taken from it.
 _SLACK = 1 + 1e-9
@@ -43,9 +38,10 @@ def nearest_neighbours(
     rows = rows.withColumn("_point", F.array(*[F.col(name).cast("double") for name in features]))
     wanted = count + 1
     # Of any number of rows at one point, only the first few can be among anybody's nearest.
-    candidates = materialize(top_per_key(rows.select(F.col(key).alias("id"), "_point"), "_point", ["id"], wanted))
+    candidates = top_per_key(rows.select(F.col(key).alias("id"), "_point"), "_point", ["id"], wanted)
+    residents, levels = divide_into_cells(candidates, len(features), max(cell_size, wanted))
     nearest = (
-        top_per_key(_search(candidates, wanted, cell_size), "asker", ["distance", "id"], wanted)
+        top_per_key(_search(residents, levels, len(features), wanted), "asker", ["distance", "id"], wanted)
         .groupBy("asker")
         .agg(F.array_sort(F.collect_list(F.struct("place", "id")))["id"].alias("_nearest"))
         .join(candidates.select(F.col("id").alias("asker"), "_point"), "asker")
@@ -54,22 +50,50 @@ def nearest_neighbours(
     return lookup(rows, nearest, "_point").withColumn("neighbours", others).drop(*nearest.columns)
 
 
-def _search(candidates: DataFrame, wanted: int, cell_size: int) -> DataFrame:
-    """Rows of ``id`` and ``distance`` that include the ``wanted`` nearest to each ``asker``, a point's first row."""
-    cuts = _cuts_from_sample(candidates, wanted, cell_size)
+def divide_into_cells(points: DataFrame, axes: int, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The rows with the ``cell`` of their ``_point``, and the tree's boxes by level.
 
-    def sent_to_cells(rows: pd.DataFrame) -> pd.DataFrame:
-        names, chosen = zip(*space.cells_within(cuts, np.stack(rows["_point"]), rows["reach"].to_numpy()))
-        return rows.iloc[np.concatenate(chosen)].assign(cell=np.repeat(names, [len(part) for part in chosen]))
+    A cell is named by the sides of the cuts that lead to it, and holds at most ``cell_size`` rows. No more than that
+    may lie at one point.
+    """
+    placed, levels = materialize(points.withColumn("cell", F.lit(""))), []
+    while True:
+        levels.append(materialize(_boxes(placed.where(F.length("cell") == len(levels)), axes, cell_size)))
+        cuts = levels[-1].select("cell", "cut").dropna()
+        if cuts.isEmpty():
+            return placed, levels
+        value, cut = F.col("_point")[F.col("cut.axis")], F.col("cut")
+        above = (value > cut["median"]) | ((value == cut["median"]) & cut["ties_above"])
+        halves = lookup(placed, cuts, "cell").withColumn("cell", F.concat_ws("", "cell", above.cast("int")))
+        earlier, placed = placed, materialize(halves.drop("cut"))
+        discard(earlier)
+
+
+def _boxes(points: DataFrame, axes: int, cell_size: int) -> DataFrame:
+    """Each cell's corners ``low`` and ``high``, and a ``cut`` if it is too full.
+
+    The cut crosses the axis on which the points spread most, outliers aside, and leaves points on both of its sides.
+    """
+    values, options = [F.col("_point")[axis] for axis in range(axes)], []
+    for axis, value in enumerate(values):
+        lower, median, upper = (F.percentile_approx(value, [0.05, 0.5, 0.95], 200)[place] for place in range(3))
+        ties_above = ((median == upper) & (median > F.min(value))).alias("ties_above")
+        spread = (upper - lower).alias("spread"), (F.max(value) - F.min(value)).alias("range")
+        options.append(F.struct(*spread, F.lit(axis).alias("axis"), median.alias("median"), ties_above))
+    return points.groupBy("cell").agg(
+        F.array(*map(F.min, values)).alias("low"),
+        F.array(*map(F.max, values)).alias("high"),
+        F.when(F.count("*") > cell_size, F.array_max(F.array(*options))).alias("cut"),
+    )
 
-    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (sent_to_cells(batch.assign(reach=_AT_HOME)) for batch in batches if len(batch))
 
-    def plan_visits(residents: pd.DataFrame) -> pd.DataFrame:
-        askers = residents[residents["place"] == 1]
-        _, distances = space.closest(np.stack(askers["_point"]), np.stack(residents["_point"]), wanted)
-        reach = distances.max(axis=1) * _SLACK if len(residents) >= wanted else np.inf
-        return sent_to_cells(askers.assign(reach=reach))
+def _search(residents: DataFrame, levels: list[DataFrame], axes: int, wanted: int) -> DataFrame:
+    """Rows of ``id`` and ``distance`` that include the ``wanted`` nearest to each ``asker``, a point's first row."""
+
+    def find_reach(cell: pd.DataFrame) -> pd.DataFrame:
+        askers = cell.loc[cell["place"] == 1, ["id", "_point"]]
+        _, distances = space.closest(np.stack(askers["_point"]), np.stack(cell["_point"]), wanted)
+        return askers.assign(reach=distances.max(axis=1) * _SLACK if len(cell) >= wanted else np.inf)
 
     def visit(present: pd.DataFrame) -> pd.DataFrame:
         at_home = present["reach"] == _AT_HOME
@@ -79,17 +103,20 @@ def _search(candidates: DataFrame, wanted: int, cell_size: int) -> DataFrame:
         asker, ids = askers["id"].to_numpy().repeat(near.sum(axis=1)), residents["id"].to_numpy()[found[near]]
         return pd.DataFrame({"asker": asker, "id": ids, "distance": distances[near]})
 
-    in_cell = "id bigint, _point array<double>, place int, reach double, cell string"
-    residents = candidates.mapInPandas(settle, in_cell)
-    visitors = residents.groupBy("cell").applyInPandas(plan_visits, in_cell)
-    return residents.union(visitors).groupBy("cell").applyInPandas(visit, "asker bigint, id bigint, distance double")
-
-
-def _cuts_from_sample(candidates: DataFrame, wanted: int, cell_size: int) -> space.Cut | None:
-    """The sample's size is bounded. It decides how evenly the work is spread, but not the result."""
-    population = candidates.count()
-    if population <= cell_size:
-        return None
-    share = min(1.0, SAMPLE_PER_CELL / cell_size, LARGEST_SAMPLE / population)
-    sample = candidates.where(uniform(0, "id") < share).select("_point").toArrow()["_point"].to_numpy()
-    return space.divide(np.stack(sample), cell_size * share, wanted) if len(sample) else None
+    askers = residents.groupBy("cell").applyInPandas(find_reach, "id bigint, _point array<double>, reach double")
+    present = stack(residents.drop("place").withColumn("reach", F.lit(_AT_HOME)), _descend(askers, levels, axes))
+    return present.groupBy("cell").applyInPandas(visit, "asker bigint, id bigint, distance double")
+
+
+def _descend(askers: DataFrame, levels: list[DataFrame], axes: int) -> DataFrame:
+    """Every asker once for each cell whose box lies within its squared ``reach``."""
+    point, low, high, cell = map(F.col, ("_point", "low", "high", "cell"))
+    gaps = [F.greatest(low[axis] - point[axis], point[axis] - high[axis], F.lit(0.0)) for axis in range(axes)]
+    halves = F.array(F.concat(cell, F.lit("0")), F.concat(cell, F.lit("1")))
+    onward = F.explode(F.when(F.col("cut").isNotNull(), halves).otherwise(F.array(cell)))
+    visitors = askers.withColumn("cell", F.lit(""))
+    for boxes in levels:
+        # A visitor that has reached its cell finds no box further down, and stays where it is.
+        near = lookup(visitors, boxes, "cell").where(sum(gap * gap for gap in gaps) <= F.col("reach"))
+        visitors = near.select(*askers.columns, onward.alias("cell"))
+    return visitors

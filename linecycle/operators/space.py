@@ -1,65 +1,10 @@
 """The array arithmetic that tasks of the neighbour search run on their own share of the points."""
 
-from __future__ import annotations
-
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 
 DISTANCES_PER_BLOCK = 2**16
 
 
-@dataclass(frozen=True)
-class Cut:
-    """A plane that divides a region of space in two. A side that is not divided further is a cell."""
-
-    axis: int
-    position: float
-    below: Cut | None
-    above: Cut | None
-
-
-def divide(sample: np.ndarray, most: float, fewest: int) -> Cut | None:
-    """Cut space until a cell holds at most ``most`` sample points, but never fewer than ``fewest``.
-
-    Each cut crosses the axis on which the points spread most, outliers aside, in the gap nearest the median.
-    """
-    margin = max(fewest, len(sample) // 20)
-    if len(sample) <= max(most, 2 * margin):
-        return None
-    inner = np.sort(sample, axis=0)[margin - 1 : len(sample) - margin + 1]
-    axis = int(np.argmax(inner[-1] - inner[0]))
-    gaps = np.flatnonzero(np.diff(inner[:, axis]) > 0)
-    if not len(gaps):
-        return None
-    gap = gaps[np.argmin(np.abs(gaps + 1 - len(inner) / 2))]
-    lower, upper = inner[gap : gap + 2, axis]
-    position = min((lower + upper) / 2, np.nextafter(upper, lower))
-    below = sample[:, axis] <= position
-    return Cut(axis, position, divide(sample[below], most, fewest), divide(sample[~below], most, fewest))
-
-
-def cells_within(cut: Cut | None, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
-    """Each cell's name with the indices of the points that are at most their squared ``reach`` away from it.
-
-    A cell is named by the sides of the cuts that lead to it. A negative reach finds only the point's own cell.
-    """
-    pending = [(cut, "", np.arange(len(points)), np.zeros_like(points))]
-    while pending:
-        cut, name, chosen, detours = pending.pop()
-        if cut is None:
-            yield name, chosen
-            continue
-        offset = points[chosen, cut.axis] - cut.position
-        for side, part, across in (("0", cut.below, offset > 0), ("1", cut.above, offset <= 0)):
-            needed = detours.copy()
-            needed[across, cut.axis] = offset[across] ** 2
-            reached = ~across | (needed.sum(axis=1) <= reach[chosen])
-            if reached.any():
-                pending.append((part, name + side, chosen[reached], needed[reached]))
-
-
 def closest(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the indices of its ``count`` closest points, ties to the earlier, and squared distances."""
     count = min(count, len(points))

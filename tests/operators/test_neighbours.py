@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from linecycle.operators.neighbours import nearest_neighbours
+from linecycle.operators import neighbours
+from linecycle.operators.neighbours import POINTS_PER_CELL, divide_into_cells, nearest_neighbours
 from tests.support.results import assert_rows
 
 FEATURE_NAMES = ["a", "b", "c", "d"]
@@ -29,3 +31,21 @@ def test_neighbours_match_comparing_all_pairs(frame, count, cell_size):
     ]
     rows = frame("key bigint, a double, b double, c double, d double", *[(k, *p) for k, p in enumerate(points)])
     assert_rows(nearest_neighbours(rows, "key", FEATURE_NAMES, 5, cell_size).select("key", "neighbours"), expected)
+
+
+def test_many_rows_are_searched_exactly_in_cells_of_bounded_size(frame, monkeypatch):
+    points, largest_cells = _awkward_points(50_000), []
+    points[2::3, 3] = np.arange(len(points[2::3])) % 97
+
+    def divide_and_measure(*arguments):
+        placed, levels = divide_into_cells(*arguments)
+        largest_cells.append(placed.groupBy("cell").count().agg(F.max("count")).first()[0])
+        return placed, levels
+
+    monkeypatch.setattr(neighbours, "divide_into_cells", divide_and_measure)
+    rows = frame("key bigint, a double, b double, c double, d double", *[(k, *p) for k, p in enumerate(points)])
+    found = nearest_neighbours(rows, "key", FEATURE_NAMES, 5).where("key % 250 = 1").select("key", "neighbours")
+    asked = range(1, len(points), 250)
+    orders = {key: np.argsort(((points - points[key]) ** 2).sum(axis=1), kind="stable") for key in asked}
+    assert_rows(found, [(key, order[order != key][:5].tolist()) for key, order in orders.items()])
+    assert largest_cells[0] <= POINTS_PER_CELL
