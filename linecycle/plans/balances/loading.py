@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linecycle.functions.identifiers import repaired_id
 from linecycle.session import side_by_side
 from linecycle.sources.delimited import read_csv
-from linecycle.sources.folders import output_folder
+from linecycle.sources.folders import discard, materialize, output_folder
 from linecycle.sources.schemas import TABLES
 from linecycle.sources.tables import replace_table
 from linecycle.vocabulary import LINE
@@ -19,14 +19,17 @@ log = logging.getLogger(__name__)
 SHEET_SEPARATOR = ";"
 
 
-def load_expiry_sheets(spark: SparkSession, sheets: Sequence[str], out: str | None = None) -> DataFrame:
+def load_expiry_sheets(
+    spark: SparkSession, sheets: Sequence[str], out: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Stack the monthly sheets (files, folders or patterns) into the table ``expired_balances``.
 
     Rows whose id is missing or beyond repair go to ``expired_balances_set_aside`` as they came. Every run
-    rebuilds both tables, so a rerun doubles nothing.
+    rebuilds both tables, so a rerun doubles nothing. Sheets are parsed once, a large one by many tasks; a line break
+    inside a value fails the load, unless ``multiline`` allows it at the price of one task per sheet.
     """
     folder = output_folder(spark, out)
-    rows = read_csv(spark, sheets, TABLES["balance_expiry"], SHEET_SEPARATOR)
+    rows = materialize(read_csv(spark, sheets, TABLES["balance_expiry"], SHEET_SEPARATOR, multiline=multiline))
     tables = {
         "expired_balances": repaired_rows(rows),
         "expired_balances_set_aside": rows.where(repaired_id("subs_id").isNull()),
@@ -38,6 +41,7 @@ def load_expiry_sheets(spark: SparkSession, sheets: Sequence[str], out: str | No
         return stored
 
     loaded, _ = side_by_side(spark, store, tables)
+    discard(rows)
     return loaded
 
 

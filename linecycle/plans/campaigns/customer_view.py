@@ -13,7 +13,7 @@ from linecycle.operators.expectations import require_unique
 from linecycle.operators.joins import widen
 from linecycle.plans import defaults
 from linecycle.plans.lines import last_loaded, latest_quality, origin
-from linecycle.sources.folders import materialize, output_folder
+from linecycle.sources.folders import output_folder
 from linecycle.sources.tables import replace_table
 from linecycle.sources.warehouse import Source, Warehouse
 from linecycle.vocabulary import LINE, NOT_GROSS, NUMBER, PREPAID
@@ -33,10 +33,12 @@ def prepaid_customer_360(
     Only what happened before ``at`` counts. The new rows are complete and checked before they replace the
     table, where each also carries ``refreshed_at``.
     """
-    rows = materialize(_customer_rows(Warehouse(spark, source), at))
-    require_unique(rows, LINE, "prepaid customer table")
+    return _refresh(_customer_rows(Warehouse(spark, source), at), output_folder(spark, out), "prepaid_customer_360")
+
+
+def _refresh(rows: DataFrame, folder: str, name: str) -> DataFrame:
     stamped = rows.withColumn("refreshed_at", F.current_timestamp())
-    return replace_table(stamped, output_folder(spark, out), "prepaid_customer_360").drop("refreshed_at")
+    return replace_table(stamped, folder, name, lambda new: require_unique(new, LINE, name)).drop("refreshed_at")
 
 
 def _customer_rows(warehouse: Warehouse, at: datetime) -> DataFrame:

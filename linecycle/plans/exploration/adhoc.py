@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,6 +83,5 @@ def table_csv_export(
 ) -> DataFrame:
     """Save a whole table as delimited text in place of an earlier export, and return what the files hold."""
     rows = Warehouse(spark, source).table(table)
-    exported = export_csv(rows, output_folder(spark, out), table, sep)
-    require_count(exported, rows.count(), f"export of {table}")
-    return exported
+    is_whole = partial(require_count, expected=rows.count(), what=f"export of {table}")
+    return export_csv(rows, output_folder(spark, out), table, sep, check=is_whole)

@@ -39,8 +39,7 @@ def prepaid_churn_mart(
     }
     base, *features = side_by_side(spark, lambda name: replace_table(groups[name](), folder, name), groups)
     mart = widen(base, LINE, *features).fillna(0)
-    require_same_keys(mart, base, LINE, "prepaid churn mart")
-    return replace_table(mart, folder, "mart")
+    return replace_table(mart, folder, "mart", lambda new: require_same_keys(new, base, LINE, "prepaid churn mart"))
 
 
 def prepaid_churn_model_comparison(

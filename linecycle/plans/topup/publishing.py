@@ -10,6 +10,7 @@ from linecycle.functions.dates import month_from_key
 from linecycle.operators.joins import stack
 from linecycle.operators.picks import latest_per_key
 from linecycle.sources.delimited import read_csv
+from linecycle.sources.folders import discard, materialize
 from linecycle.sources.tables import PartitionedTable
 from linecycle.vocabulary import LINE
 
@@ -26,13 +27,16 @@ PUBLISHED_SCORES = PartitionedTable(
 )
 
 
-def publish_result_files(spark: SparkSession, files: Sequence[str], out: str) -> DataFrame:
+def publish_result_files(spark: SparkSession, files: Sequence[str], out: str, multiline: bool = False) -> DataFrame:
     """Merge result files (files, folders or patterns) into the published table, and return that table.
 
     Per line, day and version the largest ``score_id`` wins, whichever came first. Deliveries can therefore be
     loaded in any order and any number of times. Only the days that they cover are read and rewritten.
+
+    Files are parsed once, a large one by many tasks; a line break inside a value fails the load, unless ``multiline``
+    allows it at the price of one task per file.
     """
-    delivered = read_csv(spark, files, RESULT_FILE_SCHEMA)
+    delivered = materialize(read_csv(spark, files, RESULT_FILE_SCHEMA, multiline=multiline))
     rows_per_day = dict(delivered.groupBy("pred_ymd").count().collect())
     stored = PUBLISHED_SCORES.read(spark, out).where(F.col("pred_ymd").isin(list(rows_per_day)))
     merged = latest_per_key(
@@ -45,5 +49,6 @@ def publish_result_files(spark: SparkSession, files: Sequence[str], out: str) ->
         "amount",
     )
     PUBLISHED_SCORES.replace_partitions(merged.withColumn("period", month_from_key("pred_ymd")), out)
+    discard(delivered)
     log.info("%d rows loaded for %d days", sum(rows_per_day.values()), len(rows_per_day))
     return PUBLISHED_SCORES.read(spark, out)

@@ -5,12 +5,14 @@ line breaks and microseconds are kept.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from linecycle.functions.columns import Names, as_names
+from linecycle.sources.folders import staged
 
 _DIALECT = {
     "header": True,
@@ -30,10 +32,13 @@ def read_csv(
     schema: StructType | str,
     sep: str = ",",
     line_end: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Stack files under a declared schema. A header or a value that doesn't fit it fails the read.
 
-    Without ``line_end``, both Unix and Windows line ends are understood.
+    Without ``line_end``, both Unix and Windows line ends are understood. ``multiline`` declares that quoted values
+    may hold line breaks. A file must then be read by a single task; otherwise large files are split between tasks, and
+    a line break in a value leaves a row short of fields, which fails a read of all columns.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reader = spark.read.schema(schema).options(
@@ -41,22 +46,33 @@ def read_csv(
         sep=sep,
         mode="FAILFAST",
         enforceSchema=False,
-        # Only text can hold a line break; without any, Spark may split large files between tasks.
-        multiLine=any(isinstance(field.dataType, StringType) for field in schema),
+        multiLine=multiline,
         # Empty fields stay null under any marker, and one that no value equals keeps "" from joining them.
         nullValue=uuid.uuid4().hex,
     )
     return reader.csv(as_names(paths), lineSep=line_end).select(*schema.names)
 
 
-def export_csv(rows: DataFrame, folder: str, name: str, sep: str = ",", split_by: Names = ()) -> DataFrame:
+def export_csv(
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    sep: str = ",",
+    split_by: Names = (),
+    check: Callable[[DataFrame], object] | None = None,
+) -> DataFrame:
     """Write the export ``<folder>/<name>.csv`` in place of an earlier one, and return what the files hold.
 
-    ``split_by`` gives every value of those columns a folder of its own, such as ``period=202401``.
+    ``split_by`` gives every value of those columns a folder of its own, such as ``period=202401``. The earlier export
+    stays as it is if the write fails, or if ``check`` raises an error on the written rows.
     """
-    path, split_by = f"{folder}/{name}.csv", as_names(split_by)
+    spark, path, split_by = rows.sparkSession, f"{folder}/{name}.csv", as_names(split_by)
+    has_text = any(isinstance(field.dataType, StringType) for field in rows.schema)
+    read = partial(read_csv, spark, schema=rows.schema, sep=sep, line_end="\n", multiline=has_text)
     # Without rebalancing, every task would write a small file into every folder.
     arranged = rows.hint("rebalance", *split_by) if split_by else rows
-    writer = arranged.write.mode("overwrite").partitionBy(*split_by)
-    writer.options(**_DIALECT, sep=sep, lineSep="\n", partitionOverwriteMode="static").csv(path)
-    return read_csv(rows.sparkSession, path, rows.schema, sep, line_end="\n")
+    with staged(spark, path) as draft:
+        arranged.write.partitionBy(*split_by).options(**_DIALECT, sep=sep, lineSep="\n").csv(draft)
+        if check:
+            check(read(draft))
+    return read(path)

@@ -4,6 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -11,6 +13,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+VERSIONS_FOLDER = "_versions"
 
 _RUN_ID = uuid.uuid4().hex[:12]
 _run_folders: set[str] = set()
@@ -69,6 +72,35 @@ def release_scratch(spark: SparkSession) -> None:
         file_system.delete(path, True)
 
 
+@contextmanager
+def staged(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new path to write and check, which takes the place of ``path`` only if the block ends without an error.
+
+    What was at ``path`` is kept in the folder ``_versions`` beside it, for rolling back; how long it stays there is
+    for its owner to decide. Between the two renames there is briefly nothing at ``path``, but never a part.
+    """
+    folder, _, name = path.rpartition("/")
+    version = f"{folder}/{VERSIONS_FOLDER}/{name}.{uuid.uuid4().hex[:12]}"
+    file_system, target = _resolve(spark, path)
+    draft, retired = (_resolve(spark, f"{version}.{state}")[1] for state in ("draft", "replaced"))
+    try:
+        yield f"{version}.draft"
+    except BaseException:
+        file_system.delete(draft, True)
+        raise
+    moves = [(target, retired), (draft, target)] if file_system.exists(target) else [(draft, target)]
+    for origin, destination in moves:
+        if not file_system.rename(origin, destination):
+            raise OSError(f"could not rename {origin.toString()} to {destination.toString()}")
+    spark.catalog.refreshByPath(path)
+
+
+def leave_mark(spark: SparkSession, path: str) -> None:
+    """Make an empty file."""
+    file_system, resolved = _resolve(spark, path)
+    file_system.create(resolved).close()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, resolved = _resolve(spark, path)

@@ -1,6 +1,6 @@
 """The Parquet tables that jobs publish. Every kind of write can be repeated without doubling rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -9,14 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from linecycle.sources.folders import exists
+from linecycle.sources.folders import exists, staged
 
 
-def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write the table ``<folder>/<name>`` in place of an earlier one, and return what it holds."""
-    path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def replace_table(
+    rows: DataFrame, folder: str, name: str, check: Callable[[DataFrame], object] | None = None
+) -> DataFrame:
+    """Write the table ``<folder>/<name>`` in place of an earlier one, and return what it holds.
+
+    The earlier table stays as it is if the write fails, or if ``check`` raises an error on the written rows.
+    """
+    path, reader = f"{folder}/{name}", rows.sparkSession.read.schema(rows.schema)
+    with staged(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft)
+        if check:
+            check(reader.parquet(draft))
+    return reader.parquet(path)
 
 
 @dataclass(frozen=True)

@@ -134,7 +134,7 @@ def test_daily_runs_add_their_day_and_can_be_repeated(spark, sample, home, train
     inputs = f"SELECT {LINE}, last_amount AS amount, cycles, days_expired FROM ({plain_sql('topup_feature_table')})"
     assert_matches_sql(second_run.select(LINE, "amount", "cycles", "days_expired"), inputs, sample)
     assert second_run.where("probability != 50 AND prediction != int(probability > 50)").isEmpty()
-    stages = {path.name.removesuffix(".csv") for path in Path(home, "topup_runs", "20240320").iterdir()}
+    stages = {path.name.removesuffix(".csv") for path in Path(home, "topup_runs", "20240320").glob("*.csv")}
     assert stages == {"base", "voice", "data", "packages", "features", "results_V2.1"}
 
     tables = {name: Warehouse(spark, sample).table(name) for name in INPUT_TABLES}

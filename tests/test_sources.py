@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from linecycle.operators.expectations import ExpectationError
+from linecycle.operators.expectations import ExpectationError, require_count
 from linecycle.plans.exploration.profiles import line_sample
 from linecycle.plans.postpaid.accounts import billing_summary
 from linecycle.plans.prepaid.activity import last_traffic_day
@@ -15,6 +15,8 @@ from linecycle.plans.topup.features import topup_training_set
 from linecycle.sources.delimited import export_csv, read_csv
 from linecycle.sources.folders import (
     SHARED_FOLDER_SETTING,
+    VERSIONS_FOLDER,
+    discard,
     exists,
     materialize,
     release_scratch,
@@ -57,6 +59,41 @@ def test_a_file_that_does_not_fit_the_schema_fails_the_read(spark, tmp_path, tex
         read_csv(spark, str(tmp_path), "id int, amount double").collect()
 
 
+def test_a_large_file_is_split_between_tasks_and_loses_no_row(spark, tmp_path, configure):
+    rows = [(number, f"line {number}") for number in range(20_000)]
+    (tmp_path / "sheet.csv").write_text("id,name\r\n" + "".join(f"{number},{name}\r\n" for number, name in rows))
+    configure({"spark.sql.files.maxPartitionBytes": "64k"})
+    read = read_csv(spark, str(tmp_path), "id int, name string")
+    assert read.rdd.getNumPartitions() > 4 and rows_of(read) == rows
+
+
+def test_a_line_break_in_a_value_must_be_declared(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text('name,id\n"a\nb",1\n')
+    assert_rows(read_csv(spark, str(tmp_path), "name string, id int", multiline=True), [("a\nb", 1)])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path), "name string, id int").collect()
+
+
+@pytest.mark.parametrize("publish", [replace_table, export_csv])
+def test_a_failed_write_or_check_leaves_what_was_published(spark, out, publish):
+    published = publish(spark.range(3), out, "result")
+    with pytest.raises(Exception, match="lost"):
+        publish(spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id"), out, "result")
+    with pytest.raises(ExpectationError):
+        publish(spark.range(5), out, "result", check=lambda new: require_count(new, 4, "result"))
+    assert_rows(published, [(0,), (1,), (2,)])
+    assert_rows(publish(spark.range(1), out, "result"), [(0,)])
+    assert len(list(Path(out, VERSIONS_FOLDER).glob("*.replaced"))) == 1
+
+
+def test_only_intermediate_results_can_be_discarded(spark, out):
+    stored, published = materialize(spark.range(5)), replace_table(spark.range(3), out, "result")
+    discard(stored)
+    assert not exists(spark, stored.inputFiles()[0])
+    with pytest.raises(KeyError):
+        discard(published)
+
+
 def test_a_partition_is_replaced_and_can_be_emptied(spark, frame, out):
     assert HISTORY.read(spark, out).isEmpty()
     HISTORY.replace_partitions(frame("name string, period int", ("a", 1), ("b", 2), ("c", 3)), out)
