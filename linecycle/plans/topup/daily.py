@@ -32,14 +32,15 @@ def topup_daily_scoring(
     source: Source,
     day: date = defaults.RUN_DAY,
     version: str = defaults.TOPUP_MODEL_VERSION,
-    out: str | None = None,
+    *,
+    out: str,
 ) -> DataFrame:
     """Build a day's features, score each line's chance of topping up within five days, and publish the scores.
 
     Each stage hands files in the day's folder to the next. Publishing comes last, so a stage that fails leaves
     the published table as it was. A rerun replaces the scores of its day and version, and keeps all others.
     """
-    model, folder = saved_model(spark, source, version, out), output_folder(spark, out)
+    model, folder = saved_model(spark, version, out), output_folder(spark, out)
     scores = model.score(topup_feature_table(spark, source, day, out=folder)).select(
         LINE,
         F.lit(period_of(day)).alias("period"),

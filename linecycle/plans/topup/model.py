@@ -1,7 +1,7 @@
 """Training the top-up model, and examining it once it is saved.
 
-Models are kept by version under ``<out>/models/topup``. A job that uses one loads it from there. Given no
-``out``, a job is a self-contained trial in a scratch folder and trains the model first.
+Models are kept by version under ``<out>/models/topup``. A job that uses one loads it from there, and fails
+if that version was never trained. A model appears under its version only once all of it is saved.
 """
 
 import logging
@@ -20,7 +20,7 @@ from linecycle.operators.joins import stack, widen
 from linecycle.plans import defaults
 from linecycle.plans.topup.features import FEATURES, LINE_DAY, MAX_CYCLES, topup_training_set
 from linecycle.sources.delimited import export_csv
-from linecycle.sources.folders import exists, materialize, output_folder
+from linecycle.sources.folders import exists, materialize, output_folder, staged
 from linecycle.sources.tables import literal_table
 from linecycle.sources.warehouse import Source
 from linecycle.vocabulary import LINE
@@ -49,9 +49,10 @@ def topup_model_training(
     if exists(spark, _model_path(folder, version)):
         raise FileExistsError(f"top-up model {version} exists and scores may refer to it; choose a new version")
     rows = _split_rows(spark, source, days, seed)
-    _fit(rows, seed, oversample).save(_model_path(folder, version))
+    with staged(spark, _model_path(folder, version)) as draft:
+        _fit(rows, seed, oversample).save(draft)
 
-    reloaded = saved_model(spark, source, version, folder)
+    reloaded = saved_model(spark, version, folder)
     scored = reloaded.score(rows).select(*LINE_DAY, "label", "split", "probability", "prediction")
     matrix = confusion_matrix(confusion_counts(scored.where(F.col("split") == "test")))
     cells = export_csv(matrix, _model_folder(folder, version), "test_confusion").collect()
@@ -65,10 +66,11 @@ def topup_model_validation(
     days: Sequence[date] = defaults.VALIDATION_DAYS,
     version: str = defaults.TOPUP_MODEL_VERSION,
     max_cycles: int | None = MAX_CYCLES,
-    out: str | None = None,
+    *,
+    out: str,
 ) -> DataFrame:
     """Check the saved model on days that it never saw: hits, precision, recall and F1 by day and class."""
-    model = saved_model(spark, source, version, out)
+    model = saved_model(spark, version, out)
     counts = confusion_counts(model.score(topup_training_set(spark, source, days, max_cycles)), "pred_ymd")
     every_day = literal_table(spark, [(ymd_of(day),) for day in set(days)], "pred_ymd int")
     return class_report(widen(every_day, "pred_ymd", counts).fillna(0)).drop("accuracy")
@@ -79,21 +81,22 @@ def topup_validation_by_cycle(
     source: Source,
     days: Sequence[date] = defaults.VALIDATION_DAYS,
     version: str = defaults.TOPUP_MODEL_VERSION,
-    out: str | None = None,
+    *,
+    out: str,
 ) -> DataFrame:
     """Give the saved model's confusion matrix on unseen days for each number of cycles without a top-up.
 
     Lines beyond the daily job's cap take part, to show whether the cap lies where the model stops finding top-ups.
     """
-    scored = saved_model(spark, source, version, out).score(topup_training_set(spark, source, days, max_cycles=None))
+    scored = saved_model(spark, version, out).score(topup_training_set(spark, source, days, max_cycles=None))
     return confusion_matrix(confusion_counts(scored, "cycles"))
 
 
 def topup_feature_importance(
-    spark: SparkSession, source: Source, version: str = defaults.TOPUP_MODEL_VERSION, out: str | None = None
+    spark: SparkSession, version: str = defaults.TOPUP_MODEL_VERSION, *, out: str
 ) -> DataFrame:
     """Rank the nine features by how much the saved forest relies on them."""
-    shares = saved_model(spark, source, version, out).importances()
+    shares = saved_model(spark, version, out).importances()
     ranking = sorted(shares, key=lambda feature: (-shares[feature], feature))
     rows = [(feature, shares[feature], place) for place, feature in enumerate(ranking, 1)]
     return literal_table(spark, rows, "feature string, importance double, place int")
@@ -116,11 +119,9 @@ def topup_smote_rows(
     )
 
 
-def saved_model(spark: SparkSession, source: Source, version: str, out: str | None) -> Classifier:
-    """Load a version of the model from ``out``; without one, train and save it in a scratch folder first."""
+def saved_model(spark: SparkSession, version: str, out: str) -> Classifier:
+    """Load a version of the model from ``out``."""
     path = _model_path(output_folder(spark, out), version)
-    if not out:
-        _fit(_split_rows(spark, source, defaults.TRAINING_DAYS, defaults.SEED), defaults.SEED).save(path)
     if not exists(spark, path):
         raise FileNotFoundError(f"no top-up model {version} under {out}; run topup_model_training first")
     return Classifier.load(path)

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from linecycle.ml.classifier import Classifier
 from linecycle.ml.metrics import CELLS
 from linecycle.plans import defaults
 from linecycle.plans.topup.daily import DAILY_SCORES, topup_daily_scoring
@@ -75,7 +76,7 @@ def test_training_returns_every_labelled_row_once(trained, large_sample, home):
 
 def test_the_saved_model_ranks_lines_on_days_it_never_saw(spark, large_sample, home, trained):
     later = topup_training_set(spark, large_sample, [date(2024, 3, day) for day in range(16, 21)])
-    scored = saved_model(spark, large_sample, "V2.1", home).score(later).toPandas()
+    scored = saved_model(spark, "V2.1", home).score(later).toPandas()
     assert len(scored) > 2_000 and _auc(scored) > 0.62
     assert _auc(trained[trained["split"] == "test"]) > 0.6
 
@@ -102,7 +103,7 @@ def test_validation_reports_both_classes_of_every_day(spark, large_sample, home,
 
 def test_validation_by_cycle_counts_every_scored_line(spark, rough, home, trained):
     unseen = topup_training_set(spark, rough, defaults.VALIDATION_DAYS, max_cycles=None)
-    scored = saved_model(spark, rough, "V2.1", home).score(unseen).toPandas()
+    scored = saved_model(spark, "V2.1", home).score(unseen).toPandas()
     expected = []
     for cycles, lines in scored.groupby("cycles"):
         for cell, (label, prediction) in CELLS.items():
@@ -113,13 +114,23 @@ def test_validation_by_cycle_counts_every_scored_line(spark, rough, home, traine
 
 
 def test_importances_are_ranked_shares(spark, home, trained):
-    ranked = topup_feature_importance(spark, {}, out=home).toPandas().sort_values("place")
+    ranked = topup_feature_importance(spark, out=home).toPandas().sort_values("place")
     assert sorted(ranked["feature"]) == sorted(FEATURES) and ranked["place"].tolist() == list(range(1, 10))
     assert ranked["importance"].is_monotonic_decreasing and ranked["importance"].sum() == pytest.approx(1)
 
 
-def test_a_trial_without_a_folder_gets_the_same_model(spark, large_sample, home, trained):
-    assert_rows(topup_feature_importance(spark, large_sample), rows_of(topup_feature_importance(spark, {}, out=home)))
+def test_a_half_saved_model_is_none_and_training_again_gives_the_same(spark, large_sample, home, trained, out):
+    def save_half(_, path):
+        Path(path, "metadata").mkdir(parents=True)
+        raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Classifier, "save", save_half)
+        topup_model_training(spark, large_sample, out=out)
+    with pytest.raises(FileNotFoundError):
+        topup_feature_importance(spark, out=out)
+    topup_model_training(spark, large_sample, out=out)
+    assert_rows(topup_feature_importance(spark, out=out), rows_of(topup_feature_importance(spark, out=home)))
 
 
 def test_daily_runs_add_their_day_and_can_be_repeated(spark, sample, home, trained, caplog):
@@ -134,6 +145,9 @@ def test_daily_runs_add_their_day_and_can_be_repeated(spark, sample, home, train
     inputs = f"SELECT {LINE}, last_amount AS amount, cycles, days_expired FROM ({plain_sql('topup_feature_table')})"
     assert_matches_sql(second_run.select(LINE, "amount", "cycles", "days_expired"), inputs, sample)
     assert second_run.where("probability != 50 AND prediction != int(probability > 50)").isEmpty()
+    chances = saved_model(spark, "V2.1", home).score(topup_training_set(spark, sample, [defaults.RUN_DAY]))
+    percents = [(line, round(100 * chance)) for line, chance in rows_of(chances.select(LINE, "probability"))]
+    assert_rows(second_run.select(LINE, "probability"), percents)
     stages = {path.name.removesuffix(".csv") for path in Path(home, "topup_runs", "20240320").glob("*.csv")}
     assert stages == {"base", "voice", "data", "packages", "features", "results_V2.1"}
 
@@ -150,8 +164,9 @@ def test_training_on_made_up_rows_returns_only_real_ones(spark, large_sample, tr
     assert _auc(scored[scored["split"] == "test"]) > 0.6
 
 
-def test_a_warehouse_without_lines_gives_no_scores(spark, empty):
-    assert topup_daily_scoring(spark, empty).isEmpty()
+def test_a_warehouse_without_lines_gives_no_scores(spark, empty, out):
+    topup_model_training(spark, empty, out=out)
+    assert topup_daily_scoring(spark, empty, out=out).isEmpty()
 
 
 def test_made_up_rows_lie_between_near_neighbours_and_balance_the_classes(spark, large_sample):
