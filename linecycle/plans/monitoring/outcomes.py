@@ -63,6 +63,24 @@ def topup_package_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     return bought.select("score_id", LINE, "pred_ymd", "prediction", "package", "purchases", "package_amount")
 
 
+def prediction_window_topups(spark: SparkSession, source: Source, version: str | None = None) -> DataFrame:
+    """List every top-up in the window of every prediction, of one model version or all."""
+    warehouse = Warehouse(spark, source)
+    scores = predictions(warehouse, version).select("score_id", LINE, "pred_ymd", "version", "prediction")
+    return pairs_in_windows(scores, warehouse.table("recharge").where(window_days(scores).contain("ts")))
+
+
+def pairs_in_windows(scores: DataFrame, topups: DataFrame) -> DataFrame:
+    """Each score with the ``event_id``, ``ts`` and ``amount`` of each top-up in its window.
+
+    They are joined on line and day, so a top-up meets only the predictions that it matches.
+    """
+    first = day_index(date_from_key("pred_ymd"))
+    windows = scores.withColumn(SLOT, F.explode(F.sequence(first, first + WINDOW_DAYS)))
+    dated = topups.select(LINE, day_index("ts").alias(SLOT), "event_id", "ts", "amount")
+    return lookup(dated, windows, [LINE, SLOT], "inner").select(*scores.columns, "event_id", "ts", "amount")
+
+
 def predictions(warehouse: Warehouse, version: str | None = None) -> DataFrame:
     """The published top-up scores, of one version or all, placed on the daily timeline."""
     scores = warehouse.scores("topup")

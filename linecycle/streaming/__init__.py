@@ -1,11 +1,11 @@
 """Tables that are kept current as rows arrive, with Structured Streaming.
 
 A job takes streaming DataFrames and ``out``, the folder for its table and its checkpoint, and returns the running
-query. Started again with the same folder, it resumes where it stopped and counts every row once. All jobs also take:
+query. Started again with the same folder, it resumes where it stopped and counts every row once. Jobs also take:
 
 ``every``
     An interval such as "1 minute" at which to keep running. Without it, a job handles what has arrived and stops.
 ``state_partitions``
-    Into how many parts the job's state is divided; by default the session's shuffle partitions. Spark cannot adapt
-    this number to the data, and keeps it from the first start on.
+    Into how many parts the job's state, if it has any, is divided; by default the session's shuffle partitions.
+    Spark cannot adapt this number to the data, and keeps it from the first start on.
 """

@@ -1,61 +1,78 @@
 """Upserts from a stream into plain Parquet."""
 
 from dataclasses import dataclass
-from posixpath import dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linecycle.operators.expectations import ExpectationError
 from linecycle.operators.joins import having, stack
 from linecycle.operators.picks import latest_per_key
-from linecycle.sources.folders import matching_paths
+from linecycle.sources.folders import leave_mark, matching_paths
 from linecycle.sources.tables import literal_table
 
+_COMMIT_RECORD = "_finished_batch_"
+
 
 @dataclass(frozen=True)
 class LiveTable:
     """A keyed table ``<out>/<name>`` in which the newest row of a key counts.
 
     A micro-batch writes only its changed rows, to a folder that follows from its id, so a batch that is replayed
-    after a stop replaces itself. Every ``whole_every``-th batch writes the whole table, and readers start there.
-    A folder is used again two whole versions later, which bounds the space that the table takes.
+    after a stop replaces itself. It counts once it has left its commit record there. Every ``whole_every``-th batch
+    writes the whole table, and readers start there. A folder is used again two whole versions later, which bounds
+    the space that the table takes. Within it, rows lie in ``buckets`` by the hash of their key.
     """
 
     name: str
     schema: str
     key: tuple[str, ...]
     whole_every: int = 20
+    buckets: int = 1
 
     def upsert(self, rows: DataFrame, out: str, batch_id: int) -> None:
         """Insert or replace rows, of which there is one per key."""
-        rows, batch = rows.to(StructType.fromDDL(self.schema)), {"batch": F.lit(batch_id)}
+        spark, batch = rows.sparkSession, {"batch": F.lit(batch_id)}
+        rows = rows.to(StructType.fromDDL(self.schema))
         if batch_id > 0 and batch_id % self.whole_every == 0:
-            rows = self._newest(stack(self._versions(rows.sparkSession, out, batch_id), rows.withColumns(batch)))
-        writer = rows.withColumns(batch).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("batch").parquet(f"{out}/{self.name}/slot={batch_id % (2 * self.whole_every)}")
+            rows = self._newest(stack(self._versions(spark, out, batch_id - 1), rows.withColumns(batch)))
+        placed = rows.withColumns({**batch, "bucket": self._bucket()})
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("batch", "bucket").parquet(self._slot(out, batch_id))
+        leave_mark(spark, f"{self._slot(out, batch_id)}/{_COMMIT_RECORD}{batch_id}")
 
     def read(self, spark: SparkSession, out: str) -> DataFrame:
-        """The table as it is now."""
+        """The table as it is now. If a batch that it builds on is missing, the read fails."""
         return self._newest(self._versions(spark, out))
 
     def rows_before(self, batch_id: int, out: str, keys: DataFrame) -> DataFrame:
         """The rows of some keys as they were when a batch began, even if that batch has been tried before."""
-        return self._newest(having(self._versions(keys.sparkSession, out, batch_id), keys, self.key))
-
-    def _versions(self, spark: SparkSession, out: str, before_batch: float = float("inf")) -> DataFrame:
-        """The rows of the finished batches from the last whole version on, each with its ``batch``."""
-        path, schema = f"{out}/{self.name}", f"{self.schema}, batch bigint"
-        finished = {dirname(marker) for marker in matching_paths(spark, f"{path}/slot=*/_SUCCESS")}
-        folders = {int(folder.rpartition("=")[2]): folder for folder in matching_paths(spark, f"{path}/*/batch=*")}
-        batches = [batch for batch, folder in folders.items() if batch < before_batch and dirname(folder) in finished]
-        if not batches:
+        touched = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
+        versions = self._versions(keys.sparkSession, out, batch_id - 1).where(F.col("bucket").isin(touched))
+        return self._newest(having(versions, keys, self.key))
+
+    def _versions(self, spark: SparkSession, out: str, last_batch: int | None = None) -> DataFrame:
+        """The rows from the last whole version through ``last_batch``, by default the last finished one."""
+        path, schema = f"{out}/{self.name}", f"{self.schema}, batch bigint, bucket int"
+        records = matching_paths(spark, f"{path}/slot=*/{_COMMIT_RECORD}*")
+        finished = {int(record.rpartition(_COMMIT_RECORD)[2]) for record in records}
+        last = max(finished, default=-1) if last_batch is None else last_batch
+        if last < 0:
             return literal_table(spark, [], schema)
-        last_whole = max(batches) - max(batches) % self.whole_every
-        needed = [folders[batch] for batch in batches if batch >= last_whole]
-        return spark.read.schema(schema).option("basePath", path).parquet(*needed).drop("slot")
+        needed = range(last - last % self.whole_every, last + 1)
+        if missing := [batch for batch in needed if batch not in finished]:
+            raise ExpectationError(f"{path} lacks the batches {missing}")
+        slots = [self._slot(out, batch) for batch in needed]
+        return spark.read.schema(schema).option("basePath", path).parquet(*slots)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        columns = versions.drop("batch").columns
+        columns = StructType.fromDDL(self.schema).names
         values = [name for name in columns if name not in self.key]
         return latest_per_key(versions, self.key, ["batch"], *values).select(*columns)
+
+    def _slot(self, out: str, batch_id: int) -> str:
+        return f"{out}/{self.name}/slot={batch_id % (2 * self.whole_every)}"
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.key), F.lit(self.buckets))

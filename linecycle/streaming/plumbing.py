@@ -1,11 +1,20 @@
 """What all streaming jobs share: the source of arriving files, and starting a query."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from linecycle.sources.schemas import TABLES
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+# The state of a stream grows with the lines and ports that it has seen, so it is kept off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -15,14 +24,27 @@ def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, out: str, name: str, every: str | None, state_partitions: int | None
+    stream: DataFrame,
+    write_batch: Callable[[DataFrame, int], None],
+    out: str,
+    name: str,
+    every: str | None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start a query whose progress is kept beside its table."""
+    """Start a query that hands each batch's new and changed rows to ``write_batch``, and keeps its progress in ``out``.
+
+    It runs in a session of its own, so its settings reach nothing else that the caller's session is planning.
+    """
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    for setting, value in (STATE_SETTINGS | spark.conf.getAll | partitions).items() - own.conf.getAll.items():
+        own.conf.set(setting, value)
+    # A global view is how a DataFrame passes from one session to another.
+    stream.createGlobalTempView(view)
+    writer = own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").writeStream
+    spark.catalog.dropGlobalTempView(view)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    # A query copies the session's settings as it starts, so the session can have its own back right after.
-    session_partitions = spark.conf.get(_PARTITIONS_SETTING)
-    spark.conf.set(_PARTITIONS_SETTING, state_partitions or session_partitions)
-    try:
-        return writer.option("checkpointLocation", f"{out}/checkpoints/{name}").trigger(**trigger).start()
-    finally:
-        spark.conf.set(_PARTITIONS_SETTING, session_partitions)
+    writer = writer.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{out}/checkpoints/{name}").start()

@@ -1,18 +1,29 @@
 """Matching live top-up predictions with the top-ups that follow them, while a campaign runs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linecycle.functions.dates import SECONDS_PER_DAY, date_from_key, day_index
+from linecycle.functions.dates import date_from_key, day_index
+from linecycle.operators.joins import stack
 from linecycle.plans import defaults
-from linecycle.plans.monitoring.outcomes import WINDOW_DAYS
+from linecycle.plans.monitoring.outcomes import WINDOW_DAYS, pairs_in_windows
+from linecycle.sources.tables import PartitionedTable
+from linecycle.streaming.day_log import DayLog
 from linecycle.streaming.plumbing import start
 from linecycle.vocabulary import LINE
 
-HITS = "prediction_hits"
-HITS_SCHEMA = """score_id bigint, event_id bigint, subscriber_id bigint, pred_ymd int, prediction int,
-    ts timestamp_ntz, amount double"""
+HITS = PartitionedTable(
+    "prediction_hits",
+    """score_id bigint, event_id bigint, subscriber_id bigint, pred_ymd int, prediction int, ts timestamp_ntz,
+    amount double, batch bigint""",
+    stored_by=("batch",),
+)
+SEEN_SCORES = DayLog("seen_scores", "score_id bigint, subscriber_id bigint, pred_ymd int, prediction int")
+SEEN_TOPUPS = DayLog("seen_topups", "event_id bigint, subscriber_id bigint, ts timestamp_ntz, amount double")
+
+_SCORE = ["score_id", LINE, "pred_ymd", "prediction"]
+_TOPUP = ["event_id", LINE, "ts", "amount"]
 
 
 def keep_prediction_hits(
@@ -20,38 +31,47 @@ def keep_prediction_hits(
     recharge: DataFrame,
     out: str,
     version: str = defaults.TOPUP_MODEL_VERSION,
-    max_delay_days: int | None = None,
     every: str | None = None,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append a row for every prediction and top-up in its window, whichever of the two arrives first.
 
-    The streams are joined on line and day, so a busy line's state is spread out and a top-up meets only the
-    predictions that it matches. All rows are remembered, unless ``max_delay_days`` promises that none arrives
-    more days than that behind the newest; Spark then forgets older ones, and drops any that break the promise.
+    The stream has no state. Both sides are stored by day, and a batch is joined to the stored days that it can match,
+    so a row pairs up however late it is. That is an ordinary join, in which adaptive execution splits a busy line.
     """
-    first_day = day_index(date_from_key("pred_ymd"))
-    windows = (
-        model_score.where((F.col("model") == "topup") & (F.col("version") == version))
-        .withColumn("day", F.explode(F.sequence(first_day, first_day + WINDOW_DAYS)))
-        .select("score_id", LINE, "pred_ymd", "prediction", _event_time(F.col("day")))
-    )
-    topups = recharge.select("event_id", LINE, "ts", "amount", _event_time(day_index("ts")))
-    if max_delay_days is not None:
-        windows = windows.withWatermark("day", f"{max_delay_days + WINDOW_DAYS + 1} days")
-        topups = topups.withWatermark("day", f"{max_delay_days + 1} days")
-    hits = windows.join(topups, [LINE, "day"]).select(
-        "score_id", "event_id", LINE, "pred_ymd", "prediction", "ts", "amount"
+
+    def absorb(arrivals: DataFrame, batch_id: int) -> None:
+        try:
+            _match(arrivals.persist(), out, batch_id)
+        finally:
+            arrivals.unpersist()
+
+    scores = model_score.where((F.col("model") == "topup") & (F.col("version") == version))
+    both = stack(
+        scores.select(*_SCORE, day_index(date_from_key("pred_ymd")).alias("day"), F.lit(True).alias("is_score")),
+        recharge.select(*_TOPUP, day_index("ts").alias("day"), F.lit(False).alias("is_score")),
     )
-    writer = hits.writeStream.format("parquet").option("path", f"{out}/{HITS}")
-    return start(recharge.sparkSession, writer, out, HITS, every, state_partitions)
+    return start(both.dropna(subset="day"), absorb, out, HITS.name, every)
 
 
 def prediction_hits(spark: SparkSession, out: str) -> DataFrame:
     """The matches so far. Files of a batch that did not finish are not among them."""
-    return spark.read.schema(HITS_SCHEMA).parquet(f"{out}/{HITS}")
+    return HITS.read(spark, out).drop("batch")
+
 
+def _match(arrivals: DataFrame, out: str, batch_id: int) -> None:
+    """Store the pairs whose later half is in this batch, and the batch itself."""
+    spark, window = arrivals.sparkSession, range(WINDOW_DAYS + 1)
+    scores = arrivals.where("is_score").select(*_SCORE, "day")
+    topups = arrivals.where("NOT is_score").select(*_TOPUP, "day")
 
-def _event_time(day: Column) -> Column:
-    """A day as the zoned timestamp that watermarks require."""
-    return F.timestamp_seconds(day.cast("long") * SECONDS_PER_DAY).alias("day")
+    # The calendar bounds this list.
+    days = arrivals.select("is_score", "day").distinct().collect()
+    after_scores = {day + later for is_score, day in days if is_score for later in window}
+    before_topups = {day - earlier for is_score, day in days if not is_score for earlier in window}
+    hits = stack(
+        pairs_in_windows(scores, stack(topups, SEEN_TOPUPS.rows_before(spark, out, batch_id, after_scores))),
+        pairs_in_windows(SEEN_SCORES.rows_before(spark, out, batch_id, before_topups), topups),
+    )
+    HITS.replace_partitions(hits.withColumn("batch", F.lit(batch_id)), out)
+    SEEN_SCORES.append(scores, out, batch_id)
+    SEEN_TOPUPS.append(topups, out, batch_id)

@@ -23,6 +23,7 @@ PORTED_NUMBERS = LiveTable(
     """msisdn bigint, ports bigint, earliest array<timestamp_ntz>,
     last struct<created: timestamp_ntz, port_id: bigint, holder: string>""",
     key=(NUMBER,),
+    buckets=64,
 )
 
 
@@ -31,7 +32,9 @@ def keep_rider_alerts(
 ) -> StreamingQuery:
     """Keep ``RIDER_ALERTS``, the numbers with three dated ports or more, and since when they have had three.
 
-    A port counts once even if a copy comes batches later, and a late port may move ``rider_since`` back.
+    A port counts once even if a copy comes batches later, and a late port may move ``rider_since`` back. Since no
+    delay is too long, every port's id stays in the state store, where it is looked up by key. Of the numbers known so
+    far, a batch reads only the buckets that its own fall into.
     """
 
     def absorb(ports: DataFrame, batch_id: int) -> None:
@@ -45,8 +48,7 @@ def keep_rider_alerts(
             ports.unpersist()
 
     unseen = port_event.where(F.col("created").isNotNull()).dropDuplicates(["port_id"])
-    writer = unseen.writeStream.foreachBatch(absorb)
-    return start(port_event.sparkSession, writer, out, RIDER_ALERTS.name, every, state_partitions)
+    return start(unseen, absorb, out, RIDER_ALERTS.name, every, state_partitions)
 
 
 def _merged(known: DataFrame, ports: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from linecycle.functions.aggregates import total
 from linecycle.functions.dates import day_key, day_of
@@ -31,8 +31,7 @@ def keep_daily_totals(
         total("amount").alias("amount"),
         F.count_if(F.col("load_ymd") > day_key("ts")).alias("late_rows"),
     )
-    writer = _upserting(totals, DAILY_TOTALS, out)
-    return start(recharge.sparkSession, writer, out, DAILY_TOTALS.name, every, state_partitions)
+    return _keep(totals, DAILY_TOTALS, out, every, state_partitions)
 
 
 def keep_last_recharges(
@@ -41,11 +40,15 @@ def keep_last_recharges(
     """Keep each line's latest top-up and its number of top-ups in ``LAST_RECHARGES``."""
     topup = F.struct(F.col("ts").alias("last_ts"), "event_id", F.col("amount").alias("last_amount"))
     lines = recharge.groupBy(LINE).agg(F.max(topup).alias("last"), F.count("*").alias("recharges"))
-    writer = _upserting(lines.select(LINE, "last.*", "recharges"), LAST_RECHARGES, out)
-    return start(recharge.sparkSession, writer, out, LAST_RECHARGES.name, every, state_partitions)
+    return _keep(lines.select(LINE, "last.*", "recharges"), LAST_RECHARGES, out, every, state_partitions)
 
 
-def _upserting(aggregates: DataFrame, table: LiveTable, out: str) -> DataStreamWriter:
-    """Update mode hands over the new values of the changed keys, which can be written twice without harm."""
-    writer = aggregates.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda rows, batch_id: table.upsert(rows, out, batch_id))
+def _keep(
+    aggregates: DataFrame, table: LiveTable, out: str, every: str | None, state_partitions: int | None
+) -> StreamingQuery:
+    """A batch holds the new values of the changed keys, which can be written twice without harm."""
+
+    def upsert(rows: DataFrame, batch_id: int) -> None:
+        table.upsert(rows, out, batch_id)
+
+    return start(aggregates, upsert, out, table.name, every, state_partitions)

@@ -3,14 +3,16 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from linecycle.functions.spans import ymd_of
-from linecycle.plans.monitoring.outcomes import WINDOW_DAYS
+from linecycle.operators.expectations import ExpectationError
 from linecycle.sources.schemas import TABLES
 from linecycle.sources.warehouse import Warehouse
+from linecycle.streaming.day_log import DayLog
 from linecycle.streaming.live_table import LiveTable
 from linecycle.streaming.plumbing import arriving
 from linecycle.streaming.predictions import keep_prediction_hits, prediction_hits
@@ -35,8 +37,9 @@ def deliver(spark, rough, tmp_path):
 
 
 @pytest.fixture
-def run_with_a_crash(deliver, monkeypatch):
+def run_with_a_crash(spark, deliver, monkeypatch, configure):
     """Runs a job once per delivery. The second run stops after writing its rows but before recording that."""
+    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
 
     def run(job, table, out):
         upsert = LiveTable.upsert
@@ -48,6 +51,8 @@ def run_with_a_crash(deliver, monkeypatch):
         first = job(deliver(table, 0), out, state_partitions=2)
         first.awaitTermination()
         assert first.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
+        assert "rocksdbGetCount" in first.lastProgress["stateOperators"][0]["customMetrics"]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8" and not list(Path(out).rglob("_SUCCESS"))
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(LiveTable, "upsert", upsert_and_stop)
             job(deliver(table, 1), out).awaitTermination()
@@ -93,11 +98,21 @@ def test_riders_are_found_despite_copies_and_late_ports(spark, rough, out, run_w
     assert_rows(RIDER_ALERTS.read(spark, out), expected)
 
 
-def test_a_prediction_meets_its_topups_whichever_arrives_first(spark, rough, out, deliver):
-    for part in range(DELIVERIES):
-        streams = deliver("model_score", part), deliver("recharge", part)
-        keep_prediction_hits(*streams, out, state_partitions=2).awaitTermination()
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+def test_a_prediction_meets_its_topups_once_whichever_arrives_first(spark, rough, out, deliver, monkeypatch):
+    append = DayLog.append
+
+    def run(part):
+        keep_prediction_hits(deliver("model_score", part), deliver("recharge", part), out).awaitTermination()
+
+    def append_and_stop(log, rows, *arguments):
+        append(log, rows, *arguments)
+        raise RuntimeError(f"stopped by the test; adaptive: {rows.sparkSession.conf.get('spark.sql.adaptive.enabled')}")
+
+    run(0)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="adaptive: true"):
+        patch.setattr(DayLog, "append", append_and_stop)
+        run(1)
+    run(2)
     warehouse = Warehouse(spark, rough)
     topups = dict(_grouped(warehouse.table("recharge").collect(), lambda row: row[LINE]))
     expected = [
@@ -109,18 +124,22 @@ def test_a_prediction_meets_its_topups_whichever_arrives_first(spark, rough, out
     assert_rows(prediction_hits(spark, out), expected)
 
 
-def test_a_promised_delay_lets_old_rows_be_forgotten(spark, frame, out, tmp_path):
-    for month in (1, 2, 3):
-        score = (month, "topup", 1, 202400 + month, 20240001 + 100 * month, 1, "V2.1")
-        frame(TABLES["model_score"], score).write.mode("append").parquet(str(tmp_path / "model_score"))
-        topup = (month, 1, datetime(2024, month, 6, 23))
-        frame(TABLES["recharge"], topup).write.mode("append").parquet(str(tmp_path / "recharge"))
-        streams = [arriving(spark, str(tmp_path / table), table) for table in ("model_score", "recharge")]
-        query = keep_prediction_hits(*streams, out, max_delay_days=2, state_partitions=2)
-        query.awaitTermination()
-    assert_rows(prediction_hits(spark, out).select("score_id", "event_id"), [(1, 1), (2, 2), (3, 3)])
-    one_month = 1 + (1 + WINDOW_DAYS)
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == one_month
+def test_rows_that_are_months_late_pair_up_and_only_their_days_are_read(spark, frame, out, tmp_path):
+    def run(score_month, topup_month):
+        score = (score_month, "topup", 1, 202400 + score_month, 20240001 + 100 * score_month, 1, "V2.1")
+        arrivals = {"model_score": score, "recharge": (topup_month, 1, datetime(2024, topup_month, 6, 23))}
+        for table, row in arrivals.items():
+            frame(TABLES[table], row).write.mode("append").parquet(str(tmp_path / table))
+        streams = [arriving(spark, str(tmp_path / table), table) for table in arrivals]
+        keep_prediction_hits(*streams, out).awaitTermination()
+
+    run(9, 9)
+    # September's stored rows are deliberately ruined: any batch that read them would fail.
+    for path in Path(out).glob("seen_*/day=*/batch=0/*.parquet"):
+        path.write_bytes(b"unreadable")
+    run(1, 2)
+    run(2, 1)
+    assert_rows(prediction_hits(spark, out).select("score_id", "event_id"), [(1, 1), (2, 2), (9, 9)])
 
 
 def test_with_an_interval_a_job_keeps_reading(spark, rough, out, deliver):
@@ -142,6 +161,25 @@ def test_a_live_table_is_read_from_its_last_whole_version_and_stops_growing(spar
         table.upsert(frame(table.schema, (None, batch), (0, batch), (batch + 1, batch)), out, batch)
     table.upsert(frame(table.schema), out, 7)
     assert_rows(table.read(spark, out), [(None, 6), (0, 6), *[(batch + 1, batch) for batch in range(7)]])
-    assert {Path(path).parent.name for path in table.read(spark, out).inputFiles()} == {"batch=6"}
+    assert {Path(path).parents[1].name for path in table.read(spark, out).inputFiles()} == {"batch=6"}
     assert len(list(Path(out, "live").iterdir())) == 4
     assert_rows(table.rows_before(6, out, keys=frame("key int", (0,), (1,), (7,))), [(0, 5), (1, 0)])
+
+
+def test_a_live_table_with_a_missing_batch_is_refused(spark, frame, out):
+    table = LiveTable("live", "key int, value int", key=("key",))
+    for batch in (0, 2):
+        table.upsert(frame(table.schema, (batch, batch)), out, batch)
+    with pytest.raises(ExpectationError, match=r"lacks the batches \[1\]"):
+        table.read(spark, out)
+
+
+def test_looking_keys_up_reads_only_their_buckets(frame, out):
+    table = LiveTable("live", "key int, value int", key=("key",), buckets=8)
+    table.upsert(frame(table.schema, *[(key, -key) for key in range(100)]), out, 0)
+    # The files without the wanted key are deliberately ruined: reading one would fail.
+    for bucket in Path(out).glob("live/*/*/bucket=*"):
+        if 7 not in pq.read_table(bucket)["key"].to_pylist():
+            for path in bucket.glob("*.parquet"):
+                path.write_bytes(b"unreadable")
+    assert_rows(table.rows_before(1, out, keys=frame("key int", (7,))), [(7, -7)])
