@@ -43,7 +43,8 @@ def shift_period(period: int, months: int) -> int:
 class Days:
     """The calendar days from ``first`` through ``last``; ``None`` leaves that end open.
 
-    Its filters compare the bare column with literals, which lets Spark push them into the scan.
+    Its filters compare the bare column with literals. On whole numbers that lets a scan skip data; on moments it
+    doesn't, so tables of events are asked for by their days from ``Warehouse.table``.
     """
 
     first: date | None = None
@@ -73,3 +74,7 @@ class Days:
     def contain_key(self, ymd: ColumnOrName) -> Column:
         """Whether a yyyymmdd is one of the days."""
         return as_column(ymd).between(ymd_of(self.first or date.min), ymd_of(self.last or date.max))
+
+    def touch_period(self, period: ColumnOrName) -> Column:
+        """Whether a yyyymm month has any of the days."""
+        return as_column(period).between(period_of(self.first or date.min), period_of(self.last or date.max))

@@ -94,7 +94,7 @@ def _recent_totals(at: datetime, count_name: str, value: str, sum_name: str) ->
 def _topups(warehouse: Warehouse, at: datetime) -> DataFrame:
     totals = _recent_totals(at, "recharges", "amount", "amount")
     return (
-        warehouse.table("recharge")
+        warehouse.table("recharge", Days(last=at.date()))
         .where(F.col("ts") < moment(at))
         .groupBy(LINE)
         .agg(F.max("ts").alias("last_recharge"), *[value.alias(name) for name, value in totals.items()])
@@ -108,7 +108,7 @@ def _packages(warehouse: Warehouse, at: datetime) -> DataFrame:
     bought = F.col(f"packages_{longest}")
     favourite = first_by("package", -bought, "package", where=(bought > 0) & F.col("package").isNotNull())
     return (
-        warehouse.table("package_sale")
+        warehouse.table("package_sale", Days(last=at.date()))
         .where((F.col("ts") < moment(at)) & ((F.col("ts") >= moment(at - timedelta(days=longest))) | valid))
         .groupBy(LINE, "package")
         .agg(

@@ -27,7 +27,7 @@ def prepaid_line_habits(
     """
     warehouse, recent = Warehouse(spark, source), Days.before(day, days)
     callers = warehouse.table("voice_day").where(recent.contain_key("ymd") & (F.col("calls") > 0))
-    topups = warehouse.table("recharge").where(recent.contain("ts"))
+    topups = warehouse.table("recharge", recent)
     habits = widen(
         warehouse.movements(PREPAID, period_of(day)).select(LINE).distinct(),
         LINE,
@@ -57,8 +57,8 @@ def _main_places(warehouse: Warehouse, recent: Days) -> DataFrame:
 def _buying_habits(warehouse: Warehouse, recent: Days) -> DataFrame:
     channel = F.col("channel")
     return (
-        warehouse.table("package_sale")
-        .where(recent.contain("ts") & channel.isNotNull())
+        warehouse.table("package_sale", recent)
+        .where(channel.isNotNull())
         .groupBy(LINE, channel)
         .agg(F.count("*").alias("purchases"), total("price").alias("spend"))
         .groupBy(LINE)

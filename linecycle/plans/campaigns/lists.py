@@ -26,7 +26,7 @@ def retention_campaign_followup(
     Of lines that share a number, the one with the smallest id is kept. The export has upper-case headers.
     """
     warehouse = Warehouse(spark, source)
-    managed = warehouse.events("retention").where(Days.of_months(period).contain("ts")).select(LINE)
+    managed = warehouse.events("retention", during=Days.of_months(period)).select(LINE)
     standing = ["period", NUMBER, "state", "movement_type", "port_destination"]
     since = warehouse.movements(POSTPAID).where(F.col("period") >= period)
     lines = widen(managed.dropna().distinct(), LINE, latest_per_key(since, LINE, ROW_ORDER, *standing))
@@ -34,7 +34,7 @@ def retention_campaign_followup(
     holder = F.struct(NUMBER, F.when(F.col(NUMBER).isNull(), F.col(LINE)))
     lines = earliest_per_key(lines.withColumn("holder", holder), "holder", [LINE], LINE, *standing)
 
-    offers = warehouse.events("discount").where(Days(first_day(period)).contain("ts"))
+    offers = warehouse.events("discount", during=Days(first_day(period)))
     discounts = earliest_per_key(offers, NUMBER, ["ts", "entry_id"], F.col("topic").alias("discount"))
     followed = materialize(lookup(lines, discounts, NUMBER).select(LINE, *standing, "discount"))
     result = with_group_values(followed, count_by(followed, "state", name="lines_in_state"), "state")
@@ -47,7 +47,7 @@ def app_login_lines(
 ) -> DataFrame:
     """Export a month's rows whose number logged in to the app in the following month."""
     warehouse = Warehouse(spark, source)
-    logins = warehouse.events("app_login").where(Days.of_months(shift_period(period, 1)).contain("ts"))
+    logins = warehouse.events("app_login", during=Days.of_months(shift_period(period, 1)))
     numbers = logins.select(national_number("detail").alias(NUMBER))
     users = having(warehouse.movements(period=period), numbers, NUMBER)
     listed = users.select("row_id", LINE, NUMBER, CLIENT, "service", "movement")

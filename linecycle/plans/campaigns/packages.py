@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecycle.functions.dates import moment
-from linecycle.functions.spans import period_of
+from linecycle.functions.spans import Days, period_of
 from linecycle.operators.picks import most_frequent
 from linecycle.plans import defaults
 from linecycle.plans.lines import is_active, last_loaded
@@ -55,5 +55,5 @@ def _candidates(warehouse: Warehouse, at: datetime) -> DataFrame:
 
 
 def _recent_sales(warehouse: Warehouse, at: datetime) -> DataFrame:
-    sales = warehouse.of_service("package_sale", PREPAID)
+    sales = warehouse.of_service("package_sale", PREPAID, Days((at - LOOKBACK).date(), at.date()))
     return sales.where(F.col("ts").between(moment(at - LOOKBACK), moment(at)))

@@ -67,7 +67,7 @@ def prediction_window_topups(spark: SparkSession, source: Source, version: str |
     """List every top-up in the window of every prediction, of one model version or all."""
     warehouse = Warehouse(spark, source)
     scores = predictions(warehouse, version).select("score_id", LINE, "pred_ymd", "version", "prediction")
-    return pairs_in_windows(scores, warehouse.table("recharge").where(window_days(scores).contain("ts")))
+    return pairs_in_windows(scores, warehouse.table("recharge", window_days(scores)))
 
 
 def pairs_in_windows(scores: DataFrame, topups: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def packages_in_windows(warehouse: Warehouse, scores: DataFrame, days: Days) ->
 def window_days(scores: DataFrame) -> Days:
     """The days from the first prediction to the end of the last one's window.
 
-    Predictions cover weeks and events years. Looking the two days up first lets the scans skip most events.
+    Predictions cover weeks and events years. With the two days known, most partitions of events are never read.
     """
     first, last = scores.agg(date_from_key(F.min("pred_ymd")), date_from_key(F.max("pred_ymd")) + WINDOW_DAYS).first()
     return Days(first, last)
@@ -131,7 +131,7 @@ def window_days(scores: DataFrame) -> Days:
 
 def events_on(warehouse: Warehouse, table: str, days: Days) -> DataFrame:
     """The top-ups or package sales of some days, placed on the daily timeline."""
-    return warehouse.table(table).where(days.contain("ts")).withColumn(SLOT, day_index("ts"))
+    return warehouse.table(table, days).withColumn(SLOT, day_index("ts"))
 
 
 def _topup_sums() -> dict[str, Sum]:

@@ -109,8 +109,8 @@ def rider_competitor_calls(
         .select(LINE)
     )
     calls = (
-        warehouse.table("line_event")
-        .where(is_sales_pitch() & Days(since, day - timedelta(days=1)).contain("ts"))
+        warehouse.table("line_event", Days(since, day - timedelta(days=1)))
+        .where(is_sales_pitch())
         .groupBy(LINE)
         .agg(F.count("*").alias("rival_calls"), F.round(F.sum("seconds") / 60).cast("long").alias("rival_minutes"))
     )

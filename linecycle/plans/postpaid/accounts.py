@@ -34,7 +34,7 @@ HIGH_CREDIT_RISK = {"Riesgo Alto": "ALTO"}
 
 def billing_summary(spark: SparkSession, source: Source, day: date = defaults.POSTPAID_SNAPSHOT_DAY) -> DataFrame:
     """Summarise what each line was billed through a day, and how it paid those bills."""
-    bills = Warehouse(spark, source).table("bill").where(Days(last=day).contain("bill_ts"))
+    bills = Warehouse(spark, source).table("bill", Days(last=day))
     return bills.groupBy(LINE).agg(
         last_by("debt", *BILL_ORDER).alias("last_bill"),
         F.avg("debt").alias("mean_bill"),
@@ -56,7 +56,7 @@ def postpaid_risk_flags(spark: SparkSession, source: Source, period: int = defau
     risky = warehouse.scores("gross_churn").where(
         (F.col("period") == period) & (F.col("probability") > HIGH_RISK_PERCENT)
     )
-    bills = warehouse.table("bill").where(Days.of_months(period).contain("bill_ts"))
+    bills = warehouse.table("bill", Days.of_months(period))
     lines = widen(
         last_loaded(warehouse.movements(POSTPAID, period), "revenue"),
         LINE,

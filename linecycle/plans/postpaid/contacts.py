@@ -41,7 +41,7 @@ def complaint_recurrence(spark: SparkSession, source: Source, day: date = defaul
     A line is 'REINCIDENTE' if it raised one topic repeatedly, 'RECURRENTE' if it raised several, and
     'PQRS_UNICO' if it raised one once.
     """
-    tickets = Warehouse(spark, source).events("ticket")
+    tickets = Warehouse(spark, source).events("ticket", during=Days.before(day, RECURRENCE_DAYS))
     recent = Days.before(day, RECENT_DAYS).contain("ts")
     per_topic = [F.count_if(F.col("topic") == topic) for topic in TICKET_TOPICS]
     recurrence = first_that_holds(
@@ -52,7 +52,7 @@ def complaint_recurrence(spark: SparkSession, source: Source, day: date = defaul
         ]
     )
     return (
-        tickets.where(F.col(LINE).isNotNull() & Days.before(day, RECURRENCE_DAYS).contain("ts"))
+        tickets.where(F.col(LINE).isNotNull())
         .groupBy(LINE)
         .agg(
             F.count_if(recent & (F.col("detail") != PORTING_TICKET)).alias("complaints"),
@@ -65,9 +65,7 @@ def complaint_recurrence(spark: SparkSession, source: Source, day: date = defaul
 def port_code_activity(spark: SparkSession, source: Source, day: date = defaults.POSTPAID_SNAPSHOT_DAY) -> DataFrame:
     """Find numbers that got a porting code in the last 60 days, and whether a port was ordered by then."""
     warehouse = Warehouse(spark, source)
-    codes = warehouse.events("port_code").where(
-        F.col(NUMBER).isNotNull() & Days.around(day, -PORT_CODE_DAYS, 0).contain("ts")
-    )
+    codes = warehouse.events("port_code", during=Days.around(day, -PORT_CODE_DAYS, 0)).where(F.col(NUMBER).isNotNull())
     orders = warehouse.table("port_event").where(
         (F.col("donor") == OWN) & Days.of_months(period_of(day), PORT_ORDER_MONTHS).contain("created")
     )
@@ -89,8 +87,7 @@ def rival_calls(warehouse: Warehouse, day: date) -> DataFrame:
     pitch = is_sales_pitch()
     calls = F.count_if(pitch)
     return (
-        warehouse.events("rival_call", "called_rival")
-        .where(Days.before(day, RECENT_DAYS).contain("ts"))
+        warehouse.events("rival_call", "called_rival", during=Days.before(day, RECENT_DAYS))
         .groupBy(LINE)
         .agg(
             calls.alias("rival_calls"),
@@ -104,8 +101,7 @@ def rival_calls(warehouse: Warehouse, day: date) -> DataFrame:
 def rival_messages(warehouse: Warehouse, day: date) -> DataFrame:
     """Per number, the recent text messages from competitors, those of the day itself included."""
     return (
-        warehouse.events("rival_sms")
-        .where(Days.around(day, -RECENT_DAYS, 0).contain("ts"))
+        warehouse.events("rival_sms", during=Days.around(day, -RECENT_DAYS, 0))
         .groupBy(NUMBER)
         .agg(F.count("*").alias("sms_total"), F.count_if(F.col("topic") == "OFERTA").alias("sms_offers"))
     )

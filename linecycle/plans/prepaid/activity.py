@@ -88,7 +88,7 @@ def segment_recharge_boxplot(spark: SparkSession, source: Source, period: int =
     warehouse = Warehouse(spark, source)
     months = month_index(F.lit(period)) - month_index(month_key("start_date"))
     lines = last_loaded(warehouse.movements(PREPAID, period), rfm_class().alias("rfm_class"), months.alias("months"))
-    topups = warehouse.of_service("recharge", PREPAID).where(Days(last=last_day(period)).contain("ts"))
+    topups = warehouse.of_service("recharge", PREPAID, Days(last=last_day(period)))
     spending = lines.join(topups.groupBy(LINE).agg(F.sum("amount").alias("amount")), LINE).dropna()
     monthly = F.when(F.col("months") < 1, F.col("amount")).otherwise(F.round(F.col("amount") / F.col("months")))
     return box_plot(spending, "rfm_class", monthly).withColumnRenamed("n", "lines")

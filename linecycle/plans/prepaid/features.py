@@ -78,9 +78,8 @@ def prepaid_usage_signals(spark: SparkSession, source: Source, period: int = def
     """
     warehouse, month = Warehouse(spark, source), Days.of_months(period)
     contacts, data, voice = _contacts(warehouse, month), _data_use(warehouse, month), _voice_use(warehouse, month)
-    offers = warehouse.events("rival_sms").where(
-        (F.col("topic") == "OFERTA") & Days.of_months(shift_period(period, -1)).contain("ts")
-    )
+    messages = warehouse.events("rival_sms", during=Days.of_months(shift_period(period, -1)))
+    offers = messages.where(F.col("topic") == "OFERTA")
     lines = widen(last_loaded(_stayers_and_port_outs(warehouse, period), NUMBER), LINE, contacts, data, voice)
     signals = lookup(lines, count_by(offers, NUMBER, name="rival_offers"), NUMBER)
     return signals.select(*contacts.columns, "rival_offers", *data.columns[1:], *voice.columns[1:]).fillna(0)
@@ -88,16 +87,12 @@ def prepaid_usage_signals(spark: SparkSession, source: Source, period: int = def
 
 def recharge_time_profile(spark: SparkSession, source: Source, period: int = defaults.PREPAID_MART_PERIOD) -> DataFrame:
     """Count each line's prepaid top-ups so far by weekday, weekend or midweek, and office hours or not."""
-    topups = Warehouse(spark, source).of_service("recharge", PREPAID)
+    topups = Warehouse(spark, source).of_service("recharge", PREPAID, Days(last=last_day(period)))
     in_office_hours = F.hour("ts").between(*OFFICE_HOURS)
-    counted = (
-        topups.where(Days(last=last_day(period)).contain("ts"))
-        .groupBy(LINE)
-        .agg(
-            *[F.count_if(F.dayofweek("ts") == number).alias(day) for number, day in enumerate(WEEKDAYS, 1)],
-            F.count_if(in_office_hours).alias("hours_9_17"),
-            F.count_if(~in_office_hours).alias("hours_18_8"),
-        )
+    counted = topups.groupBy(LINE).agg(
+        *[F.count_if(F.dayofweek("ts") == number).alias(day) for number, day in enumerate(WEEKDAYS, 1)],
+        F.count_if(in_office_hours).alias("hours_9_17"),
+        F.count_if(~in_office_hours).alias("hours_18_8"),
     )
     return counted.select(
         LINE,
@@ -124,7 +119,7 @@ def recharge_package_history(
     within = {span: _history(period, end, HISTORY_SPANS[span]).contain("ts") for span in spans}
 
     def per_line(table: str, aggregates: Callable[[Column], dict[str, Column]]) -> DataFrame:
-        rows = warehouse.of_service(table, PREPAID).where(Days(last=end).contain("ts"))
+        rows = warehouse.of_service(table, PREPAID, Days(last=end))
         named = [value.alias(f"{name}_{span}") for span in spans for name, value in aggregates(within[span]).items()]
         return rows.groupBy(LINE).agg(*named)
 
@@ -147,10 +142,10 @@ def _dealer_churn_ratios(warehouse: Warehouse, period: int) -> DataFrame:
 
 
 def _contacts(warehouse: Warehouse, month: Days) -> DataFrame:
-    complaint = (F.col("kind") == "ticket") & (F.col("topic") == "QUEJA") & Days(last=month.last).contain("ts")
+    complaint = (F.col("kind") == "ticket") & (F.col("topic") == "QUEJA")
     rival_call = (F.col("kind") == "rival_call") & month.contain("ts")
     return (
-        warehouse.table("line_event")
+        warehouse.table("line_event", Days(last=month.last))
         .where(complaint | rival_call)
         .groupBy(LINE)
         .agg(

@@ -101,9 +101,7 @@ def topup_training_set(
 ) -> DataFrame:
     """Stack the features of several days and label each line by whether it topped up in the next cycle."""
     warehouse = Warehouse(spark, source)
-    next_cycle = _per_run_day(
-        warehouse.table("recharge"), days, lambda day: Days.around(day, 1, CYCLE_DAYS).contain("ts")
-    )
+    next_cycle = _events_around(warehouse, "recharge", days, 1, CYCLE_DAYS)
     labels = next_cycle.select(*LINE_DAY).distinct().withColumn("label", F.lit(1))
     base = cycle_base(warehouse, days, max_cycles)
     labelled = widen(base, LINE_DAY, *_usage_extracts(warehouse, days).values(), labels)
@@ -114,7 +112,7 @@ def recharge_cycle_position(spark: SparkSession, source: Source, at: datetime =
     """Place every eligible line in its top-up cycle, however long ago its last top-up was."""
     warehouse = Warehouse(spark, source)
     last_topups = latest_per_key(
-        warehouse.table("recharge").where(F.col("ts") <= moment(at)),
+        warehouse.table("recharge", Days(last=at.date())).where(F.col("ts") <= moment(at)),
         LINE,
         ["ts", "event_id"],
         F.col("ts").alias("last_ts"),
@@ -142,12 +140,10 @@ def cycle_base(warehouse: Warehouse, days: Sequence[date], max_cycles: int | Non
     """The eligible lines whose last top-up lies a whole number of cycles before the day.
 
     ``cycles`` counts the cycles that had passed before the one now ending. Its cap also limits how far back
-    top-ups have to be read.
+    top-ups are read, if they are stored by day or month.
     """
     oldest = None if max_cycles is None else -CYCLE_DAYS * (max_cycles + 1)
-    recent = _per_run_day(
-        warehouse.table("recharge"), days, lambda day: Days.around(day, oldest, 0).contain("ts")
-    )
+    recent = _events_around(warehouse, "recharge", days, oldest, 0)
     age = F.datediff(date_from_key("pred_ymd"), day_of("ts"))
     ending = (
         latest_per_key(recent, LINE_DAY, ["ts", "event_id"], "ts", F.col("amount").alias("last_amount"))
@@ -216,6 +212,12 @@ def _in_last_cycle(traffic: DataFrame, days: Sequence[date]) -> DataFrame:
     return _per_run_day(of_lines, days, lambda day: Days.before(day, CYCLE_DAYS).contain_key("ymd"))
 
 
+def _events_around(warehouse: Warehouse, table: str, days: Sequence[date], first: int | None, last: int) -> DataFrame:
+    """Each event once for every run day from which it is ``first`` through ``last`` days away."""
+    spans = {day: Days.around(day, first, last) for day in days}
+    return _per_run_day(warehouse.table(table, list(spans.values())), days, lambda day: spans[day].contain("ts"))
+
+
 def _per_run_day(rows: DataFrame, days: Sequence[date], counts_for: Callable[[date], Column]) -> DataFrame:
     """Each row once for every run day that it counts for, with that day in ``pred_ymd``."""
     return repeat_for(rows, "pred_ymd", {ymd_of(day): counts_for(day) for day in days})

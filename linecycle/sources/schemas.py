@@ -51,3 +51,8 @@ TABLES: dict[str, str] = {
         offer_key bigint, kind string, name string, commercial_type string, price double, code int,
         duration int""",
 }
+
+# The moment of each table of events. Parquet's statistics don't serve filters on moments without a zone, so these
+# tables should be partitioned by one or both of the optional integer columns below, derived from that moment.
+EVENT_TIMES = {"recharge": "ts", "package_sale": "ts", "line_event": "ts", "bill": "bill_ts"}
+EVENT_PERIOD, EVENT_YMD = "event_period", "event_ymd"

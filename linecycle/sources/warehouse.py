@@ -1,15 +1,18 @@
 """Access to the warehouse tables, and the selections from them that most jobs start with."""
 
+import operator
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linecycle.functions.spans import Days
 from linecycle.operators.expectations import require_schema
 from linecycle.session import side_by_side
-from linecycle.sources.schemas import TABLES
+from linecycle.sources.schemas import EVENT_PERIOD, EVENT_TIMES, EVENT_YMD, TABLES
 
 Source = str | os.PathLike | Mapping[str, DataFrame]
 """A folder with one ``<table>.parquet`` file or directory per table, or DataFrames by table name."""
@@ -25,8 +28,10 @@ class ParquetFolder(dict[str, DataFrame]):
 
     def __missing__(self, name: str) -> DataFrame:
         schema = StructType.fromDDL(TABLES[name])
-        # Spark moves the columns by which a table is partitioned to the end.
-        return self.setdefault(name, self._spark.read.schema(schema).parquet(self._path(name)).to(schema))
+        rows = self._spark.read.schema(schema).parquet(self._path(name))
+        # Spark moves the columns by which a table is partitioned to the end, and adds those that aren't declared.
+        dates = [column for column in (EVENT_PERIOD, EVENT_YMD) if column in rows.columns]
+        return self.setdefault(name, rows.select(*schema.names, *dates))
 
     def as_stored(self, name: str) -> DataFrame:
         """A table with the schema that its files have."""
@@ -43,11 +48,19 @@ class Warehouse:
         self.spark = spark
         self.tables = source if isinstance(source, Mapping) else ParquetFolder(spark, source)
 
-    def table(self, name: str) -> DataFrame:
-        """A whole table."""
+    def table(self, name: str, during: Days | Sequence[Days] = ()) -> DataFrame:
+        """A whole table, or the events of a table that fall ``during`` one or several spans of days.
+
+        If the table is partitioned by the month or day of its events, only the partitions of those days are read.
+        """
         if name not in TABLES:
             raise KeyError(f"unknown table {name!r}; the warehouse has {', '.join(TABLES)}")
-        return self.tables[name]
+        rows, spans = self.tables[name], [during] if isinstance(during, Days) else during
+        if spans:
+            tests = {EVENT_TIMES[name]: Days.contain, EVENT_PERIOD: Days.touch_period, EVENT_YMD: Days.contain_key}
+            for column in [column for column in tests if column in rows.columns]:
+                rows = rows.where(reduce(operator.or_, [tests[column](days, column) for days in spans]))
+        return rows.drop(EVENT_PERIOD, EVENT_YMD) if name in EVENT_TIMES else rows
 
     def check_schemas(self, *names: str) -> None:
         """Fail unless the tables, as stored, have every declared column with its declared type.
@@ -67,17 +80,17 @@ class Warehouse:
                 rows = rows.where(F.col(column) == wanted)
         return rows
 
-    def of_service(self, name: str, service: str) -> DataFrame:
+    def of_service(self, name: str, service: str, during: Days | Sequence[Days] = ()) -> DataFrame:
         """The top-ups, package sales or traffic rows that were booked under one service."""
-        return self.table(name).where(F.col("service") == service)
+        return self.table(name, during).where(F.col("service") == service)
 
     def scores(self, model: str) -> DataFrame:
         """The predictions of one model."""
         return self.table("model_score").where(F.col("model") == model)
 
-    def events(self, *kinds: str) -> DataFrame:
+    def events(self, *kinds: str, during: Days | Sequence[Days] = ()) -> DataFrame:
         """The entries of the care and marketing log that are of one of these kinds."""
-        return self.table("line_event").where(F.col("kind").isin(*kinds))
+        return self.table("line_event", during).where(F.col("kind").isin(*kinds))
 
     def with_dealer(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add columns of each row's dealer; they are null where ``dealer_key`` is not listed."""

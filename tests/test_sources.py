@@ -5,11 +5,14 @@ from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from linecycle.operators.expectations import ExpectationError, require_count
 from linecycle.plans.exploration.profiles import line_sample
 from linecycle.plans.postpaid.accounts import billing_summary
+from linecycle.plans.postpaid.contacts import complaint_recurrence
 from linecycle.plans.prepaid.activity import last_traffic_day
 from linecycle.plans.topup.features import topup_training_set
 from linecycle.sources.delimited import export_csv, read_csv
@@ -23,7 +26,7 @@ from linecycle.sources.folders import (
     scratch_folder,
     shared_folder,
 )
-from linecycle.sources.schemas import TABLES
+from linecycle.sources.schemas import EVENT_PERIOD, EVENT_TIMES, EVENT_YMD, TABLES
 from linecycle.sources.tables import PartitionedTable, replace_table
 from linecycle.sources.warehouse import Warehouse
 from linecycle.vocabulary import LINE
@@ -161,6 +164,39 @@ def test_days_and_columns_reach_the_scans(spark, rough, capsys):
     assert "ReadSchema: struct<subscriber_id:bigint,ymd:int,service:string,bytes_total:bigint>" in plan
 
 
+@pytest.mark.parametrize("stored_by", [EVENT_PERIOD, EVENT_YMD])
+def test_events_stored_by_date_are_read_only_for_their_days(spark, rough, tmp_path, stored_by):
+    flat, days = Warehouse(spark, rough), Days(date(2024, 2, 27), date(2024, 3, 2))
+    first, last = (202402, 202403) if stored_by == EVENT_PERIOD else (20240227, 20240302)
+    for name in EVENT_TIMES:
+        _store_by_date(rough, name, stored_by, tmp_path)
+        # All other partitions are deliberately ruined: reading any of them would fail.
+        files = tmp_path.glob(f"{name}.parquet/*/*")
+        ruined = [path for path in files if not first <= int(path.parent.name.partition("=")[2]) <= last]
+        for path in ruined:
+            path.write_bytes(b"unreadable")
+        assert ruined and rows_of(Warehouse(spark, tmp_path).table(name, days)) == rows_of(flat.table(name, days)) != []
+
+
+def test_jobs_give_the_same_results_on_events_stored_by_date(spark, rough, tmp_path):
+    for name in TABLES:
+        if name in EVENT_TIMES:
+            _store_by_date(rough, name, EVENT_PERIOD, tmp_path)
+        else:
+            (tmp_path / f"{name}.parquet").symlink_to(f"{rough}/{name}.parquet")
+    # The top-up features need no top-up of 2023, so those files are deliberately ruined.
+    for path in tmp_path.glob(f"recharge.parquet/{EVENT_PERIOD}=2023*/*"):
+        path.write_bytes(b"unreadable")
+    for job in (topup_training_set, billing_summary, complaint_recurrence):
+        assert_rows(job(spark, tmp_path), rows_of(job(spark, rough)))
+
+
+def _store_by_date(source: str, name: str, column: str, folder: Path) -> None:
+    rows = pq.read_table(f"{source}/{name}.parquet")
+    dates = pc.strftime(rows[EVENT_TIMES[name]], "%Y%m" if column == EVENT_PERIOD else "%Y%m%d")
+    pq.write_to_dataset(rows.append_column(column, dates), folder / f"{name}.parquet", [column])
+
+
 def test_a_table_that_lost_a_column_is_noticed(spark, rough, tmp_path):
     Warehouse(spark, rough).check_schemas(*TABLES)
     Warehouse(spark, rough).table("recharge").drop("amount").write.parquet(str(tmp_path / "recharge.parquet"))
