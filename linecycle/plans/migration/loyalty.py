@@ -5,11 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecycle.functions.aggregates import last_by, only
+from linecycle.functions.aggregates import only
 from linecycle.functions.dates import add_periods, moment, rounded_months_between
 from linecycle.functions.numbers import flag
 from linecycle.functions.spans import period_of
-from linecycle.operators.joins import having
+from linecycle.operators.joins import having, widen
+from linecycle.operators.picks import latest_per_key
 from linecycle.operators.shares import count_by
 from linecycle.plans import defaults
 from linecycle.plans.lines import ROW_ORDER, is_present, tenure_histogram
@@ -48,27 +49,28 @@ def migration_recurrence(
     spark: SparkSession, source: Source, day: date = defaults.REPORT_DAY, min_migrations: int = SWITCHER_MIGRATIONS
 ) -> DataFrame:
     """Find lines that switched service again and again, in either direction, with their rhythm and standing."""
-    migrated = F.col("movement_type") == MIGRATION_IN
-    lines = (
-        Warehouse(spark, source)
-        .movements()
+    warehouse = Warehouse(spark, source)
+    switchers = (
+        warehouse.movements(of_type=MIGRATION_IN)
         .groupBy(LINE)
         .agg(
-            F.count_if(migrated).alias("migrations"),
-            F.min(only("start_date", migrated)).alias("first_migration"),
-            F.max(only("start_date", migrated)).alias("last_migration"),
-            last_by(F.struct(NUMBER, flag(is_present()).alias("active")), *ROW_ORDER).alias("last"),
+            F.count("*").alias("migrations"),
+            F.min("start_date").alias("first_migration"),
+            F.max("start_date").alias("last_migration"),
         )
+        .where(F.col("migrations") >= min_migrations)
     )
-    return lines.where(F.col("migrations") >= min_migrations).select(
+    histories = having(warehouse.movements(), switchers, LINE)
+    standing = latest_per_key(histories, LINE, ROW_ORDER, NUMBER, flag(is_present()).alias("active"))
+    return widen(switchers, LINE, standing).select(
         LINE,
-        f"last.{NUMBER}",
+        NUMBER,
         "migrations",
         "first_migration",
         "last_migration",
         rounded_months_between("last_migration", moment(day)).alias("months_since"),
         rounded_months_between("first_migration", "last_migration", F.col("migrations") - 1).alias("mean_gap"),
-        "last.active",
+        "active",
     )
 
 

@@ -163,7 +163,8 @@ def migrant_spend_summary(spark: SparkSession, source: Source) -> DataFrame:
 def _postpaid_side(warehouse: Warehouse) -> DataFrame:
     """Per arrival, its plan and dealer and the line's last paid bill; an unpaid bill overrules any paid one."""
     unpaid_last = [F.isnull("pay_ts"), "pay_ts", "bill_id"]
-    bills = latest_per_key(warehouse.table("bill"), LINE, unpaid_last, F.col("state").alias("bill_state"), "pay_ts")
+    of_migrants = having(warehouse.table("bill"), warehouse.movements().where(is_arrival()), LINE)
+    bills = latest_per_key(of_migrants, LINE, unpaid_last, F.col("state").alias("bill_state"), "pay_ts")
     sold = arrivals(warehouse, "plan_key", "dealer_key").join(bills, LINE, "left")
     return warehouse.with_dealer(warehouse.with_plan(sold), "channel", "dealer_name").select(
         *LINE_MONTH, "plan_name", "plan_price", "channel", "dealer_name", "bill_state", "pay_ts"

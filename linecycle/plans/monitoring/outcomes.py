@@ -38,8 +38,8 @@ def topup_outcome_table(spark: SparkSession, source: Source, out: str | None = N
         "packages": Sum(F.when(F.col("sale_id").isNotNull(), 1), 0, WINDOW_DAYS),
         "package_amount": Sum("price", 0, WINDOW_DAYS),
     }
-    followed = with_measures(numbered, purchases, LINE, **sums, next=_next_topup()).fillna(0, list(sums))
-    outcomes = followed.select(
+    followed = with_measures(numbered, having(purchases, scores, LINE), LINE, **sums, next=_next_topup())
+    outcomes = followed.fillna(0, list(sums)).select(
         "score_id",
         LINE,
         "pred_ymd",
@@ -92,13 +92,13 @@ def predictions(warehouse: Warehouse, version: str | None = None) -> DataFrame:
 
 def with_outcome(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
     """Add ``recharges`` and ``amount`` of each prediction's window, and its ``cell`` of the confusion matrix."""
-    topups, sums = events_on(warehouse, "recharge", window_days(scores)), _topup_sums()
+    topups, sums = having(events_on(warehouse, "recharge", window_days(scores)), scores, LINE), _topup_sums()
     return with_measures(scores, topups, LINE, **sums).fillna(0, list(sums)).withColumn("cell", _cell())
 
 
 def with_next_topup(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
     """Add ``next_ts``, ``next_amount`` and ``days_to_next`` of the first top-up from the prediction day on."""
-    topups = events_on(warehouse, "recharge", Days(window_days(scores).first))
+    topups = having(events_on(warehouse, "recharge", Days(window_days(scores).first)), scores, LINE)
     return with_measures(scores, topups, LINE, next=_next_topup()).select(*scores.columns, *_next_topup_columns())
 
 

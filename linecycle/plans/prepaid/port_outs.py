@@ -11,11 +11,11 @@ from linecycle.functions.labels import first_that_holds
 from linecycle.functions.numbers import flag
 from linecycle.functions.spans import Days, first_day
 from linecycle.operators.distribution import describe, histogram
-from linecycle.operators.joins import lookup, repeat_for
+from linecycle.operators.joins import having, lookup, repeat_for, widen
 from linecycle.operators.shares import count_by, percent_within
 from linecycle.operators.timeline import with_trailing_totals
 from linecycle.plans import defaults
-from linecycle.plans.lines import last_loaded_per_month, previous_segments, rfm_class, with_quality
+from linecycle.plans.lines import last_loaded_per_month, latest_quality, previous_segments, rfm_class, with_quality
 from linecycle.sources.delimited import export_csv
 from linecycle.sources.folders import materialize, output_folder
 from linecycle.sources.warehouse import Source, Warehouse
@@ -30,13 +30,15 @@ def port_out_profile(spark: SparkSession, source: Source, out: str | None = None
     warehouse = Warehouse(spark, source)
     details = ["row_id", LINE, NUMBER, "period", "port_origin", "port_destination"]
     cohort = materialize(_port_outs(warehouse).select(*details, "dealer_key", "end_date", "tenure_days"))
-    topups = warehouse.of_service("recharge", PREPAID)
+    topups = materialize(having(warehouse.of_service("recharge", PREPAID), cohort, LINE).select(LINE, "ts", "amount"))
     lifetime = topups.groupBy(LINE).agg(F.count("*").alias("recharges"), total("amount").alias("amount"))
     leavers = with_trailing_totals(
         cohort, topups, LINE, "end_date", LAST_MONTH_DAYS, recharges_30=F.lit(1), amount_30="amount"
     )
-    leavers = lookup(leavers, lifetime, LINE).fillna(0, ["recharges", "amount"])
-    leavers = with_quality(warehouse, lookup(leavers, previous_segments(warehouse, cohort), LINE_MONTH), unscored=0)
+    # The calendar bounds a line's months, so only the last of these joins can meet a hot key.
+    months = widen(cohort.select(*LINE_MONTH).distinct(), LINE_MONTH, previous_segments(warehouse, cohort))
+    known = widen(months, LINE, lifetime, latest_quality(warehouse))
+    leavers = lookup(leavers, known, LINE_MONTH).fillna(0, ["recharges", "amount", "quality"])
     profile = warehouse.with_dealer(leavers, "dealer_name", "region", "city").select(
         *details,
         "dealer_name",

@@ -16,13 +16,13 @@ from linecycle.functions.aggregates import any_flag, distinct_days, total, total
 from linecycle.functions.dates import date_from_key, day_of, days_between, moment, rounded_days_between
 from linecycle.functions.spans import Days, period_of, ymd_of
 from linecycle.operators.expectations import require_unique
-from linecycle.operators.joins import repeat_for, widen
+from linecycle.operators.joins import having, repeat_for, widen
 from linecycle.operators.picks import latest_per_key
 from linecycle.plans import defaults
 from linecycle.plans.lines import is_active, latest_quality
 from linecycle.session import side_by_side
 from linecycle.sources.delimited import export_csv
-from linecycle.sources.folders import output_folder
+from linecycle.sources.folders import materialize, output_folder
 from linecycle.sources.warehouse import Source, Warehouse
 from linecycle.vocabulary import COMES, LINE, OUTGOING, PREPAID
 
@@ -82,15 +82,16 @@ def topup_feature_table(
     folder = day_folder(output_folder(spark, out), day)
 
     def store(stage: str, rows: DataFrame) -> DataFrame:
-        stored = export_csv(rows.to(StructType.fromDDL(STAGE_SCHEMAS[stage])), folder, stage)
-        log.info("%s: %d rows in %s.csv", day, stored.count(), stage)
-        return stored
+        def check(written: DataFrame) -> None:
+            count = require_unique(written, LINE, "feature table") if stage == "features" else written.count()
+            log.info("%s: %d rows in %s.csv", day, count, stage)
 
-    base, extracts = store("base", cycle_base(warehouse, [day], max_cycles)), _usage_extracts(warehouse, [day])
+        return export_csv(rows.to(StructType.fromDDL(STAGE_SCHEMAS[stage])), folder, stage, check=check)
+
+    base = store("base", cycle_base(warehouse, [day], max_cycles))
+    extracts = _usage_extracts(warehouse, [day], base)
     usage = side_by_side(spark, lambda stage: store(stage, extracts[stage].join(base, LINE, "left_semi")), extracts)
-    table = widen(base, LINE, *usage).fillna(0)
-    require_unique(table, LINE, "feature table")
-    return store("features", table)
+    return store("features", widen(base, LINE, *usage).fillna(0))
 
 
 def topup_training_set(
@@ -103,8 +104,8 @@ def topup_training_set(
     warehouse = Warehouse(spark, source)
     next_cycle = _events_around(warehouse, "recharge", days, 1, CYCLE_DAYS)
     labels = next_cycle.select(*LINE_DAY).distinct().withColumn("label", F.lit(1))
-    base = cycle_base(warehouse, days, max_cycles)
-    labelled = widen(base, LINE_DAY, *_usage_extracts(warehouse, days).values(), labels)
+    base = materialize(cycle_base(warehouse, days, max_cycles))
+    labelled = widen(base, LINE_DAY, *_usage_extracts(warehouse, days, base).values(), labels)
     return labelled.select(*LINE_DAY, *FEATURES, "label").fillna(0)
 
 
@@ -180,14 +181,15 @@ def data_extract(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
     )
 
 
-def package_extract(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
-    """Days since the last catalogued package bought before the cycle ran out; negative while it is valid."""
+def package_extract(warehouse: Warehouse, days: Sequence[date], lines: DataFrame) -> DataFrame:
+    """Days since the last catalogued package bought before the cycle ran out; negative while it is valid.
+
+    Any sale of all history may be the last, so sales are narrowed to ``lines`` before they are repeated and sorted.
+    """
     catalogue = warehouse.table("offer_catalog").select(F.col("offer_key").alias("package_key"), "duration")
-    sales = _per_run_day(
-        warehouse.of_service("package_sale", PREPAID).join(catalogue, "package_key"),
-        days,
-        lambda day: Days.around(day, None, -CYCLE_DAYS).contain("ts"),
-    )
+    history = warehouse.of_service("package_sale", PREPAID, Days.around(max(days), None, -CYCLE_DAYS))
+    catalogued = having(history, lines, LINE).join(catalogue, "package_key")
+    sales = _per_run_day(catalogued, days, lambda day: Days.around(day, None, -CYCLE_DAYS).contain("ts"))
     last = latest_per_key(sales, LINE_DAY, ["ts", "sale_id"], "ts", "duration")
     expiry = F.col("ts") + F.make_dt_interval(F.coalesce("duration", F.lit(DEFAULT_PACKAGE_DAYS)))
     midnight = date_from_key("pred_ymd").cast("timestamp_ntz")
@@ -199,11 +201,11 @@ def day_folder(out: str, day: date) -> str:
     return f"{out}/topup_runs/{ymd_of(day)}"
 
 
-def _usage_extracts(warehouse: Warehouse, days: Sequence[date]) -> dict[str, DataFrame]:
+def _usage_extracts(warehouse: Warehouse, days: Sequence[date], base: DataFrame) -> dict[str, DataFrame]:
     return {
         "voice": voice_extract(warehouse, days),
         "data": data_extract(warehouse, days),
-        "packages": package_extract(warehouse, days),
+        "packages": package_extract(warehouse, days, base),
     }
 
 

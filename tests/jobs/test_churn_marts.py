@@ -17,7 +17,7 @@ def test_classifiers_are_ranked_by_how_well_they_find_port_outs(spark, large_sam
     assert (ranking["recall"] > ranking["precision"]).all()
 
     folder = Path(out, "prepaid_churn", "202401")
-    assert {path.name for path in folder.iterdir()} == {"base", "signals", "timing", "spending", "mart"}
+    assert {path.name for path in folder.glob("[!_]*")} == {"base", "signals", "timing", "spending", "mart"}
     sizes = spark.read.parquet(str(folder / "mart")).selectExpr("count(*)", "sum(label)").first()
     assert set(zip(ranking["lines"], ranking["positives"])) == {tuple(sizes)}
 
