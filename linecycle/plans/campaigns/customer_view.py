@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecycle.functions.aggregates import first_by, only, total
+from linecycle.functions.columns import ColumnOrName
 from linecycle.functions.dates import date_from_key, day_of, moment
 from linecycle.functions.numbers import or_zero
-from linecycle.functions.spans import Days, period_of
+from linecycle.functions.spans import Days, period_of, shift_period
 from linecycle.operators.expectations import require_unique
-from linecycle.operators.joins import widen
+from linecycle.operators.joins import having, widen
+from linecycle.operators.picks import latest_per_key
 from linecycle.plans import defaults
+from linecycle.plans.campaigns.habits import line_habits
 from linecycle.plans.lines import last_loaded, latest_quality, origin
+from linecycle.plans.prepaid.activity import fake_user_types
 from linecycle.sources.folders import output_folder
 from linecycle.sources.tables import replace_table
 from linecycle.sources.warehouse import Source, Warehouse
@@ -24,6 +28,16 @@ LOOKBACK_DAYS = (30, 90)
 NEVER_SEEN_DAYS = 91
 NAME_LENGTH = 30
 
+# Columns that come from the same scans as the wide table, but only go into the full one.
+_CAMPAIGN_DETAILS = [
+    "movement_type",
+    "favourite_package_30",
+    "favourite_purchases_30",
+    "favourite_purchases_90",
+    "active_since",
+    "active_until",
+]
+
 
 def prepaid_customer_360(
     spark: SparkSession, source: Source, at: datetime = defaults.RUN_TIME, out: str | None = None
@@ -33,7 +47,29 @@ def prepaid_customer_360(
     Only what happened before ``at`` counts. The new rows are complete and checked before they replace the
     table, where each also carries ``refreshed_at``.
     """
-    return _refresh(_customer_rows(Warehouse(spark, source), at), output_folder(spark, out), "prepaid_customer_360")
+    rows = _customer_rows(Warehouse(spark, source), at).drop(*_CAMPAIGN_DETAILS)
+    return _refresh(rows, output_folder(spark, out), "prepaid_customer_360")
+
+
+def prepaid_campaign_table(
+    spark: SparkSession, source: Source, at: datetime = defaults.RUN_TIME, out: str | None = None
+) -> DataFrame:
+    """Refresh the full campaign table: the wide table with each line's habits, user type and package details.
+
+    The details are the last package bought, the favourite of 30 days, how often both favourites were bought, and the
+    dates of the valid package. The user type is that of the month before ``at``, and null for a newer line.
+    """
+    warehouse = Warehouse(spark, source)
+    sales = warehouse.table("package_sale", Days(last=at.date())).where(F.col("ts") < moment(at))
+    own_sales = having(sales, warehouse.movements(PREPAID, period_of(at)), LINE)
+    rows = widen(
+        _customer_rows(warehouse, at),
+        LINE,
+        latest_per_key(own_sales, LINE, ["ts", "sale_id"], _short("package").alias("last_package")),
+        fake_user_types(spark, warehouse.tables, shift_period(period_of(at), -1)).select(LINE, "user_type"),
+        line_habits(warehouse, at.date()),
+    )
+    return _refresh(rows, output_folder(spark, out), "prepaid_campaign_table")
 
 
 def _refresh(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -51,6 +87,7 @@ def _customer_rows(warehouse: Warehouse, at: datetime) -> DataFrame:
         "state",
         origin().alias("origin"),
         "dealer_key",
+        "movement_type",
         F.datediff(today, day_of("start_date")).alias("tenure_days"),
         F.when(not_sold_yet, "0.Activacion").otherwise(F.col("rfm_segment")).alias("segment"),
     )
@@ -64,6 +101,7 @@ def _customer_rows(warehouse: Warehouse, at: datetime) -> DataFrame:
     quality = latest_quality(warehouse, among=begun.contain_key("pred_ymd"))
     wide = widen(lines, LINE, idle, _topups(warehouse, at), _packages(warehouse, at), quality)
     totals = [f"{name}_{days}" for name in ("recharges", "amount", "packages", "spend") for days in LOOKBACK_DAYS]
+    wide = wide.fillna(0, [f"favourite_purchases_{days}" for days in LOOKBACK_DAYS])
     return warehouse.with_dealer(wide, "dealer_name", "region").select(
         LINE,
         NUMBER,
@@ -76,9 +114,10 @@ def _customer_rows(warehouse: Warehouse, at: datetime) -> DataFrame:
         F.coalesce("idle_days", F.lit(NEVER_SEEN_DAYS)).alias("idle_days"),
         *[or_zero(name).alias(name) for name in totals],
         "last_recharge",
-        "favourite_package",
+        F.col("favourite_package_90").alias("favourite_package"),
         "active_package",
         "quality",
+        *_CAMPAIGN_DETAILS,
     )
 
 
@@ -105,20 +144,34 @@ def _packages(warehouse: Warehouse, at: datetime) -> DataFrame:
     """Totals per line and package come first, so one scan yields the sums, the favourite and the valid package."""
     totals, longest = _recent_totals(at, "packages", "price", "spend"), max(LOOKBACK_DAYS)
     valid = F.col("expires") >= moment(at)
-    bought = F.col(f"packages_{longest}")
-    favourite = first_by("package", -bought, "package", where=(bought > 0) & F.col("package").isNotNull())
     return (
         warehouse.table("package_sale", Days(last=at.date()))
         .where((F.col("ts") < moment(at)) & ((F.col("ts") >= moment(at - timedelta(days=longest))) | valid))
         .groupBy(LINE, "package")
         .agg(
-            F.max(only(F.struct("expires", "sale_id"), valid)).alias("last_to_expire"),
+            F.max(only(F.struct("expires", "sale_id", "ts"), valid)).alias("last_to_expire"),
             *[value.alias(name) for name, value in totals.items()],
         )
         .groupBy(LINE)
         .agg(
-            F.substring(favourite, 1, NAME_LENGTH).alias("favourite_package"),
-            F.substring(F.max_by("package", "last_to_expire"), 1, NAME_LENGTH).alias("active_package"),
+            *[column for days in LOOKBACK_DAYS for column in _favourite(days)],
+            _short(F.max_by("package", "last_to_expire")).alias("active_package"),
+            F.max("last_to_expire")["ts"].alias("active_since"),
+            F.max("last_to_expire")["expires"].alias("active_until"),
             *[F.sum(name).alias(name) for name in totals],
         )
     )
+
+
+def _favourite(days: int) -> list[Column]:
+    """The named package that was bought most often in so many days, and how often."""
+    bought = F.col(f"packages_{days}")
+    counts = (bought > 0) & F.col("package").isNotNull()
+    return [
+        _short(first_by("package", -bought, "package", where=counts)).alias(f"favourite_package_{days}"),
+        F.max(only(bought, counts)).alias(f"favourite_purchases_{days}"),
+    ]
+
+
+def _short(name: ColumnOrName) -> Column:
+    return F.substring(name, 1, NAME_LENGTH)

@@ -25,7 +25,12 @@ def prepaid_line_habits(
     Habits are taken from the ``days`` before the day. Unknown places and channels are passed over, and ties go to
     the smallest value.
     """
-    warehouse, recent = Warehouse(spark, source), Days.before(day, days)
+    return line_habits(Warehouse(spark, source), day, days).drop("channel_purchases", "channel_spend")
+
+
+def line_habits(warehouse: Warehouse, day: date, days: int = HABIT_DAYS) -> DataFrame:
+    """The habits, and how much went through the main channels: ``channel_purchases`` and ``channel_spend``."""
+    recent = Days.before(day, days)
     callers = warehouse.table("voice_day").where(recent.contain_key("ymd") & (F.col("calls") > 0))
     topups = warehouse.table("recharge", recent)
     habits = widen(
@@ -55,14 +60,17 @@ def _main_places(warehouse: Warehouse, recent: Days) -> DataFrame:
 
 
 def _buying_habits(warehouse: Warehouse, recent: Days) -> DataFrame:
-    channel = F.col("channel")
+    channel, measures = F.col("channel"), ("purchases", "spend")
     return (
         warehouse.table("package_sale", recent)
         .where(channel.isNotNull())
         .groupBy(LINE, channel)
         .agg(F.count("*").alias("purchases"), total("price").alias("spend"))
         .groupBy(LINE)
-        .agg(*[_with_most(measure, channel).alias(f"channel_by_{measure}") for measure in ("purchases", "spend")])
+        .agg(
+            *[_with_most(measure, channel).alias(f"channel_by_{measure}") for measure in measures],
+            *[F.max(measure).alias(f"channel_{measure}") for measure in measures],
+        )
     )
 
 

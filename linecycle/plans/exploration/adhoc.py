@@ -44,6 +44,8 @@ FROM placed
 GROUP BY table_name
 """
 
+_DESCRIBE = re.compile(r"(?:DESC(?:RIBE)?(?:\s+TABLE)?|SHOW\s+COLUMNS\s+(?:FROM|IN))\s+(\w+)\s*", re.IGNORECASE)
+
 
 def adhoc_sql_extract(
     spark: SparkSession,
@@ -56,10 +58,12 @@ def adhoc_sql_extract(
 
     The tables are known by their names within the query only, so the session's views stay as they are. The query may
     use the parameters ``:day`` (a date), ``:ymd`` and ``:period``, which is the day's month unless given. Spark binds
-    them, so they need no quoting.
+    them, so they need no quoting. ``DESCRIBE <table>`` and ``SHOW COLUMNS FROM <table>`` list its columns.
     """
     warehouse = Warehouse(spark, source)
     query = (sql or TABLE_ACTIVITY_SQL).strip().removesuffix(";")
+    if described := _DESCRIBE.fullmatch(query):
+        return table_columns(spark, warehouse.tables, described[1].lower())
     tables = {name: warehouse.table(name) for name in TABLES if re.search(rf"\b{name}\b", query, re.IGNORECASE)}
     if tables:
         definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)

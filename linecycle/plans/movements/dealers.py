@@ -19,9 +19,11 @@ from linecycle.vocabulary import (
     GROSS_PREFIX,
     INACTIVITY,
     LEAVES,
+    LINE,
     MIGRATION_IN,
     MIGRATION_OUT,
     NEW_LINE,
+    NUMBER,
     PORT_IN,
     PORT_OUT,
     PREPAID,
@@ -39,6 +41,20 @@ CHURN_COLUMNS = {
 }
 
 
+def dealer_movement_rows(
+    spark: SparkSession,
+    source: Source,
+    period: int = defaults.CLOSED_PERIOD,
+    service: str = PREPAID,
+    movement_type: str | None = None,
+) -> DataFrame:
+    """List a month's rows of one service with their point of sale, for one movement type or all."""
+    warehouse = Warehouse(spark, source)
+    point_of_sale = ["dealer_name", "channel", "region", "city"]
+    rows = warehouse.with_dealer(warehouse.movements(service, period, of_type=movement_type), *point_of_sale)
+    return rows.select("row_id", LINE, NUMBER, "movement", "movement_type", "state", "dealer_key", *point_of_sale)
+
+
 def dealer_movement_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Tabulate each dealer's prepaid rows per month by movement type, with churn as a share of all of them."""
     return (

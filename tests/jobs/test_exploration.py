@@ -35,6 +35,11 @@ def test_tables_can_be_previewed_and_described(spark, rough):
         preview_table(spark, rough, "../bill")
 
 
+@pytest.mark.parametrize("sql", ["DESCRIBE recharge", "desc table RECHARGE ;", "SHOW COLUMNS FROM recharge"])
+def test_sql_can_list_the_columns_of_a_table(spark, rough, sql):
+    assert_rows(adhoc_sql_extract(spark, rough, sql), Warehouse(spark, rough).table("recharge").dtypes)
+
+
 def test_a_sample_is_drawn_from_the_postpaid_base(spark, rough):
     _, base = run_sql(
         """SELECT row_id, subscriber_id, msisdn, movement_type, state FROM subscriber_month
