@@ -23,7 +23,8 @@ class DayLog:
     def append(self, rows: DataFrame, out: str, batch_id: int) -> None:
         """Store a batch's rows."""
         # Ranges give a quiet day one file, and spread a busy one over many tasks.
-        arranged = rows.repartitionByRange(rows.sparkSession.sparkContext.defaultParallelism, "day", F.hash("*"))
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        arranged = rows.repartitionByRange(tasks, "day", F.hash(*rows.columns))
         writer = arranged.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("day", "batch")
         writer.option("partitionOverwriteMode", "dynamic").parquet(f"{out}/{self.name}")
 
