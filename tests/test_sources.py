@@ -9,12 +9,13 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from linecycle.functions.spans import Days
 from linecycle.operators.expectations import ExpectationError, require_count
 from linecycle.plans.exploration.profiles import line_sample
 from linecycle.plans.postpaid.accounts import billing_summary
 from linecycle.plans.postpaid.contacts import complaint_recurrence
 from linecycle.plans.prepaid.activity import last_traffic_day
-from linecycle.plans.topup.features import topup_training_set
+from linecycle.plans.topup.features import cycle_base, topup_training_set
 from linecycle.sources.delimited import export_csv, read_csv
 from linecycle.sources.folders import (
     SHARED_FOLDER_SETTING,
@@ -158,6 +159,7 @@ def test_tables_bucketed_by_line_are_joined_without_a_shuffle(spark, rough, tmp_
 
 def test_days_and_columns_reach_the_scans(spark, rough, capsys):
     topup_training_set(spark, rough, [date(2024, 3, 2)]).explain("formatted")
+    cycle_base(Warehouse(spark, rough), [date(2024, 3, 2)]).explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(ymd,20240226), LessThanOrEqual(ymd,20240301)" in plan
     assert "GreaterThanOrEqual(ts,2024-01-27T00:00), LessThan(ts,2024-03-03T00:00)" in plan
@@ -184,9 +186,9 @@ def test_jobs_give_the_same_results_on_events_stored_by_date(spark, rough, tmp_p
             _store_by_date(rough, name, EVENT_PERIOD, tmp_path)
         else:
             (tmp_path / f"{name}.parquet").symlink_to(f"{rough}/{name}.parquet")
-    # The top-up features need no top-up of 2023, so those files are deliberately ruined.
-    for path in tmp_path.glob(f"recharge.parquet/{EVENT_PERIOD}=2023*/*"):
-        path.write_bytes(b"unreadable")
+    # The top-up features reach back to the end of December, so November's file is deliberately ruined.
+    (november,) = tmp_path.glob(f"recharge.parquet/{EVENT_PERIOD}=202311/*")
+    november.write_bytes(b"unreadable")
     for job in (topup_training_set, billing_summary, complaint_recurrence):
         assert_rows(job(spark, tmp_path), rows_of(job(spark, rough)))
 
