@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from linecycle import plans, streaming
+from linecycle.sources.schemas import TABLES
 
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -18,10 +19,8 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def streaming_jobs() -> dict[str, Callable[..., StreamingQuery]]:
-    """The public functions under ``streaming`` that take streams and return a running query."""
-    return {
-        job.__name__: job for job in _functions(streaming, StreamingQuery) if DataFrame in job.__annotations__.values()
-    }
+    """The public functions under ``streaming`` that take streams of warehouse tables and return a running query."""
+    return {job.__name__: job for job in _functions(streaming, StreamingQuery) if TABLES.keys() & job.__annotations__}
 
 
 def purpose(job: Callable) -> str:

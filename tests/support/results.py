@@ -1,13 +1,12 @@
 """Comparing results without regard to the order of rows, and running plain SQL on a warehouse folder."""
 
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from linecycle.sources.schemas import TABLES
-
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -35,8 +34,8 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
 def run_sql(sql: str, warehouse: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their types as Spark names them, and the rows that DuckDB finds."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{warehouse}/{table}.parquet')")
+        for table in Path(warehouse).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
         answer = database.sql(sql)
         types = [_SPARK_TYPES.get(kind, kind) for kind in map(str, answer.types)]
         return list(zip(answer.columns, types)), answer.fetchall()
