@@ -3,13 +3,9 @@
 import random
 import re
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from linecycle.llm.corpus import TABLES
-from tests.support.results import assert_rows
-
 DOCUMENTS = "doc_id bigint, text string"
 
 
@@ -33,13 +29,3 @@ def by_id(result: DataFrame, id_column: str = "doc_id") -> dict[int | None, dict
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
-
-
-def assert_matches_statement(result: DataFrame, sql: str, folder: str) -> None:
-    """The result has the columns and rows that DuckDB finds."""
-    with duckdb.connect() as database:
-        for table in TABLES:
-            database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{folder}/{table}.parquet')")
-        answer = database.sql(sql)
-        assert result.columns == answer.columns
-        assert_rows(result, answer.fetchall())

@@ -3,9 +3,10 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
-from linecycle.llm.corpus import TABLES
+from linecycle.llm.corpus import TABLES, read_table
 from linecycle.sources.folders import materialize
 from tests.llm.support import prose, records, words_of
 from tests.support.results import rows_of
@@ -40,6 +41,21 @@ def test_each_stage_drops_its_own_cases_and_leaves_the_rest_unchanged(spark, fra
     assert max(Counter(row.doc_id for row in mixed).values()) == 2
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.without_benchmark_items, corpus_pipeline.mixed])
+def test_a_stage_is_right_although_every_scan_fails_once(spark, sample, stage):
+    if "," not in spark.sparkContext.master:
+        pytest.skip("this session was started without retries")
+
+    def lost_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost by the test")
+
+    docs = read_table(spark, sample, "documents")
+    steady, flaky = (stage(spark, rows, sample) for rows in (docs, docs.mapInArrow(lost_at_the_end, docs.schema)))
+    assert rows_of(flaky.drop("pieces")) == rows_of(steady.drop("pieces"))
+
+
 def test_an_empty_corpus(spark, frame, folder):
     frame(TABLES["documents"]).write.parquet(f"{folder}/documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, folder)) == []

@@ -8,8 +8,8 @@ import pytest
 from linecycle.llm.queries import document_repetition
 from linecycle.llm.repetition import RepetitionLimits, drop_repetitive, measure_repetition
 from linecycle.llm.statements import DOCUMENT_REPETITION
-from tests.llm.support import DOCUMENTS, assert_matches_statement, by_id, plan_of, prose, words_of
-from tests.support.results import rows_of
+from tests.llm.support import DOCUMENTS, by_id, plan_of, prose, words_of
+from tests.support.results import assert_matches_sql, rows_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -22,7 +22,7 @@ def covered_words(words: list[str], n: int) -> list[str]:
 
 
 def test_the_query_matches_its_statement(spark, sample):
-    assert_matches_statement(document_repetition(spark, sample), DOCUMENT_REPETITION, sample)
+    assert_matches_sql(document_repetition(spark, sample), DOCUMENT_REPETITION, sample)
 
 
 def test_a_text_worked_by_hand(frame):

@@ -14,8 +14,7 @@ from linecycle.llm.queries import archived_pages
 from linecycle.llm.statements import ARCHIVED_PAGES
 from linecycle.llm.warc_files import normalise_archives, read_archives, read_index
 from linecycle.llm.warc_records import list_captures, write_archives
-from tests.llm.support import assert_matches_statement
-from tests.support.results import assert_rows, rows_of
+from tests.support.results import assert_matches_sql, assert_rows, rows_of
 
 
 def record(block: bytes, kind: bytes = b"resource") -> bytes:
@@ -34,7 +33,7 @@ def round_trip(pages, folder: Path, **options):
 
 
 def test_the_query_matches_its_statement(spark, sample):
-    assert_matches_statement(archived_pages(spark, sample), ARCHIVED_PAGES, sample)
+    assert_matches_sql(archived_pages(spark, sample), ARCHIVED_PAGES, sample)
 
 
 def test_every_record_becomes_a_member_that_the_index_points_to(spark, tmp_path):
