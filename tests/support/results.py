@@ -12,6 +12,7 @@ _SPARK_TYPES = {
     "INTEGER": "int",
     "DOUBLE": "double",
     "VARCHAR": "string",
+    "BOOLEAN": "boolean",
     "DATE": "date",
     "TIMESTAMP": "timestamp_ntz",
 }
