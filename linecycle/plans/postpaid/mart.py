@@ -1,5 +1,6 @@
 """All feature groups of the postpaid lines in one table, and that table prepared for a model."""
 
+from collections import ChainMap
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from linecycle.functions.dates import DAYS_PER_MONTH
 from linecycle.functions.labels import first_that_holds
 from linecycle.functions.numbers import flag, or_zero, ratio
-from linecycle.functions.spans import period_of
+from linecycle.functions.spans import Days, period_of, shift_period
 from linecycle.ml.encoding import encode_by_target_mean
 from linecycle.operators.joins import lookup, widen
 from linecycle.plans import defaults
@@ -21,13 +22,22 @@ from linecycle.plans.postpaid.base import (
     with_entry_and_exit,
 )
 from linecycle.plans.postpaid.categories import NOT_PORTED, OTHER, plan_categories, sale_categories
-from linecycle.plans.postpaid.contacts import complaint_recurrence, port_code_activity, rival_calls, rival_messages
+from linecycle.plans.postpaid.contacts import (
+    PORT_CODE_DAYS,
+    RECENT_DAYS,
+    RECURRENCE_DAYS,
+    complaint_recurrence,
+    port_code_activity,
+    rival_calls,
+    rival_messages,
+)
 from linecycle.plans.postpaid.usage import NO_TRAFFIC, dominant_network, postpaid_usage_30d, voice_history_13m
+from linecycle.session import side_by_side
 from linecycle.sources.delimited import export_csv
-from linecycle.sources.folders import output_folder
+from linecycle.sources.folders import materialize, output_folder
 from linecycle.sources.tables import replace_table
 from linecycle.sources.warehouse import Source, Warehouse
-from linecycle.vocabulary import LINE, MIGRATION_IN, NEW_LINE, NUMBER, OWN, PORT_IN
+from linecycle.vocabulary import COMES, LINE, MIGRATION_IN, NEW_LINE, NUMBER, OWN, PORT_IN, POSTPAID
 
 CATEGORIES = [
     "activation",
@@ -65,7 +75,9 @@ def postpaid_churn_mart(
 
     A missing figure is 0 and a missing category has a label of its own; only the phone number may be null.
     """
-    warehouse, period = Warehouse(spark, source), period_of(day)
+    whole, period = Warehouse(spark, source), period_of(day)
+    warehouse = _narrowed(whole, day)
+    with_whole_log = ChainMap({"line_event": whole.table("line_event")}, warehouse.tables)
     lines = with_entry_and_exit(warehouse, alive_lines(warehouse, day, *_ROW_COLUMNS), day)
     base = warehouse.with_dealer(warehouse.with_plan(lines), "channel", "region").select(
         LINE, NUMBER, *base_features(day), *churn_labels(day), "activation", *sale_categories(), *plan_categories()
@@ -79,7 +91,7 @@ def postpaid_churn_mart(
         complaint_recurrence(spark, warehouse.tables, day),
         line_number_in_client(spark, warehouse.tables, period).select(LINE, "line_number"),
         billing_summary(spark, warehouse.tables, day),
-        postpaid_risk_flags(spark, warehouse.tables, period),
+        postpaid_risk_flags(spark, with_whole_log, period),
         rival_calls(warehouse, day),
     )
     codes = port_code_activity(spark, warehouse.tables, day).drop("code_day", "order_day")
@@ -107,6 +119,21 @@ def postpaid_model_table(
     return stored.select(LINE, *CATEGORIES, "churn", "port_churn")
 
 
+def _narrowed(warehouse: Warehouse, day: date) -> Warehouse:
+    """The warehouse with only those movements and recent log entries that the feature groups share, scanned once."""
+    period = period_of(day)
+    activated = (F.col("movement") == COMES) & (F.col("period") <= period)
+    recent = Days.around(day, -max(RECURRENCE_DAYS, PORT_CODE_DAYS, RECENT_DAYS), 0)
+    shared = {
+        "subscriber_month": warehouse.movements(POSTPAID).where(
+            activated | F.col("period").isin(period, shift_period(period, 1))
+        ),
+        "line_event": warehouse.table("line_event", recent).drop("note"),
+    }
+    stored = side_by_side(warehouse.spark, materialize, shared.values())
+    return Warehouse(warehouse.spark, ChainMap(dict(zip(shared, stored)), warehouse.tables))
+
+
 def _day_folder(spark: SparkSession, out: str | None, day: date) -> str:
     return f"{output_folder(spark, out)}/postpaid_churn/{day:%Y%m%d}"
 
