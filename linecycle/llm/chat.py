@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from linecycle.llm.corpus import or_empty
 from linecycle.llm.template_compiler import compile_template
+from linecycle.operators.joins import having, lacking, stack
+from linecycle.operators.ranking import number_rows
+from linecycle.sources.folders import discard, materialize
 
 _RENDERED = "text string, loss_spans array<struct<start: bigint, end: bigint>>"
 _DIGESTS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
@@ -75,10 +78,11 @@ _STANDARD_TURN = re.compile(r"<\|role\|>(.*?)<\|text\|>(.*?)<\|end\|>", re.DOTAL
 def format_conversations(turns: DataFrame, chat: ChatFormat = STANDARD_FORMAT, part_turns: int = 256) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    A conversation comes out in one row for each range of ``part_turns`` turn numbers that it uses, so a very long
-    one is spread over tasks, and an ordinary one is a single row. A row has ``conv_id``, ``part`` from 0, ``n_parts``,
-    ``text``, and ``loss_spans``: the ranges of its code points between generation markers. The template sees the
-    conversation as a whole, so the texts of the parts add up to its full rendering.
+    A conversation comes out in one row for each range of ``part_turns`` turn numbers that it uses, and in several
+    where tied or null numbers put more than ``part_turns`` messages in a range. So a very long one is spread over
+    tasks, and an ordinary one is a single row. A row has ``conv_id``, ``part`` from 0, ``n_parts``, ``text``, and
+    ``loss_spans``: the ranges of its code points between generation markers. The template sees the conversation as a
+    whole, so the texts of the parts add up to its full rendering.
 
     Messages have a ``role`` and a ``content``, both escaped and empty if null. They go by turn with null last, then by
     role and text; a repeated row is said twice. The rows with a null ``conv_id`` are one conversation.
@@ -124,12 +128,9 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
 
 def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
     """Each part's ordered ``messages`` and its place in its conversation. Only the first of these shuffles texts."""
-    key = F.struct("conv_id", F.floor(F.col("turn") / part_turns).alias("range")).alias("key")
-    message = F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("content"))
-    by_part = turns.select(key, message.alias("message")).groupBy("key")
-
+    by_part = _keyed_messages(turns, part_turns).groupBy("key")
     whole = Window.partitionBy("key.conv_id")
-    so_far = whole.orderBy(F.col("key.range").asc_nulls_last())
+    so_far = whole.orderBy(F.col("key.range").asc_nulls_last(), "key.piece")
     places = by_part.count().select(
         "key",
         (F.row_number().over(so_far) - 1).alias("part"),
@@ -140,6 +141,24 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
     return by_part.agg(F.sort_array(F.collect_list("message")).alias("messages")).join(places, "key")
 
 
+def _keyed_messages(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Every ``message`` with the ``key`` of its part, which at most ``part_turns`` messages share.
+
+    The messages of a crowded range are numbered in range partitions, and cut into pieces by that number.
+    """
+    key = F.struct("conv_id", F.floor(F.col("turn") / part_turns).alias("range")).alias("key")
+    said = or_empty("role").alias("role"), or_empty("text").alias("content")
+    messages = turns.select(key, F.struct(F.isnull("turn").alias("unnumbered"), "turn", *said).alias("message"))
+    crowded = materialize(messages.groupBy("key").count().where(F.col("count") > part_turns))
+
+    # The ids tell repeated rows apart. They are stored, so that a task that runs again sees the same ones.
+    crowds = materialize(having(messages, crowded, "key").withColumn("id", F.monotonically_increasing_id()))
+    numbered = number_rows(crowds, "key", ["message", "id"], "number")
+    discard(crowds)
+    part_key = F.col("key").withField("piece", F.ceil(F.col("number") / part_turns)).alias("key")
+    return stack(lacking(messages, crowded, "key"), numbered).select(part_key, "message")
+
+
 def _in_portions(batches: Iterable[pa.Array | pa.RecordBatch]) -> Iterator[list[dict]]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):

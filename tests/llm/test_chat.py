@@ -73,6 +73,20 @@ def test_a_long_conversation_is_split_into_parts_that_add_up(frame):
     assert_round_trip(formatted, turns)
 
 
+def test_tied_null_and_repeated_turns_never_overfill_a_part(frame, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    turns = [(None, row % 3 or None, ("user", "assistant")[row % 2], f"text {row}") for row in range(900)]
+    turns += [(1, 70, "assistant", "again")] * 500 + [(1, 0, "user", "first"), (1, 200, "user", "last")]
+    turns += [(2, 0, "user", "alone")]
+    formatted = format_conversations(frame(TURNS, *turns), part_turns=50)
+    parts = formatted.sort("part").collect()
+    assert max(part.text.count("<|role|>") for part in parts) == 50
+    for conv_id in (None, 1, 2):
+        whole = "".join(part.text for part in parts if part.conv_id == conv_id)
+        assert whole.rfind("<s>") == 0 and whole.find("</s>") == len(whole) - len("</s>")
+    assert_round_trip(formatted, turns)
+
+
 def test_an_empty_table_and_a_control_string_that_cannot_be_broken(frame):
     assert_round_trip(format_conversations(frame(TURNS)), [])
     with pytest.raises(ValueError, match="control string"):
