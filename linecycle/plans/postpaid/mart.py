@@ -32,9 +32,8 @@ from linecycle.plans.postpaid.contacts import (
     rival_messages,
 )
 from linecycle.plans.postpaid.usage import NO_TRAFFIC, dominant_network, postpaid_usage_30d, voice_history_13m
-from linecycle.session import side_by_side
 from linecycle.sources.delimited import export_csv
-from linecycle.sources.folders import materialize, output_folder
+from linecycle.sources.folders import output_folder
 from linecycle.sources.tables import replace_table
 from linecycle.sources.warehouse import Source, Warehouse
 from linecycle.vocabulary import COMES, LINE, MIGRATION_IN, NEW_LINE, NUMBER, OWN, PORT_IN, POSTPAID
@@ -124,14 +123,8 @@ def _narrowed(warehouse: Warehouse, day: date) -> Warehouse:
     period = period_of(day)
     activated = (F.col("movement") == COMES) & (F.col("period") <= period)
     recent = Days.around(day, -max(RECURRENCE_DAYS, PORT_CODE_DAYS, RECENT_DAYS), 0)
-    shared = {
-        "subscriber_month": warehouse.movements(POSTPAID).where(
-            activated | F.col("period").isin(period, shift_period(period, 1))
-        ),
-        "line_event": warehouse.table("line_event", recent).drop("note"),
-    }
-    stored = side_by_side(warehouse.spark, materialize, shared.values())
-    return Warehouse(warehouse.spark, ChainMap(dict(zip(shared, stored)), warehouse.tables))
+    movements = warehouse.movements(POSTPAID).where(activated | F.col("period").isin(period, shift_period(period, 1)))
+    return warehouse.narrowed(subscriber_month=movements, line_event=warehouse.table("line_event", recent).drop("note"))
 
 
 def _day_folder(spark: SparkSession, out: str | None, day: date) -> str:

@@ -45,6 +45,11 @@ LONGEST_MONTH = 31
 def prepaid_churn_base(spark: SparkSession, source: Source, period: int = defaults.PREPAID_MART_PERIOD) -> DataFrame:
     """Label a month's lines as ported out or staying, with tenure, quality and their dealer's churn record."""
     warehouse = Warehouse(spark, source)
+    return labelled_lines(warehouse, period, dealer_churn_ratios(warehouse, period))
+
+
+def labelled_lines(warehouse: Warehouse, period: int, dealer_ratios: DataFrame) -> DataFrame:
+    """The rows of ``prepaid_churn_base``. Of all movements, the warehouse needs only the ``shared_movements``."""
     lines = last_loaded(
         _stayers_and_port_outs(warehouse, period).where(F.col("state").isin(ACTIVE, TERMINATED)),
         flag(F.col("movement_type") == PORT_OUT).alias("label"),
@@ -59,13 +64,11 @@ def prepaid_churn_base(spark: SparkSession, source: Source, period: int = defaul
         F.col("probability").alias("bad_probability"),
         "dealer_key",
     )
-    entries = warehouse.movements(PREPAID).where(
-        (F.col("period") <= period) & F.col("movement_type").isin(MIGRATION_IN, NEW_LINE)
-    )
+    entries = warehouse.movements(PREPAID).where(_enters_by(period))
     migrated = flag(F.col("movement_type") == MIGRATION_IN).alias("from_postpaid")
     return (
         widen(lines, LINE, quality, latest_per_key(entries, LINE, ROW_ORDER, migrated))
-        .join(_dealer_churn_ratios(warehouse, period), "dealer_key", "left")
+        .join(dealer_ratios, "dealer_key", "left")
         .select(*lines.columns, "bad_quality", "bad_probability", "dealer_churn_ratio", "from_postpaid")
         .fillna(0, ["bad_quality", "bad_probability", "from_postpaid"])
     )
@@ -128,11 +131,13 @@ def recharge_package_history(
     return wide.fillna(0).select(LINE, F.inline(F.array(*[_span_summary(span) for span in spans])))
 
 
-def _stayers_and_port_outs(warehouse: Warehouse, period: int) -> DataFrame:
-    return warehouse.movements(PREPAID, period).where(F.col("movement_type").isin(STAYS, PORT_OUT))
+def shared_movements(warehouse: Warehouse, period: int) -> DataFrame:
+    """The movements from which the feature groups take their lines, and how each line came to prepaid."""
+    rows = warehouse.movements(PREPAID).where(_stays_or_ports_out_in(period) | _enters_by(period))
+    return rows.select(*ROW_ORDER, LINE, NUMBER, "service", "movement_type", "state", "port_origin", "start_date")
 
 
-def _dealer_churn_ratios(warehouse: Warehouse, period: int) -> DataFrame:
+def dealer_churn_ratios(warehouse: Warehouse, period: int) -> DataFrame:
     """Per point of sale, its company's disconnections per hundred activations before the month."""
     companies = (
         dealer_counts(warehouse).where(F.col("period") < period).groupBy("dealer_name").agg(*gross_and_churn())
@@ -141,6 +146,18 @@ def _dealer_churn_ratios(warehouse: Warehouse, period: int) -> DataFrame:
     return warehouse.table("dealer").join(companies, "dealer_name").select("dealer_key", per_hundred)
 
 
+def _stayers_and_port_outs(warehouse: Warehouse, period: int) -> DataFrame:
+    return warehouse.movements(PREPAID).where(_stays_or_ports_out_in(period))
+
+
+def _stays_or_ports_out_in(period: int) -> Column:
+    return (F.col("period") == period) & F.col("movement_type").isin(STAYS, PORT_OUT)
+
+
+def _enters_by(period: int) -> Column:
+    return (F.col("period") <= period) & F.col("movement_type").isin(MIGRATION_IN, NEW_LINE)
+
+
 def _contacts(warehouse: Warehouse, month: Days) -> DataFrame:
     complaint = (F.col("kind") == "ticket") & (F.col("topic") == "QUEJA")
     rival_call = (F.col("kind") == "rival_call") & month.contain("ts")

@@ -8,10 +8,12 @@ from linecycle.operators.joins import widen
 from linecycle.plans import defaults
 from linecycle.plans.prepaid.features import (
     WEEKDAYS,
-    prepaid_churn_base,
+    dealer_churn_ratios,
+    labelled_lines,
     prepaid_usage_signals,
     recharge_package_history,
     recharge_time_profile,
+    shared_movements,
 )
 from linecycle.session import side_by_side
 from linecycle.sources.folders import output_folder
@@ -30,12 +32,13 @@ def prepaid_churn_mart(
     The feature groups are stored as tables of their own beside the mart.
     """
     folder = f"{output_folder(spark, out)}/prepaid_churn/{period}"
-    tables = Warehouse(spark, source).tables
+    whole = Warehouse(spark, source)
+    shared = whole.narrowed(subscriber_month=shared_movements(whole, period))
     groups = {
-        "base": lambda: prepaid_churn_base(spark, tables, period),
-        "signals": lambda: prepaid_usage_signals(spark, tables, period).select(LINE, *SIGNALS),
-        "timing": lambda: recharge_time_profile(spark, tables, period).drop(*WEEKDAYS),
-        "spending": lambda: recharge_package_history(spark, tables, period, spans=["all"]).drop("span"),
+        "base": lambda: labelled_lines(shared, period, dealer_churn_ratios(whole, period)),
+        "signals": lambda: prepaid_usage_signals(spark, shared.tables, period).select(LINE, *SIGNALS),
+        "timing": lambda: recharge_time_profile(spark, shared.tables, period).drop(*WEEKDAYS),
+        "spending": lambda: recharge_package_history(spark, shared.tables, period, spans=["all"]).drop("span"),
     }
     base, *features = side_by_side(spark, lambda name: replace_table(groups[name](), folder, name), groups)
     mart = widen(base, LINE, *features).fillna(0)

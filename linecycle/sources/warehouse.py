@@ -2,6 +2,7 @@
 
 import operator
 import os
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from linecycle.functions.spans import Days
 from linecycle.operators.expectations import require_schema
 from linecycle.session import side_by_side
+from linecycle.sources.folders import materialize
 from linecycle.sources.schemas import EVENT_PERIOD, EVENT_TIMES, EVENT_YMD, TABLES
 
 Source = str | os.PathLike | Mapping[str, DataFrame]
@@ -62,6 +64,11 @@ class Warehouse:
                 rows = rows.where(reduce(operator.or_, [tests[column](days, column) for days in spans]))
         return rows.drop(EVENT_PERIOD, EVENT_YMD) if name in EVENT_TIMES else rows
 
+    def narrowed(self, **parts: DataFrame) -> "Warehouse":
+        """This warehouse with stored parts in place of some tables, so that the steps of a job share one scan."""
+        stored = side_by_side(self.spark, materialize, parts.values())
+        return Warehouse(self.spark, ChainMap(dict(zip(parts, stored)), self.tables))
+
     def check_schemas(self, *names: str) -> None:
         """Fail unless the tables, as stored, have every declared column with its declared type.
 
