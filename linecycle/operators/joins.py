@@ -38,6 +38,15 @@ def having(rows: DataFrame, others: DataFrame, on: Names) -> DataFrame:
     return lookup(rows, others.select(*as_names(on)).distinct(), on, "left_semi")
 
 
+def groups_having(groups: DataFrame, others: DataFrame, on: Names) -> DataFrame:
+    """Of freshly aggregated rows, a bounded few per key, those whose key occurs in ``others``.
+
+    If ``others`` is small enough to broadcast, Spark moves this join ahead of the aggregation. If not, only the
+    groups are shuffled, where ``having`` ahead of the aggregation would shuffle every row.
+    """
+    return groups.join(others.select(*as_names(on)).distinct(), as_names(on), "left_semi")
+
+
 def lacking(rows: DataFrame, others: DataFrame, on: Names) -> DataFrame:
     """The rows whose key does not occur in ``others``; it may be hot on both sides."""
     return lookup(rows, others.select(*as_names(on)).distinct(), on, "left_anti")

@@ -16,7 +16,7 @@ from linecycle.functions.aggregates import total
 from linecycle.functions.columns import ColumnOrName, as_column
 from linecycle.functions.dates import HOURS_PER_DAY, hour_index
 from linecycle.functions.numbers import or_zero
-from linecycle.operators.joins import lookup, stack
+from linecycle.operators.joins import groups_having, lookup, stack
 from linecycle.sources.folders import materialize
 
 SLOT = "slot"
@@ -67,21 +67,31 @@ class Latest:
 Measure = Sum | Next | Latest
 
 
-def measure_at(anchors: DataFrame, events: DataFrame, key: str, **measures: Measure) -> DataFrame:
+def measure_at(anchors: DataFrame, events: DataFrame, key: str, prune: bool = False, **measures: Measure) -> DataFrame:
     """One row per distinct key and slot of ``anchors``, with the measures taken over that key's events.
 
-    Both frames have the column ``key`` and a whole-numbered ``slot``.
+    Both frames have the column ``key`` and a whole-numbered ``slot``. ``prune`` drops the timelines of keys without
+    an anchor before the windows slide. It changes no result, and suits anchors on many of the keys; where they are
+    on few, narrow the events with ``in_reach`` instead.
     """
     marks = stack(
         anchors.select(key, SLOT, F.lit(True).alias("_anchor")),
         events.select(key, SLOT, *[as_column(measure.value).alias(name) for name, measure in measures.items()]),
     )
-    return _measure(marks, key, {name: replace(measure, value=name) for name, measure in measures.items()})
+    named = {name: replace(measure, value=name) for name, measure in measures.items()}
+    return _measure(marks, key, named, keys=anchors if prune else None)
 
 
-def with_measures(rows: DataFrame, events: DataFrame, key: str, **measures: Measure) -> DataFrame:
+def with_measures(rows: DataFrame, events: DataFrame, key: str, prune: bool = False, **measures: Measure) -> DataFrame:
     """Add the measures of ``measure_at`` to every row; they are null on a row without a key or a slot."""
-    return lookup(rows, measure_at(rows, events, key, **measures), [key, SLOT])
+    return lookup(rows, measure_at(rows, events, key, prune, **measures), [key, SLOT])
+
+
+def in_reach(events: DataFrame, anchors: DataFrame, key: str, first: int, last: int) -> DataFrame:
+    """The events from ``first`` slots after their key's earliest anchor through ``last`` slots after its latest."""
+    reach = anchors.groupBy(key).agg((F.min(SLOT) + first).alias("_from"), (F.max(SLOT) + last).alias("_to"))
+    reached = F.col(SLOT).between(F.col("_from"), F.col("_to"))
+    return lookup(events, reach, key, "inner").where(reached).select(*events.columns)
 
 
 def with_trailing_totals(
@@ -112,10 +122,12 @@ def with_trailing_totals(
     return lookup(rows, totals, [key, until]).fillna(0, names)
 
 
-def _measure(marks: DataFrame, key: str, measures: Mapping[str, Measure]) -> DataFrame:
+def _measure(marks: DataFrame, key: str, measures: Mapping[str, Measure], keys: DataFrame | None = None) -> DataFrame:
     """The measures at every slot that has an anchor. ``marks`` holds both the events and the anchors."""
     in_slots = [measure.in_slot().alias(name) for name, measure in measures.items()]
     slots = marks.dropna(subset=[key, SLOT]).groupBy(key, SLOT).agg(F.max("_anchor").alias("_anchor"), *in_slots)
+    if keys is not None:
+        slots = groups_having(slots, keys, key)
     timeline = Window.partitionBy(key)
     measured = slots.withColumns({name: measure.at_anchor(name, timeline) for name, measure in measures.items()})
     return measured.where("_anchor").drop("_anchor")

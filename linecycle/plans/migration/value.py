@@ -10,9 +10,9 @@ from linecycle.functions.dates import day_index, month_index, month_key
 from linecycle.functions.labels import Bands
 from linecycle.functions.numbers import or_zero
 from linecycle.operators.distribution import describe
-from linecycle.operators.joins import having, lookup, stack, widen
+from linecycle.operators.joins import groups_having, having, lookup, stack, widen
 from linecycle.operators.picks import earliest_per_key, latest_per_key
-from linecycle.operators.timeline import SLOT, Sum, with_measures
+from linecycle.operators.timeline import SLOT, Sum, in_reach, with_measures
 from linecycle.plans.lines import last_loaded_per_month, previous_segments, with_quality
 from linecycle.plans.migration.moves import arrivals, departures, is_arrival, is_departure
 from linecycle.plans.prepaid.activity import with_last_month_spend
@@ -28,6 +28,7 @@ MEAN_SPEND_BANDS = Bands(SPEND_EDGES, ["1. 0-5K", "2. 5k-10k", "3. 10k-15k", "4.
 LAST_SPEND_BANDS = Bands(SPEND_EDGES, ["0-5K", "5K-10K", "10K-15K", "15K-20K", ">=20K"])
 
 LAST_MONTH = timedelta(days=30)
+DAYS_BACK = (30, 60, 90)
 
 
 def migration_table(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
@@ -36,11 +37,13 @@ def migration_table(spark: SparkSession, source: Source, out: str | None = None)
     The table is pipe-separated text. A second export counts the prepaid and postpaid sides per month, which
     should be about equal.
     """
-    warehouse, folder = Warehouse(spark, source), output_folder(spark, out)
+    whole, folder = Warehouse(spark, source), output_folder(spark, out)
+    warehouse = whole.narrowed(subscriber_month=whole.movements().where(is_departure() | is_arrival()))
     details = ["row_id", *LINE_MONTH, "rfm_segment", "tenure_days"]
-    leaving = materialize(departures(warehouse).select(*details, day_index("end_date").alias(SLOT)))
-    topups = having(warehouse.table("recharge"), leaving, LINE).withColumn(SLOT, day_index("ts"))
-    months_back = {f"amount_{days}": Sum("amount", 1 - days, 30 - days) for days in (30, 60, 90)}
+    leaving = departures(warehouse).select(*details, day_index("end_date").alias(SLOT))
+    dated = warehouse.table("recharge").withColumn(SLOT, day_index("ts"))
+    topups = in_reach(dated, leaving, LINE, 1 - max(DAYS_BACK), 0)
+    months_back = {f"amount_{days}": Sum("amount", 1 - days, 30 - days) for days in DAYS_BACK}
     before = with_measures(leaving, topups, LINE, **months_back).fillna(0, list(months_back))
     before = with_quality(warehouse, before, unscored=0).withColumn(
         "mean_amount", F.bround(sum(map(F.col, months_back)) / len(months_back))
@@ -56,7 +59,6 @@ def migration_table(spark: SparkSession, source: Source, out: str | None = None)
     )
     sides = (
         warehouse.movements()
-        .where(is_departure() | is_arrival())
         .groupBy("period")
         .agg(F.count_if(is_departure()).alias("prepaid_rows"), F.count_if(is_arrival()).alias("postpaid_rows"))
     )
@@ -163,9 +165,9 @@ def migrant_spend_summary(spark: SparkSession, source: Source) -> DataFrame:
 def _postpaid_side(warehouse: Warehouse) -> DataFrame:
     """Per arrival, its plan and dealer and the line's last paid bill; an unpaid bill overrules any paid one."""
     unpaid_last = [F.isnull("pay_ts"), "pay_ts", "bill_id"]
-    of_migrants = having(warehouse.table("bill"), warehouse.movements().where(is_arrival()), LINE)
-    bills = latest_per_key(of_migrants, LINE, unpaid_last, F.col("state").alias("bill_state"), "pay_ts")
-    sold = arrivals(warehouse, "plan_key", "dealer_key").join(bills, LINE, "left")
+    bills = latest_per_key(warehouse.table("bill"), LINE, unpaid_last, F.col("state").alias("bill_state"), "pay_ts")
+    of_migrants = groups_having(bills, warehouse.movements().where(is_arrival()), LINE)
+    sold = arrivals(warehouse, "plan_key", "dealer_key").join(of_migrants, LINE, "left")
     return warehouse.with_dealer(warehouse.with_plan(sold), "channel", "dealer_name").select(
         *LINE_MONTH, "plan_name", "plan_price", "channel", "dealer_name", "bill_state", "pay_ts"
     )

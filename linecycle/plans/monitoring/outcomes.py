@@ -31,14 +31,14 @@ def topup_outcome_table(spark: SparkSession, source: Source, out: str | None = N
     warehouse = Warehouse(spark, source)
     scores = predictions(warehouse)
     days = window_days(scores)
-    purchases = stack(events_on(warehouse, "recharge", Days(days.first)), events_on(warehouse, "package_sale", days))
+    purchases = stack(_topups_from(warehouse, days), events_on(warehouse, "package_sale", days))
     numbered = number_rows(scores.select(LINE, SLOT, "prediction", *SCORE_ORDER), LINE, SCORE_ORDER, "nth")
     sums = {
         **_topup_sums(),
         "packages": Sum(F.when(F.col("sale_id").isNotNull(), 1), 0, WINDOW_DAYS),
         "package_amount": Sum("price", 0, WINDOW_DAYS),
     }
-    followed = with_measures(numbered, having(purchases, scores, LINE), LINE, **sums, next=_next_topup())
+    followed = with_measures(numbered, purchases, LINE, prune=True, **sums, next=_next_topup())
     outcomes = followed.fillna(0, list(sums)).select(
         "score_id",
         LINE,
@@ -92,14 +92,14 @@ def predictions(warehouse: Warehouse, version: str | None = None) -> DataFrame:
 
 def with_outcome(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
     """Add ``recharges`` and ``amount`` of each prediction's window, and its ``cell`` of the confusion matrix."""
-    topups, sums = having(events_on(warehouse, "recharge", window_days(scores)), scores, LINE), _topup_sums()
-    return with_measures(scores, topups, LINE, **sums).fillna(0, list(sums)).withColumn("cell", _cell())
+    topups, sums = events_on(warehouse, "recharge", window_days(scores)), _topup_sums()
+    return with_measures(scores, topups, LINE, prune=True, **sums).fillna(0, list(sums)).withColumn("cell", _cell())
 
 
 def with_next_topup(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
     """Add ``next_ts``, ``next_amount`` and ``days_to_next`` of the first top-up from the prediction day on."""
-    topups = having(events_on(warehouse, "recharge", Days(window_days(scores).first)), scores, LINE)
-    return with_measures(scores, topups, LINE, next=_next_topup()).select(*scores.columns, *_next_topup_columns())
+    followed = with_measures(scores, _topups_from(warehouse, window_days(scores)), LINE, prune=True, next=_next_topup())
+    return followed.select(*scores.columns, *_next_topup_columns())
 
 
 def packages_in_windows(warehouse: Warehouse, scores: DataFrame, days: Days) -> DataFrame:
@@ -134,6 +134,15 @@ def events_on(warehouse: Warehouse, table: str, days: Days) -> DataFrame:
     return warehouse.table(table, days).withColumn(SLOT, day_index("ts"))
 
 
+def _topups_from(warehouse: Warehouse, days: Days) -> DataFrame:
+    """The top-ups of some days and of all later ones.
+
+    Of the later ones only a line's first can matter. They share a slot, so tasks reduce them before the shuffle.
+    """
+    later = F.unix_date(F.lit(days.last).cast("date")) + 1
+    return events_on(warehouse, "recharge", Days(days.first)).withColumn(SLOT, F.least(SLOT, later))
+
+
 def _topup_sums() -> dict[str, Sum]:
     return {
         "recharges": Sum(F.when(F.col("event_id").isNotNull(), 1), 0, WINDOW_DAYS),

@@ -3,18 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
-from linecycle.operators.joins import having, lacking, lookup, repeat_for, stack, widen, with_group_values
+from linecycle.operators.joins import (
+    groups_having,
+    having,
+    lacking,
+    lookup,
+    repeat_for,
+    stack,
+    widen,
+    with_group_values,
+)
 from linecycle.operators.shares import count_by
 from tests.support.results import assert_rows
-
-# Makes a few megabytes behave like a table that is too large to broadcast and has oversized partitions.
-LARGE_TABLES = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "24",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-}
+from tests.support.settings import LARGE_TABLES
 
 
 @pytest.fixture
@@ -39,6 +40,15 @@ def test_widening_keeps_every_row_of_the_base(frame):
     assert_rows(wide, [(1, 5, None), (2, None, None)])
 
 
+@pytest.mark.parametrize("broadcast_limit, joined_first", [("10m", True), ("-1", False)])
+def test_rows_are_narrowed_before_grouping_only_by_a_small_table(frame, rows, configure, broadcast_limit, joined_first):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    kept = groups_having(rows.groupBy("key").count(), frame("key int", (1,), (1,), (3,), (None,)), "key")
+    last_step_first = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert (last_step_first.index("count(1)") < last_step_first.index("LeftSemi")) == joined_first
+    assert_rows(kept, [(1, 2)])
+
+
 def test_stacking_matches_columns_by_name(frame):
     assert_rows(stack(frame("a int, b int", (1, 2)), frame("c int, a int", (3, 4))), [(1, 2, None), (4, None, 3)])
 

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from linecycle.functions.dates import moment
-from linecycle.operators.timeline import SLOT, Latest, Next, Sum, with_measures, with_trailing_totals
+from linecycle.operators.timeline import SLOT, Latest, Next, Sum, in_reach, with_measures, with_trailing_totals
 from tests.support.results import assert_rows
 
 
-def test_measures_match_a_scan_of_all_events(frame):
+@pytest.mark.parametrize("prune", [False, True])
+def test_measures_match_a_scan_of_all_events(frame, prune):
     draw = random.Random(2)
 
     def place():
@@ -31,6 +32,7 @@ def test_measures_match_a_scan_of_all_events(frame):
         frame("key int, slot int", *anchors),
         frame("key int, slot int, id int, value int", *events),
         "key",
+        prune,
         around=Sum("value", -2, 3),
         next=Next(F.struct("id")),
         latest=Latest(F.struct("id")),
@@ -38,6 +40,12 @@ def test_measures_match_a_scan_of_all_events(frame):
     assert_rows(measured.select("key", SLOT, "around", "next.id", F.col("latest.id").alias("latest")), expected)
 
 
+def test_the_reach_of_a_key_includes_both_ends(frame):
+    anchors = frame("key int, slot int", (1, 5), (1, 7), (1, None), (2, None), (None, 5))
+    events = frame("key int, slot int", *[(key, slot) for key in (1, 2, 3, None) for slot in (2, 3, 8, 9, None)])
+    assert_rows(in_reach(events, anchors, "key", -2, 1), [(1, 3), (1, 8)])
+
+
 @pytest.mark.parametrize("days", [1, 3])
 def test_trailing_totals_include_both_ends_to_the_microsecond(frame, days):
     draw = random.Random(days)
