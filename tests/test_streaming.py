@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from linecycle.functions.spans import ymd_of
 from linecycle.operators.expectations import ExpectationError
 from linecycle.sources.schemas import TABLES
+from linecycle.sources.tables import PartitionedTable
 from linecycle.sources.warehouse import Warehouse
 from linecycle.streaming.day_log import DayLog
 from linecycle.streaming.live_table import LiveTable
@@ -20,6 +21,7 @@ from linecycle.streaming.riders import RIDER_ALERTS, keep_rider_alerts
 from linecycle.streaming.topups import DAILY_TOTALS, LAST_RECHARGES, keep_daily_totals, keep_last_recharges
 from linecycle.vocabulary import LINE, NUMBER
 from tests.support.results import assert_rows
+from tests.support.settings import LARGE_TABLES
 
 DELIVERIES = 3
 
@@ -142,6 +144,28 @@ def test_rows_that_are_months_late_pair_up_and_only_their_days_are_read(spark, f
     assert_rows(prediction_hits(spark, out).select("score_id", "event_id"), [(1, 1), (2, 2), (9, 9)])
 
 
+def test_a_line_with_a_third_of_a_days_topups_is_matched_by_many_tasks(spark, out, tmp_path, configure, monkeypatch):
+    configure(LARGE_TABLES)
+    per_task = []
+
+    def stream(table, size, **values):
+        declared = spark.createDataFrame([], TABLES[table]).schema
+        columns = [F.expr(values.get(field.name, "NULL")).cast(field.dataType).alias(field.name) for field in declared]
+        spark.range(0, size, numPartitions=12).select(*columns).write.parquet(str(tmp_path / table))
+        return arriving(spark, str(tmp_path / table), table)
+
+    def count_per_task(table, hits, folder):
+        per_task.extend(hits.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas().value_counts())
+
+    monkeypatch.setattr(PartitionedTable, "replace_partitions", count_per_task)
+    scores = stream("model_score", 5_000, subscriber_id="id", model="'topup'", version="'V2.1'", pred_ymd="20240110")
+    line = "if(id % 3 = 0, 0, id % 5000)"
+    topups = stream("recharge", 120_000, event_id="xxhash64(id)", subscriber_id=line, ts="'2024-01-12'")
+    keep_prediction_hits(scores, topups, out).awaitTermination()
+    assert sum(per_task) == 120_000
+    assert max(per_task) < 120_000 / 8
+
+
 def test_with_an_interval_a_job_keeps_reading(spark, rough, out, deliver):
     query = keep_last_recharges(deliver("recharge", 0), out, every="1 second", state_partitions=2)
     try:
