@@ -2,7 +2,8 @@
 
 1. A *seed* is the hash of a run of ``min_match`` words. A Bloom filter of fixed size lets only those seeds leave the
    scan of the corpus that the benchmark may have.
-2. Joining them to the benchmark's seeds gives the pairs of a text and an item that share enough of them.
+2. Joining them to the benchmark's seeds gives the pairs of a text and an item that share enough of them. Stock
+   phrases of the benchmark, such as an instruction before every question, count as shared without being joined.
 3. Greedy string tiling finds how much of the item each of these texts covers.
 
 The first two steps lose no pair. Copies of a text are tiled once, and the benchmark may be of any size: a fuller
@@ -14,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linecycle.functions.numbers import or_zero
@@ -28,6 +29,8 @@ from linecycle.sources.folders import discard, materialize
 # The filter has 8 MB. A seed's low bits choose a 64-bit cell, and six bits from each of these places a bit in it.
 _FILTER_CELLS = 2**20
 _BIT_CHOICES = (32, 40, 48)
+# A seed that more items than this have is part of a stock phrase. The number affects the work, never the result.
+_ITEMS_PER_SEED = 16
 _TILES = "array<struct<item_word: bigint, text_word: bigint, n_words: bigint>>"
 
 
@@ -81,28 +84,48 @@ def _held_items(documents: DataFrame, benchmark: DataFrame, overlap: Overlap, te
     """``item_id``, ``coverage`` and ``tiles`` for every item in every different text, whose fingerprint is ``key``."""
     items = benchmark.groupBy(F.col("text").alias("item")).agg(F.min("item_id").alias("item_id"))
     items = materialize(items.withColumns({"item_key": fingerprint("item"), **_seed_columns("item", overlap, None)}))
-    item_seeds = items.select("item_key", "n_words", F.explode("seeds").alias("seed"))
+    probes = materialize(_probes(items, overlap))
 
-    seeds = F.array_distinct(_seed_columns(text, overlap, _bloom_filter(item_seeds))["seeds"])
+    seeds = F.array_distinct(_seed_columns(text, overlap, _bloom_filter(probes))["seeds"])
     # Exploding in place of a filter keeps Spark from finding the seeds once for the filter and again for the result.
     seeded = documents.select(F.col(text).alias("text"), F.explode(F.array(seeds)).alias("seeds"))
     suspects = seeded.where(F.size("seeds") > 0).withColumn("key", fingerprint("text"))
     suspects = materialize(suspects.dropDuplicates(["key"]))
 
-    # A seed accounts for at most min_match words at each of its places in the item.
-    reach = item_seeds.groupBy("item_key", "n_words", "seed").agg((F.count("*") * overlap.min_match).alias("reach"))
-    shared = lookup(suspects.select("key", F.explode("seeds").alias("seed")), reach, "seed", "inner")
-    pairs = shared.groupBy("key", "item_key", "n_words").agg(F.sum("reach").alias("reach"))
-    pairs = pairs.where(F.col("reach") / F.col("n_words") >= overlap.min_coverage)
+    shared = lookup(suspects.select("key", F.explode("seeds").alias("seed")), probes, "seed", "inner")
+    pairs = shared.groupBy("key", "item_key", "n_words", "granted").agg(F.sum("reach").alias("reach"))
+    pairs = pairs.where((F.col("reach") + F.col("granted")) / F.col("n_words") >= overlap.min_coverage)
     pairs = lookup(pairs, items.select("item_key", "item_id", "item"), "item_key", "inner")
     pairs = lookup(pairs, suspects.select("key", "text"), "key", "inner")
 
     match = computed(partial(_tile, overlap), f"held array<struct<coverage: double, tiles: {_TILES}>>", "item", "text")
     held = materialize(pairs.select("key", "item_id", F.inline(match["held"])))
-    discard(items, suspects)
+    discard(items, probes, suspects)
     return held
 
 
+def _probes(items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Every ``seed`` by which an item is looked for, with its ``reach``: the most words that it can account for.
+
+    A stock phrase would pair every item that has it with every text that does. Unless such phrases alone cover enough
+    of an item, a text that holds it must share some other seed too. They are then left out, and the words that they
+    cover are ``granted`` to every text.
+    """
+    seeds = items.select("item_key", "n_words", F.posexplode("seeds").alias("place", "seed"))
+    spread = seeds.groupBy("seed").agg((F.count_distinct("item_key") > _ITEMS_PER_SEED).alias("stock"))
+    item, stock = Window.partitionBy("item_key"), F.col("stock")
+
+    # A seed counts only as far as the start of the next stock seed, so that overlaps count once.
+    later = item.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
+    span = F.least(F.min(F.when(stock, F.col("place"))).over(later) - F.col("place"), F.lit(overlap.min_match))
+    spanned = lookup(seeds, spread, "seed", "inner").withColumn("span", F.when(stock, span).otherwise(0))
+    covered = F.sum("span").over(item)
+    granted = F.when(covered / F.col("n_words") < overlap.min_coverage, covered).otherwise(0)
+    needed = spanned.withColumn("granted", granted).where(~stock | (F.col("granted") == 0))
+    reach = (F.count("*") * overlap.min_match).alias("reach")
+    return needed.groupBy("item_key", "n_words", "granted", "seed").agg(reach)
+
+
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {place}) & 63))" for place in _BIT_CHOICES))
     filled = seeds.groupBy(F.col("seed").bitwiseAND(_FILTER_CELLS - 1)).agg(F.bit_or(bits)).toArrow()

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from linecycle.llm import decontamination
 from linecycle.llm.decontamination import Overlap, drop_contaminated, flag_contaminated
 from linecycle.llm.queries import benchmark_contamination
 from linecycle.llm.tiling import greedy_tiles
@@ -94,3 +95,28 @@ def test_the_query_finds_every_verbatim_item_and_little_else(spark, sample):
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="coverage"):
         Overlap(min_coverage=0)
+
+
+def test_a_stock_phrase_pairs_no_texts_with_items_and_hides_no_item(frame, monkeypatch):
+    def words(name: str, count: int) -> str:
+        return " ".join(f"{name}x{place}" for place in range(count))
+
+    def count_and_join(rows, table, on, *how):
+        joined = lookup(rows, table, on, *how)
+        if on == "seed" and {"key", "item_key"} <= set(joined.columns):
+            meetings.append(joined.count())
+        return joined
+
+    meetings, lookup = [], decontamination.lookup
+    monkeypatch.setattr(decontamination, "lookup", count_and_join)
+    # The instruction is 16 of 40 words in forty items, and the story 20 of 24 in twenty others.
+    instruction, story = words("instruction", 16), words("story", 20)
+    items = [(item, f"{instruction} {words(f'question{item}', 24)}") for item in range(40)]
+    items += [(item, f"{story} {words(f'question{item}', 4)}") for item in range(40, 60)]
+    texts = [f"{words('question7', 4)} and {instruction}", f"{instruction} {words('question8', 3)}", story]
+    texts += [f"{instruction} {words(f'text{number}', 30)}" for number in range(200)]
+    documents = frame("doc_id int, text string", *enumerate(texts))
+    benchmark = frame("item_id int, text string", *items)
+    flagged = flag_contaminated(documents, benchmark).where("contaminated").sort("doc_id")
+    assert flagged.select("doc_id", "item_id", "n_items").collect() == [(0, 7, 1), (2, 40, 20)]
+    assert meetings == [1 + 3 + 20 * 17]
