@@ -77,7 +77,8 @@ def staged(spark: SparkSession, path: str) -> Iterator[str]:
     """A new path to write and check, which takes the place of ``path`` only if the block ends without an error.
 
     What was at ``path`` is kept in the folder ``_versions`` beside it, for rolling back; how long it stays there is
-    for its owner to decide. Between the two renames there is briefly nothing at ``path``, but never a part.
+    for its owner to decide. Between the two renames there is briefly nothing at ``path``, but never a part. If the
+    second one fails, the first is undone.
     """
     folder, _, name = path.rpartition("/")
     version = f"{folder}/{VERSIONS_FOLDER}/{name}.{uuid.uuid4().hex[:12]}"
@@ -88,10 +89,14 @@ def staged(spark: SparkSession, path: str) -> Iterator[str]:
     except BaseException:
         file_system.delete(draft, True)
         raise
-    moves = [(target, retired), (draft, target)] if file_system.exists(target) else [(draft, target)]
-    for origin, destination in moves:
-        if not file_system.rename(origin, destination):
-            raise OSError(f"could not rename {origin.toString()} to {destination.toString()}")
+    try:
+        if file_system.exists(target):
+            _rename(file_system, target, retired)
+        _rename(file_system, draft, target)
+    except BaseException:
+        if file_system.exists(retired) and not file_system.exists(target):
+            _rename(file_system, retired, target)
+        raise
     spark.catalog.refreshByPath(path)
 
 
@@ -128,6 +133,11 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved
 
 
+def _rename(file_system: JavaObject, origin: JavaObject, destination: JavaObject) -> None:
+    if not file_system.rename(origin, destination):
+        raise OSError(f"could not rename {origin.toString()} to {destination.toString()}")
+
+
 @cache
 def _folder_on_this_machine() -> str:
     made = tempfile.mkdtemp(prefix="linecycle-")

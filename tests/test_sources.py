@@ -26,6 +26,7 @@ from linecycle.sources.folders import (
     release_scratch,
     scratch_folder,
     shared_folder,
+    staged,
 )
 from linecycle.sources.schemas import EVENT_PERIOD, EVENT_TIMES, EVENT_YMD, TABLES
 from linecycle.sources.tables import PartitionedTable, replace_table
@@ -90,6 +91,14 @@ def test_a_failed_write_or_check_leaves_what_was_published(spark, out, publish):
     assert len(list(Path(out, VERSIONS_FOLDER).glob("*.replaced"))) == 1
 
 
+def test_a_failed_swap_puts_the_published_table_back(spark, out):
+    replace_table(spark.range(3), out, "result")
+    # No draft is written, so moving it into place fails after the table has been moved aside.
+    with pytest.raises(Exception, match="draft"), staged(spark, f"{out}/result"):
+        pass
+    assert_rows(spark.read.parquet(f"{out}/result"), [(0,), (1,), (2,)])
+
+
 def test_only_intermediate_results_can_be_discarded(spark, out):
     stored, published = materialize(spark.range(5)), replace_table(spark.range(3), out, "result")
     discard(stored)
