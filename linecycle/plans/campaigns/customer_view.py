@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from linecycle.functions.aggregates import first_by, only, total
 from linecycle.functions.columns import ColumnOrName
-from linecycle.functions.dates import date_from_key, day_of, moment
+from linecycle.functions.dates import date_from_key, day_key, day_of, moment
 from linecycle.functions.numbers import or_zero
 from linecycle.functions.spans import Days, period_of, shift_period
 from linecycle.operators.expectations import require_unique
-from linecycle.operators.joins import having, widen
+from linecycle.operators.joins import having, stack, widen
 from linecycle.operators.picks import latest_per_key
 from linecycle.plans import defaults
-from linecycle.plans.campaigns.habits import line_habits
+from linecycle.plans.campaigns.habits import HABIT_DAYS, PLACE, main_channels, main_places, traffic_kind, usual_hours
 from linecycle.plans.lines import last_loaded, latest_quality, origin
 from linecycle.plans.prepaid.activity import fake_user_types
 from linecycle.sources.folders import output_folder
@@ -23,19 +23,29 @@ from linecycle.sources.warehouse import Source, Warehouse
 from linecycle.vocabulary import LINE, NOT_GROSS, NUMBER, PREPAID
 
 LOOKBACK_DAYS = (30, 90)
+TRAFFIC_KIND_DAYS = 30
 
 # The idle days of a line without any traffic, and the longest package name that campaign tools accept.
 NEVER_SEEN_DAYS = 91
 NAME_LENGTH = 30
 
-# Columns that come from the same scans as the wide table, but only go into the full one.
+# What the full table adds to the wide one, in the order of its columns.
 _CAMPAIGN_DETAILS = [
     "movement_type",
+    "user_type",
+    "last_package",
     "favourite_package_30",
-    "favourite_purchases_30",
-    "favourite_purchases_90",
-    "active_since",
+    "favourite_count_30",
+    "favourite_count_90",
+    "active_from",
     "active_until",
+    "spend_channel",
+    "channel_spend",
+    "count_channel",
+    "channel_sales",
+    "recharge_hour",
+    *PLACE,
+    "traffic_kind",
 ]
 
 
@@ -57,18 +67,25 @@ def prepaid_campaign_table(
     """Refresh the full campaign table: the wide table with each line's habits, user type and package details.
 
     The details are the last package bought, the favourite of 30 days, how often both favourites were bought, and the
-    dates of the valid package. The user type is that of the month before ``at``, and null for a newer line.
+    first and last day of the valid package. The user type is that of the month before ``at``, and null for a newer
+    line. Main channels, top-up hour and place are those of the last 90 days: unknown channels and half-known places
+    are passed over, and ties go to the smallest value. ``traffic_kind`` tells which tables of traffic have rows of
+    the line in the last 30 days. A missing count or sum is 0.
     """
     warehouse = Warehouse(spark, source)
-    sales = warehouse.table("package_sale", Days(last=at.date())).where(F.col("ts") < moment(at))
-    own_sales = having(sales, warehouse.movements(PREPAID, period_of(at)), LINE)
-    rows = widen(
-        _customer_rows(warehouse, at),
+    own_sales = having(_events_before(warehouse, "package_sale", at), warehouse.movements(PREPAID, period_of(at)), LINE)
+    traffic = warehouse.table("data_day").where(_days_before(at, HABIT_DAYS).contain_key("ymd"))
+    customers = _customer_rows(warehouse, at)
+    wide = widen(
+        customers,
         LINE,
         latest_per_key(own_sales, LINE, ["ts", "sale_id"], _short("package").alias("last_package")),
         fake_user_types(spark, warehouse.tables, shift_period(period_of(at), -1)).select(LINE, "user_type"),
-        line_habits(warehouse, at.date()),
-    )
+        main_channels(_events_before(warehouse, "package_sale", at, HABIT_DAYS)),
+        usual_hours(_events_before(warehouse, "recharge", at, HABIT_DAYS)),
+        main_places(traffic.dropna(subset=PLACE)),
+    ).fillna(0, ["channel_spend", "channel_sales"])
+    rows = wide.select(*customers.drop(*_CAMPAIGN_DETAILS).columns, *_CAMPAIGN_DETAILS)
     return _refresh(rows, output_folder(spark, out), "prepaid_campaign_table")
 
 
@@ -77,9 +94,19 @@ def _refresh(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return replace_table(stamped, folder, name, lambda new: require_unique(new, LINE, name)).drop("refreshed_at")
 
 
+def _days_before(at: datetime, days: int | None = None) -> Days:
+    """The calendar days that the ``days`` up to a moment touch; by default, all that have begun by then."""
+    return Days(None if days is None else (at - timedelta(days=days)).date(), (at - timedelta.resolution).date())
+
+
+def _events_before(warehouse: Warehouse, table: str, at: datetime, days: int | None = None) -> DataFrame:
+    """The top-ups or sales of the ``days`` up to a moment; by default, all earlier ones."""
+    events = warehouse.table(table, _days_before(at, days)).where(F.col("ts") < moment(at))
+    return events if days is None else events.where(F.col("ts") >= moment(at - timedelta(days=days)))
+
+
 def _customer_rows(warehouse: Warehouse, at: datetime) -> DataFrame:
-    today = F.lit(at.date())
-    begun = Days(last=(at - timedelta.resolution).date())
+    """The wide table, and those details of the full one that come from the same scans."""
     not_sold_yet = F.col("movement_type").isin(*NOT_GROSS)
     lines = last_loaded(
         warehouse.movements(PREPAID, period_of(at)),
@@ -88,20 +115,13 @@ def _customer_rows(warehouse: Warehouse, at: datetime) -> DataFrame:
         origin().alias("origin"),
         "dealer_key",
         "movement_type",
-        F.datediff(today, day_of("start_date")).alias("tenure_days"),
+        F.datediff(F.lit(at.date()), day_of("start_date")).alias("tenure_days"),
         F.when(not_sold_yet, "0.Activacion").otherwise(F.col("rfm_segment")).alias("segment"),
     )
-    voice, data = (warehouse.table(name).select(LINE, "ymd") for name in ("voice_day", "data_day"))
-    idle = (
-        voice.union(data)
-        .where(begun.contain_key("ymd"))
-        .groupBy(LINE)
-        .agg(F.datediff(today, date_from_key(F.max("ymd"))).alias("idle_days"))
-    )
-    quality = latest_quality(warehouse, among=begun.contain_key("pred_ymd"))
-    wide = widen(lines, LINE, idle, _topups(warehouse, at), _packages(warehouse, at), quality)
-    totals = [f"{name}_{days}" for name in ("recharges", "amount", "packages", "spend") for days in LOOKBACK_DAYS]
-    wide = wide.fillna(0, [f"favourite_purchases_{days}" for days in LOOKBACK_DAYS])
+    quality = latest_quality(warehouse, among=_days_before(at).contain_key("pred_ymd"))
+    wide = widen(lines, LINE, _traffic(warehouse, at), _topups(warehouse, at), _packages(warehouse, at), quality)
+    measures = ("recharges", "amount", "packages", "spend", "favourite_count")
+    totals = [f"{measure}_{days}" for measure in measures for days in LOOKBACK_DAYS]
     return warehouse.with_dealer(wide, "dealer_name", "region").select(
         LINE,
         NUMBER,
@@ -117,7 +137,27 @@ def _customer_rows(warehouse: Warehouse, at: datetime) -> DataFrame:
         F.col("favourite_package_90").alias("favourite_package"),
         "active_package",
         "quality",
-        *_CAMPAIGN_DETAILS,
+        "movement_type",
+        "favourite_package_30",
+        "active_from",
+        "active_until",
+        traffic_kind(F.col("talks"), F.col("surfs")).alias("traffic_kind"),
+    )
+
+
+def _traffic(warehouse: Warehouse, at: datetime) -> DataFrame:
+    """Each line's ``idle_days``, and whether it ``talks`` and ``surfs`` of late."""
+    voice, data = (warehouse.table(name).select(LINE, "ymd") for name in ("voice_day", "data_day"))
+    spoken, recent = F.col("spoken"), _days_before(at, TRAFFIC_KIND_DAYS).contain_key("ymd")
+    return (
+        stack(voice.withColumn("spoken", F.lit(True)), data.withColumn("spoken", F.lit(False)))
+        .where(_days_before(at).contain_key("ymd"))
+        .groupBy(LINE)
+        .agg(
+            F.datediff(F.lit(at.date()), date_from_key(F.max("ymd"))).alias("idle_days"),
+            F.bool_or(recent & spoken).alias("talks"),
+            F.bool_or(recent & ~spoken).alias("surfs"),
+        )
     )
 
 
@@ -133,8 +173,7 @@ def _recent_totals(at: datetime, count_name: str, value: str, sum_name: str) ->
 def _topups(warehouse: Warehouse, at: datetime) -> DataFrame:
     totals = _recent_totals(at, "recharges", "amount", "amount")
     return (
-        warehouse.table("recharge", Days(last=at.date()))
-        .where(F.col("ts") < moment(at))
+        _events_before(warehouse, "recharge", at)
         .groupBy(LINE)
         .agg(F.max("ts").alias("last_recharge"), *[value.alias(name) for name, value in totals.items()])
     )
@@ -145,8 +184,8 @@ def _packages(warehouse: Warehouse, at: datetime) -> DataFrame:
     totals, longest = _recent_totals(at, "packages", "price", "spend"), max(LOOKBACK_DAYS)
     valid = F.col("expires") >= moment(at)
     return (
-        warehouse.table("package_sale", Days(last=at.date()))
-        .where((F.col("ts") < moment(at)) & ((F.col("ts") >= moment(at - timedelta(days=longest))) | valid))
+        _events_before(warehouse, "package_sale", at)
+        .where((F.col("ts") >= moment(at - timedelta(days=longest))) | valid)
         .groupBy(LINE, "package")
         .agg(
             F.max(only(F.struct("expires", "sale_id", "ts"), valid)).alias("last_to_expire"),
@@ -156,8 +195,8 @@ def _packages(warehouse: Warehouse, at: datetime) -> DataFrame:
         .agg(
             *[column for days in LOOKBACK_DAYS for column in _favourite(days)],
             _short(F.max_by("package", "last_to_expire")).alias("active_package"),
-            F.max("last_to_expire")["ts"].alias("active_since"),
-            F.max("last_to_expire")["expires"].alias("active_until"),
+            day_key(F.max("last_to_expire")["ts"]).alias("active_from"),
+            day_key(F.max("last_to_expire")["expires"]).alias("active_until"),
             *[F.sum(name).alias(name) for name in totals],
         )
     )
@@ -169,7 +208,7 @@ def _favourite(days: int) -> list[Column]:
     counts = (bought > 0) & F.col("package").isNotNull()
     return [
         _short(first_by("package", -bought, "package", where=counts)).alias(f"favourite_package_{days}"),
-        F.max(only(bought, counts)).alias(f"favourite_purchases_{days}"),
+        F.max(only(bought, counts)).alias(f"favourite_count_{days}"),
     ]
 
 

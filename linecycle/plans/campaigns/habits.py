@@ -15,6 +15,7 @@ from linecycle.sources.warehouse import Source, Warehouse
 from linecycle.vocabulary import LINE, PREPAID
 
 HABIT_DAYS = 90
+PLACE = ("department", "municipality")
 
 
 def prepaid_line_habits(
@@ -25,51 +26,57 @@ def prepaid_line_habits(
     Habits are taken from the ``days`` before the day. Unknown places and channels are passed over, and ties go to
     the smallest value.
     """
-    return line_habits(Warehouse(spark, source), day, days).drop("channel_purchases", "channel_spend")
-
-
-def line_habits(warehouse: Warehouse, day: date, days: int = HABIT_DAYS) -> DataFrame:
-    """The habits, and how much went through the main channels: ``channel_purchases`` and ``channel_spend``."""
-    recent = Days.before(day, days)
+    warehouse, recent = Warehouse(spark, source), Days.before(day, days)
     callers = warehouse.table("voice_day").where(recent.contain_key("ymd") & (F.col("calls") > 0))
-    topups = warehouse.table("recharge", recent)
+    traffic = warehouse.table("data_day").where(recent.contain_key("ymd") & (F.col("bytes_total") > 0))
+    channels = main_channels(warehouse.table("package_sale", recent)).select(
+        LINE, F.col("count_channel").alias("channel_by_purchases"), F.col("spend_channel").alias("channel_by_spend")
+    )
     habits = widen(
         warehouse.movements(PREPAID, period_of(day)).select(LINE).distinct(),
         LINE,
         callers.select(LINE).distinct().withColumn("talks", F.lit(True)),
-        _main_places(warehouse, recent).withColumn("surfs", F.lit(True)),
-        most_frequent(topups.select(LINE, F.hour("ts").alias("recharge_hour")), LINE, "recharge_hour"),
-        _buying_habits(warehouse, recent),
+        main_places(traffic).withColumn("surfs", F.lit(True)),
+        usual_hours(warehouse.table("recharge", recent)),
+        channels,
     )
-    talks, surfs = F.col("talks"), F.col("surfs")
-    traffic_type = first_that_holds([(talks & surfs, "both"), (talks, "voice"), (surfs, "data")], "none")
-    return habits.withColumn("traffic_type", traffic_type).drop("talks", "surfs")
+    return habits.withColumn("traffic_type", traffic_kind(F.col("talks"), F.col("surfs"))).drop("talks", "surfs")
+
 
+def traffic_kind(talks: Column, surfs: Column) -> Column:
+    """'both', 'voice', 'data' or 'none'; an unknown condition counts as false."""
+    return first_that_holds([(talks & surfs, "both"), (talks, "voice"), (surfs, "data")], "none")
 
-def _main_places(warehouse: Warehouse, recent: Days) -> DataFrame:
-    place = ("department", "municipality")
+
+def main_places(traffic: DataFrame) -> DataFrame:
+    """Per line, the ``department`` and known ``municipality`` in which these rows of data use have most bytes."""
     return (
-        warehouse.table("data_day")
-        .where(recent.contain_key("ymd") & (F.col("bytes_total") > 0))
-        .groupBy(LINE, *place)
+        traffic.groupBy(LINE, *PLACE)
         .agg(total_megabytes("bytes_total").alias("mb"))
         .groupBy(LINE)
-        .agg(_with_most("mb", F.struct(*place), known=F.col("municipality").isNotNull()).alias("place"))
+        .agg(_with_most("mb", F.struct(*PLACE), known=F.col("municipality").isNotNull()).alias("place"))
         .select(LINE, "place.*")
     )
 
 
-def _buying_habits(warehouse: Warehouse, recent: Days) -> DataFrame:
-    channel, measures = F.col("channel"), ("purchases", "spend")
+def usual_hours(topups: DataFrame) -> DataFrame:
+    """Per line, the ``recharge_hour`` of the day in which most of these top-ups fall."""
+    return most_frequent(topups.select(LINE, F.hour("ts").alias("recharge_hour")), LINE, "recharge_hour")
+
+
+def main_channels(sales: DataFrame) -> DataFrame:
+    """Per line, the known channels that took most money and made most of these sales, and how much each did."""
+    channel = F.col("channel")
     return (
-        warehouse.table("package_sale", recent)
-        .where(channel.isNotNull())
+        sales.where(channel.isNotNull())
         .groupBy(LINE, channel)
-        .agg(F.count("*").alias("purchases"), total("price").alias("spend"))
+        .agg(total("price").alias("spend"), F.count("*").alias("sales"))
         .groupBy(LINE)
         .agg(
-            *[_with_most(measure, channel).alias(f"channel_by_{measure}") for measure in measures],
-            *[F.max(measure).alias(f"channel_{measure}") for measure in measures],
+            _with_most("spend", channel).alias("spend_channel"),
+            F.max("spend").alias("channel_spend"),
+            _with_most("sales", channel).alias("count_channel"),
+            F.max("sales").alias("channel_sales"),
         )
     )
 
