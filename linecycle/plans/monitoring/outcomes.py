@@ -70,15 +70,28 @@ def prediction_window_topups(spark: SparkSession, source: Source, version: str |
     return pairs_in_windows(scores, warehouse.table("recharge", window_days(scores)))
 
 
-def pairs_in_windows(scores: DataFrame, topups: DataFrame) -> DataFrame:
-    """Each score with the ``event_id``, ``ts`` and ``amount`` of each top-up in its window.
+def topup_window_recharges(spark: SparkSession, source: Source) -> DataFrame:
+    """Pair the predictions of all model versions with the top-ups in their windows, for reviewing a line's history.
+
+    ``nth`` numbers a line's predictions from its first. Those without a top-up are counted, but give no row.
+    """
+    warehouse = Warehouse(spark, source)
+    scores = predictions(warehouse).select("score_id", LINE, "version", "pred_ymd", "prediction", "probability")
+    numbered = number_rows(scores, LINE, SCORE_ORDER, "nth").withColumn("nth", F.col("nth").cast("int"))
+    pairs = pairs_in_windows(numbered, warehouse.table("recharge", window_days(scores)), "service")
+    of_score = [LINE, "version", "pred_ymd", "nth", "prediction", "probability"]
+    return pairs.select("score_id", "event_id", *of_score, "ts", "amount", "service")
+
+
+def pairs_in_windows(scores: DataFrame, topups: DataFrame, *more: str) -> DataFrame:
+    """Each score with the ``event_id``, ``ts``, ``amount`` and any ``more`` columns of each top-up in its window.
 
     They are joined on line and day, so a top-up meets only the predictions that it matches.
     """
-    first = day_index(date_from_key("pred_ymd"))
+    first, of_topup = day_index(date_from_key("pred_ymd")), ["event_id", "ts", "amount", *more]
     windows = scores.withColumn(SLOT, F.explode(F.sequence(first, first + WINDOW_DAYS)))
-    dated = topups.select(LINE, day_index("ts").alias(SLOT), "event_id", "ts", "amount")
-    return lookup(dated, windows, [LINE, SLOT], "inner").select(*scores.columns, "event_id", "ts", "amount")
+    dated = topups.select(LINE, day_index("ts").alias(SLOT), *of_topup)
+    return lookup(dated, windows, [LINE, SLOT], "inner").select(*scores.columns, *of_topup)
 
 
 def predictions(warehouse: Warehouse, version: str | None = None) -> DataFrame:

@@ -41,6 +41,20 @@ CHURN_COLUMNS = {
 }
 
 
+def movement_rows(
+    spark: SparkSession, source: Source, period: int | None = None, movement_type: str | None = None
+) -> DataFrame:
+    """List the prepaid rows behind the churn and dealer reports, with their dealer and porting operators.
+
+    All months and movement types are listed unless one is named. A reloaded row appears again, and one whose dealer
+    is not listed stays, without a name or region.
+    """
+    warehouse = Warehouse(spark, source)
+    rows = warehouse.with_dealer(warehouse.movements(PREPAID, period, of_type=movement_type), "dealer_name", "region")
+    movement = ["row_id", LINE, "period", "movement", "movement_type", "port_origin", "port_destination"]
+    return rows.select(*movement, "dealer_key", "dealer_name", "region")
+
+
 def dealer_movement_rows(
     spark: SparkSession,
     source: Source,

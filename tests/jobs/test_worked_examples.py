@@ -5,7 +5,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql.types import StructType
 
+from linecycle.plans.campaigns.customer_view import prepaid_campaign_table
 from linecycle.plans.migration.value import migration_table
+from linecycle.plans.monitoring.outcomes import topup_window_recharges
+from linecycle.plans.movements.dealers import movement_rows
 from linecycle.plans.ports.market import port_gap_bands
 from linecycle.plans.postpaid.base import postpaid_base
 from linecycle.plans.postpaid.mart import postpaid_churn_mart
@@ -232,3 +235,93 @@ def test_port_gap_bands(spark, warehouse):
     )
     expected = [(2, "2", 1, 1, 1), (1, "1", 0, 0, 1), (1, ">6", 1, 0, 1), (1, "4-6", 0, 0, 1)]
     assert_rows(port_gap_bands(spark, source), expected)
+
+
+def test_campaign_details(spark, warehouse):
+    source = warehouse(
+        subscriber_month=rows("row_id subscriber_id", (1, 1), (2, 2), (3, 3), service="Prepaid", period=202403),
+        # Sales 1 and 5 lie just outside the 90 days. The valid sale has no name.
+        package_sale=rows(
+            "sale_id ts package price channel expires",
+            (1, at("2023-12-20 23:59:59"), "A", 900.0, "shop", None),
+            (2, at("2023-12-21"), "B", 5.0, "web", None),
+            (3, at("2024-02-19"), "B", None, "web", None),
+            (4, at("2024-03-19"), None, 5.0, "app", at("2024-03-20")),
+            (5, at("2024-03-20"), "A", 900.0, "shop", at("2024-04-20")),
+            subscriber_id=1,
+        ),
+        recharge=rows("event_id ts", (1, at("2024-03-01 23:00")), (2, at("2024-03-10 02:30")), subscriber_id=1),
+        voice_day=rows("subscriber_id ymd", (1, 20240219), (2, 20240218), (3, 20240320)),
+        data_day=rows(
+            "subscriber_id ymd bytes_total department municipality",
+            (1, 20240218, 99, None, "A"),
+            (1, 20240218, 7, "S", "A"),
+            (1, 20231221, 7, "N", "Z"),
+            (2, 20240319, None, "N", "A"),
+        ),
+    )
+    table = prepaid_campaign_table(spark, source)
+    packages = "last_package favourite_package_30 favourite_count_30 favourite_count_90 active_from active_until"
+    assert_rows(
+        table.where("subscriber_id < 3").select(LINE, *packages.split()),
+        [(1, None, "B", 1, 2, 20240319, 20240320), (2, None, None, 0, 0, None, None)],
+    )
+    habits = "spend_channel channel_spend count_channel channel_sales recharge_hour department municipality"
+    assert_rows(
+        table.select(LINE, *habits.split(), "traffic_kind"),
+        [
+            (1, "app", 5.0, "web", 2, 2, "N", "Z", "voice"),
+            (2, None, 0.0, None, 0, None, "N", "A", "data"),
+            (3, None, 0.0, None, 0, None, None, None, "none"),
+        ],
+    )
+
+
+def test_campaign_habits_follow_a_moment_within_the_day(spark, warehouse):
+    moments = ["2023-12-21 11:59", "2023-12-21 12:00", "2024-03-20 11:59", "2024-03-20 12:00"]
+    sales = [(number, at(moment), 10.0**number) for number, moment in enumerate(moments)]
+    source = warehouse(
+        subscriber_month=rows("row_id subscriber_id", (1, 1), service="Prepaid", period=202403),
+        package_sale=rows("sale_id ts price", *sales, subscriber_id=1, channel="app"),
+    )
+    table = prepaid_campaign_table(spark, source, at("2024-03-20 12:00"))
+    assert_rows(table.select("spend_90", "channel_spend"), [(110.0, 110.0)])
+
+
+def test_topups_in_windows(spark, warehouse):
+    source = warehouse(
+        # Score 9 has no top-up, but is the line's first.
+        model_score=rows(
+            "score_id pred_ymd version",
+            (9, 20231201, "V1"),
+            (1, 20231229, "V2"),
+            (2, 20231229, None),
+            model="topup",
+            subscriber_id=1,
+        ),
+        recharge=rows(
+            "event_id subscriber_id ts",
+            (1, 1, at("2023-12-28 23:59:59")),
+            (2, 1, at("2023-12-29")),
+            (3, 1, at("2024-01-03 23:59:59")),
+            (4, 1, at("2024-01-04")),
+            (5, 2, at("2023-12-30")),
+        ),
+    )
+    pairs = topup_window_recharges(spark, source).select("score_id", "nth", "event_id")
+    assert_rows(pairs, [(1, 2, 2), (1, 2, 3), (2, 3, 2), (2, 3, 3)])
+
+
+def test_movement_rows_can_be_narrowed(spark, warehouse):
+    source = warehouse(
+        subscriber_month=rows(
+            "row_id service period movement_type dealer_key",
+            (1, "Prepaid", 202401, PORT_OUT, 1),
+            (2, "Prepaid", 202402, PORT_OUT, 7),
+            (3, "Prepaid", 202402, STAYS, None),
+            (4, "Postpaid", 202402, PORT_OUT, 1),
+        ),
+        dealer=rows("dealer_key dealer_name", (1, "-2")),
+    )
+    assert_rows(movement_rows(spark, source).select("row_id", "dealer_name"), [(1, "-2"), (2, None), (3, None)])
+    assert_rows(movement_rows(spark, source, 202402, PORT_OUT).select("row_id"), [(2,)])
