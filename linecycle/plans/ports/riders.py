@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecycle.functions.aggregates import any_flag, total
@@ -16,7 +16,8 @@ from linecycle.operators.shares import count_by, percent_within
 from linecycle.plans import defaults
 from linecycle.plans.lines import has_known_client, is_present, is_sales_pitch, tenure_histogram
 from linecycle.plans.ports.register import CONFIRMED_RIDER_PORTS, flagged_clients, riders
-from linecycle.sources.folders import materialize
+from linecycle.sources.delimited import export_csv
+from linecycle.sources.folders import materialize, output_folder
 from linecycle.sources.warehouse import Source, Warehouse
 from linecycle.vocabulary import CLIENT, COMES, LEAVES, LINE, NUMBER, POSTPAID
 
@@ -40,11 +41,30 @@ def rider_client_profile(spark: SparkSession, source: Source, min_ports: int = C
         .agg(
             F.count("*").alias("total"),
             F.count_distinct(CLIENT).alias("client_count"),
-            F.avg(days_between("start_date", F.coalesce("end_date", "start_date"))).alias("mean_tenure_days"),
+            F.avg(_tenure_days()).alias("mean_tenure_days"),
         )
     )
 
 
+def flagged_client_export(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
+    """Export every activation and disconnection of the clients flagged as switchers, with plan, dealer and tenure.
+
+    One flagged row is enough to bring in all of a client's rows, of any month and service. A plan or dealer that is
+    not listed leaves its columns null.
+    """
+    warehouse = Warehouse(spark, source)
+    moves = warehouse.movements().where(has_known_client() & F.col("movement").isin(COMES, LEAVES))
+    planned = warehouse.with_plan(having(moves, flagged_clients(warehouse), CLIENT))
+    movement = ["row_id", CLIENT, LINE, NUMBER, "period", "service", "movement", "movement_type", "state"]
+    stay = ["start_date", "end_date", "port_origin", "port_destination", "revenue", "client_region", "client_gender"]
+    plan = ["plan_name", "commercial_type", "plan_price"]
+    point_of_sale = ["dealer_name", "channel", "subchannel", "region", "city"]
+    rows = warehouse.with_dealer(planned, *point_of_sale).select(
+        *movement, *stay, *plan, *point_of_sale, _tenure_days().alias("tenure_days")
+    )
+    return export_csv(rows, output_folder(spark, out), "flagged_clients")
+
+
 def flagged_client_dealers(spark: SparkSession, source: Source) -> DataFrame:
     """Show which dealers sell to clients flagged as switchers, and how much of their own sales that is."""
     warehouse = Warehouse(spark, source)
@@ -138,6 +158,11 @@ def linked_client_groups(spark: SparkSession, source: Source) -> DataFrame:
     return lookup(clients, groups, "group_key").select(CLIENT, *groups.columns)
 
 
+def _tenure_days() -> Column:
+    """The days of a stay with their fraction: 0 while it has no end, and null without a start."""
+    return days_between("start_date", F.coalesce("end_date", "start_date"))
+
+
 def _holdings(warehouse: Warehouse) -> DataFrame:
     """Each known client once with every number that it has held, and whether a row of theirs is ``flagged``."""
     rows = warehouse.movements().where(has_known_client())

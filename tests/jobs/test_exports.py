@@ -12,6 +12,7 @@ from linecycle.plans.campaigns.lists import online_device_sales, retention_campa
 from linecycle.plans.campaigns.popups import popup_migration_audience
 from linecycle.plans.migration.assistance import assisted_migration
 from linecycle.plans.migration.value import migration_table
+from linecycle.plans.ports.riders import flagged_client_export, rider_client_profile
 from linecycle.plans.ports.snapshot import RIDER_SNAPSHOTS, port_recurrence_snapshot, rider_call_lists
 from linecycle.plans.prepaid.port_outs import port_out_profile
 from linecycle.sources.warehouse import Warehouse
@@ -60,6 +61,12 @@ def test_rider_snapshots_are_kept_by_month_and_feed_the_call_lists(spark, rough,
     assert_matches_sql(rider_call_lists(spark, without_register, out=out), plain_sql("rider_call_lists"), rough)
 
 
+def test_the_flagged_clients_export_holds_the_rows_behind_their_profile(spark, rough, out):
+    export, by = flagged_client_export(spark, rough, out), ["service", "movement", "region"]
+    assert _exported(out, "flagged_clients").columns.tolist() == export.columns
+    assert_rows(export.groupBy(by).count(), rows_of(rider_client_profile(spark, rough).groupBy(by).sum("total")))
+
+
 def test_the_last_sending_group_takes_all_the_rest(spark, sample, out):
     size = popup_migration_audience(spark, sample, batch_size=20, out=out).count()
     groups = _exported(out, "popup_migration_202312")["batch"].value_counts().to_dict()
