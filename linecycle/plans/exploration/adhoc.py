@@ -1,6 +1,7 @@
 """Analysts' own SQL over the warehouse tables, and whole tables to look at or hand over."""
 
 import re
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linecycle.functions.spans import period_of, ymd_of
 from linecycle.operators.expectations import require_count
 from linecycle.plans import defaults
+from linecycle.session import side_by_side
 from linecycle.sources.delimited import export_csv
 from linecycle.sources.folders import output_folder
 from linecycle.sources.schemas import TABLES
@@ -82,6 +84,19 @@ def table_columns(spark: SparkSession, source: Source, table: str) -> DataFrame:
     return literal_table(spark, Warehouse(spark, source).table(table).dtypes, "name string, type string")
 
 
+def warehouse_columns(spark: SparkSession, source: Source, tables: Sequence[str] = tuple(TABLES)) -> DataFrame:
+    """List the columns of some tables or all, spelled and numbered as they are stored.
+
+    Only the files' schemas are read. An empty table has its columns listed too, and so are columns that no job uses.
+    """
+    names = list(dict.fromkeys(tables))
+    stored = side_by_side(spark, Warehouse(spark, source).as_stored, names)
+    columns = [
+        (name, column, position) for name, rows in zip(names, stored) for position, column in enumerate(rows.columns, 1)
+    ]
+    return literal_table(spark, columns, "table_name string, column_name string, position int")
+
+
 def table_csv_export(
     spark: SparkSession, source: Source, table: str = "line_event", sep: str = ";", out: str | None = None
 ) -> DataFrame:

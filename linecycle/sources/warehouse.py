@@ -55,8 +55,7 @@ class Warehouse:
 
         If the table is partitioned by the month or day of its events, only the partitions of those days are read.
         """
-        if name not in TABLES:
-            raise KeyError(f"unknown table {name!r}; the warehouse has {', '.join(TABLES)}")
+        _require_known(name)
         rows, spans = self.tables[name], [during] if isinstance(during, Days) else during
         if spans:
             tests = {EVENT_TIMES[name]: Days.contain, EVENT_PERIOD: Days.touch_period, EVENT_YMD: Days.contain_key}
@@ -64,6 +63,11 @@ class Warehouse:
                 rows = rows.where(reduce(operator.or_, [tests[column](days, column) for days in spans]))
         return rows.drop(EVENT_PERIOD, EVENT_YMD) if name in EVENT_TIMES else rows
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with the columns that its source has, whether or not they are the declared ones."""
+        _require_known(name)
+        return self.tables.as_stored(name) if isinstance(self.tables, ParquetFolder) else self.tables[name]
+
     def narrowed(self, **parts: DataFrame) -> "Warehouse":
         """This warehouse with stored parts in place of some tables, so that the steps of a job share one scan."""
         stored = side_by_side(self.spark, materialize, parts.values())
@@ -74,8 +78,7 @@ class Warehouse:
 
         Reading with a declared schema would turn a dropped or renamed column into nulls without a word.
         """
-        stored = self.tables.as_stored if isinstance(self.tables, ParquetFolder) else self.table
-        side_by_side(self.spark, lambda name: require_schema(stored(name), TABLES[name], name), names)
+        side_by_side(self.spark, lambda name: require_schema(self.as_stored(name), TABLES[name], name), names)
 
     def movements(
         self, service: str | None = None, period: int | None = None, *, of_type: str | None = None
@@ -113,3 +116,8 @@ class Warehouse:
             F.col("code").alias("plan_code"),
         )
         return rows.join(plans, "plan_key", "left")
+
+
+def _require_known(name: str) -> None:
+    if name not in TABLES:
+        raise KeyError(f"unknown table {name!r}; the warehouse has {', '.join(TABLES)}")

@@ -7,7 +7,7 @@ import pytest
 
 from linecycle.operators.distribution import QUARTILES
 from linecycle.operators.joins import stack
-from linecycle.plans.exploration.adhoc import adhoc_sql_extract, preview_table, table_columns
+from linecycle.plans.exploration.adhoc import adhoc_sql_extract, preview_table, table_columns, warehouse_columns
 from linecycle.plans.exploration.profiles import active_lines_approx, data_usage_quantiles_approx, line_sample
 from linecycle.sources.warehouse import Warehouse
 from linecycle.vocabulary import LINE
@@ -40,6 +40,14 @@ def test_sql_can_list_the_columns_of_a_table(spark, rough, sql):
     assert_rows(adhoc_sql_extract(spark, rough, sql), Warehouse(spark, rough).table("recharge").dtypes)
 
 
+def test_columns_are_listed_as_stored_and_not_as_declared(spark, frame, out):
+    frame("Region string, dealer_key bigint, opened date").write.parquet(f"{out}/dealer.parquet")
+    listed = warehouse_columns(spark, out, ["dealer", "dealer"])
+    assert_rows(listed, [("dealer", "Region", 1), ("dealer", "dealer_key", 2), ("dealer", "opened", 3)])
+    with pytest.raises(KeyError, match="unknown table"):
+        warehouse_columns(spark, out, ["../dealer"])
+
+
 def test_a_sample_is_drawn_from_the_postpaid_base(spark, rough):
     _, base = run_sql(
         """SELECT row_id, subscriber_id, msisdn, movement_type, state FROM subscriber_month
