@@ -1,6 +1,6 @@
 """Choosing among kinds of classifier by cross-validation."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Mapping
 from itertools import product
 from statistics import fmean
@@ -11,8 +11,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linecycle.functions.numbers import uniform
 from linecycle.ml.classifier import fit_balanced, in_fixed_layout, random_forest
+from linecycle.ml.folds import fold_sizes, with_fold
 from linecycle.ml.metrics import class_report, confusion_counts
 from linecycle.session import side_by_side
 from linecycle.sources.tables import literal_table
@@ -41,10 +41,8 @@ def compare_classifiers(
     fold is rebalanced, which Spark's ``CrossValidator`` cannot do. A fold with one class on either side is
     skipped; if all are, the measures are null.
     """
-    folded = rows.withColumn("fold", F.floor(uniform(seed, *key) * folds))
-    held_out = defaultdict(Counter)
-    for fold, label, size in folded.groupBy("fold", "label").count().collect():
-        held_out[fold][label] = size
+    folded = with_fold(rows, key, folds, seed)
+    held_out = fold_sizes(folded)
     sizes = sum(held_out.values(), Counter())
     usable = {fold: sizes - own for fold, own in held_out.items() if len(own) == len(sizes - own) == 2}
     trials = _run_trials(in_fixed_layout(folded, key, sizes.total()), features, usable, learners, seed)

@@ -1,8 +1,10 @@
-"""All feature groups of the postpaid lines in one table, and that table prepared for a model."""
+"""All feature groups of the postpaid lines in one table, that table prepared for a model, and its riskiest lines."""
 
 from collections import ChainMap
 from datetime import date
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ from linecycle.functions.labels import first_that_holds
 from linecycle.functions.numbers import flag, or_zero, ratio
 from linecycle.functions.spans import Days, period_of, shift_period
 from linecycle.ml.encoding import encode_by_target_mean
+from linecycle.ml.folds import score_out_of_fold
 from linecycle.operators.joins import lookup, widen
+from linecycle.operators.ranking import number_rows
 from linecycle.plans import defaults
 from linecycle.plans.postpaid.accounts import billing_summary, postpaid_risk_flags
 from linecycle.plans.postpaid.base import (
@@ -111,13 +115,44 @@ def postpaid_model_table(
     holds the mart's numeric features too; the encoded columns and the labels are returned.
     """
     out = output_folder(spark, out)
-    undecided = postpaid_churn_mart(spark, source, day, out).where("high_risk = 0 AND port_created = 0")
-    rows = undecided.drop("high_risk", "port_created", "days_to_order", "churn_type", "churn_15d")
+    rows = _undecided(postpaid_churn_mart(spark, source, day, out)).drop("churn_type", "churn_15d")
     encoded = encode_by_target_mean(rows, CATEGORIES, "port_churn")
     stored = export_csv(encoded, _day_folder(spark, out, day), "model_table")
     return stored.select(LINE, *CATEGORIES, "churn", "port_churn")
 
 
+def postpaid_port_risk_ranking(
+    spark: SparkSession,
+    source: Source,
+    day: date = defaults.POSTPAID_SNAPSHOT_DAY,
+    folds: int = 5,
+    seed: int = defaults.SEED,
+    out: str | None = None,
+) -> DataFrame:
+    """Export the retention list: the lines not yet known to be leaving, ranked by their risk of porting out.
+
+    Each fold of lines is scored by a model of the other folds, so a line's own outcome never moves its
+    ``probability``. ``place`` counts from the riskiest line, and ties go to the smallest id.
+    """
+    out = output_folder(spark, out)
+    lines = _undecided(postpaid_churn_mart(spark, source, day, out))
+    features = [name for name in lines.columns if name not in (LINE, NUMBER, "tenure_days") and "churn" not in name]
+    labelled = lines.withColumnRenamed("port_churn", "label")
+    scored = score_out_of_fold(labelled, [LINE], features, CATEGORIES, _risk_learner, folds, seed)
+    ranked = number_rows(scored.withColumnRenamed("label", "port_churn"), (), [F.desc("probability"), LINE], "place")
+    return export_csv(ranked, _day_folder(spark, out, day), "port_risk_ranking")
+
+
+def _undecided(mart: DataFrame) -> DataFrame:
+    """The lines without a high risk score or an ordered port, less the columns that tell of those."""
+    return mart.where("high_risk = 0 AND port_created = 0").drop("high_risk", "port_created", "days_to_order")
+
+
+def _risk_learner() -> Estimator:
+    """Port-outs are few and the features many and alike, so a penalised regression keeps only the telling ones."""
+    return LogisticRegression(regParam=0.05, elasticNetParam=0.5, maxIter=30, tol=1e-4)
+
+
 def _narrowed(warehouse: Warehouse, day: date) -> Warehouse:
     """The warehouse with only those movements and recent log entries that the feature groups share, scanned once."""
     period = period_of(day)

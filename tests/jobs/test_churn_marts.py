@@ -2,10 +2,13 @@
 
 from pathlib import Path
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
 from linecycle.ml.comparison import LEARNERS, MEASURES
-from linecycle.plans.postpaid.mart import CATEGORIES, postpaid_model_table
+from linecycle.plans.postpaid.mart import CATEGORIES, postpaid_model_table, postpaid_port_risk_ranking
 from linecycle.plans.prepaid.mart import prepaid_churn_model_comparison
-from linecycle.vocabulary import NUMBER
+from linecycle.vocabulary import LINE, NUMBER
+from tests.support.results import assert_rows, rows_of
 
 
 def test_classifiers_are_ranked_by_how_well_they_find_port_outs(spark, large_sample, out):
@@ -28,3 +31,17 @@ def test_the_postpaid_model_file_is_numeric_and_complete(spark, rough, out):
     assert {"gb_30d", "last_bill", "lifetime_spend", *CATEGORIES} <= set(stored.columns)
     assert "string" not in dict(stored.dtypes).values()
     assert stored.drop(NUMBER).dropna().count() == lines
+
+
+def test_the_retention_list_ranks_every_undecided_line_by_a_useful_risk(spark, large_sample, out):
+    ranking = postpaid_port_risk_ranking(spark, large_sample, out=out)
+    folder = f"{out}/postpaid_churn/20240229"
+    undecided = spark.read.parquet(f"{folder}/mart").where("high_risk = 0 AND port_created = 0")
+    assert_rows(ranking.select(LINE, "port_churn"), rows_of(undecided.select(LINE, "port_churn")))
+    assert BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="port_churn").evaluate(ranking) > 0.65
+
+    stored = spark.read.csv(f"{folder}/port_risk_ranking.csv", header=True, inferSchema=True).toPandas()
+    assert stored.columns.tolist() == [LINE, "port_churn", "fold", "probability", "place"]
+    assert set(stored["fold"]) == {1, 2, 3, 4, 5} and stored["probability"].between(0, 1).all()
+    places = stored.sort_values(["probability", LINE], ascending=[False, True])["place"]
+    assert places.tolist() == list(range(1, len(stored) + 1))

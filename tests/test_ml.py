@@ -2,12 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from linecycle.functions.numbers import flag, uniform
 from linecycle.ml.classifier import Classifier, class_sizes, fit_balanced, in_fixed_layout, random_forest
 from linecycle.ml.comparison import LEARNERS, compare_classifiers
 from linecycle.ml.encoding import encode_by_target_mean
+from linecycle.ml.folds import score_out_of_fold, with_fold
 from linecycle.ml.metrics import class_report, confusion_counts, confusion_matrix
 from linecycle.ml.oversampling import synthetic_rows
 from tests.support.results import assert_rows, rows_of
@@ -100,3 +102,33 @@ def test_made_up_rows_follow_the_seed_and_use_all_parents(planted):
 def test_making_up_rows_takes_two_rare_ones(planted, rare_rows, made_up):
     rows = planted.where("id < 10").withColumn("label", flag(F.col("id") >= rare_rows))
     assert len(synthetic_rows(rows, ["id"], INPUTS, seed=1).dropna().collect()) == made_up
+
+
+def _out_of_fold(rows):
+    """Half of the rows have a ``kind`` of their own, which no other fold has seen."""
+    kinds = rows.withColumn("kind", F.expr("string(if(id % 2 = 0, id % 6, id))"))
+    scored = score_out_of_fold(kinds, ["id"], [*INPUTS, "kind"], ["kind"], LogisticRegression, folds=3, seed=5)
+    return scored.toPandas().set_index("id").sort_index()
+
+
+def test_no_label_of_a_fold_moves_its_probabilities(planted):
+    folded = with_fold(planted, ["id"], 3, 5)
+    flipped = folded.withColumn("label", F.expr("if(fold = 2, 1 - label, label)")).drop("fold").repartition(5)
+    before, after = _out_of_fold(planted), _out_of_fold(flipped)
+    assert before["fold"].equals(after["fold"]) and set(before["fold"]) == {1, 2, 3}
+    assert before["probability"].between(0, 1).all()
+    moved = (before["probability"] - after["probability"]).abs().groupby(before["fold"]).max()
+    assert moved[2] < 1e-6 and min(moved[1], moved[3]) > 0.1
+
+
+def test_out_of_fold_probabilities_are_on_the_scale_of_the_true_rate(planted):
+    scored = score_out_of_fold(planted, ["id"], INPUTS, [], LogisticRegression, folds=3, seed=5)
+    expected, found = scored.agg(F.avg("label"), F.avg("probability")).first()
+    assert found == pytest.approx(expected, abs=0.02)
+
+
+@pytest.mark.parametrize(
+    ("kept", "probabilities"), [("label = 1", {1.0}), ("label = 0", {0.0}), ("id = 0", {0.0}), ("false", set())]
+)
+def test_folds_with_one_class_or_no_rows_to_learn_from(planted, kept, probabilities):
+    assert set(_out_of_fold(planted.where(kept))["probability"]) == probabilities
