@@ -86,12 +86,14 @@ def topup_window_recharges(spark: SparkSession, source: Source) -> DataFrame:
 def pairs_in_windows(scores: DataFrame, topups: DataFrame, *more: str) -> DataFrame:
     """Each score with the ``event_id``, ``ts``, ``amount`` and any ``more`` columns of each top-up in its window.
 
-    They are joined on line and day, so a top-up meets only the predictions that it matches.
+    They are joined on line and day, so a top-up meets only the predictions that it matches. The join always sorts
+    and merges, which can spill. Left to choose, Spark takes the windows to be as small as the compressed scores,
+    although they have a row per day, and broadcasts a hash table of many times that size.
     """
     first, of_topup = day_index(date_from_key("pred_ymd")), ["event_id", "ts", "amount", *more]
     windows = scores.withColumn(SLOT, F.explode(F.sequence(first, first + WINDOW_DAYS)))
     dated = topups.select(LINE, day_index("ts").alias(SLOT), *of_topup)
-    return lookup(dated, windows, [LINE, SLOT], "inner").select(*scores.columns, *of_topup)
+    return lookup(dated, windows.hint("merge"), [LINE, SLOT], "inner").select(*scores.columns, *of_topup)
 
 
 def predictions(warehouse: Warehouse, version: str | None = None) -> DataFrame:

@@ -31,8 +31,15 @@ class DayLog:
     def rows_before(self, spark: SparkSession, out: str, batch_id: int, days: Collection[int]) -> DataFrame:
         """What earlier batches stored for some days. The folders of other days are not even listed."""
         path, schema = f"{out}/{self.name}", f"{self.schema}, day int"
-        folders = matching_paths(spark, f"{path}/day={{{','.join(map(str, days))}}}") if days else []
+        folders = self._folders(spark, out, days)
         if not folders:
             return literal_table(spark, [], schema)
         stored = spark.read.schema(f"{schema}, batch bigint").option("basePath", path).parquet(*folders)
         return stored.where(F.col("batch") < batch_id).drop("batch")
+
+    def stored_days(self, spark: SparkSession, out: str, days: Collection[int]) -> set[int]:
+        """Those of the days for which any batch has stored rows. No file is read."""
+        return {int(folder.rpartition("=")[2]) for folder in self._folders(spark, out, days)}
+
+    def _folders(self, spark: SparkSession, out: str, days: Collection[int]) -> list[str]:
+        return matching_paths(spark, f"{out}/{self.name}/day={{{','.join(map(str, days))}}}") if days else []

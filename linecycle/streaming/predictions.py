@@ -68,9 +68,14 @@ def _match(arrivals: DataFrame, out: str, batch_id: int) -> None:
     days = arrivals.select("is_score", "day").distinct().collect()
     after_scores = {day + later for is_score, day in days if is_score for later in window}
     before_topups = {day - earlier for is_score, day in days if not is_score for earlier in window}
+    seen_days = SEEN_SCORES.stored_days(spark, out, before_topups)
+    after_seen_scores = {day + later for day in seen_days for later in window}
+    seen_scores = SEEN_SCORES.rows_before(spark, out, batch_id, seen_days)
+    seen_topups = SEEN_TOPUPS.rows_before(spark, out, batch_id, after_scores)
+    # Both joins shuffle, so each gets only the top-ups of the days that its scores' windows cover.
     hits = stack(
-        pairs_in_windows(scores, stack(topups, SEEN_TOPUPS.rows_before(spark, out, batch_id, after_scores))),
-        pairs_in_windows(SEEN_SCORES.rows_before(spark, out, batch_id, before_topups), topups),
+        pairs_in_windows(scores, stack(topups.where(F.col("day").isin(after_scores)), seen_topups)),
+        pairs_in_windows(seen_scores, topups.where(F.col("day").isin(after_seen_scores))),
     )
     HITS.replace_partitions(hits.withColumn("batch", F.lit(batch_id)), out)
     SEEN_SCORES.append(scores, out, batch_id)

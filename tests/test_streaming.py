@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linecycle.functions.spans import ymd_of
 from linecycle.operators.expectations import ExpectationError
+from linecycle.plans.monitoring.outcomes import pairs_in_windows
 from linecycle.sources.schemas import TABLES
 from linecycle.sources.tables import PartitionedTable
 from linecycle.sources.warehouse import Warehouse
@@ -166,6 +167,41 @@ def test_a_line_with_a_third_of_a_days_topups_is_matched_by_many_tasks(spark, ou
     assert max(per_task) < 120_000 / 8
 
 
+def test_windows_meet_topups_without_a_hash_table_however_small_they_seem(frame):
+    scores = frame("score_id bigint, subscriber_id bigint, pred_ymd int", (1, 1, 20240110), (2, 2, 20240110))
+    topups = frame(TABLES["recharge"], *[(day, 1, datetime(2024, 1, day)) for day in (9, 10, 15, 16)])
+    pairs = pairs_in_windows(scores, topups).select("score_id", "event_id")
+    assert_rows(pairs, [(1, 10), (1, 15)])
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "HashJoin" not in plan
+
+
+def test_topups_outside_all_windows_are_not_joined_until_their_prediction_comes(
+    spark, frame, out, tmp_path, monkeypatch
+):
+    def joined_topups(score_day, *topup_days):
+        joined = set()
+
+        def record_and_pair(scores, topups):
+            joined.update(topup.event_id for topup in topups.collect())
+            return pairs_in_windows(scores, topups)
+
+        monkeypatch.setattr("linecycle.streaming.predictions.pairs_in_windows", record_and_pair)
+        arrivals = {
+            "model_score": [(score_day, "topup", 1, 202401, 20240100 + score_day, 1, "V2.1")],
+            "recharge": [(day, 1, datetime(2024, 1, day)) for day in topup_days],
+        }
+        for table, rows in arrivals.items():
+            frame(TABLES[table], *rows).write.mode("append").parquet(str(tmp_path / table))
+        streams = [arriving(spark, str(tmp_path / table), table) for table in arrivals]
+        keep_prediction_hits(*streams, out).awaitTermination()
+        return joined
+
+    assert joined_topups(10, 9, 10, 16, 25) == {10}
+    assert joined_topups(20, 8, 15, 17, 26) == {15, 25}
+    assert_rows(prediction_hits(spark, out).select("score_id", "event_id"), [(10, 10), (10, 15), (20, 25)])
+
+
 def test_with_an_interval_a_job_keeps_reading(spark, rough, out, deliver):
     query = keep_last_recharges(deliver("recharge", 0), out, every="1 second", state_partitions=2)
     try:
