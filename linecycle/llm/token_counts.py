Split words in bulk when counting tokens

Symptom: The token count query (document_tokens) used 576 CPU seconds per GB of documents, 564 of them in Python.
Evidence: Its one stage shuffles nothing and spent 5 of 290 task seconds in the JVM. A profile put most of the time in normalising and splitting each new word through the tokenizer, and little in the merges.
Fix: For tokenizers with CLIP's rules, such as the default one, Arrow lowers and splits the distinct words in bulk. Words it might treat differently still go through the tokenizer. Proven whole tokens still count as one and only the rest is merged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 566 -> 307 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 45 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4738 -> 2020 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 107 -> 52 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 256 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,24 +3,48 @@
 Most pre-tokens of ordinary text are entries of the vocabulary. That alone doesn't make them one token, because the
 merges may never reach the entry. So every entry is encoded once, before the job; those that come out whole count as
 one token from then on, and only the other pre-tokens are merged.
+
+A tokenizer takes several times as long to find the pre-tokens as to merge them. Where it follows CLIP's rules, Arrow
+finds them for thousands of distinct words at once, except in the words that it might treat differently.
 """
 
+import json
 import os
 import re
+import unicodedata
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import repeat
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
+from tokenizers.normalizers import ByteLevel
 
 from linecycle.llm.batches import Fields, computed
+from linecycle.llm.words import Words
 
 # A word with the white space before it. A piece ends only where a blank or a line end follows a visible character.
 _PIECE = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 _PROBE = "It's  one\n\ntext, \t with 12   gaps (and\r\nmore) . \n"
 _REMEMBERED_PIECES, _LONGEST_REMEMBERED = 500_000, 64
+# Remembering fewer pre-tokens than pieces leaves room for Arrow's working arrays.
+_REMEMBERED_PRE_TOKENS, _WORDS_AT_ONCE = _REMEMBERED_PIECES // 3, 50_000
+
+_CLIP_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_CLIP_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_CLIP_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _CLIP_PRE_TOKEN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 @dataclass(frozen=True)
@@ -60,28 +84,23 @@ def count_tokens(documents: DataFrame, vocabulary: ProvenVocabulary, text: str =
     Nothing is added, padded or truncated. The string of a special token inside a text is that one token. A null or
     empty text has none. The vocabulary travels with the tasks, so executors don't need its file.
     """
-    return documents.withColumns(computed(_PieceCounts(vocabulary).of_texts, "n_tokens bigint", text))
+    counts = _PreTokenCounts(vocabulary) if _follows_clip(vocabulary.definition) else _PieceCounts(vocabulary)
+    return documents.withColumns(computed(counts.of_texts, "n_tokens bigint", text))
 
 
-class _PieceCounts(dict[str, int]):
+class _PieceCounts(dict[str | bytes, int]):
     """The token counts of a bounded number of pieces that a task has met, worked out on first sight."""
 
-    def __init__(self, vocabulary: ProvenVocabulary) -> None:
+    def __init__(self, vocabulary: ProvenVocabulary, limit: int = _REMEMBERED_PIECES) -> None:
         super().__init__()
-        self._whole_tokens = vocabulary.whole_tokens
+        self._whole_tokens, self._limit = vocabulary.whole_tokens, limit
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._added_token = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)")
+        self._added_pattern = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
+        self._added_token = re.compile(self._added_pattern or "(?!)")
 
     def __missing__(self, piece: str) -> int:
-        merge = self._tokenizer.model.tokenize
-        pre_tokens = _pre_tokens(self._tokenizer, piece)
-        count = sum(1 if pre_token in self._whole_tokens else len(merge(pre_token)) for pre_token in pre_tokens)
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED:
-            self[piece] = count
-        return count
+        return self._remember(piece, sum(self._of_pre_tokens(_pre_tokens(self._tokenizer, piece))))
 
     def of_texts(self, texts: pa.Array) -> Fields:
         return {"n_tokens": [self._of_text(text) for text in texts.to_pylist()]}
@@ -90,6 +109,107 @@ class _PieceCounts(dict[str, int]):
         stretches = self._added_token.split(text)
         return len(stretches) - 1 + sum(sum(map(self.__getitem__, _PIECE.findall(part))) for part in stretches)
 
+    def _of_pre_tokens(self, pre_tokens: Iterable[str]) -> list[int]:
+        merge = self._tokenizer.model.tokenize
+        return [1 if pre_token in self._whole_tokens else len(merge(pre_token)) for pre_token in pre_tokens]
+
+    def _remember(self, key: str | bytes, count: int) -> int:
+        if len(self) >= self._limit:
+            self.clear()
+        if len(key) <= _LONGEST_REMEMBERED:
+            self[key] = count
+        return count
+
+
+class _PreTokenCounts(_PieceCounts):
+    """The counts for a tokenizer that follows CLIP's rules. Only irregular words are split by the tokenizer itself.
+
+    Pre-tokens are remembered as bytes, which keeps them apart from the pieces of those words.
+    """
+
+    def __init__(self, vocabulary: ProvenVocabulary) -> None:
+        super().__init__(vocabulary, _REMEMBERED_PRE_TOKENS)
+        self._byte_level = ByteLevel()
+        self._proven_characters: set[str] = set()
+
+    def of_texts(self, texts: pa.Array) -> Fields:
+        words = Words.of(texts)
+        counts = np.zeros(len(words.vocabulary), np.int64)
+        for start in range(0, len(counts), _WORDS_AT_ONCE):
+            some = slice(start, start + _WORDS_AT_ONCE)
+            counts[some] = self._of_words(words.vocabulary[some])
+        return {"n_tokens": words.totals(counts[words.ids])}
+
+    def _of_words(self, words: pa.Array) -> np.ndarray:
+        irregular, counts = self._irregular(words), np.zeros(len(words), np.int64)
+        counts[irregular] = [self._of_text(word) for word in words.filter(irregular).to_pylist()]
+        counts[~irregular] = self._of_regular(words.filter(~irregular))
+        return counts
+
+    def _of_regular(self, words: pa.Array) -> np.ndarray:
+        pre_tokens = _clip_pre_tokens(words)
+        distinct = _as_bytes(pre_tokens.vocabulary)
+        counts = np.fromiter(map(self.get, distinct, repeat(-1)), np.int64)
+        new = distinct[counts < 0]
+        found = self._of_pre_tokens(map(self._spelling, new))
+        counts[counts < 0] = [self._remember(pre_token, count) for pre_token, count in zip(new, found)]
+        return pre_tokens.totals(counts[pre_tokens.ids])
+
+    def _irregular(self, words: pa.Array) -> np.ndarray:
+        """Which words hold an added token or an unproven character, or are not in NFC. Visible ASCII needs no proof."""
+        irregular = _contain(words, "[^!-~]")
+        doubtful = words.filter(irregular).to_numpy(zero_copy_only=False)
+        self._prove(set("".join(doubtful)))
+        irregular[irregular.nonzero()] = [
+            not (self._proven_characters.issuperset(word) and unicodedata.is_normalized("NFC", word))
+            for word in doubtful
+        ]
+        if self._added_pattern:
+            irregular |= _contain(words, self._added_pattern)
+        return irregular
+
+    def _prove(self, characters: set[str]) -> None:
+        """Note the characters that Arrow lowers and splits as the tokenizer does; their Unicode tables can differ."""
+        unproven = [character for character in characters - self._proven_characters if character.isprintable()]
+        if not unproven:
+            return
+        probes = [f"!{character}!a{character}a{character}" for character in unproven]
+        split = _clip_pre_tokens(pa.array(probes, pa.string()))
+        by_arrow = np.split(_as_bytes(split.vocabulary)[split.ids], split.bounds[1:-1])
+        for character, probe, found in zip(unproven, probes, by_arrow):
+            if list(map(self._spelling, found)) == _pre_tokens(self._tokenizer, probe):
+                self._proven_characters.add(character)
+
+    def _spelling(self, pre_token: bytes) -> str:
+        """The pre-token as the vocabulary spells it, with a character per byte. ASCII letters stand for themselves."""
+        return pre_token.decode() if pre_token.isalpha() else self._byte_level.normalize_str(pre_token.decode())
+
+
+def _follows_clip(definition: str) -> bool:
+    """Whether a tokenizer normalises and splits as CLIP's does, and has no added token that spans words."""
+    parts = json.loads(definition)
+    return (
+        (parts.get("normalizer") or {}).get("normalizers") == _CLIP_NORMALIZERS
+        and parts["pre_tokenizer"].get("pretokenizers") == _CLIP_PRE_TOKENIZERS
+        and not any(re.search(r"\s", token["content"]) for token in parts.get("added_tokens", []))
+    )
+
+
+def _clip_pre_tokens(words: pa.Array) -> Words:
+    """The pre-tokens of each word. One that consists of ASCII letters needs no splitting."""
+    lowered = pc.utf8_lower(words)
+    mixed = pc.invert(pc.ascii_is_alpha(lowered))
+    spaced = pc.replace_substring_regex(lowered.filter(mixed), _CLIP_PRE_TOKEN, r"\0 ")
+    return Words.of(pc.replace_with_mask(lowered, mixed, spaced))
+
+
+def _contain(words: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
+
+
+def _as_bytes(strings: pa.Array) -> np.ndarray:
+    return strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+
 
 def _pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
     normalizer = tokenizer.normalizer

@@ -3,11 +3,15 @@
 import json
 import os
 import random
+import sys
+import unicodedata
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
+from linecycle.llm import token_counts
 from linecycle.llm.queries import TOKENIZER_FILE, document_tokens
 from linecycle.llm.token_counts import count_tokens, prove_vocabulary
 from tests.llm.support import DOCUMENTS, by_id, prose, records
@@ -30,6 +34,19 @@ def encoded_lengths(path: str, texts: list[str | None]) -> list[int]:
     return [len(encoding) for encoding in encodings]
 
 
+@pytest.fixture
+def task(frame, monkeypatch):
+    """``task(path)`` counts one list of texts after another as a task would, but in this process."""
+
+    def start(path):
+        counters = []
+        monkeypatch.setattr(token_counts, "computed", lambda counter, *_: counters.append(counter) or {})
+        count_tokens(frame(DOCUMENTS), prove_vocabulary(path))
+        return lambda texts: list(counters[0](pa.array(texts, pa.string()))["n_tokens"])
+
+    return start
+
+
 def test_the_query_equals_the_tokenizer(spark, sample):
     documents = records(sample, "documents")
     lengths = encoded_lengths(tokenizer_path(), [row["text"] for row in documents])
@@ -46,6 +63,48 @@ def test_awkward_null_and_very_long_texts(frame, name):
     assert [found[place]["n_tokens"] for place in range(len(texts))] == encoded_lengths(tokenizer_path(name), texts)
 
 
+def test_ordinary_words_are_not_split_one_by_one(task, monkeypatch):
+    count, split, calls = task(tokenizer_path()), token_counts._pre_tokens, []
+    monkeypatch.setattr(token_counts, "_pre_tokens", lambda *arguments: calls.append(arguments) or split(*arguments))
+    texts = [f"{word.title()}'s ({word}-7),\n{word}." for word in prose(2, 2000, "abcdéñßжλ中")]
+    assert count(texts) == encoded_lengths(tokenizer_path(), texts)
+    assert len(calls) <= len(set("".join(texts)))
+
+
+def test_every_character_counts_as_in_the_tokenizer(task):
+    characters = [chr(code) for code in range(sys.maxunicode + 1)]
+    assigned = [character for character in characters if unicodedata.category(character) not in ("Cn", "Co", "Cs")]
+    texts = [f"{character}'S{character}e{character}.{character}1" for character in assigned]
+    assert task(tokenizer_path())(texts) == encoded_lengths(tokenizer_path(), texts)
+
+
+def test_chunks_without_ordinary_words_and_a_task_that_must_forget(task, monkeypatch):
+    monkeypatch.setattr(token_counts, "_REMEMBERED_PRE_TOKENS", 5)
+    monkeypatch.setattr(token_counts, "_WORDS_AT_ONCE", 7)
+    count = task(tokenizer_path())
+    # Made up for the test: a special token, a loose accent, a letter that lowers to two, and no character at all.
+    irregular = ["<|endoftext|>", "e\u0301 İ \U0010ffff"]
+    for texts in (["", " \n"], irregular, prose(3, 20), irregular + prose(3, 20)):
+        assert count(texts) == encoded_lengths(tokenizer_path(), texts)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFKC()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+        lambda tokenizer: tokenizer.add_special_tokens(["[end of turn]"]),
+        lambda tokenizer: tokenizer.add_special_tokens(["[#é-&~]"]),
+    ],
+)
+def test_a_tokenizer_with_other_rules_is_followed(task, tmp_path, change):
+    tokenizer, path = Tokenizer.from_file(tokenizer_path()), str(tmp_path / "changed.json")
+    change(tokenizer)
+    tokenizer.save(path)
+    texts = ["The ﬁrst CAT's 2024 toys[end of turn] or[#é-&~]not"]
+    assert task(path)(texts) == encoded_lengths(path, texts)
+
+
 def test_an_entry_that_the_merges_never_reach_is_not_taken_for_one_token(frame, tmp_path):
     entries = {entry: number for number, entry in enumerate(["a", "b", "c", "ab", "bc", "abc"])}
     tokenizer = Tokenizer(models.BPE(entries, [("b", "c"), ("a", "b"), ("ab", "c")]))
