Learn a batch's days while storing it in stream_prediction_hits

Symptom: stream_prediction_hits went over each cached batch up to eight times, and ran 52 stages for three batches.
Evidence: In the event log, three passes per batch only found out which days it holds: a distinct, and a sampling job for each range-partitioned write.
Fix: The day logs rebalance by day, which needs no sample, and report the days from the write itself, so a batch is stored first and matched afterwards. A lower minimum partition size keeps a small batch's day files on several tasks.
Effect: at 1 GB of input CPU 601 -> 555 s, shuffle 1.69 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 5.02 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 172 -> 151 MB; at 6 GB of input CPU 1716 -> 1481 s, shuffle 10.27 -> 10.02 GB, spill 0.00 -> 0.00 GB, read 46.23 -> 29.90 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 377 -> 352 MB; with hot keys, at 1 GB of input CPU 564 -> 569 s, shuffle 1.63 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 5.00 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -3,12 +3,18 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linecycle.sources.folders import matching_paths
 from linecycle.sources.tables import literal_table
 
+# For the session that appends to a log.
+APPEND_SETTINGS = {
+    # A small batch can hold hundreds of days, whose files one task would write one after the other.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+
 
 @dataclass(frozen=True)
 class DayLog:
@@ -20,18 +26,19 @@ class DayLog:
     name: str
     schema: str
 
-    def append(self, rows: DataFrame, out: str, batch_id: int) -> None:
-        """Store a batch's rows."""
-        # Ranges give a quiet day one file, and spread a busy one over many tasks.
-        tasks = rows.sparkSession.sparkContext.defaultParallelism
-        arranged = rows.repartitionByRange(tasks, "day", F.hash(*rows.columns))
+    def append(self, rows: DataFrame, out: str, batch_id: int) -> set[int]:
+        """Store a batch's rows and return their days, of which the calendar bounds the number. They are read once."""
+        # Rebalancing gives a quiet day one file and spreads a busy one over many tasks, without sampling the rows.
+        written = Observation()
+        arranged = rows.hint("rebalance", "day").observe(written, F.collect_set("day").alias("days"))
         writer = arranged.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("day", "batch")
         writer.option("partitionOverwriteMode", "dynamic").parquet(f"{out}/{self.name}")
+        return set(written.get["days"])
 
     def rows_before(self, spark: SparkSession, out: str, batch_id: int, days: Collection[int]) -> DataFrame:
         """What earlier batches stored for some days. The folders of other days are not even listed."""
         path, schema = f"{out}/{self.name}", f"{self.schema}, day int"
-        folders = self._folders(spark, out, days)
+        folders = self._folders(spark, out, days) if batch_id > 0 else []
         if not folders:
             return literal_table(spark, [], schema)
         stored = spark.read.schema(f"{schema}, batch bigint").option("basePath", path).parquet(*folders)

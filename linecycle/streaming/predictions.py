@@ -9,7 +9,7 @@ from linecycle.operators.joins import stack
 from linecycle.plans import defaults
 from linecycle.plans.monitoring.outcomes import WINDOW_DAYS, pairs_in_windows
 from linecycle.sources.tables import PartitionedTable
-from linecycle.streaming.day_log import DayLog
+from linecycle.streaming.day_log import APPEND_SETTINGS, DayLog
 from linecycle.streaming.plumbing import start
 from linecycle.vocabulary import LINE
 
@@ -40,6 +40,8 @@ def keep_prediction_hits(
     """
 
     def absorb(arrivals: DataFrame, batch_id: int) -> None:
+        for setting, value in APPEND_SETTINGS.items():
+            arrivals.sparkSession.conf.set(setting, value)
         try:
             _match(arrivals.persist(), out, batch_id)
         finally:
@@ -59,16 +61,20 @@ def prediction_hits(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _match(arrivals: DataFrame, out: str, batch_id: int) -> None:
-    """Store the pairs whose later half is in this batch, and the batch itself."""
+    """Store the batch, and the pairs whose later half is in it.
+
+    Only what earlier batches stored is read back, so a batch that is replayed never meets its own copy.
+    """
     spark, window = arrivals.sparkSession, range(WINDOW_DAYS + 1)
     scores = arrivals.where("is_score").select(*_SCORE, "day")
     topups = arrivals.where("NOT is_score").select(*_TOPUP, "day")
 
-    # The calendar bounds this list.
-    days = arrivals.select("is_score", "day").distinct().collect()
-    after_scores = {day + later for is_score, day in days if is_score for later in window}
-    before_topups = {day - earlier for is_score, day in days if not is_score for earlier in window}
+    topup_days = SEEN_TOPUPS.append(topups, out, batch_id)
+    before_topups = {day - earlier for day in topup_days for earlier in window}
+    # Listed before the new scores are stored, whose days would only widen the second join.
     seen_days = SEEN_SCORES.stored_days(spark, out, before_topups)
+    score_days = SEEN_SCORES.append(scores, out, batch_id)
+    after_scores = {day + later for day in score_days for later in window}
     after_seen_scores = {day + later for day in seen_days for later in window}
     seen_scores = SEEN_SCORES.rows_before(spark, out, batch_id, seen_days)
     seen_topups = SEEN_TOPUPS.rows_before(spark, out, batch_id, after_scores)
@@ -78,5 +84,3 @@ def _match(arrivals: DataFrame, out: str, batch_id: int) -> None:
         pairs_in_windows(seen_scores, topups.where(F.col("day").isin(after_seen_scores))),
     )
     HITS.replace_partitions(hits.withColumn("batch", F.lit(batch_id)), out)
-    SEEN_SCORES.append(scores, out, batch_id)
-    SEEN_TOPUPS.append(topups, out, batch_id)

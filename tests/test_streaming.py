@@ -39,6 +39,20 @@ def deliver(spark, rough, tmp_path):
     return add
 
 
+@pytest.fixture
+def match(spark, frame, out, tmp_path):
+    """``match(scores, topups)`` runs the prediction stream over these further rows."""
+
+    def run(scores, topups):
+        arrivals = {"model_score": scores, "recharge": topups}
+        for table, rows in arrivals.items():
+            frame(TABLES[table], *rows).write.mode("append").parquet(str(tmp_path / table))
+        streams = [arriving(spark, str(tmp_path / table), table) for table in arrivals]
+        keep_prediction_hits(*streams, out).awaitTermination()
+
+    return run
+
+
 @pytest.fixture
 def run_with_a_crash(spark, deliver, monkeypatch, configure):
     """Runs a job once per delivery. The second run stops after writing its rows but before recording that."""
@@ -71,6 +85,14 @@ def _grouped(rows, key):
     return groups.items()
 
 
+def _score(score_id, line, day):
+    return score_id, "topup", line, 202401, day and 20240100 + day, 1, "V2.1"
+
+
+def _topup(event_id, line, day):
+    return event_id, line, day and datetime(2024, 1, day)
+
+
 def test_daily_totals_count_every_row_once(spark, rough, out, run_with_a_crash):
     run_with_a_crash(keep_daily_totals, "recharge", out)
     topups = Warehouse(spark, rough).table("recharge").collect()
@@ -202,6 +224,57 @@ def test_topups_outside_all_windows_are_not_joined_until_their_prediction_comes(
     assert_rows(prediction_hits(spark, out).select("score_id", "event_id"), [(10, 10), (10, 15), (20, 25)])
 
 
+def test_a_day_log_reads_a_batch_once_to_store_it_and_tell_its_days(spark, out):
+    log, reads = DayLog("log", "id bigint"), spark.sparkContext.accumulator(0)
+    rows = [(number, number % 3) for number in range(90)]
+    counted = spark.sparkContext.parallelize(rows, 2).map(lambda row: reads.add(1) or row)
+    days = log.append(counted.toDF("id bigint, day int"), out, 0)
+    assert (reads.value, days) == (90, {0, 1, 2})
+    assert_rows(log.rows_before(spark, out, 1, days), rows)
+
+
+def test_a_day_log_gives_a_quiet_day_few_files_and_a_busy_day_many_tasks(spark, out, configure):
+    configure(LARGE_TABLES)
+    rows = spark.range(0, 120_000, numPartitions=12).selectExpr("xxhash64(id) AS id", "int(id % 1000 = 0) AS day")
+    assert DayLog("log", "id bigint").append(rows, out, 0) == {0, 1}
+    busy, quiet = (list(Path(out).glob(f"log/day={day}/*/*.parquet")) for day in (0, 1))
+    assert max(pq.read_metadata(path).num_rows for path in busy) < 120_000 / 8
+    assert len(quiet) == 1
+
+
+def test_many_days_of_a_small_batch_are_not_left_to_one_task(spark, out, match, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionNum": "4"})
+    settings = spark.conf.getAll
+    match([], [_topup(number, number, number % 31 + 1) for number in range(20_000)])
+    files = list(Path(out).glob("seen_topups/*/*/*.parquet"))
+    assert len({path.name.split("-")[1] for path in files}) > 1
+    assert spark.conf.getAll == settings
+
+
+def test_empty_sides_null_keys_and_repeated_ids_pair_as_in_a_plain_join(spark, out, match):
+    match([], [])
+    match([_score(1, 1, 10), _score(1, 1, 10), _score(2, None, 10), _score(3, 1, None)], [])
+    match([], [_topup(1, 1, 12), _topup(2, None, 12), _topup(3, 1, None), _topup(4, 2, 12), _topup(4, 2, 12)])
+    match([_score(4, 2, 12), _score(5, None, 12)], [_topup(5, 2, None)])
+    assert_rows(prediction_hits(spark, out).select("score_id", "event_id"), [(1, 1), (1, 1), (4, 4), (4, 4)])
+
+
+def test_a_batch_that_stops_after_all_its_writes_doubles_nothing_when_replayed(spark, out, match, monkeypatch):
+    replace_partitions = PartitionedTable.replace_partitions
+
+    def write_and_stop(*arguments):
+        replace_partitions(*arguments)
+        raise RuntimeError("stopped by the test")
+
+    match([_score(1, 1, 10)], [_topup(1, 1, 12)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        patch.setattr(PartitionedTable, "replace_partitions", write_and_stop)
+        match([_score(2, 1, 11)], [_topup(2, 1, 12)])
+    match([_score(3, 1, 11)], [_topup(3, 1, 13)])
+    expected = [(score, topup) for score in (1, 2, 3) for topup in (1, 2, 3)]
+    assert_rows(prediction_hits(spark, out).select("score_id", "event_id"), expected)
+
+
 def test_with_an_interval_a_job_keeps_reading(spark, rough, out, deliver):
     query = keep_last_recharges(deliver("recharge", 0), out, every="1 second", state_partitions=2)
     try:
